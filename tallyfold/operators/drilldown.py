@@ -10,7 +10,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tallyfold.functions.columns import column, columns
 from tallyfold.functions.money import total
-from tallyfold.operators.subtotals import grouping_sets, kept_in, with_labels
+from tallyfold.operators.subtotals import (
+    copy_into_sets,
+    grain_bit,
+    grouping_sets,
+    kept_in,
+    with_labels,
+)
 from tallyfold.sources.scratch import materialize
 from tallyfold.sources.tables import literal_table
 
@@ -23,44 +29,74 @@ def drill_down(
     carried: Sequence[str] = (),
     coverage: float = 0.8,
     max_cells: int = 10,
+    min_share: float = 0.005,
 ) -> DataFrame:
     """Pick cells of any grain, one by one, until they hold ``coverage`` of a non-negative amount.
 
-    ``leaves`` has one row per finest cell. The best cell is the one whose share of the remaining
-    amount most exceeds its share of the remaining ``size``, so a broad cell wins only if the amount
-    really is spread all over it. Its leaves are then set aside, so no two cells' figures overlap.
-    Each step is one aggregation that returns a single row.
+    ``leaves`` has one row per finest cell. Of the cells with at least ``min_share`` of the amount,
+    the best is the one whose share of the remaining amount most exceeds its share of the remaining
+    ``size``. So a broad cell wins only if the amount really is spread all over it. Its leaves are
+    then set aside, and no two cells' figures overlap.
 
     Returns the labelled cells with their ``step``, the totals of the ``carried`` columns, their
     ``amount``, and its ``share`` and ``cumulative_share`` of the whole.
     """
-    kept = columns([*dimensions, *carried])
-    remaining = materialize(leaves.select(*kept, amount.alias("amount"), size.alias("_size")), "leaves")
+    leaves = materialize(leaves.withColumns({"amount": amount, "_size": size}), "leaves")
     sums = [total(column(name)).alias(name) for name in [*carried, "amount", "_size"]]
-    whole = remaining.agg(*sums).first()
-    amount_left, size_left = whole["amount"], whole["_size"]
+    whole = leaves.agg(*sums).first()
+    matters = (F.col("amount") > 0) & (F.col("amount") >= min_share * float(whole["amount"]))
+    remaining = _pool_minor_values(leaves, dimensions, sums, matters)
+
+    def candidates() -> DataFrame:
+        in_sets = copy_into_sets(remaining, dimensions).where(~_is_pooled_in(F.col("grain")))
+        return in_sets.groupBy("grain", *columns(dimensions)).agg(*sums).where(matters)
 
     steps = []
+    amount_left, size_left = whole["amount"], whole["_size"]
     while len(steps) < max_cells and amount_left > (1 - coverage) * float(whole["amount"]):
         excess = F.col("amount") / float(amount_left) - F.col("_size") / float(size_left)
-        cell = (
-            grouping_sets(remaining, dimensions, sums)
-            .where(F.col("amount") > 0)
-            .orderBy(excess.desc(), F.desc("amount"), "grain", *columns(dimensions))
-            .first()
-        )
+        best_first = [excess.desc(), F.desc("amount"), "grain", *columns(dimensions)]
+        cell = candidates().orderBy(*best_first).first()
+        if cell is None:
+            break
         amount_left, size_left = amount_left - cell["amount"], size_left - cell["_size"]
         shares = cell["amount"] / whole["amount"], 1 - amount_left / whole["amount"]
         steps.append((len(steps) + 1, *cell, *map(float, shares)))
         in_cell = [column(name).eqNullSafe(cell[name]) for name in kept_in(cell.grain, dimensions)]
-        remaining = remaining.where(~reduce(and_, in_cell))
+        remaining = remaining.where(~reduce(and_, in_cell) | _is_pooled_in(cell.grain))
 
     schema = StructType(
         [
             StructField("step", IntegerType()),
-            *grouping_sets(remaining, dimensions, sums).schema,
+            *candidates().schema,
             StructField("share", DoubleType()),
             StructField("cumulative_share", DoubleType()),
         ]
     )
     return with_labels(literal_table(leaves.sparkSession, steps, schema).drop("_size"), dimensions)
+
+
+def _pool_minor_values(
+    leaves: DataFrame, dimensions: Sequence[str], sums: Sequence[Column], matters: Column
+) -> DataFrame:
+    """Merge the values of each dimension that do not matter even with all their leaves.
+
+    No cell that names such a value can matter either, so the search loses nothing, and its steps
+    run on a small table. A pooled value is null, with its grain bit set in ``_pooled``.
+    """
+    singles = grouping_sets(leaves, dimensions, sums, [[name] for name in dimensions])
+    # At most 1 / min_share values per dimension.
+    major = singles.where(matters).collect()
+    keys, pooled = [], F.lit(0)
+    for name in dimensions:
+        values = [cell[name] for cell in major if kept_in(cell.grain, dimensions) == [name]]
+        is_listed = column(name).isin([value for value in values if value is not None])
+        is_major = F.when(column(name).isNull(), None in values).otherwise(is_listed)
+        keys.append(F.when(is_major, column(name)).alias(name))
+        pooled += F.when(is_major, 0).otherwise(grain_bit(name, dimensions))
+    return materialize(leaves.groupBy(*keys, pooled.alias("_pooled")).agg(*sums), "pooled-leaves")
+
+
+def _is_pooled_in(grain: Column | int) -> Column:
+    """Whether a leaf has a pooled value in a dimension that the grain does not roll up."""
+    return F.col("_pooled").bitwiseAND(grain) != F.col("_pooled")

@@ -1,14 +1,14 @@
 """Following parent links to any depth, through data that may have cycles and several parents.
 
 Both operators take ``links``, a table of ``node`` and ``parent``. Rows with a null or with two
-equal names are no links, but still name nodes. They work by pointer doubling: each round looks
-twice as far up as the one before, so a chain of a million links takes twenty rounds, and a round
-holds one row per node. Every round is stored in the shared folder.
+equal names are no links, but still name nodes. They work by pointer doubling: each pass looks
+twice as far up as the one before, so a chain of a million links takes twenty passes, and a pass
+holds one row per node. Every pass is stored in the shared folder.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import columns, row_struct
@@ -49,13 +49,9 @@ def family_totals(links: DataFrame, own: DataFrame, measures: Mapping[str, Measu
         .select("node", F.col("top").alias("tree"), "on_cycle", *columns(measures)),
         "trees",
     )
-    # All nodes of a cycle have the same family, so the cycle's top stands in for them.
-    stand_ins = placed.select(
-        "node", "tree", F.when(F.col("on_cycle"), F.col("tree")).otherwise(F.col("node")).alias("at")
-    )
     fork_links = semi_join(_real_links(links), nodes.where(is_fork), ["node"])
     cycle_tops = placed.where(F.col("on_cycle") & (F.col("node") == F.col("tree")))
-    whole_trees = _entry_points(fork_links, stand_ins).union(cycle_tops.select("node", "tree"))
+    whole_trees = _entry_points(fork_links, placed).union(cycle_tops.select("node", "tree"))
 
     parts = union_by_name(
         [
@@ -74,7 +70,9 @@ def family_totals(links: DataFrame, own: DataFrame, measures: Mapping[str, Measu
         .groupBy("at")
         .agg(*over_parts(measures))
     )
-    return join(stand_ins, families, ["at"]).select("node", *columns(measures))
+    # All nodes of a cycle have the same family, so the cycle's top stands in for them.
+    stand_in = F.when(F.col("on_cycle"), F.col("tree")).otherwise(F.col("node"))
+    return join(placed.select("node", stand_in.alias("at")), families, ["at"]).drop("at")
 
 
 class _Climb:
@@ -88,7 +86,7 @@ class _Climb:
         self.under_way: list[DataFrame] = []
         self._at_top: list[DataFrame] = []
         is_top = F.col("parent").isNull()
-        deepest = self._store(
+        self._store(
             parents.select(
                 "node",
                 F.coalesce("parent", "node").alias("target"),
@@ -97,9 +95,11 @@ class _Climb:
                 is_top.alias("at_top"),
             )
         )
-        # Round k settles all depths below 2**k. Anything deeper has an ancestor at the last of them.
-        while deepest == 2 ** (len(self.under_way) - 1) - 1:
-            deepest = self._double()
+        # Pass k settles all depths below 2**k. If the last of them is unused, so are all deeper.
+        deepest = 0
+        while not self._at_top[-1].where(F.col("depth") == deepest).isEmpty():
+            self._double()
+            deepest = 2 * deepest + 1
 
     def arrived(self) -> DataFrame:
         """``node``, ``top`` and ``depth`` for the nodes whose chain ends."""
@@ -127,11 +127,11 @@ class _Climb:
             .select("node", "top", F.col("on_cycle").isNotNull().alias("on_cycle"))
         )
 
-    def _double(self) -> int | None:
+    def _double(self) -> None:
         waiting = self.under_way[-1]
         ahead = union_by_name([waiting, *self._at_top])
         ahead = ahead.select(F.col("node").alias("target"), F.struct("*").alias("ahead"))
-        return self._store(
+        self._store(
             join(waiting, ahead, ["target"]).select(
                 "node",
                 "ahead.target",
@@ -141,32 +141,24 @@ class _Climb:
             )
         )
 
-    def _store(self, round_rows: DataFrame) -> int | None:
-        """Keep a round, and return the greatest depth that it settled."""
-        at_top = F.col("at_top")
-        stored, deepest = _materialize_with(round_rows, F.max(F.when(at_top, F.col("depth"))))
-        self._at_top.append(stored.where(at_top))
-        self.under_way.append(stored.where(~at_top))
-        return deepest
-
-
-def _entry_points(fork_links: DataFrame, stand_ins: DataFrame) -> DataFrame:
-    """Each ``node`` at which a chain from a fork's ``tree`` enters another tree, or its own."""
-    crossings = materialize(
-        join(fork_links.withColumnRenamed("node", "fork"), stand_ins, ["parent"], ["node"])
-        .select(F.col("fork").alias("start"), "at", "tree")
-        .distinct(),
-        "crossings",
-    )
+    def _store(self, positions: DataFrame) -> None:
+        stored = materialize(positions, "climb")
+        self._at_top.append(stored.where(F.col("at_top")))
+        self.under_way.append(stored.where(~F.col("at_top")))
+
+
+def _entry_points(fork_links: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each fork's ``tree``: every ``node`` at which its chains enter a tree, and those tops."""
+    entered = placed.select(F.col("node").alias("parent"), F.col("tree").alias("top"))
+    crossings = join(fork_links.withColumnRenamed("node", "fork"), entered, ["parent"])
+    known, size = materialize(crossings.distinct(), "crossings"), 0
     # Chains of crossings are doubled in length until no new one turns up.
-    known, size = crossings, crossings.count()
-    while True:
-        onward = known.withColumnRenamed("start", "via")
-        longer = join(known.select("start", F.col("tree").alias("via")).distinct(), onward, ["via"])
-        known, new_size = _materialize_with(known.union(longer.drop("via")).distinct(), F.count("*"))
-        if new_size == size:
-            return known.select(F.col("at").alias("node"), F.col("start").alias("tree"))
-        size = new_size
+    while (new_size := known.count()) > size:
+        reached = known.select("fork", F.col("top").alias("via")).distinct()
+        longer = join(reached, known.withColumnRenamed("fork", "via"), ["via"]).drop("via")
+        known, size = materialize(known.unionByName(longer).distinct(), "crossings"), new_size
+    entries = F.explode(F.array("parent", "top"))
+    return known.select(entries.alias("node"), F.col("fork").alias("tree"))
 
 
 def _hand_upwards(
@@ -189,7 +181,7 @@ def _hand_upwards(
 
 
 def _real_links(links: DataFrame) -> DataFrame:
-    return links.where(F.col("node") != F.col("parent"))
+    return links.select("node", "parent").where(F.col("node") != F.col("parent"))
 
 
 def _parent_range(links: DataFrame) -> DataFrame:
@@ -203,10 +195,3 @@ def _parent_range(links: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("parent").alias("least_parent"), F.max("parent").alias("greatest_parent"))
     )
-
-
-def _materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """Store the rows and work out one aggregate of them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")), "round")
-    return stored, observation.get.get("value")

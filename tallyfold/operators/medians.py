@@ -22,9 +22,9 @@ def lower_medians(
 
     Values must be decimals or integers. Keys without a value give no row.
 
-    The distinct values of a key are sorted in one task. To keep that small for hot keys, a
-    histogram first finds a narrow range that holds the median. Moving the values outside that
-    range to its ends leaves the median as it is, and lets them collapse before the shuffle.
+    The rows of a key are sorted in one task. To keep that small for hot keys, a histogram first
+    finds a narrow range that holds the median. Moving the values outside that range to its ends
+    leaves the median as it is, and lets the rows collapse into a few counts before the shuffle.
     """
     value_type = rows.schema[value].dataType
     if not isinstance(value_type, DecimalType | IntegralType):
@@ -35,9 +35,11 @@ def lower_medians(
     hot = hot_keys(values, keys)
     if hot is not None:
         ranges = _narrow_ranges(values, keys, hot, scale=getattr(value_type, "scale", 0))
-        values = _clipped(values, keys, ranges)
-    tallies = values.groupBy(*columns(keys), "_value").agg(F.sum("_weight").alias("_weight"))
-    return _middle(tallies, keys, "_value").select(*columns(keys), F.col("_value").alias(name))
+        clipped = _clipped(values, keys, ranges)
+        counts = clipped.where("_is_hot").groupBy(*columns(keys), "_value").agg(F.sum("_weight"))
+        others = clipped.where(F.col("_is_hot").isNull()).select(*columns(values.columns))
+        values = others.union(counts)
+    return _middle(values, keys, "_value").select(*columns(keys), F.col("_value").alias(name))
 
 
 def _narrow_ranges(values: DataFrame, keys: Sequence[str], hot: DataFrame, scale: int) -> DataFrame:
@@ -76,7 +78,8 @@ def _clipped(values: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataF
 
 def _middle(tallies: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row of each key at which the running weight reaches half of the key's total."""
-    ascending = Window.partitionBy(*columns(keys)).orderBy(order)
+    # A sort compares its first column fastest, so that one should tell most keys apart.
+    ascending = Window.partitionBy(F.xxhash64(*columns(keys)), *columns(keys)).orderBy(order)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past_half = 2 * F.sum("_weight").over(so_far) - F.sum("_weight").over(whole)

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tallyfold import settings
 from tallyfold.functions.columns import column, columns
 
-ROWS_PER_TASK_SETTING = "spark.tallyfold.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
-
 # Bounds the table of hot keys, which is broadcast. Any further key holds under 1/10,000 of the
 # rows and is processed in the ordinary way.
 MAX_HOT_KEYS = 10_000
@@ -30,7 +28,7 @@ _MIN_SIGHTINGS = 10
 
 def rows_per_task(rows: DataFrame) -> int:
     """How many rows with the same key one task may be given."""
-    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return settings.ROWS_PER_TASK.of(rows.sparkSession)
 
 
 def is_small(rows: DataFrame) -> bool:

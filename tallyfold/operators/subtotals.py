@@ -56,12 +56,12 @@ def every_combination(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
 
 def grain_of(kept: Sequence[str], dimensions: Sequence[str]) -> int:
     """The grain of the rows that are grouped by ``kept``."""
-    return sum(_bit(name, dimensions) for name in dimensions if name not in kept)
+    return sum(grain_bit(name, dimensions) for name in dimensions if name not in kept)
 
 
 def kept_in(grain: int, dimensions: Sequence[str]) -> list[str]:
     """The dimensions that the rows of a grain are grouped by."""
-    return [name for name in dimensions if not grain & _bit(name, dimensions)]
+    return [name for name in dimensions if not grain & grain_bit(name, dimensions)]
 
 
 def subtotals(
@@ -120,10 +120,10 @@ def with_labels(cells: DataFrame, dimensions: Sequence[str], label: str = TOTAL_
 
 
 def is_rolled_up(name: str, dimensions: Sequence[str]) -> Column:
-    return F.col("grain").bitwiseAND(_bit(name, dimensions)) != 0
+    return F.col("grain").bitwiseAND(grain_bit(name, dimensions)) != 0
 
 
-def _bit(name: str, dimensions: Sequence[str]) -> int:
+def grain_bit(name: str, dimensions: Sequence[str]) -> int:
     return 1 << (len(dimensions) - 1 - list(dimensions).index(name))
 
 

@@ -9,6 +9,7 @@ that values, ratings and legal entities are on one scale and add up.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import computed_once, named
 from tallyfold.operators.joins import join
 from tallyfold.operators.ordering import number_rows
 from tallyfold.plans.predictions import log_size, valid_rating
@@ -47,19 +48,25 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
         "rating": F.when(is_off_scale, REVIEW_SCORE).otherwise(grade_surprise),
         "legal_entity": -F.log("entity_share"),
     }
-    greatest = F.greatest(
-        *[F.struct(s.alias("surprise"), F.lit(name).alias("reason")) for name, s in surprises.items()]
-    )
-    return join(rows, habits, PAIR).select(
+    scored = join(rows, habits, PAIR).select(
         *invoices.columns,
         "tier",
-        F.round(F.expm1(usual_size), 2).alias("usual_value"),
-        F.round(usual_grade, 2).alias("usual_rating"),
+        F.expm1(usual_size).alias("usual_value"),
+        usual_grade.alias("usual_rating"),
         "entity_share",
-        # Rounding hides the last bits, which depend on the order in which doubles were added.
-        F.round(sum(surprises.values()), 4).alias("score"),
-        greatest["reason"].alias("reason"),
+        F.struct(*named(surprises)).alias("surprises"),
     )
+    parts = {reason: F.col("surprises")[reason] for reason in surprises}
+    reasons = [F.when(part == F.greatest(*parts.values()), name) for name, part in parts.items()]
+    # Rounding hides the last bits, which depend on the order in which doubles were added.
+    results = {
+        "usual_value": F.round("usual_value", 2),
+        "usual_rating": F.round("usual_rating", 2),
+        "score": F.rint(sum(parts.values()) * 1e4) / 1e4,
+        "reason": F.coalesce(*reasons),
+    }
+    once = scored.withColumn("surprises", computed_once(F.col("surprises")))
+    return once.withColumns(results).drop("surprises")
 
 
 def rank_unusual(invoices: DataFrame, tiers: DataFrame, min_score: float = REVIEW_SCORE) -> DataFrame:
@@ -84,7 +91,7 @@ def _habits(rows: DataFrame, tiers: DataFrame) -> DataFrame:
     counterparty = Window.partitionBy("counter_party")
     pairs = (
         rows.groupBy(*PAIR)
-        .agg(F.count("*").alias("rows"), *[value.alias(name) for name, value in moments.items()])
+        .agg(F.count("*").alias("rows"), *named(moments))
         .select(
             *PAIR,
             (F.col("rows") / F.sum("rows").over(counterparty)).alias("entity_share"),

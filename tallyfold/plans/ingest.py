@@ -47,6 +47,16 @@ def load_files(
     return publish_table(delimited.accepted(parsed), output)
 
 
+def validate_folders(
+    spark: SparkSession, invoice_folder: str, tier_folder: str, output: str
+) -> DataFrame:
+    """Publish and return the quarantine table: every line that a load by position would reject."""
+    require_apart(spark, [output], [invoice_folder, tier_folder])
+    invoices = delimited.read_by_position(spark, invoice_folder, INVOICE_FILE)
+    tiers = delimited.read_by_position(spark, tier_folder, TIERS)
+    return publish_table(delimited.rejected(invoices).union(delimited.rejected(tiers)), output)
+
+
 def with_file_ids(rows: DataFrame) -> DataFrame:
     """Name restored deliveries by their ``file_id`` instead of their path."""
     return rows.withColumn("file", archived_file_id(F.col("file"))).withColumnRenamed(

@@ -103,16 +103,18 @@ def status_code_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelt_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that find no tier as written but do once tidied, with what the report loses by them."""
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    tiers = tiers.dropna()
+    tiered = least_tiers(tiers)
     tidied = tidy_code(F.col("counter_party")).alias("tidied")
-    spellings = tiers.groupBy(tidied).agg(F.min("counter_party").alias("tiered_name"))
+    spellings = tiered.groupBy(tidied).agg(F.min("counter_party").alias("tiered_name"))
+    # Not an anti join, which Catalyst would move below the aggregate, onto the skewed invoices.
     return (
         invoices.groupBy("counter_party")
         .agg(
             F.count("*").alias("invoice_rows"),
             total_where(is_open(), F.col("value")).cast("double").alias("open_value"),
         )
-        .join(tiers.select("counter_party").distinct(), "counter_party", "anti")
+        .join(tiered, "counter_party", "left")
+        .where(F.col("tier").isNull())
         .select("*", tidied)
         .join(spellings, "tidied")
         .select("counter_party", "tiered_name", "invoice_rows", "open_value")

@@ -32,20 +32,20 @@ def both_systems(invoices: DataFrame, ledger: DataFrame) -> DataFrame:
     return invoices.withColumn("in_ledger", F.lit(False)).unionByName(entries)
 
 
-def side_measures() -> dict[str, Measure]:
-    """Each side's row count and total over ``both_systems``."""
+def side_measures(*totals: str) -> dict[str, Measure]:
+    """Over ``both_systems``: each side's row count, and the totals asked for.
+
+    Those may be ``invoice_total``, ``ledger_total`` and ``gap``, the second minus the first.
+    """
     in_ledger, value = F.col("in_ledger"), F.col("value")
-    return {
+    measures = {
         "invoice_rows": summed((~in_ledger).cast("int")),
         "ledger_rows": summed(in_ledger.cast("int")),
         "invoice_total": summed(F.when(~in_ledger, value)),
         "ledger_total": summed(F.when(in_ledger, value)),
+        "gap": summed(F.when(in_ledger, value).otherwise(-value)),
     }
-
-
-def with_gap(cells: DataFrame) -> DataFrame:
-    """Add the ``gap``: the ledger's total minus the invoices'."""
-    return cells.withColumn("gap", F.col("ledger_total") - F.col("invoice_total"))
+    return {name: measures[name] for name in ("invoice_rows", "ledger_rows", *totals)}
 
 
 def is_unbalanced() -> Column:
@@ -82,8 +82,13 @@ def reconcile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells, at every subtotal level, whose row counts or totals differ between the systems."""
-    cells = with_gap(subtotals(both_systems(*_systems(spark, data_dir)), CELL, side_measures()))
-    return cells.where(is_unbalanced()).withColumns(as_doubles("invoice_total", "ledger_total", "gap"))
+    totals = ["invoice_total", "ledger_total"]
+    return (
+        subtotals(both_systems(*_systems(spark, data_dir)), CELL, side_measures(*totals))
+        .withColumn("gap", F.col("ledger_total") - F.col("invoice_total"))
+        .where(is_unbalanced())
+        .withColumns(as_doubles(*totals, "gap"))
+    )
 
 
 def reconcile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +133,9 @@ def explain_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     Disagreement is the size of the gap in each finest cell, added up, so that errors in opposite
     directions do not hide each other. Each row's figures leave out what earlier rows explain.
     """
-    measures = side_measures()
-    leaves = with_gap(both_systems(*_systems(spark, data_dir)).groupBy(*CELL).agg(*over_rows(measures)))
+    rows = both_systems(*_systems(spark, data_dir))
     explained = drill_down(
-        leaves,
+        rows.groupBy(*CELL).agg(*over_rows(side_measures("gap"))),
         CELL,
         amount=F.abs("gap"),
         size=F.col("invoice_rows") + F.col("ledger_rows"),

@@ -14,6 +14,7 @@ from tallyfold.plans import report
 from tallyfold.schemas import layout
 from tallyfold.sources.publish import publish_table_once
 from tallyfold.sources.stored import KeyedTable, StoredTable
+from tallyfold.sources.tables import read_parquet
 
 MEASURE_TYPES = {"max_rating": IntegerType(), **dict.fromkeys(report.SUMS, MONEY_TOTAL)}
 
@@ -51,23 +52,19 @@ class RunningTotals(StoredTable):
         self._keys = list(keys)
 
     def create(self, rows: DataFrame) -> None:
-        super().create(self._net(_signed(rows, 1)))
+        super().create(self._merge(_signed(rows, 1)))
 
     def add(self, version: int, added: DataFrame, taken_back: DataFrame | None = None) -> None:
         """Store a batch of rows in the form of ``contributions``."""
         rows = _signed(added, 1)
         if taken_back is not None:
             rows = union_by_name([rows, _signed(taken_back, -1)])
-        self._append(version, self._net(rows))
-
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        snapshot, batches = self._layers(version)
-        return self._net(self._scan(snapshot + batches, keys))
+        self._append(version, self._merge(rows))
 
     def totals(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row for each key that has rows left, with their ``row_count`` and measures."""
         return (
-            self.read(version, keys)
+            self._merge(self._stored_rows(self._runs(version), keys))
             .groupBy(*self._keys)
             .agg(
                 F.max("max_rating").alias("max_rating"),
@@ -76,10 +73,10 @@ class RunningTotals(StoredTable):
             )
         )
 
-    def _net(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, batches: DataFrame) -> DataFrame:
         """Add up the rows of each key and rating, and drop those that cancel out."""
         return (
-            rows.groupBy(*self._keys, "max_rating", "has_open")
+            batches.groupBy(*self._keys, "max_rating", "has_open")
             .agg(*[total(name).alias(name) for name in _ADDITIVE])
             .where(F.greatest(*[F.col(name) != 0 for name in _ADDITIVE]))
         )
@@ -137,7 +134,7 @@ class StoredReport:
 
     def _rows_of(self, version: int, counterparties: DataFrame | None = None) -> DataFrame:
         """The report's rows that name one of the counterparties, by default any."""
-        tiers = self._spark.read.schema(_TIER_COUNTS).parquet(self._tiers_path)
+        tiers = read_parquet(self._spark, _TIER_COUNTS, self._tiers_path)
         if counterparties is not None:
             tiers = rows_with_keys(tiers, counterparties)
         finest = report.finest_rows(self._pairs.totals(version, counterparties), tiers)

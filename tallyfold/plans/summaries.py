@@ -12,8 +12,11 @@ from tallyfold.operators.folds import Vectorized, fold_by_key
 from tallyfold.operators.joins import join
 from tallyfold.operators.medians import lower_medians
 from tallyfold.operators.subtotals import (
+    DimensionSets,
     copy_into_sets,
     counted,
+    every_combination,
+    grain_bit,
     grouping_sets,
     highest,
     subtotals,
@@ -21,6 +24,7 @@ from tallyfold.operators.subtotals import (
     with_labels,
 )
 from tallyfold.plans.report import DIMENSIONS, PAIR, count_tiers, invoice_totals
+from tallyfold.schemas import TIERS
 from tallyfold.sources.scratch import materialize
 from tallyfold.sources.tables import read_table, read_tables
 
@@ -133,13 +137,49 @@ def subtotals_non_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated tier row gives them more weight rather than copying them.
     """
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    detail = join(invoices.dropna(subset=PAIR), count_tiers(tiers.dropna()), ["counter_party"])
-    rows = copy_into_sets(materialize(detail, "detail"), DIMENSIONS)
-    cell, weight = ["grain", *DIMENSIONS], F.col("copies")
-    rated = F.sum(F.when(F.col("rating").isNotNull(), weight))
-    counts = rows.groupBy(*cell).agg(
-        F.count_distinct("invoice_id").alias("distinct_invoices"),
-        (F.sum(F.col("rating") * weight) / rated).alias("mean_rating"),
+    tiers = count_tiers(tiers.dropna())
+    detail = materialize(join(invoices.dropna(subset=PAIR), tiers, ["counter_party"]), "detail")
+    sets = [PAIR, ["counter_party"], *every_combination(["legal_entity", "tier"])]
+    cell = ["grain", *DIMENSIONS]
+    medians = lower_medians(
+        copy_into_sets(detail, DIMENSIONS, sets), cell, "value", F.col("copies"), "median_value"
+    )
+    cells = join(_distinct_and_mean(detail, sets), medians, cell, how="left", spread=False)
+    return with_labels(_repeat_under_each_tier(cells, tiers), DIMENSIONS)
+
+
+def _distinct_and_mean(detail: DataFrame, sets: DimensionSets) -> DataFrame:
+    """Most invoice numbers occur once and can simply be counted. Only the others are told apart."""
+    repeated = detail.groupBy("invoice_id").count().where(F.col("count") > 1)
+    repeated = materialize(repeated.select(F.col("invoice_id").alias("shared_id")), "shared-ids")
+    parts = (
+        join(detail, repeated, ["invoice_id"], ["shared_id"], how="left")
+        .groupBy(*DIMENSIONS, "shared_id")
+        .agg(
+            F.count_if(F.col("shared_id").isNull()).alias("single_ids"),
+            F.sum(F.col("rating") * F.col("copies")).alias("rating_sum"),
+            F.sum(F.when(F.col("rating").isNotNull(), F.col("copies"))).alias("rated"),
+        )
+    )
+    measures = [
+        (F.sum("single_ids") + F.count_distinct("shared_id")).alias("distinct_invoices"),
+        (F.sum("rating_sum") / F.sum("rated")).alias("mean_rating"),
+    ]
+    return grouping_sets(parts, DIMENSIONS, measures, sets)
+
+
+def _repeat_under_each_tier(cells: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Add the two grains that name both a counterparty and a tier.
+
+    A counterparty has the same invoices under each of its tiers as under all of them, so those
+    cells need no work of their own.
+    """
+    own_tiers = grouping_sets(tiers, TIERS.names, [], [TIERS.names, ["counter_party"]])
+    own_tiers = own_tiers.select("counter_party", F.col("tier").alias("own_tier"))
+    names_tier = F.col("own_tier").isNotNull().cast("int")
+    return (
+        cells.join(own_tiers, "counter_party", "left")
+        .withColumn("grain", F.col("grain") - names_tier * grain_bit("tier", DIMENSIONS))
+        .withColumn("tier", F.coalesce("tier", "own_tier"))
+        .select(*cells.columns)
     )
-    medians = lower_medians(rows, cell, "value", weight, "median_value")
-    return with_labels(join(counts, medians, cell, how="left", spread=False), DIMENSIONS)

@@ -11,34 +11,34 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold import settings
 from tallyfold.functions.columns import columns
 from tallyfold.functions.text import unix_newlines, without_byte_order_mark
 from tallyfold.sources.scratch import materialize
 
-WHOLE_FILE_BYTES_SETTING = "spark.tallyfold.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 HeaderDescription = Callable[[Column], Column]
 
 
 def read_lines(
-    spark: SparkSession, path: str, describe_header: HeaderDescription | None = None
+    spark: SparkSession, path: str | list[str], describe_header: HeaderDescription | None = None
 ) -> DataFrame:
-    """The lines of a file, or of all files below a folder.
+    """The lines of the given files, or of all files below a folder.
 
-    Small files are read whole, which numbers their lines without a shuffle. Larger ones are read
-    in blocks by many tasks, so one huge delivery does not hold up the job.
+    Small files are read whole, which numbers their lines without a shuffle. Large ones are read in
+    blocks by many tasks, so one huge delivery does not hold up the job.
     """
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_large = F.col("_metadata.file_size") > limit
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    small = files.where(~is_large).select(_source_file(), F.col("value").alias("content"))
-    lines = split_lines(small, describe_header)
-    # The size filter is applied to the file listing, so this opens no small file.
-    large = spark.read.text(path, recursiveFileLookup=True).where(is_large)
-    if large.isEmpty():
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    lines = split_lines(whole_files(files), describe_header)
+    if files.where(~_is_read_whole(spark)).isEmpty():
         return lines
-    return lines.unionByName(number_lines(with_blocks(large), describe_header))
+    scan = spark.read.text(path, recursiveFileLookup=True).where(~_is_read_whole(spark))
+    return lines.unionByName(_number_lines(scan, describe_header))
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """The ``file`` and ``content`` of the small files in a ``binaryFile`` scan or stream."""
+    small = files.where(_is_read_whole(files.sparkSession))
+    return small.select(_source_file(), F.col("content").cast("string"))
 
 
 def split_lines(files: DataFrame, describe_header: HeaderDescription | None = None) -> DataFrame:
@@ -55,23 +55,27 @@ def split_lines(files: DataFrame, describe_header: HeaderDescription | None = No
     ).withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
-def with_blocks(scan: DataFrame) -> DataFrame:
-    """A line-by-line text scan, batch or streaming, with each line's ``file`` and ``block``."""
-    return scan.select(
-        _source_file(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+def readable_path(uri: Column) -> Column:
+    """A file's URI, as Spark reports it, without percent-encoding or an empty authority."""
+    short = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    decoded = F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(short)
 
 
-def number_lines(blocks: DataFrame, describe_header: HeaderDescription | None = None) -> DataFrame:
-    """Number the lines of ``with_blocks``, which must still be in the order they were read.
+def _number_lines(scan: DataFrame, describe_header: HeaderDescription | None) -> DataFrame:
+    """Number the lines of a text scan that reads its files in blocks.
 
     A task knows only a line's place in its own block. The line counts of the blocks before it make
     that a place in the file. The scan is stored first, because Spark may cut the blocks elsewhere
     if it scans again after the cluster has changed size.
     """
-    lines = materialize(blocks.withColumn("_serial", F.monotonically_increasing_id()), "lines")
+    in_blocks = scan.select(
+        _source_file(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_serial"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(in_blocks, "lines")
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file").orderBy("block"))
     shifts = (
         lines.groupBy("file", "block")
@@ -92,11 +96,10 @@ def number_lines(blocks: DataFrame, describe_header: HeaderDescription | None =
     return numbered(shifts)
 
 
-def readable_path(uri: Column) -> Column:
-    """A file's URI, as Spark reports it, without percent-encoding or an empty authority."""
-    short = F.replace(uri, F.lit(":///"), F.lit(":/"))
-    decoded = F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(short)
+def _is_read_whole(spark: SparkSession) -> Column:
+    """Whether a file is small and uncompressed. Spark tests this on the listing, opening none."""
+    is_compressed = F.col("_metadata.file_name").rlike(r"\.(gz|bz2|zst|lz4|snappy|deflate)$")
+    return (F.col("_metadata.file_size") <= settings.WHOLE_FILE_BYTES.of(spark)) & ~is_compressed
 
 
 def _source_file() -> Column:

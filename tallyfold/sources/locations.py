@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import copy
@@ -11,6 +12,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
 

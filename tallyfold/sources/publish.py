@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.sources.locations import Location
+from tallyfold.sources.tables import read_parquet
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -37,14 +38,14 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish ``rows`` as a Parquet table, and return that table."""
     spark = rows.sparkSession
     publish(spark, path, rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_parquet(spark, rows.schema, path)
 
 
 def publish_table_once(rows: DataFrame, path: str) -> DataFrame:
     """Like ``publish_table``, but a table already at ``path`` stays. Safe for replayed batches."""
     spark = rows.sparkSession
     if Location(spark, path).exists():
-        return spark.read.schema(rows.schema).parquet(path)
+        return read_parquet(spark, rows.schema, path)
     return publish_table(rows, path)
 
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.sources.locations import Location
+from tallyfold.sources.tables import read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_parquet(spark, rows.schema, path)
 
 
 def _application_folder(spark: SparkSession) -> str:

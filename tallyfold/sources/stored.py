@@ -1,16 +1,17 @@
-"""Parquet tables that take changes batch by batch, at a cost that follows the batch.
+"""Parquet tables that take changes batch by batch, without being rewritten.
 
-A stored table is a folder of numbered versions that never change once they are there:
+A stored table is a set of folders that never change once they are there:
 
-    snapshots/0     the table as it was created
-    batches/1       what each batch added
-    batches/2
-    snapshots/16    now and then, everything so far in one piece
+    base            the table as it was created
+    batches/1-1     what each batch added; its number is the table's version
+    batches/2-2
+    batches/1-16    sixteen batches merged, then sixteen such runs, so a read opens few folders
 
-A version appears by an atomic rename, and writing it again does nothing. A job that stopped part
+A folder appears by an atomic rename, and writing it again does nothing. A job that stopped part
 way therefore recovers by running the same version again. One job writes to a table at a time.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -18,70 +19,77 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tallyfold import settings
 from tallyfold.functions.columns import columns
 from tallyfold.operators.columns import conform, union_by_name
 from tallyfold.operators.joins import join, rows_with_keys
 from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish_table_once
-
-BATCHES_PER_SNAPSHOT_SETTING = "spark.tallyfold.batchesPerSnapshot"
-DEFAULT_BATCHES_PER_SNAPSHOT = 16
+from tallyfold.sources.tables import read_parquet
 
 
 class StoredTable(ABC):
-    """The folder layout. A subclass says how a snapshot and later batches add up to a table."""
+    """The folder layout. A subclass says how the base and the batches add up to a table."""
 
     def __init__(self, spark: SparkSession, path: str, stored_schema: StructType):
         self._spark = spark
-        self._folder = Location(spark, path)
+        self._base = Location(spark, path) / "base"
+        self._batches = self._base.parent / "batches"
         self._stored_schema = stored_schema
 
-    @abstractmethod
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table at a version, by default the latest; with ``keys``, only their rows."""
-
     def version(self) -> int:
         """The number of the latest batch, 0 before the first."""
-        return max(self._numbers("batches"), default=0)
+        return max(self._longest_runs(), default=0)
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from. Does nothing once the table exists."""
-        if not self._numbers("snapshots") and not self._numbers("batches"):
-            self._write("snapshots", 0, rows)
+        if self.version() == 0:
+            self._write(rows, self._base)
 
     def batch(self, version: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._scan([f"batches/{version}"])
+        return self._scan([self._batches / f"{version}-{version}"])
+
+    @abstractmethod
+    def _merge(self, batches: DataFrame) -> DataFrame:
+        """The fewest rows that have the same effect as those of several consecutive batches."""
 
     def _append(self, version: int, rows: DataFrame) -> None:
         if not 1 <= version <= self.version() + 1:
-            raise ValueError(f"Version {version} cannot follow {self.version()} in {self._folder}")
-        self._write("batches", version, rows)
-        setting = self._spark.conf.get(BATCHES_PER_SNAPSHOT_SETTING, None)
-        if version % int(setting or DEFAULT_BATCHES_PER_SNAPSHOT) == 0:
-            self._write("snapshots", version, self.read(version))
-
-    def _layers(self, version: int | None) -> tuple[list[str], list[str]]:
-        """The folders that make up a version: its snapshot, if any, and the batches since."""
-        version = self.version() if version is None else version
-        snapshots = [number for number in self._numbers("snapshots") if number <= version]
-        start = max(snapshots, default=0)
-        return (
-            [f"snapshots/{start}"] if snapshots else [],
-            [f"batches/{number}" for number in range(start + 1, version + 1)],
-        )
-
-    def _scan(self, layers: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.schema(self._stored_schema)
-        rows = reader.parquet(*[str(self._folder / layer) for layer in layers])
+            raise ValueError(f"Version {version} cannot follow {self.version()} in {self._batches}")
+        self._write(rows, self._batches / f"{version}-{version}")
+        length = factor = max(2, settings.BATCHES_PER_MERGE.of(self._spark))
+        while version % length == 0:
+            merged = self._merge(self._scan(self._runs(version, after=version - length)))
+            self._write(merged, self._batches / f"{version - length + 1}-{version}")
+            length *= factor
+
+    def _stored_rows(self, runs: Sequence[Location], keys: DataFrame | None) -> DataFrame:
+        """The rows of the base and of the runs; with ``keys``, only theirs."""
+        rows = self._scan([self._base, *runs] if self._base.exists() else runs)
         return rows if keys is None else rows_with_keys(rows, keys)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        path = self._folder / kind / str(version)
-        publish_table_once(conform(rows, self._stored_schema), str(path))
+    def _runs(self, version: int | None, after: int = 0) -> list[Location]:
+        """Few folders that together hold the batches up to ``version``, by default the latest."""
+        starts = self._longest_runs(after)
+        last = max(starts, default=0) if version is None else version
+        runs = []
+        while last > after:
+            runs.append(self._batches / f"{starts[last]}-{last}")
+            last = starts[last] - 1
+        return runs
+
+    def _longest_runs(self, after: int = 0) -> dict[int, int]:
+        """For each batch that ends a run, the first batch of the longest such run."""
+        names = [re.fullmatch(r"(\d+)-(\d+)", name) for name in self._batches.child_names()]
+        runs = sorted(((int(name[1]), int(name[2])) for name in names if name), reverse=True)
+        return {last: first for first, last in runs if first > after}
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        return read_parquet(self._spark, self._stored_schema, *map(str, folders))
 
-    def _numbers(self, kind: str) -> list[int]:
-        return [int(name) for name in (self._folder / kind).child_names() if name.isdigit()]
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        publish_table_once(conform(rows, self._stored_schema), str(folder))
 
 
 class KeyedTable(StoredTable):
@@ -90,7 +98,7 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         marks = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
         super().__init__(spark, path, StructType([*schema, *marks]))
-        self.keys = list(keys)
+        self._keys = list(keys)
 
     def replace(self, version: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Store a batch. A row for which ``removed`` holds only clears its key's earlier rows."""
@@ -103,17 +111,21 @@ class KeyedTable(StoredTable):
         self.replace(version, union_by_name([rows, cleared]), removed=F.col("_removed"))
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        snapshot, batches = self._layers(version)
-        rows = self._scan(snapshot + batches, keys)
-        if batches and len(snapshot + batches) > 1:
-            newest = (
-                self._scan(batches)
-                .groupBy(*columns(self.keys))
-                .agg(F.max("_version").alias("_newest"))
-            )
-            # Snapshot rows have no version, so they stay exactly where no batch names their key.
-            rows = join(rows, newest, self.keys, how="left").where(
-                F.col("_version").eqNullSafe(F.col("_newest"))
-            )
-        is_removed = F.col("_removed").eqNullSafe(True)
-        return rows.where(~is_removed).drop("_version", "_removed", "_newest")
+        """The table at a version, by default the latest; with ``keys``, only their rows."""
+        runs = self._runs(version)
+        rows = self._stored_rows(runs, keys)
+        if len(runs) + self._base.exists() > 1:
+            rows = self._newest(rows, self._scan(runs))
+        return rows.where(~F.col("_removed").eqNullSafe(True)).drop("_version", "_removed")
+
+    def _merge(self, batches: DataFrame) -> DataFrame:
+        return self._newest(batches, batches)
+
+    def _newest(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        newest = batches.groupBy(*columns(self._keys)).agg(F.max("_version").alias("_newest"))
+        # Base rows have no version, so they stay exactly where no batch names their key.
+        return (
+            join(rows, newest, self._keys, how="left")
+            .where(F.col("_version").eqNullSafe(F.col("_newest")))
+            .drop("_newest")
+        )

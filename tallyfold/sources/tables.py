@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold.sources.locations import literal_pattern
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -21,6 +23,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """The rows of any number of Parquet folders whose schema is known, which saves inferring it."""
+    if not paths:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read RFC 4180 files that each start with a header, such as those of ``publish_csv``.
 

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
+from tallyfold import settings
 from tallyfold.functions.money import MONEY_TOTAL, as_doubles, total
 from tallyfold.operators.columns import union_by_name
 from tallyfold.plans.ingest import with_file_ids
 from tallyfold.schemas import INVOICE_FILE, layout
 from tallyfold.sources import delimited
 from tallyfold.sources.files import restore_deliveries
-from tallyfold.sources.lines import number_lines, readable_path, with_blocks
-from tallyfold.sources.locations import Location
+from tallyfold.sources.lines import read_lines, readable_path, split_lines, whole_files
+from tallyfold.sources.locations import Location, literal_pattern
 from tallyfold.sources.publish import publish_table_once, require_apart
 from tallyfold.sources.scratch import scratch_path, scratch_scope
-from tallyfold.streaming.runner import bytes_per_batch, start_batches
+from tallyfold.sources.tables import read_parquet
+from tallyfold.streaming.runner import KEEP_OLD_FILES, start_batches
 
 LOAD_LOG = layout(
     file=StringType(), accepted_lines=LongType(), rejected_lines=LongType(), total_value=MONEY_TOTAL
 )
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def start_loading(
     spark: SparkSession, inbox: str, folder: str, every: str | None = None
@@ -32,25 +36,33 @@ def start_loading(
     """Load, by position, every file that appears in ``inbox``. Move files there once complete."""
     require_apart(spark, [folder], [inbox])
 
-    def store(blocks: DataFrame, version: int) -> None:
+    def store(small_files: DataFrame, version: int) -> None:
         def append(rows: DataFrame, table: str) -> DataFrame:
             return publish_table_once(rows, f"{folder}/{table}/batch={version}")
 
+        files = _files_of_batch(spark, f"{folder}/checkpoint", version - 1)
         with scratch_scope(spark):
-            parsed = delimited.parse_by_position(number_lines(blocks), INVOICE_FILE)
+            parsed = delimited.parse_by_position(_lines(files, small_files), INVOICE_FILE)
             accepted = append(delimited.accepted(parsed), "invoices")
             rejected = append(delimited.rejected(parsed), "rejects")
-        files = _files_of_batch(spark, f"{folder}/checkpoint", version - 1)
         append(_log_rows(files, accepted, rejected), "load_log")
 
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(spark))
-    return start_batches(with_blocks(reader.text(inbox)), folder, store, every)
+    arrivals = spark.readStream.load(
+        inbox,
+        "binaryFile",
+        _BINARY_FILES,
+        maxFilesPerTrigger=settings.FILES_PER_BATCH.of(spark),
+        recursiveFileLookup=True,
+        **KEEP_OLD_FILES,
+    )
+    return start_batches(whole_files(arrivals), folder, store, every)
 
 
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:
-    path = Location(spark, f"{folder}/load_log")
-    paths = [str(path)] if path.exists() else []
-    return spark.read.schema(LOAD_LOG).parquet(*paths).select(*LOAD_LOG.names)
+    """One row per file loaded so far, with its line counts and the total of its accepted values."""
+    path = f"{folder}/load_log"
+    paths = [path] if Location(spark, path).exists() else []
+    return read_parquet(spark, LOAD_LOG, *paths).select(*LOAD_LOG.names)
 
 
 def stream_load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +73,17 @@ def stream_load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_file_ids(read_load_log(spark, folder)).withColumns(as_doubles("total_value"))
 
 
+def _lines(files: DataFrame, small_files: DataFrame) -> DataFrame:
+    """The lines of a batch. The stream carries small files only, so the others are read by path."""
+    lines = split_lines(small_files)
+    # No more paths than a batch has files.
+    others = files.join(small_files.select("file"), "file", "anti").collect()
+    if not others:
+        return lines
+    paths = [literal_pattern(other.file) for other in others]
+    return lines.unionByName(read_lines(files.sparkSession, paths))
+
+
 def _log_rows(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     lines = union_by_name([files, accepted.select("file", "value"), rejected.select("file", "reason")])
     return lines.groupBy("file").agg(

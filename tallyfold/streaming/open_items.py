@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType
 
 from tallyfold.functions.money import MONEY_TOTAL
 from tallyfold.operators.subtotals import over_rows
-from tallyfold.plans.reconciliation import both_systems, is_unbalanced, side_measures, with_gap
+from tallyfold.plans.reconciliation import both_systems, is_unbalanced, side_measures
 from tallyfold.schemas import INVOICES, LEDGER_ENTRIES, layout
 from tallyfold.sources.scratch import scratch_path
 from tallyfold.sources.stored import KeyedTable
@@ -32,7 +32,7 @@ def start_open_items(
     number, and either stream may lag the other by any length of time.
     """
     rows = both_systems(invoices, ledger.where(F.col("doc_no").isNotNull()))
-    totals = with_gap(rows.groupBy("invoice_id").agg(*over_rows(side_measures())))
+    totals = rows.groupBy("invoice_id").agg(*over_rows(side_measures("gap")))
     table = stored_open_items(invoices.sparkSession, folder)
 
     def store(changed: DataFrame, version: int) -> None:

@@ -1,32 +1,28 @@
 """Reading tables as streams, and running a stream into stored tables."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyfold import settings
+from tallyfold.sources.locations import literal_pattern
 from tallyfold.sources.stored import KeyedTable
 
-BYTES_PER_BATCH_SETTING = "spark.tallyfold.bytesPerBatch"
-DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
+# By default a file source ignores a new file that is dated over a week before the newest it knows.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def bytes_per_batch(spark: SparkSession) -> int:
-    """The most input that a batch takes from one source. A larger file is a batch of its own."""
-    return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH)))
-
-
 def read_table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table as a stream: the files that it has, then each file that is added to it."""
     # A file source takes a folder or a pattern. As a pattern, the path may also be a single file.
-    folder, _, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch(spark))
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    folder, slash, name = literal_pattern(path.rstrip("/")).rpartition("/")
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.BYTES_PER_BATCH.of(spark))
+    return reader.options(**KEEP_OLD_FILES).schema(schema).parquet(f"{folder}{slash}{{{name}}}")
 
 
 def start_batches(

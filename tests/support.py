@@ -1,18 +1,23 @@
 """Comparing results, building tables and looking at plans."""
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold.sources.locations import Location
 from tallyfold.sources.tables import literal_table
 
 # Quotients may differ in their last bits between engines. Everything else must match exactly.
@@ -64,8 +69,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
+@contextmanager
+def stop_after_writes(count: int) -> Iterator[None]:
+    """Stop the job, as a crash would, right after it has published ``count`` new folders."""
+    move_to, moves = Location.move_to, itertools.count(1)
+
+    def move_then_stop(self: Location, target: Location) -> None:
+        move_to(self, target)
+        if next(moves) == count:
+            raise InterruptedError("stopped for the test")
+
+    with mock.patch.object(Location, "move_to", move_then_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+def with_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, str(value))
