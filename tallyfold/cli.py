@@ -26,9 +26,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyfold").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("tallyfold").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName("tallyfold").config("spark.ui.enabled", False)
     try:
-        arguments.pop("run")(spark, **arguments)
+        arguments.pop("run")(builder.getOrCreate(), **arguments)
     except RejectedLinesError as error:
         print(f"Nothing was published. {error}", file=sys.stderr)
         return 1

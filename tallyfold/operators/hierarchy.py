@@ -108,7 +108,7 @@ class _Climb:
         )
 
     def cycles(self) -> DataFrame:
-        """``node``, ``top`` and ``on_cycle`` for the others, the top being the cycle's least node."""
+        """``node``, ``top`` and ``on_cycle`` for the others. A cycle's top is its least node."""
         while True:
             waiting = self.under_way[-1]
             landings = semi_join(waiting, waiting, ["node"], ["target"])
@@ -142,7 +142,7 @@ class _Climb:
         )
 
     def _store(self, positions: DataFrame) -> None:
-        stored = materialize(positions, "climb")
+        stored = materialize(positions.hint("rebalance"), "climb")
         self._at_top.append(stored.where(F.col("at_top")))
         self.under_way.append(stored.where(~F.col("at_top")))
 
@@ -151,14 +151,26 @@ def _entry_points(fork_links: DataFrame, placed: DataFrame) -> DataFrame:
     """For each fork's ``tree``: every ``node`` at which its chains enter a tree, and those tops."""
     entered = placed.select(F.col("node").alias("parent"), F.col("tree").alias("top"))
     crossings = join(fork_links.withColumnRenamed("node", "fork"), entered, ["parent"])
-    known, size = materialize(crossings.distinct(), "crossings"), 0
-    # Chains of crossings are doubled in length until no new one turns up.
-    while (new_size := known.count()) > size:
-        reached = known.select("fork", F.col("top").alias("via")).distinct()
-        longer = join(reached, known.withColumnRenamed("fork", "via"), ["via"]).drop("via")
-        known, size = materialize(known.unionByName(longer).distinct(), "crossings"), new_size
+    crossings = materialize(crossings.distinct(), "crossings")
+    to_forks = semi_join(crossings.select("fork", "top"), crossings, ["top"], ["fork"])
+    reached = crossings.unionByName(_chained(_closure(to_forks), crossings))
     entries = F.explode(F.array("parent", "top"))
-    return known.select(entries.alias("node"), F.col("fork").alias("tree"))
+    return reached.select(entries.alias("node"), F.col("fork").alias("tree"))
+
+
+def _closure(steps: DataFrame) -> DataFrame:
+    """Each ``fork`` with every ``top`` that steps lead to. Chains double until none is new."""
+    known, size = materialize(steps.distinct(), "reached"), 0
+    while (new_size := known.count()) > size:
+        known = materialize(known.unionByName(_chained(known, known)).distinct(), "reached")
+        size = new_size
+    return known
+
+
+def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of ``second``, under each ``fork`` of ``first`` whose ``top`` they start from."""
+    onward = second.withColumnRenamed("fork", "via")
+    return join(first.withColumnRenamed("top", "via"), onward, ["via"]).drop("via")
 
 
 def _hand_upwards(
@@ -187,11 +199,11 @@ def _real_links(links: DataFrame) -> DataFrame:
 def _parent_range(links: DataFrame) -> DataFrame:
     """Every node that the links name, with its least and greatest parent, null if it has none."""
     real_parent = F.when(F.col("node") != F.col("parent"), F.col("parent"))
-    mentions = union_by_name(
-        [links.select("node", real_parent.alias("parent")), links.select(F.col("parent").alias("node"))]
-    )
+    as_child = links.select("node", real_parent.alias("parent"))
+    as_parent = links.select(F.col("parent").alias("node"))
     return (
-        mentions.where(F.col("node").isNotNull())
+        union_by_name([as_child, as_parent])
+        .where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.min("parent").alias("least_parent"), F.max("parent").alias("greatest_parent"))
     )

@@ -104,8 +104,10 @@ def _filter_by_keys(
 ) -> DataFrame:
     _require_keys(left, right, on, right_on)
     aliases = [f"_r{index}" for index in range(len(right_on))]
-    keys = right.select(*columns(right_on)).toDF(*aliases).distinct()
-    return spread_join(left, keys, on, aliases, how)
+    keys = right.select(*columns(right_on)).toDF(*aliases)
+    if is_small(keys):
+        return left.join(keys, keys_equal(on, aliases), how)
+    return spread_join(left, keys.distinct(), on, aliases, how)
 
 
 def _require_keys(

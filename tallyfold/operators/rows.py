@@ -1,4 +1,4 @@
-"""Applying the caller's own logic to every row.
+"""Row-by-row operators, above all those that apply the caller's own logic.
 
 The ``*_rows`` operators call the logic once, with a struct column that stands for the row, and run
 the expressions that it returns inside the JVM. Prefer them. The ``*_records`` operators are for
@@ -11,6 +11,7 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,6 +76,20 @@ def flat_map_records(
     return rows.mapInArrow(expand, schema)
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key of each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. With this before
+    it, that task gets one copy in some ten thousand.
+    """
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(keep_first, rows.schema)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Undo a count: repeat each row as often as its column ``times`` says, and drop that column.
 

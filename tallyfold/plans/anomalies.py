@@ -31,7 +31,7 @@ _TRAITS = ("size", "grade")
 
 
 def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Each invoice that names a counterparty, with what was usual, its ``score`` and main ``reason``.
+    """Each invoice that names a counterparty, with what was usual, a ``score`` and a ``reason``.
 
     The reason is ``value``, ``rating`` or ``legal_entity``. A rating off the scale is always enough
     for a review.
@@ -69,10 +69,13 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     return once.withColumns(results).drop("surprises")
 
 
-def rank_unusual(invoices: DataFrame, tiers: DataFrame, min_score: float = REVIEW_SCORE) -> DataFrame:
+def rank_unusual(
+    invoices: DataFrame, tiers: DataFrame, min_score: float = REVIEW_SCORE
+) -> DataFrame:
     """All invoices that score at least ``min_score``, numbered by ``place`` from the oddest."""
     flagged = score_invoices(invoices, tiers).where(F.col("score") >= min_score)
-    return number_rows(materialize(flagged, "flagged"), [F.desc("score"), *invoices.columns], "place")
+    oddest_first = [F.desc("score"), *invoices.columns]
+    return number_rows(materialize(flagged, "flagged"), oddest_first, "place")
 
 
 def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyfold.plans.running_totals import StoredReport
 from tallyfold.schemas import INVOICES, TIERS
 from tallyfold.sources.merged import MergedTable
 from tallyfold.sources.scratch import scratch_path
-from tallyfold.sources.tables import read_tables
+from tallyfold.sources.tables import read_table, read_tables
 
 
 def invoice_table(spark: SparkSession, path: str) -> MergedTable:
@@ -55,7 +55,7 @@ class InvoiceBook:
 def in_arrival_order(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     """The whole invoice log, cut into batches that cover equal spans of ``received_at``."""
     received = F.col("received_at")
-    first, last = changes.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first()
+    first, last = changes.agg(*[F.unix_micros(end(received)) for end in (F.min, F.max)]).first()
     if first is None:
         return
     span = (last - first) // batches + 1
@@ -101,11 +101,12 @@ def refresh_invoice_report(spark: SparkSession, data_dir: str, batches: int = 2)
 def retier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many counterparties, and how much ARAP and ACCR, the reviews move from tier to tier."""
     invoices, tiers, reviews = read_tables(spark, data_dir, "invoices", "tiers", "tier_changes")
+    old_tiers = report.least_tiers(tiers).withColumnRenamed("tier", "old_tier")
     last_reviews = latest_per_key(reviews, ["counter_party"], ["effective_at", "change_id"])
     new_tier = F.when(F.col("change_id").isNull(), F.col("old_tier")).otherwise(F.col("tier"))
     moves = (
         report.invoice_totals(invoices.dropna(subset="counter_party"), ["counter_party"])
-        .join(report.least_tiers(tiers).withColumnRenamed("tier", "old_tier"), "counter_party", "left")
+        .join(old_tiers, "counter_party", "left")
         .join(last_reviews, "counter_party", "left")
         .groupBy("old_tier", new_tier.alias("new_tier"))
         .agg(F.count("*").alias("counterparties"), *[F.sum(s).alias(s) for s in report.SUMS])
@@ -115,7 +116,8 @@ def retier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_totals_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly raised invoices by UTC month, under the tier that held when each was raised."""
-    changes, tiers, reviews = read_tables(spark, data_dir, "invoice_changes", "tiers", "tier_changes")
+    changes = read_table(spark, data_dir, "invoice_changes")
+    tiers, reviews = read_tables(spark, data_dir, "tiers", "tier_changes")
     raised = (
         changes.where((F.col("change_type") == "insert") & F.col("changed_at").isNotNull())
         .drop("change_type", "invoice_id", "received_at")

@@ -3,84 +3,56 @@
 Each task summarises its rows in sketches of bounded size, and only the sketches are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import from_cents, to_cents
+from tallyfold.operators import sketches
 from tallyfold.operators.joins import join
-from tallyfold.operators.subtotals import (
-    DimensionSets,
-    Measure,
-    counted,
-    grouping_sets,
-    over_parts,
-    over_rows,
-    with_labels,
-)
-from tallyfold.plans.report import PAIR
+from tallyfold.operators.subtotals import counted
+from tallyfold.plans.report import PAIR, count_tiers
 from tallyfold.sources.tables import read_table, read_tables
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
-
-# A KLL sketch of this size is off by less than 0.04% of the ranks, 99 times in 100.
-QUANTILE_SKETCH_SIZE = 8192
-
-# Every task has a sketch for a large cell. Merging them in lanes first spares one task from
-# receiving them all.
-MERGE_LANES = 64
-
-
-def sketch_subtotals(
-    rows: DataFrame,
-    dimensions: Sequence[str],
-    sketches: Mapping[str, Measure],
-    sets: DimensionSets | None = None,
-) -> DataFrame:
-    """Labelled subtotals in which every row is sketched once and the sketches are merged."""
-    lane = F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))
-    parts = rows.withColumn("_lane", lane).groupBy(*dimensions, "_lane").agg(*over_rows(sketches))
-    return with_labels(grouping_sets(parts, dimensions, over_parts(sketches), sets), dimensions)
-
-
-def distinct_sketch(value: Column) -> Measure:
-    # The sketch would skip empty text, which is a value here, so it is given hashes.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return Measure(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS), F.hll_union_agg)
-
-
-def quantile_sketch(amount: Column) -> Measure:
-    # Whole cents keep all eighteen digits, so every quantile is an amount that occurs.
-    sketch = F.kll_sketch_agg_bigint(to_cents(amount), QUANTILE_SKETCH_SIZE)
-    return Measure(sketch, lambda parts: F.kll_merge_agg_bigint(parts, QUANTILE_SKETCH_SIZE))
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_distinct_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counterparties and invoices by legal entity, status and rating."""
-    counted_once = {"counterparties": "counter_party", "distinct_invoices": "invoice_id"}
-    sketches = {name: distinct_sketch(F.col(source)) for name, source in counted_once.items()}
-    return sketch_subtotals(
-        read_table(spark, data_dir, "invoices"),
-        ["legal_entity", "status", "rating"],
-        {"invoice_rows": counted(), **sketches},
-    ).withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
+    dimensions = ["legal_entity", "status", "rating"]
+    distinct = {
+        "counterparties": sketches.distinct_values(F.col("counter_party")),
+        "distinct_invoices": sketches.distinct_values(F.col("invoice_id")),
+    }
+    measures = {"invoice_rows": counted(), **distinct}
+    parts = sketches.sketch_parts(read_table(spark, data_dir, "invoices"), dimensions, measures)
+    cells = sketches.merge_into_subtotals(parts, dimensions, measures)
+    return cells.withColumns({name: F.hll_sketch_estimate(name) for name in distinct})
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper tail of invoice values by legal entity, tier and both."""
+    """The estimated median and upper tail of invoice values by legal entity, tier and both.
+
+    Values are sketched as whole cents, so every estimate is an amount that occurs. A repeated tier
+    row repeats the sketch of its invoices, not the invoices.
+    """
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    detail = join(invoices.select(*PAIR, "value").dropna(), tiers.dropna(), ["counter_party"])
-    cells = sketch_subtotals(
-        detail,
-        ["legal_entity", "tier"],
-        {"invoice_rows": counted(), "sketch": quantile_sketch(F.col("value"))},
+    values = invoices.select(*PAIR, "value").dropna()
+    detail = join(values, count_tiers(tiers.dropna()), ["counter_party"])
+
+    dimensions, copies = ["legal_entity", "tier"], F.col("copies")
+    measures = {"invoice_rows": counted(), "sketch": sketches.ranks(to_cents(F.col("value")))}
+    parts = sketches.sketch_parts(detail, [*dimensions, "copies"], measures).withColumns(
+        {
+            "invoice_rows": F.col("invoice_rows") * copies,
+            "sketch": sketches.repeat_ranks(F.col("sketch"), copies),
+        }
+    )
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
+    return (
+        sketches.merge_into_subtotals(parts, dimensions, measures)
+        .withColumns({name: from_cents(cents[index]) for index, name in enumerate(QUANTILES)})
+        .drop("sketch")
     )
-    ranks = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(ranks.values())))
-    quantiles = {name: from_cents(cents[index]) for index, name in enumerate(ranks)}
-    return cells.withColumns(quantiles).drop("sketch")
 
 
 def heavy_counterparties(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -89,16 +61,16 @@ def heavy_counterparties(spark: SparkSession, data_dir: str, share: float = 0.01
     A frequent-items sketch per legal entity replaces a count of every pair. Its error is under a
     twentieth of ``share``, and the cut is made a quarter below ``share``, so none is missed.
     """
-    tracked, cut = round(100 / share), 0.75 * share
     pairs = read_table(spark, data_dir, "invoices").select(*PAIR).dropna()
-    frequent = Measure(
-        F.call_function("approx_top_k_accumulate", F.col("counter_party"), F.lit(tracked)),
-        lambda parts: F.call_function("approx_top_k_combine", parts, F.lit(tracked)),
-    )
-    entities = sketch_subtotals(pairs, ["legal_entity"], {"entity_rows": counted(), "top": frequent})
-    leaders = F.call_function("approx_top_k_estimate", F.col("top"), F.lit(round(2 / share)))
-    return entities.select(
-        "legal_entity", "entity_rows", F.inline(leaders).alias("counter_party", "estimated_rows")
-    ).where(F.col("estimated_rows") >= cut * F.col("entity_rows")).select(
-        *PAIR, "entity_rows", "estimated_rows"
+    measures = {
+        "entity_rows": counted(),
+        "sketch": sketches.frequent_values(F.col("counter_party"), error=share / 20),
+    }
+    parts = sketches.sketch_parts(pairs, ["legal_entity"], measures)
+    leaders = sketches.most_frequent(F.col("sketch"), count=round(2 / share))
+    return (
+        sketches.merge_into_subtotals(parts, ["legal_entity"], measures)
+        .select("*", F.inline(leaders).alias("counter_party", "estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("entity_rows"))
+        .select(*PAIR, "entity_rows", "estimated_rows")
     )

@@ -30,26 +30,26 @@ def export_text(table: DataFrame, output: str) -> DataFrame:
 
 def export_invoices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the invoices as CSV shards, and return what a reader of those files gets."""
-    return export_csv(read_table(spark, data_dir, "invoices"), scratch_path(spark, "invoices-csv"))
+    return export_csv(read_table(spark, data_dir, "invoices"), scratch_path(spark, "csv"))
 
 
 def export_tiers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tiers as CSV shards, and return what a reader of those files gets."""
-    return export_csv(read_table(spark, data_dir, "tiers"), scratch_path(spark, "tiers-csv"))
+    return export_csv(read_table(spark, data_dir, "tiers"), scratch_path(spark, "csv"))
 
 
 def reread_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice export as a recipient without the schema sees it, with types inferred."""
-    output = scratch_path(spark, "invoices-csv")
+    output = scratch_path(spark, "csv")
     publish_csv(read_table(spark, data_dir, "invoices"), output)
     return read_csv(spark, output)
 
 
 def format_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the invoices as shards of plain text lines, and return the lines."""
-    return export_text(read_table(spark, data_dir, "invoices"), scratch_path(spark, "invoices-text"))
+    return export_text(read_table(spark, data_dir, "invoices"), scratch_path(spark, "text"))
 
 
 def export_tiers_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tiers as shards of plain text lines, and return the lines."""
-    return export_text(read_table(spark, data_dir, "tiers"), scratch_path(spark, "tiers-text"))
+    return export_text(read_table(spark, data_dir, "tiers"), scratch_path(spark, "text"))

@@ -92,7 +92,8 @@ def compare_reports(
         read_csv(spark, first, _WRITTEN_REPORT), read_csv(spark, second, _WRITTEN_REPORT), names
     )
     log.info("Report rows: %s", result.row_counts)
-    return replace(result, differences=sort_rows(result.differences, ["side", *report.DIMENSIONS]))
+    differences = result.differences.withColumn("max_rating", F.col("max_rating").cast("int"))
+    return replace(result, differences=sort_rows(differences, ["side", *report.DIMENSIONS]))
 
 
 def _publish(
@@ -145,6 +146,4 @@ def compare_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     run_report(spark, *folders, inner)
     run_outer_report(spark, *folders, outer)
     differences = compare_reports(spark, inner, outer, ("inner", "outer")).differences
-    return report.with_double_sums(differences).withColumn(
-        "max_rating", F.col("max_rating").cast("int")
-    )
+    return report.with_double_sums(differences)

@@ -80,7 +80,9 @@ def predict_tiers(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
         ).fit(examples.where(is_training))
         examples = model.transform(examples)
         prediction = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-    return examples.select("counter_party", "known_tier", "split", prediction.alias("predicted_tier"))
+    return examples.select(
+        "counter_party", "known_tier", "split", prediction.alias("predicted_tier")
+    )
 
 
 def tier_accuracy(predictions: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     parts = invoices.groupBy(
-        "counter_party", F.col("legal_entity").isNull().alias("no_entity"), is_open().alias("is_open")
+        "counter_party",
+        F.col("legal_entity").isNull().alias("no_entity"),
+        is_open().alias("is_open"),
     ).agg(F.count("*").alias("rows"), total("value").alias("value"))
     outcome = (
         F.when(F.col("counter_party").isNull(), "no_counter_party")

@@ -104,7 +104,8 @@ INVOICE_PROFILE = " UNION ALL ".join(
 CLEANED_REPORT = f"""
     WITH clean_invoices AS (
         SELECT DISTINCT invoice_id, {_tidied("legal_entity")} AS legal_entity,
-            {_tidied("counter_party")} AS counter_party, rating, {_tidied("status")} AS status, value
+            {_tidied("counter_party")} AS counter_party, rating,
+            {_tidied("status")} AS status, value
         FROM invoices
     ), clean_tiers AS (
         SELECT {_tidied("counter_party")} AS counter_party, min({_tidied("tier")}) AS tier

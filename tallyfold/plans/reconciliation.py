@@ -70,7 +70,8 @@ def invoices_not_in_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict comparison: it also finds rows that were posted too often or too seldom."""
-    return compare.count_differences(*_systems(spark, data_dir)).withColumnsRenamed(_ROW_COUNT_NAMES)
+    unequal = compare.count_differences(*_systems(spark, data_dir))
+    return unequal.withColumnsRenamed(_ROW_COUNT_NAMES)
 
 
 def reconcile_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ ENRICHED_INVOICES = """
 
 COUNTERPARTY_WIDE_RATING = f"""
     SELECT *
-    FROM (SELECT legal_entity, counter_party, tier, {MEASURES} FROM ({reported_rows()}) GROUP BY ALL)
+    FROM (
+        SELECT legal_entity, counter_party, tier, {MEASURES} FROM ({reported_rows()}) GROUP BY ALL
+    )
     JOIN (SELECT counter_party, max(rating) AS counterparty_rating FROM invoices GROUP BY ALL)
     USING (counter_party)
 """

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 from tallyfold.functions.money import MONEY_TOTAL, total
 from tallyfold.operators.columns import union_by_name
 from tallyfold.operators.joins import rows_with_keys
-from tallyfold.operators.subtotals import every_combination
+from tallyfold.operators.subtotals import TOTAL_LABEL, every_combination
 from tallyfold.plans import report
 from tallyfold.schemas import layout
 from tallyfold.sources.publish import publish_table_once
@@ -63,8 +63,10 @@ class RunningTotals(StoredTable):
 
     def totals(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row for each key that has rows left, with their ``row_count`` and measures."""
+        # Every batch is already added up, so one shuffle by key can serve both aggregates.
+        stored = self._stored_rows(self._runs(version), keys).repartition(*self._keys)
         return (
-            self._merge(self._stored_rows(self._runs(version), keys))
+            self._merge(stored)
             .groupBy(*self._keys)
             .agg(
                 F.max("max_rating").alias("max_rating"),
@@ -96,15 +98,15 @@ class StoredReport:
         self._spark = spark
         self._tiers_path = f"{path}/tiers"
         self._pairs = RunningTotals(spark, f"{path}/pairs", report.PAIR)
-        self._by_counterparty = KeyedTable(spark, f"{path}/by_counterparty", rows, ["counter_party"])
-        self._across = RunningTotals(spark, f"{path}/across_counterparties", ["legal_entity", "tier"])
+        self._by_counterparty = KeyedTable(spark, f"{path}/rows", rows, ["counter_party"])
+        self._across = RunningTotals(spark, f"{path}/subtotals", ["legal_entity", "tier"])
 
     def version(self) -> int:
         """The last batch that has been applied in full."""
         return self._across.version()
 
     def create(self, tiers: DataFrame, invoices: DataFrame | None = None) -> None:
-        """Store the report of ``invoices``, or an empty one. Does nothing once the report exists."""
+        """Store the report of ``invoices``, or an empty one. Does nothing once it exists."""
         publish_table_once(report.count_tiers(tiers).to(_TIER_COUNTS), self._tiers_path)
         if invoices is not None:
             self._pairs.create(contributions(invoices))
@@ -127,7 +129,7 @@ class StoredReport:
     def read(self) -> DataFrame:
         """The report as ``build_report`` gives it, as of the last batch applied in full."""
         version = self.version()
-        across = self._across.totals(version).withColumn("counter_party", F.lit(None).cast("string"))
+        across = self._across.totals(version).withColumn("counter_party", F.lit(TOTAL_LABEL))
         return self._by_counterparty.read(version).unionByName(
             report.add_subtotals(across, every_combination(["legal_entity", "tier"]))
         )

@@ -52,6 +52,19 @@ INVOICE_CHANGES = layout(
     received_at=TimestampType(),
 )
 
+# A review that withdraws the counterparty's tier has a null tier.
+TIER_CHANGES = layout(
+    change_id=LongType(),
+    counter_party=StringType(),
+    tier=StringType(),
+    effective_at=TimestampType(),
+)
+
+COUNTERPARTY_OWNERS = layout(counter_party=StringType(), owned_by=StringType())
+
+# The tables invoice_files and tier_files: one delivered file per row, with its whole text.
+ARCHIVE = layout(file_id=LongType(), delivered_at=TimestampType(), content=StringType())
+
 # What the ledger's columns are called on the invoice side.
 LEDGER_TO_INVOICE_NAMES = {
     "doc_no": "invoice_id",

@@ -130,9 +130,10 @@ def infer_schemas(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         .withColumn("_text", unquote(F.col("_text")))
     )
     text, in_header = F.col("_text"), F.col("line_no") == 1
+    is_filled = ~in_header & (text != "")
     types = ["empty", "integer", "float", "text"]
     type_index = (
-        F.when(in_header | (text == ""), types.index("empty"))
+        F.when(~is_filled, types.index("empty"))
         .when(fully_matches(text, _NUMBER_PATTERNS[T.LongType()]), types.index("integer"))
         .when(fully_matches(text, _NUMBER_PATTERNS[T.DoubleType()]), types.index("float"))
         .otherwise(types.index("text"))
@@ -140,7 +141,7 @@ def infer_schemas(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     # Grouping by the name first keeps text out of the large aggregate, which can then use hashing.
     return (
         cells.groupBy(*columns(file_keys), "_index", F.when(in_header, text).alias("_name"))
-        .agg(F.max(type_index).alias("_type"), F.count_if(~in_header & (text != "")).alias("_count"))
+        .agg(F.max(type_index).alias("_type"), F.count_if(is_filled).alias("_count"))
         .groupBy(*columns(file_keys), (F.col("_index") + 1).alias("position"))
         .agg(
             F.max("_name").alias("column_name"),

@@ -66,13 +66,12 @@ class MergedTable:
             .where(F.col("last_change_id").isNotNull())
             .withColumn("_is_stored", F.lit(True))
         )
-        deciding = latest_per_key(
-            incoming.unionByName(rivals), self._keys, ["_changed_at", "last_change_id", "_is_stored"]
-        )
+        precedence = ["_changed_at", "last_change_id", "_is_stored"]
+        deciding = latest_per_key(incoming.unionByName(rivals), self._keys, precedence)
         self._table.replace(version, deciding.where(~F.col("_is_stored")))
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The live rows, each with its ``last_change_id``, which is null if it has had no change."""
+        """The live rows, each with its ``last_change_id``, null if it has had no change."""
         return _live(self._table.read(version))
 
     def effect(self, version: int) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyfold.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from tallyfold.functions.money import MONEY_TOTAL, total
+from tallyfold.operators.rows import thin_out_copies
 from tallyfold.plans.report import SUMS, value_with_status, with_double_sums
 from tallyfold.schemas import INVOICE_CHANGES, layout
 from tallyfold.sources.scratch import scratch_path
@@ -36,9 +37,11 @@ def start_daily_totals(changes: DataFrame, folder: str, every: str | None = None
     and the state keeps the number of every insert seen.
     """
     delay = micros_between(F.col("changed_at"), F.col("received_at"))
+    inserts = changes.where(F.col("change_type") == "insert").select(
+        "change_id", "legal_entity", "status", "value", "changed_at", "received_at"
+    )
     totals = (
-        changes.where(F.col("change_type") == "insert")
-        .select("change_id", "legal_entity", "status", "value", "changed_at", "received_at")
+        thin_out_copies(inserts, "change_id")
         .dropDuplicates(["change_id"])
         .groupBy(utc_date(F.col("changed_at")).alias("day"), "legal_entity")
         .agg(

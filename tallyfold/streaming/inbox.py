@@ -85,7 +85,7 @@ def _lines(files: DataFrame, small_files: DataFrame) -> DataFrame:
 
 
 def _log_rows(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    lines = union_by_name([files, accepted.select("file", "value"), rejected.select("file", "reason")])
+    lines = union_by_name([files, accepted, rejected])
     return lines.groupBy("file").agg(
         F.count("value").alias("accepted_lines"),
         F.count("reason").alias("rejected_lines"),

@@ -18,7 +18,7 @@ def stored_report(spark: SparkSession, folder: str) -> StoredReport:
 def start_report(
     invoices: DataFrame, tiers: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``stored_report`` current from a stream of invoices, under the tiers of the first run."""
+    """Keep ``stored_report`` current from a stream of invoices, under the first run's tiers."""
     report = stored_report(invoices.sparkSession, folder)
     report.create(tiers)
     return start_batches(invoices, folder, lambda rows, version: report.apply(version, rows), every)

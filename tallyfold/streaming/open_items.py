@@ -38,7 +38,8 @@ def start_open_items(
     def store(changed: DataFrame, version: int) -> None:
         # Most numbers balance within one batch. They were never stored, and need no removal.
         was_open = table.read(version - 1).select("invoice_id", F.lit(True).alias("was_open"))
-        news = changed.join(was_open, "invoice_id", "left").where(is_unbalanced() | F.col("was_open"))
+        marked = changed.join(was_open, "invoice_id", "left")
+        news = marked.where(is_unbalanced() | F.col("was_open"))
         table.replace(version, news, removed=~is_unbalanced())
 
     return start_aggregate(totals, folder, table, store, every)

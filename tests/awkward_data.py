@@ -9,23 +9,15 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from pyspark.sql.types import LongType, StringType, TimestampType
-
+from tallyfold import schemas
 from tallyfold.functions.text import BYTE_ORDER_MARK
-from tallyfold.schemas import INVOICE_CHANGES, INVOICES, LEDGER_ENTRIES, TIERS, layout
 from tests.support import write_parquet
 
-ARCHIVE = layout(file_id=LongType(), delivered_at=TimestampType(), content=StringType())
-OWNERS = layout(counter_party=StringType(), owned_by=StringType())
-TIER_CHANGES = layout(
-    change_id=LongType(), counter_party=StringType(), tier=StringType(), effective_at=TimestampType()
-)
-
 ENTITIES = ["L1", "L1", "L1", "L2", "l1", "L1 ", "Total", "", None, "straße"]
 PARTIES = [
     *["HOT"] * 10,
     *["C1", "C2", "C3", "c1", " C1", "Total", "", " ", None, None, "NA", "None", "#1", "back\\"],
-    *['a,"b"', "two\r\nlines", "é", "é", "～", "\U00020bb7"],
+    *['a,"b"', "two\r\nlines", "é", "e\u0301", "\uff5e", "\U00020bb7"],
 ]
 RATINGS = [1, 2, 5, 6, 9, 9, 0, -1, 99, None, 2**31 - 1, -(2**31)]
 STATUSES = ["ARAP", "ARAP", "ARAP", "ACCR", "ACCR", "PAID", "VOID", "arap", "ACCR ", "", "0", None]
@@ -41,10 +33,11 @@ INSTANTS = [
     datetime(2025, 2, 1, 12, tzinfo=UTC),
     datetime(2025, 4, 5, tzinfo=UTC),
 ]
-DELAYS = [timedelta(0), timedelta(hours=48), timedelta(hours=48, microseconds=1), timedelta(days=90)]
+DELAYS = [timedelta(0), timedelta(days=2), timedelta(days=2, microseconds=1), timedelta(days=90)]
 ODD_FIELDS = [
-    *["", '""', '"', '"open', 'mid"dle', '"shut"x', '"a,b"', '"say ""hi"""', '"7"', " 7", "7 "],
-    *["+7", "-0", "007", "1.", ".5", ".", "1.234", "1e3", "٧", "1234567890", "1" * 17, "1" * 19],
+    *["", '""', '"', '"open', 'mid"dle', '"shut"x', '"a,b"', '"say ""hi"""', '"7"'],
+    *["+7", "-0", "007", "1.", ".5", ".", "1.234", "1e3", "1234567890", "1" * 17, "1" * 19],
+    *[" 7", "7\N{LINE SEPARATOR}", "\N{ARABIC-INDIC DIGIT SEVEN}"],
 ]
 
 
@@ -60,14 +53,14 @@ def write_tables(folder: Path, seed: int, size: int = 300) -> str:
     names = [*PARTIES[8:], *(f"O{number}" for number in range(15))]
     owners = [(random.choice(names), random.choice(names)) for _ in range(size // 10)]
     tables = {
-        "invoices": (INVOICES, invoices),
-        "tiers": (TIERS, _with_copies(random, tiers)),
-        "ledger_entries": (LEDGER_ENTRIES, _ledger(random, invoices)),
-        "invoice_changes": (INVOICE_CHANGES, _with_copies(random, _changes(random, size))),
-        "tier_changes": (TIER_CHANGES, _with_copies(random, reviews)),
-        "counterparty_owners": (OWNERS, _with_copies(random, owners)),
-        "invoice_files": (ARCHIVE, _files(random, INVOICES.names, invoices)),
-        "tier_files": (ARCHIVE, _files(random, TIERS.names, tiers)),
+        "invoices": (schemas.INVOICES, invoices),
+        "tiers": (schemas.TIERS, _with_copies(random, tiers)),
+        "ledger_entries": (schemas.LEDGER_ENTRIES, _ledger(random, invoices)),
+        "invoice_changes": (schemas.INVOICE_CHANGES, _changes(random, size)),
+        "tier_changes": (schemas.TIER_CHANGES, _with_copies(random, reviews)),
+        "counterparty_owners": (schemas.COUNTERPARTY_OWNERS, _with_copies(random, owners)),
+        "invoice_files": (schemas.ARCHIVE, _files(random, schemas.INVOICES.names, invoices)),
+        "tier_files": (schemas.ARCHIVE, _files(random, schemas.TIERS.names, tiers)),
     }
     for name, (schema, rows) in tables.items():
         for part in range(2):
@@ -107,7 +100,7 @@ def _changes(random: Random, size: int) -> list[tuple]:
         changed_at = random.choice(INSTANTS)
         received_at = max(changed_at or INSTANTS[2], INSTANTS[2]) + random.choice(DELAYS)
         changes.append((number, kind, *_invoice(random, size // 3), changed_at, received_at))
-    return changes
+    return _with_copies(random, changes)
 
 
 def _files(random: Random, names: list[str], rows: list[tuple]) -> list[tuple]:
@@ -129,12 +122,14 @@ def _files(random: Random, names: list[str], rows: list[tuple]) -> list[tuple]:
     def line() -> str:
         fields = ["" if value is None else str(value) for value in random.choice(rows)]
         fields = [random.choice(ODD_FIELDS) if random.random() < 0.1 else f for f in fields]
-        return random.choice([*[",".join(fields)] * 12, ",".join([*fields, "x"]), fields[0], usual, ""])
+        whole = ",".join(fields)
+        return random.choice([*[whole] * 12, f"{whole},x", fields[0], usual, ""])
 
     def content(header: str, line_count: int) -> str:
         endings = random.choice([["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]])
         lines = [header, *(line() for _ in range(line_count))]
-        return "".join(text + random.choice(endings) for text in lines) + random.choice(["", line()])
+        ended = "".join(text + random.choice(endings) for text in lines)
+        return ended + random.choice(["", line()])
 
     contents = [content(header, random.choice([3, len(rows) // 8])) for header in headers]
     contents += [content(BYTE_ORDER_MARK + usual, len(rows)), contents[0]]

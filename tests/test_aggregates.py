@@ -18,7 +18,11 @@ from tests.support import assert_rows, table, with_settings
 
 @pytest.mark.parametrize(
     ("aggregate", "reducer"),
-    [(aggregate_by_key, F.sum), (fold_by_key, lambda x, y: x + y), (fold_by_key, Vectorized(pc.add))],
+    [
+        (aggregate_by_key, F.sum),
+        (fold_by_key, lambda x, y: x + y),
+        (fold_by_key, Vectorized(pc.add)),
+    ],
     ids=["built in", "plain", "vectorized"],
 )
 def test_a_repeated_key_counts_once_and_other_columns_go(spark, aggregate, reducer):
@@ -58,7 +62,8 @@ def test_folds_carry_groups_across_batches(spark):
 
 
 def test_conditional_sums_take_any_list_of_categories(spark):
-    rows = table(spark, "k int, s string, v int", [(1, "A", 1), (1, "a", 2), (1, None, 4), (2, "B", None)])
+    values = [(1, "A", 1), (1, "a", 2), (1, None, 4), (2, "B", None)]
+    rows = table(spark, "k int, s string, v int", values)
     sums = conditional_sums(rows, ["k"], "s", ["B", "A"], "v")
     assert sums.columns == ["k", "sum_b", "sum_a", "sum_other"]
     assert_rows(sums, [(1, 0, 1, 6), (2, 0, 0, 0)])

@@ -36,7 +36,7 @@ def test_tables_of_different_widths_do_not_compare(spark):
 
 def test_field_differences(spark):
     schema = "id int, name string, amount double"
-    ours = [(1, "a", 1.0), (1, "a", 1.0), (2, "a", 1.0), (3, None, None), (4, "a", 1.0), (5, "a", 1.0)]
+    ours = [(3, None, None), *[(number, "a", 1.0) for number in (1, 1, 2, 4, 5)]]
     theirs = [(1, "a", 1.004), (2, "A", 1.006), (3, None, 0.0), (4, "a", 1.0), (4, "b", 1.0)]
     assert_rows(
         compare.field_differences(
@@ -53,7 +53,7 @@ def test_field_differences(spark):
 
 def test_fingerprints_see_what_simple_checksums_miss(spark):
     cases = {
-        "reordered": ([("a", "b", 1.0), ("c", "d", 0.0)], [("c", "d", -0.0), ("a", "b", 1.0)], True),
+        "order": ([("a", "b", 1.0), ("c", "d", 0.0)], [("c", "d", -0.0), ("a", "b", 1.0)], True),
         "moved null": ([("a", None, 1.0)], [(None, "a", 1.0)], False),
         "empty text": ([("a", None, 1.0)], [("a", "", 1.0)], False),
         "moved letter": ([("ab", "c", 1.0)], [("a", "bc", 1.0)], False),
@@ -63,7 +63,8 @@ def test_fingerprints_see_what_simple_checksums_miss(spark):
 
     def prints(side):
         rows = [(name, *row) for name, case in cases.items() for row in case[side]]
-        return compare.fingerprints(table(spark, "k string, a string, b string, v double", rows), ["k"])
+        schema = "k string, a string, b string, v double"
+        return compare.fingerprints(table(spark, schema, rows), ["k"])
 
     compared = compare.compare_fingerprints(prints(0), prints(1), ["k"])
     assert_rows(compared.select("k", "same"), [(name, case[2]) for name, case in cases.items()])
@@ -100,7 +101,10 @@ def test_drilling_down_finds_planted_faults_at_their_own_level(spark, tmp_path):
     write_parquet(tmp_path / "ledger_entries.parquet", LEDGER_ENTRIES, ledger)
 
     steps = reconciliation.explain_report_differences(spark, str(tmp_path)).collect()
-    assert [step[:5] for step in steps] == [(1, 2, None, "Total", "ACCR"), (2, 0, "L2", "C7", "ARAP")]
+    assert [step[:5] for step in steps] == [
+        (1, 2, None, "Total", "ACCR"),
+        (2, 0, "L2", "C7", "ARAP"),
+    ]
     assert steps[0].gap < 0 < steps[1].gap
     assert steps[-1].cumulative_share > 0.99
 

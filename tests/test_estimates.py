@@ -3,7 +3,10 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfold.operators import sketches
+from tallyfold.operators.subtotals import over_parts
 from tallyfold.plans import estimates
 from tallyfold.plans.report_sql import by_every_combination, labelled
 from tests.support import duckdb_over
@@ -60,6 +63,25 @@ def test_quantiles(spark, data_dir):
     assert not cells
 
 
+def test_a_repeated_sketch_weighs_its_values_accordingly(spark):
+    size, weights = 100_000, [1_000_003, 6, 3_000_000]
+    times = F.get(F.lit(weights), (F.col("id") / size).cast("int"))
+    values = spark.range(3 * size).withColumn("times", times)
+    measures = {"sketch": sketches.ranks(F.col("id"))}
+    parts = sketches.sketch_parts(values, ["times"], measures)
+    repeated = parts.select(sketches.repeat_ranks(F.col("sketch"), F.col("times")).alias("sketch"))
+    count, median = (
+        repeated.agg(*over_parts(measures))
+        .select(
+            F.kll_sketch_get_n_bigint("sketch"),
+            F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)),
+        )
+        .first()
+    )
+    assert count == size * sum(weights)
+    assert (3 * size - median) * weights[-1] == pytest.approx(count / 2, abs=0.001 * count)
+
+
 @pytest.mark.parametrize("share", [0.01, 0.1])
 def test_heavy_counterparties(spark, data_dir, share):
     pairs = exact(

@@ -89,7 +89,10 @@ def test_an_output_may_not_overlap_an_input(spark, folders, tmp_path):
 
 
 def test_reports_compare_by_position_and_value(spark, tmp_path, capsys):
-    first = {"a.csv": "a,b,c,d,e,f\nL2,C1,1,3,7,0\nL1,C1,1,3,40,0\n", "b.csv": "a,b,c,d,e,f\nL1,,1,,1,0\n"}
+    first = {
+        "a.csv": "a,b,c,d,e,f\nL2,C1,1,3,7,0\nL1,C1,1,3,40,0\n",
+        "b.csv": "a,b,c,d,e,f\nL1,,1,,1,0\n",
+    }
     second = {"a.csv": f'{REPORT_HEADER}\nL1,"",1,,1.00,0.00\nL1,C1,1,3.0,4e1,0.00\n'}
     paths = write_files(tmp_path / "first", first), write_files(tmp_path / "second", second)
     assert run("compare", *paths, tmp_path / "differences") == 0
@@ -106,8 +109,8 @@ def test_differences_are_listed_in_order(spark, tmp_path):
     lines = "\n".join([REPORT_HEADER, *reversed(REPORT_CSV_LINES)])
     full = write_files(tmp_path / "full", {"a.csv": lines})
     empty = write_files(tmp_path / "empty", {"a.csv": REPORT_HEADER})
-    listed = [row[1:4] for row in file_reports.compare_reports(spark, full, empty).differences.collect()]
-    assert listed == sorted(row[:3] for row in REPORT_ROWS)
+    differences = file_reports.compare_reports(spark, full, empty).differences
+    assert [row[1:4] for row in differences.collect()] == sorted(row[:3] for row in REPORT_ROWS)
 
 
 def test_load_then_report_from_tables(spark, folders, tmp_path):
@@ -140,7 +143,8 @@ def test_table_commands(spark, tmp_path, capsys):
     run("export-text", data / "tiers.parquet", tmp_path / "text")
     assert data_lines(tmp_path / "text", "counter_party,tier") == [*lines, "a,b,None"]
 
-    assert run("reconcile", data / "invoices.parquet", data / "fewer.parquet", tmp_path / "gaps") == 0
+    tables = data / "invoices.parquet", data / "fewer.parquet"
+    assert run("reconcile", *tables, tmp_path / "gaps") == 0
     assert capsys.readouterr().out == "left: 18 rows\nright: 17 rows\n"
 
     run("query", "invoice_report_from_tables", data, tmp_path / "report")

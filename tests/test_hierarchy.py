@@ -33,6 +33,7 @@ SHAPES = {
     "tangles": [
         *(link for n in range(8) for link in tangle(f"sparse{n}-", 25, 25)),
         *tangle("dense", 20, 45),
+        *[(f"rung{n}", f"rung{n + step}") for n in range(20) for step in (1, 2)],
         *[(f"member{number}", "sparse1-3") for number in range(100)],
     ],
     "only a cycle": chain("ring", 3, "ring0"),

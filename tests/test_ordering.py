@@ -26,7 +26,7 @@ def nulls_last(row: tuple) -> list[tuple]:
 
 
 def test_text_sorts_by_code_point_with_nulls_last(spark):
-    in_order = ["", " a", "Z", "a", "é", "～", "\U00020bb7", None]
+    in_order = ["", " a", "Z", "a", "é", "\uff5e", "\U00020bb7", None]
     rows = table(spark, "text string", [(text,) for text in reversed(in_order)])
     assert [row.text for row in ordering.sort_rows(rows, ["text"]).collect()] == in_order
 

@@ -11,7 +11,8 @@ from tests.worked_example import INVOICE_CSV
 
 
 def test_the_report_scans_once_and_aggregates_before_it_joins(spark, as_if_large, small_tables):
-    plan = physical_plan(report.build_report(*read_tables(spark, small_tables, "invoices", "tiers")))
+    invoices, tiers = read_tables(spark, small_tables, "invoices", "tiers")
+    plan = physical_plan(report.build_report(invoices, tiers))
     assert plan.count("FileScan") == 2
     assert plan.count("Expand") == 1
     assert "invoice_id" not in plan

@@ -1,7 +1,6 @@
 """Publishing outputs, and keeping scratch data."""
 
 import csv
-import io
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -17,7 +16,8 @@ from tests.support import assert_rows, table
 # Made up for the test: text that CSV writers and readers tend to damage.
 FRAGILE_TEXT = [
     *["a,b", 'q"q', '"', '""', "back\\", '\\"', "a\nb", "a\rb", "a\r\nb", "\r", " pad ", "\t", " "],
-    *["NA", "None", "null", "#x", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\U00020bb7", "x" * 50_000],
+    *["NA", "None", "null", "#x", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\U00020bb7"],
+    "x" * 50_000,
 ]
 
 
@@ -30,11 +30,12 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
 
     by_another_reader = []
     for shard in (tmp_path / "out").glob("part-*"):
-        header, *records = csv.reader(io.StringIO(shard.read_bytes().decode(), newline=""), strict=True)
+        with shard.open(encoding="utf-8", newline="") as file:
+            header, *records = csv.reader(file, strict=True)
         assert header == source.columns
         by_another_reader += records
-    expected = [*([text, str(amount), text] for text, amount, _ in rows), [""] * 3, ["", "0.00", ""]]
-    assert sorted(by_another_reader) == sorted(expected)
+    expected = [[text, str(amount), text] for text, amount, _ in rows]
+    assert sorted(by_another_reader) == sorted([*expected, ["", "", ""], ["", "0.00", ""]])
 
 
 def test_an_empty_table_still_gets_its_header(spark, tmp_path):

@@ -56,7 +56,11 @@ def test_rules_of_the_main_report(spark, invoices, tiers, row):
 
 
 def test_only_the_outer_report_keeps_unmatched_rows(spark):
-    invoices = [("L1", "C2", 9, "PEND", "7"), ("L1", "C9", 1, "ARAP", "7"), ("L1", None, 2, "ACCR", "3")]
+    invoices = [
+        ("L1", "C2", 9, "PEND", "7"),
+        ("L1", "C9", 1, "ARAP", "7"),
+        ("L1", None, 2, "ACCR", "3"),
+    ]
     tiers = [("C7", "7"), (None, "8")]
     assert_rows(report_with(spark, invoices, tiers).drop("grain"), REPORT_ROWS)
     assert new_finest_rows(report_with(spark, invoices, tiers, keep_unmatched=True)) == {

@@ -46,6 +46,12 @@ def test_filtering_on_a_value_is_exact(spark):
     assert_rows(rows.filter_equals(statuses, "status", None), [(None,)])
 
 
+def test_thinning_out_keeps_every_key(spark):
+    copies = spark.range(30_000, numPartitions=1).select(F.expr("nullif(least(id, 3), 0) AS key"))
+    thinned = rows.thin_out_copies(copies, "key")
+    assert_rows(thinned, [(None,), (1,), (2,), (3,), (3,), (3,)])
+
+
 def test_a_large_count_is_repeated_by_several_tasks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(rows, "_COPIES_PER_CHUNK", 100)
     counts = [("many", 5001), ("even", 200), ("one", 1)]

@@ -46,7 +46,7 @@ def test_lines_are_numbered_whatever_their_endings(spark, at_any_size, tmp_path)
 
 def test_compressed_files_are_read_too(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"one\rtwo\r\n"))
-    assert_rows(read_lines(spark, str(tmp_path)).select("line_no", "line"), [(1, "one"), (2, "two")])
+    assert_rows(read_lines(spark, str(tmp_path)).drop("file"), [(1, "one"), (2, "two")])
 
 
 def test_reading_by_position(spark, tmp_path):
@@ -61,15 +61,16 @@ def test_reading_by_position(spark, tmp_path):
         "7,L1,C1,5,ARAP,1\N{LINE SEPARATOR}": "bad_value",
     }
     folder = write_files(tmp_path, {"a.csv": "\n".join(["any header", *outcomes])})
+    parsed = delimited.read_by_position(spark, folder, INVOICE_FILE)
     assert_rows(
-        delimited.read_by_position(spark, folder, INVOICE_FILE).select("reason", *INVOICE_FILE.names),
+        parsed.select("reason", *INVOICE_FILE.names),
         [(o, *[None] * 6) if isinstance(o, str) else o for o in outcomes.values()],
     )
 
 
 def test_reading_by_header(spark, tmp_path):
     contents = {
-        "moved": f'{BYTE_ORDER_MARK}"amount",note,name,name\n"1.5",x," a,""b"" ",other\n\n,,""\n2\n',
+        "moved": f'{BYTE_ORDER_MARK}"amount",note,name,name\n"1.5",x," a,""b"" ",y\n\n,,""\n2\n',
         "lacking": "Amount,name\nx,NA\n",
         "faulty": 'name,amount\n"open,1\nmid"dle,1\n"shut"x,1\na,1,\na, 1\n',
         "headless": "\nname,amount\n",
@@ -124,8 +125,8 @@ def test_well_formed_csv_infers_types_or_fails_fast(spark, tmp_path):
 def test_normalizing_changes_only_line_endings(spark, tmp_path, monkeypatch):
     # Chunks this small cut through a CRLF.
     monkeypatch.setattr(files, "_CHUNK_BYTES", 2)
-    before = {"a.csv": f'{BYTE_ORDER_MARK}\r\n"x\ry"\r\r\n\n é', "sub/b c.csv": "b\r", "empty.csv": ""}
-    after = {"a.csv": f'{BYTE_ORDER_MARK}\n"x\ny"\n\n\n é', "sub/b c.csv": "b\n", "empty.csv": ""}
+    before = {"a.csv": f'{BYTE_ORDER_MARK}\r\n"x\ry"\r\r\n\n é', "sub/b c.csv": "b\r", "empty": ""}
+    after = {"a.csv": f'{BYTE_ORDER_MARK}\n"x\ny"\n\n\n é', "sub/b c.csv": "b\n", "empty": ""}
     files.normalize_folder(spark, write_files(tmp_path / "in", before), str(tmp_path / "out put"))
     for folder, expected in [(tmp_path / "in", before), (tmp_path / "out put", after)]:
         found = [path for path in folder.rglob("*") if path.is_file()]

@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 from tallyfold import settings
 from tallyfold.plans.changes import InvoiceBook, invoice_table, tier_table
 from tallyfold.plans.report import build_report
-from tallyfold.schemas import INVOICE_CHANGES, INVOICES, TIERS
+from tallyfold.schemas import INVOICE_CHANGES, INVOICES, TIER_CHANGES, TIERS
 from tallyfold.sources.stored import KeyedTable
-from tests.awkward_data import TIER_CHANGES
 from tests.support import assert_rows, stop_after_writes, table, with_settings
 from tests.worked_example import INVOICE_ROWS, REPORT_ROWS, TIER_ROWS
 
@@ -38,7 +37,8 @@ def test_a_keyed_table_reads_every_version_from_few_folders(spark, tmp_path):
     stored.create(table(spark, schema, states[0].items()))
     with with_settings(spark, {settings.BATCHES_PER_MERGE.key: 2}):
         for version in range(1, 7):
-            batch = {key: random.choice([None, version]) for key in random.sample([None, *range(9)], 3)}
+            keys = random.sample([None, *range(9)], 3)
+            batch = {key: random.choice([None, version]) for key in keys}
             stored.replace(version, table(spark, schema, batch.items()), F.col("v").isNull())
             states.append(states[-1] | batch)
 

@@ -23,7 +23,11 @@ from tests.support import (
 )
 from tests.worked_example import INVOICE_CSV
 
-SCHEMAS = {"invoices": INVOICES, "invoice_changes": INVOICE_CHANGES, "ledger_entries": LEDGER_ENTRIES}
+SCHEMAS = {
+    "invoices": INVOICES,
+    "invoice_changes": INVOICE_CHANGES,
+    "ledger_entries": LEDGER_ENTRIES,
+}
 
 
 class Arrivals:
@@ -36,8 +40,9 @@ class Arrivals:
 
     def deliver(self, part: int) -> None:
         for name in SCHEMAS:
-            os.makedirs(table_path(self.data, name), exist_ok=True)
-            shutil.copy(self.source / f"{name}.parquet" / f"{part}.parquet", table_path(self.data, name))
+            target = table_path(self.data, name)
+            os.makedirs(target, exist_ok=True)
+            shutil.copy(self.source / f"{name}.parquet" / f"{part}.parquet", target)
 
     def stream(self, name: str):
         return read_table_stream(self.spark, table_path(self.data, name), SCHEMAS[name])
