@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import columns
 from tallyfold.operators.columns import require_columns
-from tallyfold.operators.skew import is_small, keys_equal, spread_join
+from tallyfold.operators.skew import fits_one_task, is_broadcastable, keys_equal, spread_join
 
 # Key hashes are 8 bytes each, so this many make a broadcast of 80 MB.
 MAX_BROADCAST_KEYS = 10_000_000
@@ -91,7 +91,8 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     If a count shows the keys to be few enough, their hashes are broadcast and the table is thinned
     out as it is scanned. Otherwise this is an ordinary semi join.
     """
-    if not is_small(keys) and not is_small(table) and keys.count() <= MAX_BROADCAST_KEYS:
+    would_shuffle_much = not is_broadcastable(keys) and not fits_one_task(table)
+    if would_shuffle_much and keys.count() <= MAX_BROADCAST_KEYS:
         key_hash = F.xxhash64(*columns(keys.columns))
         typed = keys.to(table.select(*columns(keys.columns)).schema.toNullable())
         hashes = typed.select(key_hash.alias("_key_hash")).distinct()
@@ -105,7 +106,7 @@ def _filter_by_keys(
     _require_keys(left, right, on, right_on)
     aliases = [f"_r{index}" for index in range(len(right_on))]
     keys = right.select(*columns(right_on)).toDF(*aliases)
-    if is_small(keys):
+    if is_broadcastable(keys):
         return left.join(keys, keys_equal(on, aliases), how)
     return spread_join(left, keys.distinct(), on, aliases, how)
 

@@ -25,16 +25,24 @@ MAX_HOT_KEYS = 10_000
 _SIGHTINGS_AT_LIMIT = 200
 _MIN_SIGHTINGS = 10
 
+# About what a narrow row takes in compressed Parquet.
+_STORED_BYTES_PER_ROW = 16
+
 
 def rows_per_task(rows: DataFrame) -> int:
     """How many rows with the same key one task may be given."""
     return settings.ROWS_PER_TASK.of(rows.sparkSession)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within its own limit for broadcasting. Runs no job."""
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole table is, by Spark's estimate, too small for any key to be hot."""
+    return _estimated_bytes(rows) <= rows_per_task(rows) * _STORED_BYTES_PER_ROW
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within its own limit for broadcasting."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -61,7 +69,7 @@ def attach(rows: DataFrame, keys: Sequence[str], bounded: DataFrame) -> DataFram
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that a sample shows to be too large for one task, or None if there are none."""
-    if is_small(rows):
+    if fits_one_task(rows):
         return None
     sizes = _sample(rows, keys, "_rows").groupBy(*columns(keys)).agg(F.sum("_rows").alias("_rows"))
     found = _largest(sizes.where(F.col("_rows") > rows_per_task(rows)), F.col("_rows"))
@@ -100,11 +108,10 @@ def spread_join(
 
 def _can_skew(left: DataFrame, right: DataFrame, how: str) -> bool:
     """False if Spark will broadcast a side, or if both are too small for skew to matter."""
-    if how == "inner":
-        return not (is_small(right) or is_small(left))
-    if how == "full":
-        return not (is_small(right) and is_small(left))
-    return not is_small(right)
+    may_be_broadcast = {"inner": [right, left], "full": []}.get(how, [right])
+    if any(map(is_broadcastable, may_be_broadcast)):
+        return False
+    return not (fits_one_task(left) and fits_one_task(right))
 
 
 def _hot_key_grids(
@@ -145,6 +152,11 @@ def _place_on_grid(
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """From the table's files and plan. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _sample(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Sampled keys, each with the number of rows that it stands for."""
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / rows_per_task(rows))

@@ -1,6 +1,6 @@
 """Finding invoices that depart from their counterparty's habits, for review before reporting.
 
-An invoice is held against the other invoices of its counterparty, never against itself, so a large
+An invoice's value and rating are held against the other invoices of its counterparty, so a large
 error cannot pass by dragging the average along. Where those are few, the habits of the whole tier
 fill in. Each departure is scored as a surprise, the negative logarithm of how likely it was, so
 that values, ratings and legal entities are on one scale and add up.
@@ -39,7 +39,9 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     rows = invoices.dropna(subset="counter_party").withColumns(
         {"size": log_size(), "grade": valid_rating().cast("double")}
     )
-    habits = materialize(_habits(rows, tiers), "habits")
+    habits = materialize(_counterparty_habits(rows, tiers), "habits")
+    tier_habits = materialize(_tier_habits(habits), "tier-habits")
+
     usual_size, size_surprise = _against_the_others("size")
     usual_grade, grade_surprise = _against_the_others("grade")
     is_off_scale = F.col("rating").isNotNull() & F.col("grade").isNull()
@@ -48,25 +50,22 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
         "rating": F.when(is_off_scale, REVIEW_SCORE).otherwise(grade_surprise),
         "legal_entity": -F.log("entity_share"),
     }
-    scored = join(rows, habits, PAIR).select(
-        *invoices.columns,
-        "tier",
-        F.expm1(usual_size).alias("usual_value"),
-        usual_grade.alias("usual_rating"),
-        "entity_share",
-        F.struct(*named(surprises)).alias("surprises"),
+    with_habits = join(rows, habits, ["counter_party", "legal_entity"])
+    scored = join(with_habits, tier_habits, ["tier"]).withColumn(
+        "surprises", computed_once(F.struct(*named(surprises)))
     )
     parts = {reason: F.col("surprises")[reason] for reason in surprises}
     reasons = [F.when(part == F.greatest(*parts.values()), name) for name, part in parts.items()]
     # Rounding hides the last bits, which depend on the order in which doubles were added.
-    results = {
-        "usual_value": F.round("usual_value", 2),
-        "usual_rating": F.round("usual_rating", 2),
-        "score": F.rint(sum(parts.values()) * 1e4) / 1e4,
-        "reason": F.coalesce(*reasons),
-    }
-    once = scored.withColumn("surprises", computed_once(F.col("surprises")))
-    return once.withColumns(results).drop("surprises")
+    return scored.select(
+        *invoices.columns,
+        "tier",
+        F.round(F.expm1(usual_size), 2).alias("usual_value"),
+        F.round(usual_grade, 2).alias("usual_rating"),
+        "entity_share",
+        (F.rint(sum(parts.values()) * 1e4) / 1e4).alias("score"),
+        F.coalesce(*reasons).alias("reason"),
+    )
 
 
 def rank_unusual(
@@ -83,8 +82,8 @@ def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_unusual(*read_tables(spark, data_dir, "invoices", "tiers"))
 
 
-def _habits(rows: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per legal entity and counterparty: its ``entity_share``, and the moments of each trait."""
+def _counterparty_habits(rows: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per legal entity and counterparty: the ``entity_share``, and the counterparty's moments."""
     moments = {}
     for trait in _TRAITS:
         moments[f"{trait}_count"] = F.count(trait)
@@ -92,7 +91,7 @@ def _habits(rows: DataFrame, tiers: DataFrame) -> DataFrame:
         moments[f"{trait}_squares"] = F.sum(F.col(trait) * F.col(trait))
     # A counterparty has one row per legal entity here, however many invoices it has.
     counterparty = Window.partitionBy("counter_party")
-    pairs = (
+    return (
         rows.groupBy(*PAIR)
         .agg(F.count("*").alias("rows"), *named(moments))
         .select(
@@ -103,35 +102,33 @@ def _habits(rows: DataFrame, tiers: DataFrame) -> DataFrame:
         .join(least_tiers(tiers), "counter_party", "left")
     )
 
-    # A counterparty's entity shares add up to 1, so weighting by them counts it once.
-    def over_counterparties(value: Column) -> Column:
-        return F.sum(value * F.col("entity_share"))
 
-    tier_habits = []
+def _tier_habits(habits: DataFrame) -> DataFrame:
+    """Per tier and trait: the mean of its counterparties' means, and the variance within them."""
+
+    def ratio(numerator: Column, denominator: Column) -> Column:
+        # A counterparty's entity shares add up to 1, so weighting by them counts it once.
+        share = F.col("entity_share")
+        return F.try_divide(F.sum(numerator * share), F.sum(denominator * share))
+
+    figures = {}
     for trait in _TRAITS:
-        count, sum_, squares = _moments(trait)
-        mean = F.try_divide(sum_, count)
-        tier_habits += [
-            F.try_divide(over_counterparties(mean), over_counterparties(F.signum(count))).alias(
-                f"{trait}_tier_mean"
-            ),
-            F.try_divide(
-                over_counterparties(squares - sum_ * mean),
-                over_counterparties(count - F.signum(count)),
-            ).alias(f"{trait}_tier_variance"),
-        ]
-    return join(pairs, pairs.groupBy("tier").agg(*tier_habits), ["tier"], spread=False)
+        count, total, squares = _moments(trait)
+        mean, has_mean = F.try_divide(total, count), F.signum(count)
+        figures[f"{trait}_tier_mean"] = ratio(mean, has_mean)
+        figures[f"{trait}_tier_variance"] = ratio(squares - total * mean, count - has_mean)
+    return habits.groupBy("tier").agg(*named(figures))
 
 
 def _against_the_others(trait: str) -> tuple[Column, Column]:
     """The trait's usual level without this invoice, and the surprise of this invoice's level."""
-    count, sum_, squares = _moments(trait)
+    count, total, squares = _moments(trait)
     own = F.coalesce(trait, F.lit(0.0))
     count = count - F.col(trait).isNotNull().cast("int")
-    sum_, squares = F.coalesce(sum_ - own, F.lit(0.0)), squares - own * own
+    total, squares = F.coalesce(total - own, F.lit(0.0)), squares - own * own
 
-    usual = (sum_ + TIER_MEAN_WEIGHT * F.col(f"{trait}_tier_mean")) / (count + TIER_MEAN_WEIGHT)
-    scatter = F.coalesce(squares - F.try_divide(sum_ * sum_, count), F.lit(0.0))
+    usual = (total + TIER_MEAN_WEIGHT * F.col(f"{trait}_tier_mean")) / (count + TIER_MEAN_WEIGHT)
+    scatter = F.coalesce(squares - F.try_divide(total * total, count), F.lit(0.0))
     variance = (scatter + TIER_SPREAD_WEIGHT * F.col(f"{trait}_tier_variance")) / (
         F.greatest(count - 1, F.lit(0)) + TIER_SPREAD_WEIGHT
     )

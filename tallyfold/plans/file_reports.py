@@ -31,7 +31,7 @@ CSV_HEADINGS = {
 # number to six decimals compares them by value.
 _WRITTEN_REPORT = layout(
     **dict.fromkeys(report.DIMENSIONS, StringType()),
-    **dict.fromkeys(CSV_HEADINGS, DecimalType(38, 6)),
+    **dict.fromkeys(CSV_HEADINGS.values(), DecimalType(38, 6)),
 )
 
 
@@ -88,9 +88,9 @@ def compare_reports(
 
     Each side's differences are listed in order of the dimensions. They are a result, not an error.
     """
-    result = reconcile(
-        read_csv(spark, first, _WRITTEN_REPORT), read_csv(spark, second, _WRITTEN_REPORT), names
-    )
+    names_of_headings = {heading: name for name, heading in CSV_HEADINGS.items()}
+    reports = [read_csv(spark, path, _WRITTEN_REPORT) for path in (first, second)]
+    result = reconcile(*[rename_columns(rows, names_of_headings) for rows in reports], names)
     log.info("Report rows: %s", result.row_counts)
     differences = result.differences.withColumn("max_rating", F.col("max_rating").cast("int"))
     return replace(result, differences=sort_rows(differences, ["side", *report.DIMENSIONS]))

@@ -64,7 +64,7 @@ class RunningTotals(StoredTable):
     def totals(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row for each key that has rows left, with their ``row_count`` and measures."""
         # Every batch is already added up, so one shuffle by key can serve both aggregates.
-        stored = self._stored_rows(self._runs(version), keys).repartition(*self._keys)
+        stored = self._scan(self._with_base(self._runs(version)), keys).repartition(*self._keys)
         return (
             self._merge(stored)
             .groupBy(*self._keys)

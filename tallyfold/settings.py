@@ -1,5 +1,7 @@
 """The library's Spark settings. They change how work is divided, never a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,3 +29,16 @@ BYTES_PER_BATCH = Setting("spark.tallyfold.bytesPerBatch", 64 * 1024**3)
 
 # The most delivered files that a streaming batch loads.
 FILES_PER_BATCH = Setting("spark.tallyfold.filesPerBatch", 10_000)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give one of Spark's own settings a value within the block, unless the session has one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -7,7 +7,7 @@ A parsed table keeps its lines' columns and adds ``reason`` and the schema's col
 null for an accepted line; for a rejected one, the schema's columns are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +48,10 @@ def parse_by_position(lines: DataFrame, schema: T.StructType) -> DataFrame:
     are ``empty``, ``short`` and ``bad_<column>``.
     """
     fields = F.col("_fields")
-    split = lines.where(F.col("line_no") > 1).withColumn(
-        "_fields", computed_once(plain_fields(F.col("line")))
-    )
+    split = _split_body(lines, plain_fields, schema)
     fault = F.when(F.col("line") == "", "empty").when(F.size(fields) < len(schema), "short")
-    texts = {name: F.get(fields, index) for index, name in enumerate(schema.names)}
-    return _typed(split, texts, fault, schema)
+    picked = {name: F.get(fields, index) for index, name in enumerate(schema.names)}
+    return _typed(split.withColumns(picked), fault, schema)
 
 
 def header_layout(names: Sequence[str] = ()) -> HeaderDescription:
@@ -81,20 +79,16 @@ def parse_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
     ``bad_<column>``.
     """
     fields = F.col("_fields")
-    split = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
-        "_fields", computed_once(csv_fields(F.col("line")))
-    )
+    split = _split_body(lines.where(F.col("line") != ""), csv_fields, schema)
     fault = (
         F.when(F.col("header").isNull(), "bad_header")
         .when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) > F.col("header.width"), "surplus_fields")
     )
-
-    def text(index: int) -> Column:
-        field = F.get(fields, F.col("header.places")[index] - 1)
-        return F.when(~field.isin("", '""'), unquote(field))
-
-    return _typed(split, {name: text(i) for i, name in enumerate(schema.names)}, fault, schema)
+    places = F.col("header.places")
+    picked = {name: F.get(fields, F.get(places, i) - 1) for i, name in enumerate(schema.names)}
+    texts = {name: F.when(~column(name).isin("", '""'), unquote(column(name))) for name in picked}
+    return _typed(split.withColumns(picked).withColumns(texts), fault, schema)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -151,13 +145,19 @@ def infer_schemas(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _typed(
-    split: DataFrame, texts: Mapping[str, Column], fault: Column, schema: T.StructType
+def _split_body(
+    lines: DataFrame, split: Callable[[Column], Column], schema: T.StructType
 ) -> DataFrame:
-    """Add the first reason that applies to each line and, if there is none, its typed values."""
-    taken = {name.lower() for name in schema.names} & {*split.columns, "reason"}
+    """The lines after each file's first, with their ``_fields``."""
+    taken = {name.lower() for name in schema.names} & {*lines.columns, "header", "reason"}
     if taken:
         raise ValueError(f"The column names {sorted(taken)} are reserved for describing lines")
+    body = lines.where(F.col("line_no") > 1)
+    return body.withColumn("_fields", computed_once(split(F.col("line"))))
+
+
+def _typed(texts: DataFrame, fault: Column, schema: T.StructType) -> DataFrame:
+    """Add the first reason that applies to each line and, if there is none, convert its values."""
     bad_numbers = [
         F.when(~fully_matches(column(f.name), _number_pattern(f.dataType)), f"bad_{f.name}")
         for f in schema
@@ -165,8 +165,7 @@ def _typed(
     ]
     is_accepted = F.col("reason").isNull()
     return (
-        split.withColumns(dict(texts))
-        .withColumn("reason", computed_once(F.coalesce(fault, *bad_numbers)))
+        texts.withColumn("reason", computed_once(F.coalesce(fault, *bad_numbers)))
         .withColumns({f.name: F.when(is_accepted, column(f.name)).cast(f.dataType) for f in schema})
         .drop("_fields", "header")
     )

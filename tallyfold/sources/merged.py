@@ -57,15 +57,12 @@ class MergedTable:
             *columns(self._columns),
             F.col("change_id").alias("last_change_id"),
             column(self._time).alias("_changed_at"),
-            self._is_deletion.alias("_deleted"),
+            self._is_deletion.eqNullSafe(True).alias("_deleted"),
             F.lit(False).alias("_is_stored"),
         )
-        # Any change beats a row that has had none. The filter reaches the scan and skips those.
-        rivals = (
-            self._table.read(version - 1, changes.select(*columns(self._keys)))
-            .where(F.col("last_change_id").isNotNull())
-            .withColumn("_is_stored", F.lit(True))
-        )
+        # Any change beats a row that has had none, so the base need not be read.
+        stored = self._table.read(version - 1, changes.select(*columns(self._keys)), base=False)
+        rivals = stored.withColumn("_is_stored", F.lit(True))
         precedence = ["_changed_at", "last_change_id", "_is_stored"]
         deciding = latest_per_key(incoming.unionByName(rivals), self._keys, precedence)
         self._table.replace(version, deciding.where(~F.col("_is_stored")))

@@ -64,10 +64,8 @@ class StoredTable(ABC):
             self._write(merged, self._batches / f"{version - length + 1}-{version}")
             length *= factor
 
-    def _stored_rows(self, runs: Sequence[Location], keys: DataFrame | None) -> DataFrame:
-        """The rows of the base and of the runs; with ``keys``, only theirs."""
-        rows = self._scan([self._base, *runs] if self._base.exists() else runs)
-        return rows if keys is None else rows_with_keys(rows, keys)
+    def _with_base(self, runs: Sequence[Location]) -> list[Location]:
+        return [self._base, *runs] if self._base.exists() else list(runs)
 
     def _runs(self, version: int | None, after: int = 0) -> list[Location]:
         """Few folders that together hold the batches up to ``version``, by default the latest."""
@@ -85,8 +83,10 @@ class StoredTable(ABC):
         runs = sorted(((int(name[1]), int(name[2])) for name in names if name), reverse=True)
         return {last: first for first, last in runs if first > after}
 
-    def _scan(self, folders: Sequence[Location]) -> DataFrame:
-        return read_parquet(self._spark, self._stored_schema, *map(str, folders))
+    def _scan(self, folders: Sequence[Location], keys: DataFrame | None = None) -> DataFrame:
+        """The rows stored in the folders; with ``keys``, only theirs."""
+        rows = read_parquet(self._spark, self._stored_schema, *map(str, folders))
+        return rows if keys is None else rows_with_keys(rows, keys)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         publish_table_once(conform(rows, self._stored_schema), str(folder))
@@ -110,11 +110,17 @@ class KeyedTable(StoredTable):
         cleared = keys.distinct().withColumn("_removed", F.lit(True))
         self.replace(version, union_by_name([rows, cleared]), removed=F.col("_removed"))
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table at a version, by default the latest; with ``keys``, only their rows."""
+    def read(
+        self, version: int | None = None, keys: DataFrame | None = None, base: bool = True
+    ) -> DataFrame:
+        """The table at a version, by default the latest.
+
+        With ``keys``, only their rows. Without ``base``, only rows that came from a batch.
+        """
         runs = self._runs(version)
-        rows = self._stored_rows(runs, keys)
-        if len(runs) + self._base.exists() > 1:
+        folders = self._with_base(runs) if base else runs
+        rows = self._scan(folders, keys)
+        if len(folders) > 1:
             rows = self._newest(rows, self._scan(runs))
         return rows.where(~F.col("_removed").eqNullSafe(True)).drop("_version", "_removed")
 

@@ -28,6 +28,7 @@ LOAD_LOG = layout(
 )
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_loading(
@@ -58,6 +59,13 @@ def start_loading(
     return start_batches(whole_files(arrivals), folder, store, every)
 
 
+def load_arrived(spark: SparkSession, inbox: str, folder: str) -> None:
+    """Load the files that have arrived since the last run, and return when that is done."""
+    # By default Spark starts one task per file of a batch merely to look it up.
+    with settings.unless_set(spark, _LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+        start_loading(spark, inbox, folder).awaitTermination()
+
+
 def read_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file loaded so far, with its line counts and the total of its accepted values."""
     path = f"{folder}/load_log"
@@ -69,7 +77,7 @@ def stream_load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log once all archived invoice deliveries have arrived in the inbox."""
     (inbox,) = restore_deliveries(spark, data_dir, "invoice_files")
     folder = scratch_path(spark, "load-stream")
-    start_loading(spark, inbox, folder).awaitTermination()
+    load_arrived(spark, inbox, folder)
     return with_file_ids(read_load_log(spark, folder)).withColumns(as_doubles("total_value"))
 
 
@@ -95,9 +103,11 @@ def _log_rows(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> Dat
 
 def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
     """The files of a batch as the checkpoint records them: an empty one shows in no row."""
-    entries = spark.read.json(
-        f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}", "path string, batchId long"
-    )
+    record = f"{checkpoint}/sources/0/{batch_id}"
+    if not Location(spark, record).exists():
+        # Every tenth record also repeats all earlier ones.
+        record += ".compact"
+    entries = spark.read.json(literal_pattern(record), "path string, batchId long")
     return entries.where(F.col("batchId") == batch_id).select(
         readable_path(F.col("path")).alias("file")
     )

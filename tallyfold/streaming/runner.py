@@ -68,11 +68,5 @@ def start_aggregate(
             # The table has this batch from before a stop, but the state must still take it in.
             rows.write.format("noop").mode("append").save()
 
-    conf = aggregate.sparkSession.conf
-    if conf.get(_STATE_STORE_SETTING, None):
+    with settings.unless_set(aggregate.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
         return start_batches(aggregate, folder, store_once, every, "update")
-    conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return start_batches(aggregate, folder, store_once, every, "update")
-    finally:
-        conf.unset(_STATE_STORE_SETTING)

@@ -1,5 +1,9 @@
 """The physical plans have the shape that large inputs need."""
 
+import io
+import re
+from contextlib import redirect_stdout
+
 import pytest
 
 from tallyfold.plans import changes, quality, reconciliation, report, reshaping, summaries
@@ -48,6 +52,14 @@ def test_small_files_are_parsed_without_a_shuffle_and_split_once(spark, tmp_path
     assert plan.count("split(line") == 1
 
 
+@pytest.mark.parametrize("read", [delimited.read_by_position, delimited.read_by_header])
+def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, read):
+    parsed = read(spark, write_files(tmp_path, {"a.csv": INVOICE_CSV}), INVOICE_FILE)
+    with redirect_stdout(io.StringIO()) as explained:
+        delimited.accepted(parsed).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained.getvalue()))) < 8000
+
+
 def test_the_callers_test_reaches_the_scan(spark, small_tables):
     plan = physical_plan(reshaping.invoices_to_watch(spark, small_tables))
     assert "In(status" in plan.partition("PushedFilters")[2]

@@ -115,10 +115,14 @@ def test_state_goes_to_rocksdb_without_changing_the_session(spark, arrivals):
 
 def test_each_arriving_file_loads_exactly_once(spark, tmp_path):
     folder, job = tmp_path / "inbox", str(tmp_path / "job")
+    small_limits = {
+        settings.WHOLE_FILE_BYTES.key: 1000,
+        "spark.sql.streaming.fileSource.log.compactInterval": 2,
+    }
 
     def load():
-        with with_settings(spark, {settings.WHOLE_FILE_BYTES.key: 1000}):
-            inbox.start_loading(spark, str(folder), job).awaitTermination()
+        with with_settings(spark, small_limits):
+            inbox.load_arrived(spark, str(folder), job)
 
     write_files(folder, {"first.csv": INVOICE_CSV})
     assert inbox.read_load_log(spark, job).isEmpty()
