@@ -35,6 +35,11 @@ def row_hash(names: Iterable[str]) -> Column:
     return F.xxhash64(*[value.isNull() for value in values], *values)
 
 
+def row_in_partition() -> Column:
+    """The row's place in its partition, from 0: the low 33 bits of its increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def computed_once(expression: Column) -> Column:
     """The value of a costly expression, evaluated once per row.
 

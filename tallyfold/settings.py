@@ -18,8 +18,9 @@ class Setting(NamedTuple):
 # How many rows with the same key one task may be given before the key is split.
 ROWS_PER_TASK = Setting("spark.tallyfold.rowsPerTask", 250_000)
 
-# Delivered files up to this size are read whole, larger ones in blocks.
+# Delivered files up to the first size are read whole, larger ones in blocks of the second.
 WHOLE_FILE_BYTES = Setting("spark.tallyfold.wholeFileBytes", 32 * 1024**2)
+BLOCK_BYTES = Setting("spark.tallyfold.blockBytes", 64 * 1024**2)
 
 # How many batches of a stored table, or runs of batches, are merged into one folder.
 BATCHES_PER_MERGE = Setting("spark.tallyfold.batchesPerMerge", 16)

@@ -8,16 +8,19 @@ for the file's first line, worked out once per file.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold import settings
-from tallyfold.functions.columns import columns
+from tallyfold.functions.columns import columns, row_in_partition
 from tallyfold.functions.text import unix_newlines, without_byte_order_mark
 from tallyfold.sources.scratch import materialize
 
 HeaderDescription = Callable[[Column], Column]
 
+# A block's summary takes some 200 bytes, and this many blocks of the default size hold 130 TB.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
 
 def read_lines(
     spark: SparkSession, path: str | list[str], describe_header: HeaderDescription | None = None
@@ -31,8 +34,7 @@ def read_lines(
     lines = split_lines(whole_files(files), describe_header)
     if files.where(~_is_read_whole(spark)).isEmpty():
         return lines
-    scan = spark.read.text(path, recursiveFileLookup=True).where(~_is_read_whole(spark))
-    return lines.unionByName(_number_lines(scan, describe_header))
+    return lines.unionByName(_read_large_files(spark, path, describe_header))
 
 
 def whole_files(files: DataFrame) -> DataFrame:
@@ -62,38 +64,58 @@ def readable_path(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(short)
 
 
-def _number_lines(scan: DataFrame, describe_header: HeaderDescription | None) -> DataFrame:
-    """Number the lines of a text scan that reads its files in blocks.
+def _read_large_files(
+    spark: SparkSession, path: str | list[str], describe_header: HeaderDescription | None
+) -> DataFrame:
+    """The lines of the files that are not read whole.
 
-    A task knows only a line's place in its own block. The line counts of the blocks before it make
-    that a place in the file. The scan is stored first, because Spark may cut the blocks elsewhere
-    if it scans again after the cluster has changed size.
+    A task sees only its own block. A first pass therefore counts each block's lines and picks up
+    each file's header, and hands every block what it needs to know of the ones before it.
     """
-    in_blocks = scan.select(
+    scan = _block_reader(spark).text(path, recursiveFileLookup=True).where(~_is_read_whole(spark))
+    lines = scan.select(
         _source_file(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_serial"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        (row_in_partition() + 1).alias("line_no"),
         F.col("value").alias("line"),
     )
-    lines = materialize(in_blocks, "lines")
-    lines_so_far = F.sum("_lines").over(Window.partitionBy("file").orderBy("block"))
-    shifts = (
-        lines.groupBy("file", "block")
-        .agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
-        .select("file", "block", (lines_so_far - F.col("_last")).alias("_shift"))
+    opening = F.when(F.col("line_no") == 1, F.col("line")).alias("_opening")
+    so_far = Window.partitionBy("file").orderBy("_block")
+    blocks = (
+        lines.groupBy("file", "_block", opening)
+        .count()
+        .groupBy("file", "_block")
+        .agg(F.sum("count").alias("_lines"), F.max("_opening").alias("_opening"))
+        .select(
+            "file",
+            "_block",
+            (F.sum("_lines").over(so_far) - F.col("_lines")).alias("_lines_before"),
+            F.first("_opening").over(so_far).alias("_first_line"),
+        )
+    )
+    if describe_header:
+        blocks = blocks.withColumn("header", describe_header(F.col("_first_line")))
+    blocks = materialize(blocks.drop("_first_line"), "blocks")
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    return (
+        lines.join(blocks, ["file", "_block"])
+        .withColumn("line_no", F.col("_lines_before") + F.col("line_no"))
+        .drop("_block", "_lines_before")
     )
-    shifts = materialize(shifts, "blocks")
 
-    def numbered(per_block: DataFrame) -> DataFrame:
-        line_no = F.col("_serial") + F.col("_shift")
-        joined = lines.join(per_block, ["file", "block"]).withColumn("line_no", line_no)
-        return joined.drop("block", "_serial", "_shift")
 
-    if describe_header:
-        first_lines = numbered(shifts.where(F.col("block") == 0)).where(F.col("line_no") == 1)
-        headers = first_lines.select("file", describe_header(F.col("line")).alias("header"))
-        shifts = materialize(shifts.join(headers, "file"), "blocks")
-    return numbered(shifts)
+def _block_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that cuts files into blocks of one fixed size, and gives each block its own task.
+
+    Spark would otherwise pack blocks together and size them by the number of cores, which can
+    change between two passes. A scan takes these settings from the session that it was made in.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", settings.BLOCK_BYTES.of(spark))
+    session.conf.set("spark.sql.files.openCostInBytes", settings.BLOCK_BYTES.of(spark))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session.read
 
 
 def _is_read_whole(spark: SparkSession) -> Column:

@@ -12,12 +12,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import row_in_partition
 from tallyfold.sources.locations import Location
 from tallyfold.sources.tables import read_parquet
 
-# monotonically_increasing_id() counts a partition's rows in its low 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
-
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], str | None]) -> None:
     """Let ``write`` fill a new folder, then put that folder at ``path``.
@@ -79,7 +77,7 @@ def publish_text(lines: DataFrame, path: str, header: str) -> None:
     if lines.isEmpty():
         text = spark.range(1, numPartitions=1).select(F.lit(header))
     else:
-        opens_shard = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+        opens_shard = row_in_partition() == 0
         text = lines.select(F.concat(F.when(opens_shard, header + "\n").otherwise(""), "line"))
     publish(spark, path, text.write.option("maxRecordsPerFile", 0).text)
 

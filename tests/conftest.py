@@ -41,10 +41,9 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.files.maxPartitionBytes": 4096,
-            "spark.sql.files.openCostInBytes": 0,
             settings.ROWS_PER_TASK.key: 20,
             settings.WHOLE_FILE_BYTES.key: 1000,
+            settings.BLOCK_BYTES.key: 2000,
             settings.BATCHES_PER_MERGE.key: 2,
         },
     ):

@@ -6,6 +6,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +15,7 @@ from tallyfold.schemas import INVOICE_FILE
 from tallyfold.sources import delimited, files
 from tallyfold.sources.lines import read_lines
 from tallyfold.sources.tables import read_csv
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, with_settings, write_files
 
 NAME_AND_AMOUNT = "name string, amount decimal(18,2)"
 
@@ -44,6 +45,17 @@ def test_lines_are_numbered_whatever_their_endings(spark, at_any_size, tmp_path)
     assert_rows(lines.select(file_name(), "header", "line_no", "line"), expected)
 
 
+def test_line_numbers_hold_if_the_cluster_changes_size(spark, as_if_large, tmp_path):
+    contents = {f"{size}.csv": "\n".join(map(str, range(1, size))) for size in (300, 310, 5000)}
+    with with_settings(spark, {"spark.sql.files.maxPartitionNum": 2}):
+        lines = read_lines(spark, write_files(tmp_path, contents))
+    resized = {"spark.sql.files.minPartitionNum": 37, "spark.sql.files.openCostInBytes": 0}
+    with with_settings(spark, resized):
+        in_place = lines.groupBy(F.expr("line_no = int(line)")).count()
+        assert_rows(in_place, [(True, 299 + 309 + 4999)])
+    assert SparkSession.getActiveSession().conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_compressed_files_are_read_too(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"one\rtwo\r\n"))
     assert_rows(read_lines(spark, str(tmp_path)).drop("file"), [(1, "one"), (2, "two")])
