@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold import plans, streaming
 from tallyfold.operators.compare import Reconciliation, reconcile
 from tallyfold.plans import exports, file_reports, ingest, report
+from tallyfold.plans.changes import InvoiceBook
 from tallyfold.schemas import INVOICE_FILE, TIERS
 from tallyfold.sources.delimited import RejectedLinesError
 from tallyfold.sources.files import normalize_folder
 from tallyfold.sources.publish import publish_csv, publish_table, require_apart
+from tallyfold.streaming.inbox import load_arrived
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -105,6 +107,28 @@ def _export_text(spark: SparkSession, table: str, output: str) -> None:
     exports.export_text(spark.read.parquet(table), output)
 
 
+def _load_arrived(spark: SparkSession, inbox: str, folder: str) -> None:
+    """Load the invoice files that have reached an inbox since the last run, each exactly once."""
+    load_arrived(spark, inbox, folder)
+
+
+def _open_book(spark: SparkSession, invoices: str, tiers: str, book: str) -> None:
+    """Store Parquet invoices and their report in a folder, ready to take changes."""
+    require_apart(spark, [book], [invoices, tiers])
+    InvoiceBook(spark, book).create(spark.read.parquet(invoices), spark.read.parquet(tiers))
+
+
+def _apply_changes(spark: SparkSession, changes: str, book: str) -> None:
+    """Merge a Parquet batch of invoice changes into a book, and refresh its report."""
+    InvoiceBook(spark, book).apply(spark.read.parquet(changes))
+
+
+def _book_report(spark: SparkSession, book: str, output: str, single_file: bool) -> None:
+    """Write a book's current report as CSV."""
+    require_apart(spark, [output], [book])
+    file_reports.publish_report_csv(InvoiceBook(spark, book).read_report(), output, single_file)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a ready-made query over a folder of tables, and write its result as Parquet."""
     require_apart(spark, [output], [data_dir])
@@ -149,6 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     add("normalize", _normalize, "folder output")
     add("export-csv", _export_csv, "table output --single-file")
     add("export-text", _export_text, "table output")
+    add("load-arrived", _load_arrived, "inbox folder")
+    add("open-book", _open_book, "invoices tiers book")
+    add("apply-changes", _apply_changes, "changes book")
+    add("book-report", _book_report, "book output --single-file")
     query = add("query", _query, "")
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))

@@ -113,7 +113,7 @@ class _Climb:
             waiting = self.under_way[-1]
             landings = semi_join(waiting, waiting, ["node"], ["target"])
             # The landing places are exactly the cycles once a jump only permutes them, and the
-            # jump covers a full lap once every least name has come round to its own node.
+            # jump covers a full lap once every least name has come back to its own node.
             is_settled = (F.count("*") == F.count_distinct("target")) & (
                 F.count_if(F.col("least") == F.col("node")) == F.count_distinct("least")
             )

@@ -34,12 +34,13 @@ class InvoiceBook:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.invoices = invoice_table(spark, f"{folder}/invoices")
-        self.report = StoredReport(spark, f"{folder}/report")
+        self._report = StoredReport(spark, f"{folder}/report")
+        self._folder = folder
 
     def create(self, invoices: DataFrame, tiers: DataFrame) -> None:
         """Store the opening invoices and their report. Does nothing once the book exists."""
         self.invoices.create(invoices)
-        self.report.create(tiers, self.invoices.read(0))
+        self._report.create(tiers, self.invoices.read(0))
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes, and bring the report up to date.
@@ -47,9 +48,19 @@ class InvoiceBook:
         The report follows the invoice table's versions, not the batches. If a run stopped between
         the two, the next call catches up, whichever batch it is given.
         """
+        self._require_open()
         self.invoices.merge(changes)
-        for version in range(self.report.version() + 1, self.invoices.version() + 1):
-            self.report.apply(version, *self.invoices.effect(version))
+        for version in range(self._report.version() + 1, self.invoices.version() + 1):
+            self._report.apply(version, *self.invoices.effect(version))
+
+    def read_report(self) -> DataFrame:
+        """The report as of the last batch that was applied in full."""
+        self._require_open()
+        return self._report.read()
+
+    def _require_open(self) -> None:
+        if not self._report.has_opening_rows():
+            raise ValueError(f"{self._folder} holds no complete book; create it first")
 
 
 def in_arrival_order(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -95,7 +106,7 @@ def refresh_invoice_report(spark: SparkSession, data_dir: str, batches: int = 2)
     book.create(invoices, tiers)
     for batch in in_arrival_order(changes, batches):
         book.apply(batch)
-    return report.with_double_sums(book.report.read())
+    return report.with_double_sums(book.read_report())
 
 
 def retier_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,11 @@ def run_outer_report(
     )
 
 
+def publish_report_csv(rows: DataFrame, output: str, single_file: bool = False) -> None:
+    """Publish a report under its CSV headings and without its grain."""
+    publish_csv(rename_columns(rows.drop("grain"), CSV_HEADINGS), output, single_file)
+
+
 def compare_reports(
     spark: SparkSession, first: str, second: str, names: tuple[str, str] = ("first", "second")
 ) -> Reconciliation:
@@ -123,7 +128,7 @@ def _publish(
 
     totals, tiers = (table.where(~is_reject).drop("reject") for table in (totals, tiers))
     rows = report.add_subtotals(report.finest_rows(totals, tiers, keep_unmatched))
-    publish_csv(rename_columns(rows.drop("grain"), CSV_HEADINGS), output, single_file)
+    publish_report_csv(rows, output, single_file)
     return rows
 
 

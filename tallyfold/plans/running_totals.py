@@ -105,6 +105,10 @@ class StoredReport:
         """The last batch that has been applied in full."""
         return self._across.version()
 
+    def has_opening_rows(self) -> bool:
+        """Whether ``create`` was given invoices and ran to its end."""
+        return self._across.was_created()
+
     def create(self, tiers: DataFrame, invoices: DataFrame | None = None) -> None:
         """Store the report of ``invoices``, or an empty one. Does nothing once it exists."""
         publish_table_once(report.count_tiers(tiers).to(_TIER_COUNTS), self._tiers_path)

@@ -7,7 +7,6 @@ a faithful copy of a delivery.
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallyfold.operators.columns import union_by_name
 from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish, require_apart
 from tallyfold.sources.scratch import scratch_path
@@ -30,7 +30,7 @@ def read_archives(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
         read_table(spark, data_dir, name).select(F.lit(name).alias("source"), "file_id", "content")
         for name in names
     ]
-    return reduce(lambda a, b: a.union(b), archives)
+    return union_by_name(archives)
 
 
 def publish_archive(archive: DataFrame, folder: str) -> None:
@@ -43,7 +43,7 @@ def publish_archive(archive: DataFrame, folder: str) -> None:
 
 
 def restore_deliveries(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """Unpack archives into one scratch folder each, so that the file jobs can run on them."""
+    """The archived files exactly as they were delivered, in one scratch folder per archive."""
     folder = scratch_path(spark, "deliveries")
     publish_archive(read_archives(spark, data_dir, *names), folder)
     return [str(Location(spark, f"{folder}/{name}").make_folder()) for name in names]
@@ -57,12 +57,11 @@ def archived_file_id(file: Column) -> Column:
 def normalize_folder(spark: SparkSession, source: str, target: str) -> None:
     """Publish a copy of every file below ``source`` with Unix line endings, under the same name.
 
-    Nothing else changes, whatever the encoding's other bytes are. Files are streamed, so their
-    size does not matter.
+    No other byte changes. Files are streamed, so their size does not matter. Names that start
+    with a dot or an underscore are skipped, as they are by every reader.
     """
     require_apart(spark, [target], [source])
-    source_uri = Location(spark, source).uri
-    filesystem, root = _connect(source_uri)
+    filesystem, root = _connect(Location(spark, source).uri)
     listing = filesystem.get_file_info(FileSelector(root, recursive=True))
     names = [posixpath.relpath(entry.path, root) for entry in listing if entry.is_file]
     visible = [(name,) for name in names if not re.search(r"(^|/)[._]", name)]

@@ -21,7 +21,8 @@ class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        unresolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        unresolved = self._hadoop_path(str(path))
         self._fs = unresolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(unresolved)
 
@@ -29,7 +30,7 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return self._on_same_file_system(self._path.suffix(f"/{name}"))
+        return self._on_same_file_system(self._hadoop_path(str(self).rstrip("/") + f"/{name}"))
 
     @property
     def name(self) -> str:

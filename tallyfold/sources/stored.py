@@ -41,6 +41,10 @@ class StoredTable(ABC):
         """The number of the latest batch, 0 before the first."""
         return max(self._longest_runs(), default=0)
 
+    def was_created(self) -> bool:
+        """Whether ``create`` has stored opening rows. A table may also start from nothing."""
+        return self._base.exists()
+
     def create(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from. Does nothing once the table exists."""
         if self.version() == 0:
@@ -65,7 +69,7 @@ class StoredTable(ABC):
             length *= factor
 
     def _with_base(self, runs: Sequence[Location]) -> list[Location]:
-        return [self._base, *runs] if self._base.exists() else list(runs)
+        return [self._base, *runs] if self.was_created() else list(runs)
 
     def _runs(self, version: int | None, after: int = 0) -> list[Location]:
         """Few folders that together hold the batches up to ``version``, by default the latest."""

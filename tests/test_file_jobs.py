@@ -1,13 +1,14 @@
 """The whole jobs, from folders to files, through the command line."""
 
 import csv
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tallyfold.cli import main
 from tallyfold.plans import file_reports
-from tallyfold.schemas import INVOICES, TIERS
+from tallyfold.schemas import INVOICE_CHANGES, INVOICES, TIERS
 from tests.support import assert_rows, stop_after_writes, write_files, write_parquet
 from tests.worked_example import (
     INVOICE_CSV,
@@ -131,6 +132,27 @@ def test_validate_lists_the_failing_lines(spark, folders, tmp_path, capsys):
     )
 
 
+def test_a_book_takes_changes_between_reports(spark, tmp_path):
+    noon = datetime(2025, 1, 2, 12, tzinfo=UTC)
+    tables = {
+        "invoices": (INVOICES, INVOICE_ROWS[1:]),
+        "tiers": (TIERS, TIER_ROWS),
+        "changes": (INVOICE_CHANGES, [(1, "insert", *INVOICE_ROWS[0], noon, noon)]),
+    }
+    for name, (schema, rows) in tables.items():
+        write_parquet(tmp_path / name, schema, rows)
+    run("open-book", tmp_path / "invoices", tmp_path / "tiers", tmp_path / "book")
+    run("apply-changes", tmp_path / "changes", tmp_path / "book")
+    run("book-report", tmp_path / "book", tmp_path / "report")
+    assert sorted(data_lines(tmp_path / "report")) == sorted(REPORT_CSV_LINES)
+
+
+def test_loading_an_inbox_twice_adds_nothing(spark, folders, tmp_path):
+    for _ in range(2):
+        run("load-arrived", folders[0], tmp_path / "job")
+    assert spark.read.parquet(str(tmp_path / "job" / "invoices")).count() == len(INVOICE_ROWS)
+
+
 def test_table_commands(spark, tmp_path, capsys):
     data = tmp_path / "data"
     write_parquet(data / "invoices.parquet", INVOICES, INVOICE_ROWS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.plans.exports import export_csv
 from tallyfold.sources import scratch
+from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish_csv, publish_table, publish_table_once, publish_text
 from tests.support import assert_rows, table
 
@@ -70,6 +71,12 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["out [1]"]
 
 
+def test_locations_work_at_the_root_of_a_file_system(spark):
+    root = Location(spark, "file:///report").parent
+    assert str(root / "a" / "b:c") == "file:/a/b:c"
+    assert root.contains(root / "a") and not (root / "a").contains(root / "ab")
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
     stored = scratch.materialize(spark.range(3), "numbers")

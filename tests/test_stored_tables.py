@@ -98,20 +98,22 @@ def test_the_stored_report_equals_a_rebuild_wherever_a_run_stops(spark, tmp_path
 
     with stop_after_writes(3):
         open_book()
-    assert_rows(open_book().report.read().drop("grain"), REPORT_ROWS)
+    with pytest.raises(ValueError, match="no complete book"):
+        InvoiceBook(spark, str(tmp_path)).apply(table(spark, INVOICE_CHANGES, [delete(9, 9, 1)]))
+    assert_rows(open_book().read_report().drop("grain"), REPORT_ROWS)
 
     lowers_maxima = [delete(1, 2, 4), update(2, 2, 16, party="C3", rating=1)]
     empties_a_tier = [delete(3, 2, 2), delete(4, 2, 8)]
     moves_an_invoice = [update(5, 3, 11, entity="L9", party="C6", rating=8, value=3)]
     with with_settings(spark, {settings.BATCHES_PER_MERGE.key: 2}):
-        for writes, changes in [(2, lowers_maxima), (2, empties_a_tier), (2, moves_an_invoice)]:
-            with stop_after_writes(writes):
+        for changes in (lowers_maxima, empties_a_tier, moves_an_invoice):
+            with stop_after_writes(2):
                 open_book().apply(table(spark, INVOICE_CHANGES, changes))
-            assert_rows(open_book().report.read().drop("grain"), REPORT_ROWS)
+            assert_rows(open_book().read_report().drop("grain"), REPORT_ROWS)
         book = open_book()
         book.apply(table(spark, INVOICE_CHANGES, moves_an_invoice))
 
-    rows = book.report.read().collect()
+    rows = book.read_report().collect()
     assert_rows(build_report(book.invoices.read(), tiers), rows)
     assert (3, "L1", "Total", "Total", 5, 41, 100) in rows
     assert "2" not in {row.tier for row in rows}
