@@ -27,7 +27,10 @@ def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Add a first column that numbers the whole table from 1, without gaps, in the given order."""
+    """Add a first column that numbers the whole table from 1, without gaps, in the given order.
+
+    The numbers carry the order; the partitions of the result come in any sequence.
+    """
     ranges = materialize(
         rows.withColumn("_tie", scatter(rows))
         .orderBy(*_sort_keys(order), "_tie")

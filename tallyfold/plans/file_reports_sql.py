@@ -6,13 +6,14 @@ from tallyfold.plans.ingest_sql import (
     TIERS_BY_HEADER,
     TIERS_BY_POSITION,
 )
-from tallyfold.plans.report_sql import report_of, reported_rows
+from tallyfold.plans.report_sql import EXACT_MEASURES, report_of, reported_rows
 
-REPORT_FROM_FILES = report_of(reported_rows(f"({INVOICES_BY_HEADER})", f"({TIERS_BY_HEADER})"))
+_INNER_ROWS = reported_rows(f"({INVOICES_BY_HEADER})", f"({TIERS_BY_HEADER})")
+_OUTER_ROWS = f"FROM ({INVOICES_BY_POSITION}) FULL JOIN ({TIERS_BY_POSITION}) USING (counter_party)"
 
-OUTER_REPORT_FROM_FILES = report_of(
-    f"SELECT * FROM ({INVOICES_BY_POSITION}) FULL JOIN ({TIERS_BY_POSITION}) USING (counter_party)"
-)
+REPORT_FROM_FILES = report_of(_INNER_ROWS)
+
+OUTER_REPORT_FROM_FILES = report_of(_OUTER_ROWS)
 
 REPORT_DIFFERENCES = f"""
     WITH written AS (
@@ -20,13 +21,16 @@ REPORT_DIFFERENCES = f"""
             nullif(counter_party, '') AS counter_party, nullif(tier, '') AS tier,
             max_rating, sum_arap, sum_accr
         FROM (
-            SELECT 'inner' AS side, * FROM ({REPORT_FROM_FILES})
+            SELECT 'inner' AS side, * FROM ({report_of(_INNER_ROWS, EXACT_MEASURES)})
             UNION ALL
-            SELECT 'outer', * FROM ({OUTER_REPORT_FROM_FILES})
+            SELECT 'outer', * FROM ({report_of(_OUTER_ROWS, EXACT_MEASURES)})
         )
     )
-    SELECT *, count(*) OVER (PARTITION BY side) AS side_rows
-    FROM written
-    QUALIFY count(DISTINCT side)
-        OVER (PARTITION BY legal_entity, counter_party, tier, max_rating, sum_arap, sum_accr) = 1
+    SELECT * REPLACE (sum_arap::VARCHAR::DOUBLE AS sum_arap, sum_accr::VARCHAR::DOUBLE AS sum_accr)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY side) AS side_rows
+        FROM written
+        QUALIFY 1 = count(DISTINCT side)
+            OVER (PARTITION BY legal_entity, counter_party, tier, max_rating, sum_arap, sum_accr)
+    )
 """

@@ -1,12 +1,14 @@
 """The results of ``report`` in DuckDB SQL, stated the plain way: join first, then group."""
 
-# Totals go through text, because DuckDB's direct cast does not always give the nearest double.
-MEASURES = """
+EXACT_MEASURES = """
     max(rating) AS max_rating,
-    coalesce(sum(value) FILTER (status = 'ARAP'), 0)::VARCHAR::DOUBLE AS sum_arap,
-    coalesce(sum(value) FILTER (status = 'ACCR'), 0)::VARCHAR::DOUBLE AS sum_accr
+    coalesce(sum(value) FILTER (status = 'ARAP'), 0) AS sum_arap,
+    coalesce(sum(value) FILTER (status = 'ACCR'), 0) AS sum_accr
 """
 
+# Totals go through text, because DuckDB's direct cast does not always give the nearest double.
+MEASURES = EXACT_MEASURES.replace(" AS sum_", "::VARCHAR::DOUBLE AS sum_")
+
 
 def labelled(*dimensions: str) -> str:
     """The grain and the labelled dimensions of a query with grouping sets."""
@@ -29,10 +31,10 @@ def reported_rows(invoices: str = "invoices", tiers: str = "tiers") -> str:
     """
 
 
-def report_of(joined_rows: str) -> str:
+def report_of(joined_rows: str, measures: str = MEASURES) -> str:
     dimensions = ("legal_entity", "counter_party", "tier")
     return f"""
-        SELECT {labelled(*dimensions)}, {MEASURES}
+        SELECT {labelled(*dimensions)}, {measures}
         FROM ({joined_rows}) {by_every_combination(*dimensions)}
     """
 

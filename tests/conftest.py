@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyfold import settings
 from tests import awkward_data
-from tests.support import with_settings
+from tests.support import AS_IF_LARGE, with_settings
 
 # Tiny jobs end before the JVM's optimizing compiler would pay off.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -16,7 +15,7 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
@@ -35,18 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no broadcasts, hot keys, files in blocks."""
-    with with_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            settings.ROWS_PER_TASK.key: 20,
-            settings.WHOLE_FILE_BYTES.key: 1000,
-            settings.BLOCK_BYTES.key: 2000,
-            settings.BATCHES_PER_MERGE.key: 2,
-        },
-    ):
+    with with_settings(spark, AS_IF_LARGE):
         yield
 
 

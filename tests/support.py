@@ -17,12 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold import settings
 from tallyfold.sources.locations import Location
 from tallyfold.sources.tables import literal_table
 
 # Quotients may differ in their last bits between engines. Everything else must match exactly.
 QUOTIENT_COLUMNS = {"share", "mean_rating"}
 
+# Makes small inputs take the paths of large ones: no broadcasts, hot keys, files read in blocks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    settings.ROWS_PER_TASK.key: 20,
+    settings.WHOLE_FILE_BYTES.key: 1000,
+    settings.BLOCK_BYTES.key: 2000,
+    settings.BATCHES_PER_MERGE.key: 2,
+}
+
 
 def table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, rows, StructType.fromDDL(schema) if type(schema) is str else schema)

@@ -1,5 +1,7 @@
 """Every query with an exact result gives the columns, types and rows that its SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfold import settings
@@ -28,7 +30,7 @@ from tallyfold.plans import (
     summaries_sql,
 )
 from tallyfold.streaming import balances, daily, inbox, live_report, open_items, results_sql
-from tests.support import assert_matches_sql, with_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, with_settings
 
 SQL = {
     file_reports.invoice_report: file_reports_sql.REPORT_FROM_FILES,
@@ -150,27 +152,38 @@ MULTI_STEP = [
     ownership.ownership_subtotals,
 ]
 
+SEVERAL_BATCHES = {settings.BYTES_PER_BATCH.key: 1, settings.FILES_PER_BATCH.key: 10}
 
-def for_each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
-@for_each(SQL)
-def test_on_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), SQL[query], small_tables)
+# For each scenario: the fixture with its tables, its session settings and its queries.
+SCENARIOS = {
+    "sample": ("small_tables", {}, SQL),
+    "awkward": ("awkward_tables", SEVERAL_BATCHES, SQL),
+    "as_if_large": ("awkward_tables", AS_IF_LARGE, SIZE_DEPENDENT),
+    "empty": ("empty_tables", {}, MULTI_STEP),
+}
+CASES = [(name, query) for name, (*_, queries) in SCENARIOS.items() for query in queries]
 
 
-@for_each(SQL)
-def test_on_awkward_tables_in_several_batches(spark, awkward_tables, query):
-    with with_settings(spark, {settings.BYTES_PER_BATCH.key: 1, settings.FILES_PER_BATCH.key: 10}):
-        assert_matches_sql(query(spark, awkward_tables), SQL[query], awkward_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run side by side, since each spends most of its time being planned."""
 
+    def compare(query, data_dir, values):
+        session = spark.newSession()
+        with with_settings(session, values):
+            assert_matches_sql(query(session, data_dir), SQL[query], data_dir)
 
-@for_each(SIZE_DEPENDENT)
-def test_with_hot_keys_and_large_files(spark, as_if_large, awkward_tables, query):
-    assert_matches_sql(query(spark, awkward_tables), SQL[query], awkward_tables)
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.path == request.path:
+            scenario, query = item.callspec.params["scenario"], item.callspec.params["query"]
+            tables, values, _ = SCENARIOS[scenario]
+            data_dir = request.getfixturevalue(tables)
+            started[scenario, query] = pool.submit(compare, query, data_dir, values)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@for_each(MULTI_STEP)
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), SQL[query], empty_tables)
+@pytest.mark.parametrize(("scenario", "query"), CASES)
+def test_query_matches_its_sql(comparisons, scenario, query):
+    comparisons[scenario, query].result()
