@@ -33,10 +33,12 @@ def drill_down(
 ) -> DataFrame:
     """Pick cells of any grain, one by one, until they hold ``coverage`` of a non-negative amount.
 
-    ``leaves`` has one row per finest cell. Of the cells with at least ``min_share`` of the amount,
-    the best is the one whose share of the remaining amount most exceeds its share of the remaining
-    ``size``. So a broad cell wins only if the amount really is spread all over it. Its leaves are
-    then set aside, and no two cells' figures overlap.
+    ``leaves`` has one row per finest cell, each with a positive ``size``. A step considers the
+    cells that are large enough to reach the coverage in the steps left, and takes the most
+    concentrated: the one with the greatest p * log(p / q), for its shares p of the remaining amount
+    and q of the remaining size. So a broad cell wins only if the amount really is spread all over
+    it. Its leaves are then set aside, and no two cells' figures overlap. A cell with less than
+    ``min_share`` of the whole amount is no explanation.
 
     Returns the labelled cells with their ``step``, the totals of the ``carried`` columns, their
     ``amount``, and its ``share`` and ``cumulative_share`` of the whole.
@@ -53,9 +55,12 @@ def drill_down(
 
     steps = []
     amount_left, size_left = whole["amount"], whole["_size"]
-    while len(steps) < max_cells and amount_left > (1 - coverage) * float(whole["amount"]):
-        excess = F.col("amount") / float(amount_left) - F.col("_size") / float(size_left)
-        best_first = [excess.desc(), F.desc("amount"), "grain", *columns(dimensions)]
+    may_remain = (1 - coverage) * float(whole["amount"])
+    while len(steps) < max_cells and amount_left > may_remain:
+        pace = (float(amount_left) - may_remain) / (max_cells - len(steps))
+        p, q = F.col("amount") / float(amount_left), F.col("_size") / float(size_left)
+        concentration = F.when(F.col("amount") >= pace, p * F.log(p / q))
+        best_first = [concentration.desc(), F.desc("amount"), "grain", *columns(dimensions)]
         cell = candidates().orderBy(*best_first).first()
         if cell is None:
             break

@@ -56,8 +56,8 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("counter_party").isNull(), "no_counter_party")
         .when(F.coalesce("tier_rows", F.lit(0)) == 0, "no_tier")
         .when(F.col("no_entity"), "no_legal_entity")
-        .when(~F.col("is_open"), "other_status")
-        .otherwise("reported")
+        .when(F.col("is_open"), "reported")
+        .otherwise("other_status")
     )
     is_reported = F.col("outcome") == "reported"
     return (

@@ -28,8 +28,8 @@ SUMS = ["sum_arap", "sum_accr"]
 
 
 def is_open() -> Column:
-    """Whether an invoice has one of the two statuses that the report totals."""
-    return F.col("status").isin("ARAP", "ACCR").eqNullSafe(True)
+    """Whether an invoice's status is one that the report totals; null if it has none."""
+    return F.col("status").isin("ARAP", "ACCR")
 
 
 def value_with_status(status: str) -> Column:

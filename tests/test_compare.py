@@ -96,16 +96,17 @@ def test_drilling_down_finds_planted_faults_at_their_own_level(spark, tmp_path):
         invoices.append((number, entity, party, 1, status, Decimal(100)))
         if (entity, status) != (None, "ACCR"):
             ledger.append((number, entity, party, 1, status, random.choice([100.0, 100.01])))
-    ledger.append((None, "L2", "C7", 1, "ARAP", 15_000.0))
+    ledger += [(None, "L2", "C7", 1, "ARAP", 15_000.0), (None, "L2", "C8", 1, "ARAP", 14_000.0)]
     write_parquet(tmp_path / "invoices.parquet", INVOICES, invoices)
     write_parquet(tmp_path / "ledger_entries.parquet", LEDGER_ENTRIES, ledger)
 
     steps = reconciliation.explain_report_differences(spark, str(tmp_path)).collect()
-    assert [step[:5] for step in steps] == [
-        (1, 2, None, "Total", "ACCR"),
-        (2, 0, "L2", "C7", "ARAP"),
-    ]
-    assert steps[0].gap < 0 < steps[1].gap
+    assert {step[1:5]: step.gap > 0 for step in steps} == {
+        (2, None, "Total", "ACCR"): False,
+        (0, "L2", "C7", "ARAP"): True,
+        (0, "L2", "C8", "ARAP"): True,
+    }
+    assert [step.step for step in steps] == [1, 2, 3]
     assert steps[-1].cumulative_share > 0.99
 
 
@@ -125,4 +126,4 @@ def test_explained_figures_add_up_without_overlap(spark, request, tables):
         assert step.disagreement == pytest.approx(sum(abs(leaf["gap"]) for leaf in inside))
         assert step.share == pytest.approx(step.disagreement / whole)
     assert len(steps) <= 10
-    assert sum(step.disagreement for step in steps) >= whole / 2
+    assert sum(step.disagreement for step in steps) >= 0.8 * whole

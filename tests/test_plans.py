@@ -66,7 +66,8 @@ def test_the_callers_test_reaches_the_scan(spark, small_tables):
 
 
 def test_a_top_ten_is_cut_before_the_shuffle(spark, small_tables):
-    assert "10, Partial" in physical_plan(report.top_counterparties(spark, small_tables))
+    plan = physical_plan(report.top_counterparties(spark, small_tables))
+    assert "10, Partial" in plan and "PushedFilters: [In(status" in plan
 
 
 def test_a_strict_comparison_takes_one_shuffle(spark, small_tables):
