@@ -155,7 +155,7 @@ def fingerprints(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def compare_fingerprints(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two results of ``fingerprints`` side by side, with whether each key's are the ``same``."""
-    both = join(left, right, keys, how="full", suffixes=("_left", "_right"), spread=False)
+    both = join(left, right, keys, how="full", suffixes=("_left", "_right"), hot="neither")
     return both.select(
         *columns(keys),
         F.coalesce("rows_left", F.lit(0)).alias("left_rows"),
@@ -178,7 +178,7 @@ def pair_in_order(
         number_within(left, keys, left_order, "_turn"),
         number_within(right, keys, right_order, "_turn"),
         [*keys, "_turn"],
-        spread=False,
+        hot="neither",
     ).drop("_turn")
 
 

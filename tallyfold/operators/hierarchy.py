@@ -64,7 +64,7 @@ def family_totals(links: DataFrame, own: DataFrame, measures: Mapping[str, Measu
     tree_totals = placed.groupBy("tree").agg(F.struct(*over_parts(measures)).alias("of_tree"))
     counted = F.when(F.col("whole"), F.col("of_tree")).otherwise(row_struct(measures))
     families = (
-        join(parts, tree_totals, ["tree"])
+        join(parts, tree_totals, ["tree"], hot="left")
         .select(F.col("node").alias("at"), counted.alias("counted"))
         .select("at", "counted.*")
         .groupBy("at")
@@ -72,7 +72,8 @@ def family_totals(links: DataFrame, own: DataFrame, measures: Mapping[str, Measu
     )
     # All nodes of a cycle have the same family, so the cycle's top stands in for them.
     stand_in = F.when(F.col("on_cycle"), F.col("tree")).otherwise(F.col("node"))
-    return join(placed.select("node", stand_in.alias("at")), families, ["at"]).drop("at")
+    stand_ins = placed.select("node", stand_in.alias("at"))
+    return join(stand_ins, families, ["at"], hot="left").drop("at")
 
 
 class _Climb:
@@ -122,7 +123,7 @@ class _Climb:
             self._double()
         tops = landings.select(F.col("node").alias("target"), F.col("least").alias("top"))
         return (
-            join(waiting, tops, ["target"])
+            join(waiting, tops, ["target"], hot="left")
             .join(landings.select("node", F.lit(True).alias("on_cycle")), "node", "left")
             .select("node", "top", F.col("on_cycle").isNotNull().alias("on_cycle"))
         )
@@ -132,7 +133,7 @@ class _Climb:
         ahead = union_by_name([waiting, *self._at_top])
         ahead = ahead.select(F.col("node").alias("target"), F.struct("*").alias("ahead"))
         self._store(
-            join(waiting, ahead, ["target"]).select(
+            join(waiting, ahead, ["target"], hot="left").select(
                 "node",
                 "ahead.target",
                 F.least("least", "ahead.least").alias("least"),
@@ -150,7 +151,7 @@ class _Climb:
 def _entry_points(fork_links: DataFrame, placed: DataFrame) -> DataFrame:
     """For each fork's ``tree``: every ``node`` at which its chains enter a tree, and those tops."""
     entered = placed.select(F.col("node").alias("parent"), F.col("tree").alias("top"))
-    crossings = join(fork_links.withColumnRenamed("node", "fork"), entered, ["parent"])
+    crossings = join(fork_links.withColumnRenamed("node", "fork"), entered, ["parent"], hot="left")
     crossings = materialize(crossings.distinct(), "crossings")
     to_forks = semi_join(crossings.select("fork", "top"), crossings, ["top"], ["fork"])
     reached = crossings.unionByName(_chained(_closure(to_forks), crossings))

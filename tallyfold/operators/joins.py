@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import columns
 from tallyfold.operators.columns import require_columns
-from tallyfold.operators.skew import fits_one_task, is_broadcastable, keys_equal, spread_join
+from tallyfold.operators.skew import HotSides, fits_one_task, is_broadcastable, spread_join
 
 # Key hashes are 8 bytes each, so this many make a broadcast of 80 MB.
 MAX_BROADCAST_KEYS = 10_000_000
@@ -25,7 +25,7 @@ def join(
     *,
     right_wins: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    spread: bool = True,
+    hot: HotSides = "both",
 ) -> DataFrame:
     """An ``inner``, ``left`` or ``full`` join, many to many, with the left side's columns first.
 
@@ -33,8 +33,8 @@ def join(
     the ``suffixes``. With ``right_wins`` it is kept once instead, and holds the right row's value,
     even a null, wherever there is a right row.
 
-    Looking for hot keys takes a pass over the keys of large inputs. Pass ``spread=False`` to skip
-    it where no key can be hot, such as between aggregates.
+    Looking for hot keys takes a pass over the keys of each large side that may be ``hot``. Say
+    "left" if the right side has few rows per key, as an aggregate does, and "neither" if both do.
     """
     right_on = on if right_on is None else right_on
     if how not in ("inner", "left", "full"):
@@ -46,10 +46,7 @@ def join(
     left_keys, right_keys = [in_left[k] for k in on], [in_right[k] for k in right_on]
     left = left.toDF(*in_left.values())
     right = right.toDF(*in_right.values()).withColumn("_right_present", F.lit(True))
-    if spread:
-        joined = spread_join(left, right, left_keys, right_keys, how)
-    else:
-        joined = left.join(right, keys_equal(left_keys, right_keys), how)
+    joined = spread_join(left, right, left_keys, right_keys, how, hot)
 
     shared_keys = {a for a, b in zip(on, right_on) if a == b}
     clashing = (in_left.keys() & in_right.keys()) - shared_keys
@@ -106,9 +103,8 @@ def _filter_by_keys(
     _require_keys(left, right, on, right_on)
     aliases = [f"_r{index}" for index in range(len(right_on))]
     keys = right.select(*columns(right_on)).toDF(*aliases)
-    if is_broadcastable(keys):
-        return left.join(keys, keys_equal(on, aliases), how)
-    return spread_join(left, keys.distinct(), on, aliases, how)
+    keys = keys if is_broadcastable(keys) else keys.distinct()
+    return spread_join(left, keys, on, aliases, how, hot="left")
 
 
 def _require_keys(

@@ -8,6 +8,7 @@ decide how work is divided and never what the result is.
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql.types import AtomicType
 from tallyfold import settings
 from tallyfold.functions.columns import columns
 
+# Which sides of a join may have many rows with one key.
+HotSides = Literal["both", "left", "neither"]
+
 # Bounds the table of hot keys, which is broadcast. Any further key holds under 1/10,000 of the
 # rows and is processed in the ordinary way.
 MAX_HOT_KEYS = 10_000
@@ -77,21 +81,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], how: str
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: str,
+    hot: HotSides,
 ) -> DataFrame:
     """Join tables that share no column name, null matching null, with hot keys spread out.
 
     Each hot key gets a grid of tasks. A left row picks one row of the grid and is copied along it,
-    a right row picks one column, and so every pair meets exactly once. For ``semi`` and ``anti``
-    joins, the right side must hold each key only once.
+    a right row picks one column, and so every pair meets exactly once. In ``semi`` and ``anti``
+    joins, only the left side may be ``hot``.
     """
-    can_skew = _can_skew(left, right, how)
-    hot = _hot_key_grids(left, right, left_keys, right_keys) if can_skew else None
-    if hot is None:
+    can_skew = _can_skew(left, right, how, hot)
+    grids = _hot_key_grids(left, right, left_keys, right_keys, hot) if can_skew else None
+    if grids is None:
         return left.join(right, keys_equal(left_keys, right_keys), how)
 
-    joined = _place_on_grid(left, left_keys, hot, "_left", "_right").join(
-        _place_on_grid(right, right_keys, hot, "_right", "_left"),
+    joined = _place_on_grid(left, left_keys, grids, "_left", "_right").join(
+        _place_on_grid(right, right_keys, grids, "_right", "_left"),
         keys_equal(left_keys, right_keys)
         & (F.col("_left_pick") == F.col("_right_copy"))
         & (F.col("_left_copy") == F.col("_right_pick")),
@@ -106,22 +115,26 @@ def spread_join(
     return joined.where(~(stray_left | stray_right)).select(*columns(left.columns + right.columns))
 
 
-def _can_skew(left: DataFrame, right: DataFrame, how: str) -> bool:
-    """False if Spark will broadcast a side, or if both are too small for skew to matter."""
+def _can_skew(left: DataFrame, right: DataFrame, how: str, hot: HotSides) -> bool:
+    """False if the sides that may be hot are too small to matter, or if Spark will broadcast."""
+    may_be_hot = {"both": [left, right], "left": [left], "neither": []}[hot]
     may_be_broadcast = {"inner": [right, left], "full": []}.get(how, [right])
-    if any(map(is_broadcastable, may_be_broadcast)):
-        return False
-    return not (fits_one_task(left) and fits_one_task(right))
+    return not (all(map(fits_one_task, may_be_hot)) or any(map(is_broadcastable, may_be_broadcast)))
 
 
 def _hot_key_grids(
-    left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    hot: HotSides,
 ) -> DataFrame | None:
     """The keys that need a grid, with the number of parts to cut each side into."""
     limit = rows_per_task(left)
     most_parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on_the_right = _sample(right if hot == "both" else right.limit(0), right_keys, "_right")
     sightings = _sample(left, left_keys, "_left").unionByName(
-        _sample(right, right_keys, "_right").toDF(*left_keys, "_right"), allowMissingColumns=True
+        on_the_right.toDF(*left_keys, "_right"), allowMissingColumns=True
     )
 
     def size(side: str) -> Column:

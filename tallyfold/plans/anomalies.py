@@ -50,8 +50,8 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
         "rating": F.when(is_off_scale, REVIEW_SCORE).otherwise(grade_surprise),
         "legal_entity": -F.log("entity_share"),
     }
-    with_habits = join(rows, habits, ["counter_party", "legal_entity"])
-    scored = join(with_habits, tier_habits, ["tier"]).withColumn(
+    with_habits = join(rows, habits, ["counter_party", "legal_entity"], hot="left")
+    scored = join(with_habits, tier_habits, ["tier"], hot="left").withColumn(
         "surprises", computed_once(F.struct(*named(surprises)))
     )
     parts = {reason: F.col("surprises")[reason] for reason in surprises}

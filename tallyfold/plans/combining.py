@@ -28,7 +28,7 @@ def join_inner_composite(spark: SparkSession, data_dir: str) -> DataFrame:
         PAIR,
         ledger_pair,
         suffixes=("_invoices", "_ledger"),
-        spread=False,
+        hot="neither",
     ).drop(*ledger_pair)
 
 
@@ -62,7 +62,7 @@ def join_outer_suffixed(spark: SparkSession, data_dir: str) -> DataFrame:
         ).withColumns(as_doubles("value"))
         for status in ("ARAP", "ACCR")
     )
-    return join(receivable, accrued, PAIR, how="full", spread=False)
+    return join(receivable, accrued, PAIR, how="full", hot="neither")
 
 
 def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     values = invoices.select(*PAIR, "value").dropna()
-    detail = join(values, count_tiers(tiers.dropna()), ["counter_party"])
+    detail = join(values, count_tiers(tiers.dropna()), ["counter_party"], hot="left")
 
     dimensions, copies = ["legal_entity", "tier"], F.col("copies")
     measures = {"invoice_rows": counted(), "sketch": sketches.ranks(to_cents(F.col("value")))}

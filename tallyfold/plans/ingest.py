@@ -140,5 +140,5 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("deliveries"))
         .where(F.col("deliveries") > 1)
     )
-    repeats = join(digests, originals, ["source", "digest"])
+    repeats = join(digests, originals, ["source", "digest"], hot="left")
     return repeats.where(F.col("file_id") != F.col("first_file_id")).drop("digest")

@@ -125,7 +125,8 @@ def predict_ratings(invoices: DataFrame) -> DataFrame:
         F.coalesce("_rated", F.lit(0)) + VALUE_GUESS_WEIGHT
     )
     on_scale = F.least(F.greatest(F.rint(blend), F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    return join(rows, materialize(history, "rating-history"), ["counter_party"], how="left").select(
+    history = materialize(history, "rating-history")
+    return join(rows, history, ["counter_party"], how="left", hot="left").select(
         *rows.columns, on_scale.alias("predicted_rating")
     )
 

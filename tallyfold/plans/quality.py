@@ -99,7 +99,7 @@ def status_code_use(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     invoices = read_table(spark, data_dir, "invoices")
     used = invoices.groupBy("status").agg(F.count("*").alias("invoice_rows"))
-    return join(codes, used, ["status"], how="full", spread=False).fillna(0)
+    return join(codes, used, ["status"], how="full", hot="neither").fillna(0)
 
 
 def misspelt_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,13 +138,14 @@ def subtotals_non_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     tiers = count_tiers(tiers.dropna())
-    detail = materialize(join(invoices.dropna(subset=PAIR), tiers, ["counter_party"]), "detail")
+    tiered = join(invoices.dropna(subset=PAIR), tiers, ["counter_party"], hot="left")
+    detail = materialize(tiered, "detail")
     sets = [PAIR, ["counter_party"], *every_combination(["legal_entity", "tier"])]
     cell = ["grain", *DIMENSIONS]
     medians = lower_medians(
         copy_into_sets(detail, DIMENSIONS, sets), cell, "value", F.col("copies"), "median_value"
     )
-    cells = join(_distinct_and_mean(detail, sets), medians, cell, how="left", spread=False)
+    cells = join(_distinct_and_mean(detail, sets), medians, cell, how="left", hot="neither")
     return with_labels(_repeat_under_each_tier(cells, tiers), DIMENSIONS)
 
 
@@ -153,7 +154,7 @@ def _distinct_and_mean(detail: DataFrame, sets: DimensionSets) -> DataFrame:
     repeated = detail.groupBy("invoice_id").count().where(F.col("count") > 1)
     repeated = materialize(repeated.select(F.col("invoice_id").alias("shared_id")), "shared-ids")
     parts = (
-        join(detail, repeated, ["invoice_id"], ["shared_id"], how="left")
+        join(detail, repeated, ["invoice_id"], ["shared_id"], how="left", hot="left")
         .groupBy(*DIMENSIONS, "shared_id")
         .agg(
             F.count_if(F.col("shared_id").isNull()).alias("single_ids"),

@@ -135,7 +135,7 @@ class KeyedTable(StoredTable):
         newest = batches.groupBy(*columns(self._keys)).agg(F.max("_version").alias("_newest"))
         # Base rows have no version, so they stay exactly where no batch names their key.
         return (
-            join(rows, newest, self._keys, how="left")
+            join(rows, newest, self._keys, how="left", hot="left")
             .where(F.col("_version").eqNullSafe(F.col("_newest")))
             .drop("_newest")
         )

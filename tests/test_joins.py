@@ -61,8 +61,10 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large):
     right = spark.range(-1, 60_000).select(F.col("id").alias("k"))
     spread_out = {"spark.sql.shuffle.partitions": 20, settings.ROWS_PER_TASK.key: 1000}
     with with_settings(spark, spread_out):
-        assert largest_partition(join(left, right, ["k"], how="full", spread=False)) > 20_000
-        assert largest_partition(join(left, right, ["k"], how="full")) < 10_000
+        assert largest_partition(join(left, right, ["k"], how="full", hot="neither")) > 20_000
+        assert largest_partition(join(left, right, ["k"], how="full", hot="left")) < 10_000
+        assert largest_partition(join(right, left, ["k"], how="full")) < 10_000
+        assert largest_partition(semi_join(left, right, ["k"])) < 10_000
 
 
 @pytest.mark.parametrize("limit", [1000, 10])
