@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
-from tallyfold.operators.columns import rename_columns
+from tallyfold.operators.columns import rename_columns, union_by_name
 from tallyfold.operators.compare import Reconciliation, reconcile
 from tallyfold.operators.ordering import sort_rows
 from tallyfold.plans import report
 from tallyfold.schemas import INVOICE_FILE, TIERS, layout
 from tallyfold.sources import delimited
 from tallyfold.sources.files import restore_deliveries
+from tallyfold.sources.lines import packing_small_files
 from tallyfold.sources.publish import publish_csv, publish_table, rejects_path, require_apart
 from tallyfold.sources.scratch import materialize, scratch_path
 from tallyfold.sources.tables import read_csv
@@ -112,19 +113,16 @@ def _publish(
     # Each rejected line is a group of its own, so one pass over the text yields both the totals
     # and the rejects.
     reject = F.when(F.col("reason").isNotNull(), F.struct(*delimited.REJECT_COLUMNS))
-    totals = materialize(
-        report.invoice_totals(invoice_lines.withColumn("reject", reject), [*report.PAIR, "reject"]),
-        "invoice-totals",
-    )
-    tiers = materialize(
-        report.count_tiers(tier_lines.withColumn("reject", reject), [*TIERS.names, "reject"]),
-        "tier-counts",
-    )
+    totals = report.invoice_totals(invoice_lines, [*report.PAIR, reject.alias("reject")])
+    tiers = report.count_tiers(tier_lines, [*TIERS.names, reject.alias("reject")])
+    with packing_small_files(totals.sparkSession):
+        totals, tiers = materialize(totals, "invoice-totals"), materialize(tiers, "tier-counts")
+
     is_reject = F.col("reject").isNotNull()
-    rejects = totals.select("reject").union(tiers.select("reject")).where(is_reject)
+    rejects = union_by_name(table.where(is_reject).select("reject.*") for table in (totals, tiers))
     if strict:
-        delimited.fail_on_rejects(rejects.select("reject.*"))
-    publish_table(rejects.select("reject.*"), rejects_path(output))
+        delimited.fail_on_rejects(rejects)
+    publish_table(rejects, rejects_path(output))
 
     totals, tiers = (table.where(~is_reject).drop("reject") for table in (totals, tiers))
     rows = report.add_subtotals(report.finest_rows(totals, tiers, keep_unmatched))

@@ -14,7 +14,7 @@ from tallyfold.sources.files import (
     read_archives,
     restore_deliveries,
 )
-from tallyfold.sources.lines import split_lines
+from tallyfold.sources.lines import packing_small_files, split_lines
 from tallyfold.sources.publish import publish_table, rejects_path, require_apart
 from tallyfold.sources.scratch import materialize, scratch_path
 
@@ -40,11 +40,11 @@ def load_files(
     read = delimited.read_by_header if by_header else delimited.read_by_position
     parsed = read(spark, folder, schema)
     rejects = delimited.rejected(parsed)
-    if strict:
-        delimited.fail_on_rejects(rejects)
-        rejects = rejects.where(F.lit(False))
-    publish_table(rejects, rejects_path(output))
-    return publish_table(delimited.accepted(parsed), output)
+    with packing_small_files(spark):
+        if strict:
+            delimited.fail_on_rejects(rejects)
+        publish_table(rejects.limit(0) if strict else rejects, rejects_path(output))
+        return publish_table(delimited.accepted(parsed), output)
 
 
 def validate_folders(
@@ -54,7 +54,8 @@ def validate_folders(
     require_apart(spark, [output], [invoice_folder, tier_folder])
     invoices = delimited.read_by_position(spark, invoice_folder, INVOICE_FILE)
     tiers = delimited.read_by_position(spark, tier_folder, TIERS)
-    return publish_table(delimited.rejected(invoices).union(delimited.rejected(tiers)), output)
+    with packing_small_files(spark):
+        return publish_table(delimited.rejected(invoices).union(delimited.rejected(tiers)), output)
 
 
 def with_file_ids(rows: DataFrame) -> DataFrame:

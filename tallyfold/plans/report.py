@@ -26,6 +26,8 @@ PAIR = ["legal_entity", "counter_party"]
 DIMENSIONS = [*PAIR, "tier"]
 SUMS = ["sum_arap", "sum_accr"]
 
+Keys = Sequence[str | Column]
+
 
 def is_open() -> Column:
     """Whether an invoice's status is one that the report totals; null if it has none."""
@@ -45,14 +47,14 @@ def invoice_measures() -> dict[str, Measure]:
     }
 
 
-def invoice_totals(invoices: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
+def invoice_totals(invoices: DataFrame, keys: Keys = tuple(PAIR)) -> DataFrame:
     """The measures per key, and whether the key ``has_open`` invoices."""
     return invoices.groupBy(*keys).agg(
         *over_rows(invoice_measures()), F.bool_or(is_open()).alias("has_open")
     )
 
 
-def count_tiers(tiers: DataFrame, keys: Sequence[str] = ("counter_party", "tier")) -> DataFrame:
+def count_tiers(tiers: DataFrame, keys: Keys = ("counter_party", "tier")) -> DataFrame:
     """The distinct tier rows, each with its number of ``copies``."""
     return tiers.groupBy(*keys).agg(F.count("*").alias("copies"))
 

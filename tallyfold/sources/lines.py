@@ -7,6 +7,7 @@ for the file's first line, worked out once per file.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ def read_lines(
     return lines.unionByName(_read_large_files(spark, path, describe_header))
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a task takes up to 256 tiny files instead of Spark's usual 32.
+
+    Fuller tasks aggregate better before the shuffle, and write fewer output files.
+    """
+    return settings.unless_set(spark, "spark.sql.files.openCostInBytes", "512k")
+
+
 def whole_files(files: DataFrame) -> DataFrame:
     """The ``file`` and ``content`` of the small files in a ``binaryFile`` scan or stream."""
     small = files.where(_is_read_whole(files.sparkSession))

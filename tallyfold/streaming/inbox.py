@@ -16,7 +16,13 @@ from tallyfold.plans.ingest import with_file_ids
 from tallyfold.schemas import INVOICE_FILE, layout
 from tallyfold.sources import delimited
 from tallyfold.sources.files import restore_deliveries
-from tallyfold.sources.lines import read_lines, readable_path, split_lines, whole_files
+from tallyfold.sources.lines import (
+    packing_small_files,
+    read_lines,
+    readable_path,
+    split_lines,
+    whole_files,
+)
 from tallyfold.sources.locations import Location, literal_pattern
 from tallyfold.sources.publish import publish_table_once, require_apart
 from tallyfold.sources.scratch import scratch_path, scratch_scope
@@ -62,7 +68,8 @@ def start_loading(
 def load_arrived(spark: SparkSession, inbox: str, folder: str) -> None:
     """Load the files that have arrived since the last run, and return when that is done."""
     # By default Spark starts one task per file of a batch merely to look it up.
-    with settings.unless_set(spark, _LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+    cores = spark.sparkContext.defaultParallelism
+    with settings.unless_set(spark, _LISTING_TASKS_SETTING, cores), packing_small_files(spark):
         start_loading(spark, inbox, folder).awaitTermination()
 
 
