@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from tests.support import AS_IF_LARGE, with_settings
 
+EIGHT_CORES_TWO_ATTEMPTS = "local[8,2]"
+
 # Tiny jobs end before the JVM's optimizing compiler would pay off.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -15,7 +17,7 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master(EIGHT_CORES_TWO_ATTEMPTS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
