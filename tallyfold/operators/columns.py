@@ -48,6 +48,7 @@ def rename_columns(table: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 
 def rename_column(table: DataFrame, name: str, new_name: str) -> DataFrame:
+    """Rename one column, replacing any that already has the new name."""
     return rename_columns(table, {name: new_name})
 
 

@@ -29,22 +29,27 @@ class Measure(NamedTuple):
 
 
 def summed(value: Column | str) -> Measure:
+    """The exact total of the non-null values, 0 if there are none."""
     return Measure(total(value), total)
 
 
 def highest(value: Column | str) -> Measure:
+    """The greatest non-null value, null if there is none."""
     return Measure(F.max(value), F.max)
 
 
 def counted() -> Measure:
+    """The number of rows."""
     return Measure(F.count("*"), total)
 
 
 def over_rows(measures: Mapping[str, Measure]) -> list[Column]:
+    """The measures as named aggregates of input rows."""
     return named({name: measure.of_rows for name, measure in measures.items()})
 
 
 def over_parts(measures: Mapping[str, Measure]) -> list[Column]:
+    """The measures as aggregates of finer results, which hold them under the same names."""
     return named({name: measure.of_parts(column(name)) for name, measure in measures.items()})
 
 
@@ -120,10 +125,12 @@ def with_labels(cells: DataFrame, dimensions: Sequence[str], label: str = TOTAL_
 
 
 def is_rolled_up(name: str, dimensions: Sequence[str]) -> Column:
+    """Whether a row's grain rolls this dimension up."""
     return F.col("grain").bitwiseAND(grain_bit(name, dimensions)) != 0
 
 
 def grain_bit(name: str, dimensions: Sequence[str]) -> int:
+    """What the dimension adds to the grain when it is rolled up."""
     return 1 << (len(dimensions) - 1 - list(dimensions).index(name))
 
 

@@ -49,6 +49,7 @@ def side_measures(*totals: str) -> dict[str, Measure]:
 
 
 def is_unbalanced() -> Column:
+    """Whether the two sides' row counts or totals differ."""
     return (F.col("invoice_rows") != F.col("ledger_rows")) | (F.col("gap") != 0)
 
 

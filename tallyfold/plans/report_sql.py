@@ -17,6 +17,7 @@ def labelled(*dimensions: str) -> str:
 
 
 def by_every_combination(*dimensions: str) -> str:
+    """The clause that groups by each non-empty subset of the dimensions."""
     listed = ", ".join(dimensions)
     return f"GROUP BY CUBE ({listed}) HAVING grouping({listed}) < {2 ** len(dimensions) - 1}"
 
@@ -32,6 +33,7 @@ def reported_rows(invoices: str = "invoices", tiers: str = "tiers") -> str:
 
 
 def report_of(joined_rows: str, measures: str = MEASURES) -> str:
+    """The report's seven grains over invoices that are already joined to their tiers."""
     dimensions = ("legal_entity", "counter_party", "tier")
     return f"""
         SELECT {labelled(*dimensions)}, {measures}

@@ -92,10 +92,12 @@ def parse_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The typed rows of a parsed table, each with the columns that name its file."""
     return parsed.where(F.col("reason").isNull()).drop("line_no", "line", "reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The other lines of a parsed table, each with its place and reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 

@@ -17,6 +17,7 @@ BALANCES = layout(**dict.fromkeys(PAIR, StringType()), live_invoices=LongType(),
 
 
 def stored_balances(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_balances`` keeps in ``folder``; call ``read`` on it."""
     return KeyedTable(spark, f"{folder}/balances", BALANCES, PAIR)
 
 

@@ -27,6 +27,7 @@ DAILY_TOTALS = layout(
 
 
 def stored_daily_totals(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_daily_totals`` keeps in ``folder``; call ``read`` on it."""
     return KeyedTable(spark, f"{folder}/daily_totals", DAILY_TOTALS, ["day", "legal_entity"])
 
 

@@ -12,6 +12,7 @@ from tallyfold.streaming.runner import read_table_stream, start_batches
 
 
 def stored_report(spark: SparkSession, folder: str) -> StoredReport:
+    """The report that ``start_report`` keeps in ``folder``; call ``read`` on it."""
     return StoredReport(spark, f"{folder}/report")
 
 

@@ -20,6 +20,7 @@ OPEN_ITEMS = layout(
 
 
 def stored_open_items(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_open_items`` keeps in ``folder``; call ``read`` on it."""
     return KeyedTable(spark, f"{folder}/open_items", OPEN_ITEMS, ["invoice_id"])
 
 
