@@ -61,7 +61,7 @@ def normalize_folder(spark: SparkSession, source: str, target: str) -> None:
     with a dot or an underscore are skipped, as they are by every reader.
     """
     require_apart(spark, [target], [source])
-    filesystem, root = _connect(Location(spark, source).uri)
+    filesystem, root = connect(Location(spark, source).uri)
     listing = filesystem.get_file_info(FileSelector(root, recursive=True))
     names = [posixpath.relpath(entry.path, root) for entry in listing if entry.is_file]
     visible = [(name,) for name in names if not re.search(r"(^|/)[._]", name)]
@@ -88,10 +88,10 @@ def _publish_files(
         uri = Location(spark, draft).make_folder().uri
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = _connect(uri)
+            filesystem, root = connect(uri)
             for batch in batches:
                 for file in batch.to_pylist():
-                    _write_file(filesystem, f"{root}/{file['name']}", chunks_of(file))
+                    write_file(filesystem, f"{root}/{file['name']}", chunks_of(file))
                 yield batch.select(["name"])
 
         files.mapInArrow(write_partition, "name string").write.format("noop").mode("append").save()
@@ -99,7 +99,7 @@ def _publish_files(
     publish(spark, folder, write)
 
 
-def _write_file(filesystem: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+def write_file(filesystem: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
     """Write under a hidden name first, so that a lost or repeated task leaves no partial file."""
     folder, name = posixpath.split(path)
     hidden = f"{folder}/.{uuid4().hex}-{name}"
@@ -110,5 +110,6 @@ def _write_file(filesystem: FileSystem, path: str, chunks: Iterable[bytes]) -> N
     filesystem.move(hidden, path)
 
 
-def _connect(uri: str) -> tuple[FileSystem, str]:
+def connect(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a ``Location.uri``, and the path within it."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

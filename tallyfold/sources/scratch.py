@@ -1,13 +1,13 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.settings import unless_set
 from tallyfold.sources.locations import Location
 from tallyfold.sources.tables import read_parquet
 
@@ -27,8 +27,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the scratch data made inside the block, so that a long-running job piles none up."""
-    with Location(spark, _application_folder(spark)).work_folder("scope") as folder:
+    """Discard the scratch data made inside the block, so that a long-running job piles none up.
+
+    Shuffle files go even sooner, as each step that wrote them ends.
+    """
+    with (
+        Location(spark, _application_folder(spark)).work_folder("scope") as folder,
+        unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True),
+    ):
         token = _scope_folder.set(str(folder))
         try:
             yield
@@ -36,7 +42,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table in the shared folder.
 
     This cuts the lineage like a checkpoint. As Parquet, the result also has a true size for
@@ -44,7 +50,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
+    return read_parquet(spark, rows.schema, path)
+
+
+def materialize_result(
+    spark: SparkSession, purpose: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize the table that ``build`` returns, and discard whatever it stored on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
     return read_parquet(spark, rows.schema, path)
 
 
@@ -57,11 +74,11 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session in one process may leave it unnamed."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
-    return context.getCheckpointDir()
+    return "file:" + spark._jvm.System.getProperty("java.io.tmpdir")
