@@ -1,0 +1,70 @@
+"""Connected components by repeated contraction."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfold.operators.joins import join
+from tallyfold.operators.skew import rows_per_task
+from tallyfold.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` in the links (a, b), a ``label`` that exactly its component shares.
+
+    In each pass, every node takes the name of its lowest-ranking neighbour, or keeps its own, and
+    nodes with the same name merge. Ranks are the ids at first and hashes later, which shortens even
+    a sorted chain by a constant factor. All steps are aggregates or joins that split hot keys. One
+    task finishes the last links once a count shows that few enough are left.
+    """
+    renamings: list[DataFrame] = []
+    while not renamings or links.count() > rows_per_task(links):
+        renamings.append(materialize(_lowest_neighbours(links, len(renamings)), "names"))
+        links = materialize(_contract(links, renamings[-1]), "links")
+
+    labels = links.coalesce(1).mapInArrow(_union_find, "node long, label long")
+    for names in reversed(renamings):
+        later = materialize(labels, "labels").toDF("label", "final")
+        labels = join(names, later, ["label"], how="left", hot="left").select(
+            "node", F.coalesce("final", "label").alias("label")
+        )
+    return labels
+
+
+def _lowest_neighbours(links: DataFrame, passes_done: int) -> DataFrame:
+    ends = F.array("a", "b")
+    rank = F.xxhash64("other", F.lit(passes_done)) if passes_done else F.col("other")
+    return (
+        links.withColumn("node", F.explode(ends))
+        .withColumn("other", F.explode(ends))
+        .groupBy("node")
+        .agg(F.min_by("other", rank).alias("label"))
+    )
+
+
+def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        links = join(links, names.toDF(end, f"new_{end}"), [end], hot="left")
+    return (
+        links.where("new_a != new_b")
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parent[root(a)] = root(b)
+    if parent:
+        yield pa.record_batch({"node": list(parent), "label": list(map(root, parent))})
