@@ -7,6 +7,8 @@ sections' digests, and a section's that of its paragraphs'. Equal roots mean equ
 edit is found by descending only into the branches that differ.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,19 +69,19 @@ def edited_range(tree: Column, other: Column) -> Column:
     """The ``start`` and ``end`` in the first text of the paragraphs that hold all differences.
 
     They count code points from 0, the end excluded, and are equal if the other text only inserts
-    paragraphs. Equal sections are skipped from both ends, and then equal paragraphs within the
-    rest. Equal texts give null.
+    paragraphs. From the front and then from the back, equal sections are skipped whole, and only
+    the first one that differs is opened. Equal texts give null.
     """
+    own, theirs = tree["sections"], other["sections"]
+    length, other_length = _characters(_leaves(own)), _characters(_leaves(theirs))
 
-    def of_sections(sections: Column) -> Column:
-        def of_leaves(leaves: Column) -> Column:
-            start = _characters(_leaves(sections["head"])) + _characters(leaves["head"])
-            return F.struct(start.alias("start"), (start + _characters(leaves["own"])).alias("end"))
-
-        return let(_trimmed(_leaves(sections["own"]), _leaves(sections["theirs"])), of_leaves)
+    def from_start(start: Column) -> Column:
+        room = F.least(length, other_length) - start
+        tail = F.least(_equal_characters(own, theirs, F.reverse), room)
+        return F.struct(start.alias("start"), (length - tail).alias("end"))
 
-    differing = let(_trimmed(tree["sections"], other["sections"]), of_sections)
-    return F.when(tree["root"] != other["root"], differing)
+    head = _equal_characters(own, theirs, lambda nodes: nodes)
+    return F.when(tree["root"] != other["root"], let(head, from_start))
 
 
 def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -134,25 +136,16 @@ def _characters(leaves: Column) -> Column:
     return array_total(F.transform(leaves, _length))
 
 
-def _trimmed(own: Column, theirs: Column) -> Column:
-    """The common ``head`` of two arrays, and what each has between that and their common tail."""
+def _equal_characters(own: Column, theirs: Column, turned: Callable[[Column], Column]) -> Column:
+    """The length of the paragraphs with which two lists of sections begin, once ``turned``."""
 
     def equal_run(a: Column, b: Column) -> Column:
         equal = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
         return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
-    def cut(a: Column, b: Column, head: Column) -> Column:
-        room = F.least(F.size(a), F.size(b)) - head
-        return let(
-            F.least(equal_run(F.reverse(a), F.reverse(b)), room),
-            lambda tail: F.struct(
-                F.slice(a, 1, head).alias("head"),
-                F.slice(a, head + 1, F.size(a) - head - tail).alias("own"),
-                F.slice(b, head + 1, F.size(b) - head - tail).alias("theirs"),
-            ),
-        )
-
-    def of_pair(pair: Column) -> Column:
-        return let(equal_run(pair[0], pair[1]), lambda head: cut(pair[0], pair[1], head))
+    def after(skipped: Column) -> Column:
+        a, b = (turned(F.get(turned(side["leaves"]), skipped)) for side in (own, theirs))
+        whole = _characters(_leaves(F.slice(turned(own), 1, skipped)))
+        return whole + F.coalesce(_characters(F.slice(a, 1, equal_run(a, b))), F.lit(0))
 
-    return let(F.array(own, theirs), of_pair)
+    return let(equal_run(turned(own["digest"]), turned(theirs["digest"])), after)
