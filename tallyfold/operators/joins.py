@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import columns
 from tallyfold.operators.columns import require_columns
-from tallyfold.operators.skew import HotSides, fits_one_task, is_broadcastable, spread_join
+from tallyfold.operators.skew import HotSides, is_broadcastable, spread_join
 
 # Key hashes are 8 bytes each, so this many make a broadcast of 80 MB.
 MAX_BROADCAST_KEYS = 10_000_000
@@ -88,7 +88,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     If a count shows the keys to be few enough, their hashes are broadcast and the table is thinned
     out as it is scanned. Otherwise this is an ordinary semi join.
     """
-    would_shuffle_much = not is_broadcastable(keys) and not fits_one_task(table)
+    would_shuffle_much = not is_broadcastable(keys) and not is_broadcastable(table)
     if would_shuffle_much and keys.count() <= MAX_BROADCAST_KEYS:
         key_hash = F.xxhash64(*columns(keys.columns))
         typed = keys.to(table.select(*columns(keys.columns)).schema.toNullable())

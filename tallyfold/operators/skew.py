@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed partition only in some joins: not in a full outer join, and not
 when the other side was just aggregated by the same key. The helpers here cover all cases. They
-decide how work is divided and never what the result is.
+decide how work is divided and never what the result is. They go by sampled rows, not by bytes,
+because the copies of one key compress to next to nothing.
 """
 
 from collections.abc import Sequence
@@ -29,8 +30,9 @@ MAX_HOT_KEYS = 10_000
 _SIGHTINGS_AT_LIMIT = 200
 _MIN_SIGHTINGS = 10
 
-# About what a narrow row takes in compressed Parquet.
-_STORED_BYTES_PER_ROW = 16
+# Where both sides of a join repeat a key, a thousand rows on each already make too many pairs. A
+# sample of this share still shows such a key.
+_MANY_TO_MANY_SHARE = 0.01
 
 
 def rows_per_task(rows: DataFrame) -> int:
@@ -38,15 +40,10 @@ def rows_per_task(rows: DataFrame) -> int:
     return settings.ROWS_PER_TASK.of(rows.sparkSession)
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole table is, by Spark's estimate, too small for any key to be hot."""
-    return _estimated_bytes(rows) <= rows_per_task(rows) * _STORED_BYTES_PER_ROW
-
-
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within its own limit for broadcasting."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -73,8 +70,6 @@ def attach(rows: DataFrame, keys: Sequence[str], bounded: DataFrame) -> DataFram
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that a sample shows to be too large for one task, or None if there are none."""
-    if fits_one_task(rows):
-        return None
     sizes = _sample(rows, keys, "_rows").groupBy(*columns(keys)).agg(F.sum("_rows").alias("_rows"))
     found = _largest(sizes.where(F.col("_rows") > rows_per_task(rows)), F.col("_rows"))
     return None if found is None else found.drop("_rows")
@@ -94,16 +89,28 @@ def spread_join(
     a right row picks one column, and so every pair meets exactly once. In ``semi`` and ``anti``
     joins, only the left side may be ``hot``.
     """
-    can_skew = _can_skew(left, right, how, hot)
+    # Joining a broadcast side that has few rows per key neither moves nor multiplies the left rows.
+    can_skew = hot == "both" or (hot == "left" and (how == "full" or not is_broadcastable(right)))
     grids = _hot_key_grids(left, right, left_keys, right_keys, hot) if can_skew else None
     if grids is None:
         return left.join(right, keys_equal(left_keys, right_keys), how)
 
-    joined = _place_on_grid(left, left_keys, grids, "_left", "_right").join(
-        _place_on_grid(right, right_keys, grids, "_right", "_left"),
-        keys_equal(left_keys, right_keys)
-        & (F.col("_left_pick") == F.col("_right_copy"))
-        & (F.col("_left_copy") == F.col("_right_pick")),
+    types = left.select(*columns(left_keys)).union(right.select(*columns(right_keys))).schema
+
+    def dealt(rows: DataFrame, keys: Sequence[str], place: list[str], name: str) -> DataFrame:
+        typed = [key.cast(field.dataType) for key, field in zip(columns(keys), types)]
+        # With a stated number of partitions, Spark does not merge them for having few bytes.
+        cells = rows.withColumn(name, F.xxhash64(*typed, *place))
+        return cells.repartition(_shuffle_partitions(rows), name)
+
+    left_place, right_place = ["_left_pick", "_left_copy"], ["_right_copy", "_right_pick"]
+    on_left = _place_on_grid(left, left_keys, grids, "_left", "_right")
+    on_right = _place_on_grid(right, right_keys, grids, "_right", "_left")
+    # The cell is the only join key that Spark can see, or it would shuffle both sides again.
+    is_match = keys_equal([*left_keys, *left_place], [*right_keys, *right_place])
+    joined = dealt(on_left, left_keys, left_place, "_left_cell").join(
+        dealt(on_right, right_keys, right_place, "_right_cell"),
+        (F.col("_left_cell") == F.col("_right_cell")) & F.greatest(is_match, F.lit(False)),
         how,
     )
     if how in ("semi", "anti"):
@@ -115,13 +122,6 @@ def spread_join(
     return joined.where(~(stray_left | stray_right)).select(*columns(left.columns + right.columns))
 
 
-def _can_skew(left: DataFrame, right: DataFrame, how: str, hot: HotSides) -> bool:
-    """False if the sides that may be hot are too small to matter, or if Spark will broadcast."""
-    may_be_hot = {"both": [left, right], "left": [left], "neither": []}[hot]
-    may_be_broadcast = {"inner": [right, left], "full": []}.get(how, [right])
-    return not (all(map(fits_one_task, may_be_hot)) or any(map(is_broadcastable, may_be_broadcast)))
-
-
 def _hot_key_grids(
     left: DataFrame,
     right: DataFrame,
@@ -131,9 +131,10 @@ def _hot_key_grids(
 ) -> DataFrame | None:
     """The keys that need a grid, with the number of parts to cut each side into."""
     limit = rows_per_task(left)
-    most_parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    on_the_right = _sample(right if hot == "both" else right.limit(0), right_keys, "_right")
-    sightings = _sample(left, left_keys, "_left").unionByName(
+    most_parts = _shuffle_partitions(left)
+    share = _MANY_TO_MANY_SHARE if hot == "both" else 0.0
+    on_the_right = _sample(right if hot == "both" else right.limit(0), right_keys, "_right", share)
+    sightings = _sample(left, left_keys, "_left", share).unionByName(
         on_the_right.toDF(*left_keys, "_right"), allowMissingColumns=True
     )
 
@@ -155,6 +156,9 @@ def _hot_key_grids(
 def _place_on_grid(
     rows: DataFrame, keys: Sequence[str], grids: DataFrame, side: str, other_side: str
 ) -> DataFrame:
+    if is_broadcastable(rows):
+        # Copies of a row are told apart only by their partition, and so few bytes may have just one.
+        rows = rows.repartition(_shuffle_partitions(rows))
     own_parts = F.coalesce(f"{side}_parts", F.lit(1))
     other_parts = F.coalesce(f"{other_side}_parts", F.lit(1))
     return attach(rows, keys, grids).select(
@@ -165,14 +169,13 @@ def _place_on_grid(
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """From the table's files and plan. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sample(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def _sample(rows: DataFrame, keys: Sequence[str], weight: str, least: float = 0.0) -> DataFrame:
     """Sampled keys, each with the number of rows that it stands for."""
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / rows_per_task(rows))
+    fraction = min(1.0, max(least, _SIGHTINGS_AT_LIMIT / rows_per_task(rows)))
     sampled = rows.select(*columns(keys)).sample(fraction, seed=0)
     return sampled.withColumn(weight, F.lit(1 / fraction))
 

@@ -25,6 +25,12 @@ BLOCK_BYTES = Setting("spark.tallyfold.blockBytes", 64 * 1024**2)
 # How many batches of a stored table, or runs of batches, are merged into one folder.
 BATCHES_PER_MERGE = Setting("spark.tallyfold.batchesPerMerge", 16)
 
+# The most rows in one file of a stored table, and so the most that finding one key reads.
+ROWS_PER_FILE = Setting("spark.tallyfold.rowsPerFile", 2_000_000)
+
+# A stored table gets a new base once its batches take this much room, in percent of the old base.
+COMPACT_AT_PERCENT = Setting("spark.tallyfold.compactAtPercent", 25)
+
 # The most that a streaming batch takes from a table. A larger file is a batch of its own.
 BYTES_PER_BATCH = Setting("spark.tallyfold.bytesPerBatch", 64 * 1024**3)
 

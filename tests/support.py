@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,7 @@ AS_IF_LARGE = {
     settings.WHOLE_FILE_BYTES.key: 1000,
     settings.BLOCK_BYTES.key: 2000,
     settings.BATCHES_PER_MERGE.key: 2,
+    settings.ROWS_PER_FILE.key: 50,
 }
 
 
@@ -80,8 +81,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """The physical plan of every Parquet table that is written within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        yield plans
+
+
 def largest_partition(rows: DataFrame) -> int:
-    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+    sizes = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+    return max(size for _, size in sizes.collect())
 
 
 @contextmanager

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyfold import settings
 from tallyfold.operators import joins
 from tallyfold.operators.joins import anti_join, join, rows_with_keys, semi_join
+from tallyfold.operators.skew import is_broadcastable
+from tallyfold.sources.scratch import materialize
 from tests.support import assert_rows, largest_partition, physical_plan, table, with_settings
 
 
@@ -67,6 +69,22 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large):
         assert largest_partition(semi_join(left, right, ["k"])) < 10_000
 
 
+def test_a_hot_key_is_spread_however_well_it_compresses(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("k")
+    left = materialize(spark.range(3_000_000, numPartitions=8).select(key), "repetitive")
+    assert is_broadcastable(left)
+    with with_settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        joined = join(left, spark.range(-1, 100).toDF("k"), ["k"], how="full")
+        assert largest_partition(joined) < 600_000
+
+
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_the_pairs_of_two_small_tables_are_spread(spark, how):
+    side = spark.range(2500, numPartitions=1).select(F.lit(1).alias("k"), "id")
+    with with_settings(spark, {"spark.sql.shuffle.partitions": 20}):
+        assert largest_partition(join(side, side, ["k"], how=how)) < 2500**2 / 3
+
+
 @pytest.mark.parametrize("limit", [1000, 10])
 def test_keys_are_broadcast_only_below_the_limit(spark, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
