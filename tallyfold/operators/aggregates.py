@@ -1,7 +1,4 @@
-"""Grouped aggregates on Spark's own reducers, which combine rows before the shuffle.
-
-Null is a key like any other. For reducers of your own, see ``tallyfold.operators.folds``.
-"""
+"""Grouped aggregates that combine rows before the shuffle. Null is a key like any other."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -10,27 +7,31 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import column, columns, named
 from tallyfold.functions.money import total_where
-from tallyfold.operators.columns import require_columns
-
-
-def grouping_keys(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> list[str]:
-    """The keys without repeats, after checking them and the measures against the table."""
-    require_columns(rows, [*keys, *measures])
-    if not measures or set(keys) & set(measures):
-        raise ValueError(f"Expected one or more measures that are not keys, got {list(measures)}")
-    return list(dict.fromkeys(keys))
+from tallyfold.operators.columns import grouping_keys
+from tallyfold.operators.folds import Pairwise, Vectorized, fold_by_key
+from tallyfold.operators.joins import join
 
 
 def aggregate_by_key(
-    rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, Callable[[Column], Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    reducers: Mapping[str, Callable[[Column], Column] | Pairwise | Vectorized],
 ) -> DataFrame:
-    """One row per key, with each measure reduced by its aggregate function, such as ``F.sum``.
+    """One row per key, with each measure reduced by its own reducer.
 
+    That is an aggregate function such as ``F.sum``, or a two-argument function marked ``Pairwise``
+    or ``Vectorized``. Only the columns of the latter go through Python, as in ``fold_by_key``.
     Measures keep their names, other columns are dropped, and a key named twice counts once.
     """
     keys = grouping_keys(rows, keys, list(reducers))
-    reduced = {name: reducer(column(name)) for name, reducer in reducers.items()}
-    return rows.groupBy(*columns(keys)).agg(*named(reduced))
+    own = {name: r for name, r in reducers.items() if isinstance(r, Pairwise | Vectorized)}
+    standard = {name: r(column(name)) for name, r in reducers.items() if name not in own}
+    if not standard:
+        return fold_by_key(rows, keys, own)
+    reduced = rows.groupBy(*columns(keys)).agg(*named(standard))
+    if own:
+        reduced = join(reduced, fold_by_key(rows, keys, own), keys, hot="neither")
+    return reduced.select(*columns([*keys, *reducers]))
 
 
 def conditional_sums(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyfold.functions.columns import column, columns, row_struct
+from tallyfold.functions.text import fully_matches
 
 _INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 _PYTHON_TYPES = {
@@ -28,6 +29,14 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str = "The tab
         raise ValueError(f"{what} lacks the columns {missing}; it has {table.columns}")
 
 
+def grouping_keys(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> list[str]:
+    """The keys without repeats, after checking them and the measures against the table."""
+    require_columns(rows, [*keys, *measures])
+    if not measures or set(keys) & set(measures):
+        raise ValueError(f"Expected one or more measures that are not keys, got {list(measures)}")
+    return list(dict.fromkeys(keys))
+
+
 def project(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the order given. A missing one is an error."""
     require_columns(table, names)
@@ -92,6 +101,28 @@ def cast_columns(table: DataFrame, types: Mapping[str, T.DataType | str]) -> Dat
     return table.withColumns({name: converted(name) for name in types})
 
 
+def convert_text(
+    table: DataFrame, types: Mapping[str, T.NumericType], strict: bool = False
+) -> DataFrame:
+    """Convert text columns to numbers one by one, and list in ``failed`` those that do not convert.
+
+    Surrounding spaces and tabs are ignored. An integer is a sign and digits, within its range.
+    Other numbers may have a point and an exponent, and floating-point ones may be ``nan``, ``inf``
+    or ``infinity``. Any other text gives null or, with ``strict``, fails the job. Null stays null.
+    """
+    require_columns(table, types)
+    if "failed" in table.columns:
+        raise ValueError("The table already has a column named failed")
+    numbers = {name: _number(column(name), data_type) for name, data_type in types.items()}
+    fails = {name: column(name).isNotNull() & number.isNull() for name, number in numbers.items()}
+    if strict:
+        for name in types:
+            problem = F.raise_error(F.concat(F.lit(f"Cannot convert {name}: "), column(name)))
+            numbers[name] = F.when(fails[name], problem).otherwise(numbers[name])
+    failed = F.array_remove(F.array(*[F.when(fails[n], n).otherwise("") for n in types]), "")
+    return table.withColumns({**numbers, "failed": failed})
+
+
 def fill_null(table: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace null and NaN by each column's default. Zeros and empty text are values, and stay."""
     require_columns(table, defaults)
@@ -149,6 +180,20 @@ def union_tagged(tables: Mapping[str, DataFrame], tag: str = "source") -> DataFr
     return union_by_name(table.select(F.lit(key).alias(tag), "*") for key, table in tables.items())
 
 
+def _number(text: Column, data_type: T.NumericType) -> Column:
+    """The number that the text spells, else null. Spark's cast alone also takes ``1d`` or hex."""
+    if not isinstance(data_type, T.NumericType):
+        raise TypeError(f"Expected a numeric type, got {data_type}")
+    text = F.btrim(text, F.lit(" \t"))
+    digits = "(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity"
+    spelling = "[0-9]++" if isinstance(data_type, T.IntegralType) else digits
+    return (
+        F.when(fully_matches(text, f"(?i)[+-]?(?:{spelling})"), text)
+        .when(fully_matches(text, "(?i)[+-]?nan"), "NaN")
+        .try_cast(data_type)
+    )
+
+
 def _default_for(field: T.StructField, default: object) -> Column:
     """The default as a literal. ``DataFrame.fillna`` would skip or truncate a misfit silently."""
     if not _fits(default, field.dataType):

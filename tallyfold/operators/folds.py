@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfold.functions.columns import columns
-from tallyfold.operators.aggregates import grouping_keys
+from tallyfold.operators.columns import grouping_keys
+
+
+class Pairwise(NamedTuple):
+    """Marks a function of two values where it could be taken for an aggregate function."""
+
+    combine: Callable[[Any, Any], Any]
+
+    def __call__(self, left: Any, right: Any) -> Any:
+        return self.combine(left, right)
 
 
 class Vectorized(NamedTuple):

@@ -29,6 +29,7 @@ from tallyfold.sources.scratch import materialize
 from tallyfold.sources.tables import read_table, read_tables
 
 STATUSES = ["ARAP", "ACCR", "PAID", "PEND", "VOID"]
+CHECK_MODULUS = 1_000_000_007
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,23 @@ def custom_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_by_key(read_table(spark, data_dir, "invoices"), ["counter_party"], reducers)
 
 
+def add_for_check_total(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The remainder of each two numbers' sum. Taking remainders first rules out an overflow."""
+    remainders = (side.to_numpy() % CHECK_MODULUS for side in (left, right))
+    return pa.array(sum(remainders) % CHECK_MODULUS)
+
+
+def mixed_reducers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the report's seven grains: total value, highest rating and a check total of the ids."""
+    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+    tiered = join(invoices.dropna(subset=PAIR), tiers.dropna(), ["counter_party"])
+    reducers = {"value": F.sum, "rating": F.max, "invoice_id": Vectorized(add_for_check_total)}
+    finest = materialize(aggregates.aggregate_by_key(tiered, DIMENSIONS, reducers), "finest")
+    in_sets = copy_into_sets(finest, DIMENSIONS)
+    cells = aggregates.aggregate_by_key(in_sets, ["grain", *DIMENSIONS], reducers)
+    return with_labels(cells, DIMENSIONS).withColumns(as_doubles("value"))
+
+
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged changes by legal entity, kind and both: typed cells for further processing."""
     changes = read_table(spark, data_dir, "invoice_changes")

@@ -1,6 +1,6 @@
 """The results of ``summaries`` in DuckDB SQL."""
 
-from tallyfold.plans.report_sql import by_every_combination, labelled
+from tallyfold.plans.report_sql import by_every_combination, labelled, report_of
 
 ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS source, count(*) AS row_count FROM {table}"
@@ -81,3 +81,15 @@ NON_ADDITIVE_SUBTOTALS = f"""
     WHERE legal_entity IS NOT NULL AND tier IS NOT NULL
     {by_every_combination("legal_entity", "counter_party", "tier")}
 """
+
+_CHECKED_MEASURES = """
+    sum(value)::VARCHAR::DOUBLE AS value, max(rating) AS rating,
+    if(count(*) = 1, sum(invoice_id), (sum(invoice_id) % 1000000007 + 1000000007) % 1000000007)
+        ::BIGINT AS invoice_id
+"""
+
+CHECKED_SUBTOTALS = report_of(
+    """FROM invoices JOIN tiers USING (counter_party)
+    WHERE legal_entity IS NOT NULL AND tier IS NOT NULL""",
+    _CHECKED_MEASURES,
+)

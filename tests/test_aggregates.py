@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.operators.aggregates import aggregate_by_key, conditional_sums
-from tallyfold.operators.folds import Vectorized, fold_by_key
+from tallyfold.operators.folds import Pairwise, Vectorized, fold_by_key
 from tallyfold.operators.subtotals import counted, subtotals, summed
-from tests.support import assert_rows, table, with_settings
+from tests.support import assert_rows, physical_plan, table, with_settings
 
 
 @pytest.mark.parametrize(
@@ -95,3 +95,11 @@ def test_chosen_sets_count_once_and_may_hold_the_grand_total(spark):
     for dimensions, bad_sets in [([], None), (["a", "a"], None), (["a"], [["b"]]), (["a"], [])]:
         with pytest.raises(ValueError):
             subtotals(rows, dimensions, {"n": counted()}, bad_sets)
+
+
+def test_one_call_mixes_reducers_and_only_the_callers_own_leave_the_jvm(spark):
+    rows = table(spark, "k int, amount int, code int", [(1, 2, 12), (1, 3, 18), (None, 4, None)])
+    result = aggregate_by_key(rows, ["k"], {"code": Pairwise(math.gcd), "amount": F.sum})
+    in_python = [line for line in physical_plan(result).splitlines() if "MapInArrow" in line]
+    assert in_python and not any("amount" in line for line in in_python)
+    assert_rows(result, [(1, 6, 5), (None, None, 4)])

@@ -4,7 +4,7 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from tallyfold.operators import columns
 from tests.support import assert_rows, table, with_settings
@@ -92,3 +92,19 @@ def test_casting_fails_on_a_bad_value(spark, ansi):
 def test_a_constant_overwrites_and_a_key_needs_no_value(pair):
     assert_rows(columns.add_constant(pair, "b", "Total"), [(1, "Total")])
     assert_rows(columns.key_by(pair, ["b"]), [(("x",), (1, "x"))])
+
+
+def test_text_converts_field_by_field(spark):
+    cases = {
+        (" +07\t", "-.5E1"): (7, -5.0, []),
+        ("4.0", "1e999"): (None, math.inf, ["n"]),
+        ("-2147483648", "-NaN"): (-(2**31), math.nan, []),
+        ("2147483648", "-Infinity"): (None, -math.inf, ["n"]),
+        ("", "1d"): (None, None, ["n", "x"]),
+        (None, "0x1p3"): (None, None, ["x"]),
+    }
+    texts, types = table(spark, "n string, x string", cases), {"n": IntegerType(), "x": DoubleType()}
+    assert_rows(columns.convert_text(texts, types), cases.values())
+    assert_rows(columns.convert_text(texts.limit(1), types, strict=True), [(7, -5.0, [])])
+    with pytest.raises(Exception, match="Cannot convert n: 4.0"):
+        columns.convert_text(texts.limit(2), types, strict=True).collect()
