@@ -59,7 +59,7 @@ def _report(
 ) -> None:
     """Build the CSV report from two folders of delivered files."""
     run = file_reports.run_outer_report if outer else file_reports.run_report
-    run(spark, invoices, tiers, output, **options)
+    run(spark, invoices, tiers, output, as_table=False, **options)
 
 
 def _table_report(spark: SparkSession, invoices: str, tiers: str, output: str, outer: bool) -> None:
@@ -90,6 +90,12 @@ def _validate(spark: SparkSession, invoices: str, tiers: str, output: str) -> No
     print("failing lines:", ingest.validate_folders(spark, invoices, tiers, output).count())
 
 
+def _infer_schema(spark: SparkSession, folder: str, output: str) -> None:
+    """Write one schema for a folder of CSV files, and each file's own to OUTPUT.files."""
+    require_apart(spark, [output], [folder])
+    publish_csv(ingest.infer_folder(spark, folder, f"{output.rstrip('/')}.files"), output)
+
+
 def _normalize(spark: SparkSession, folder: str, output: str) -> None:
     """Copy a folder of text files, with Unix line endings."""
     normalize_folder(spark, folder, output)
@@ -170,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reconcile", _reconcile, "left right output")
     add("load", _load, "folder output --by-header --tier-files --strict")
     add("validate", _validate, "invoices tiers output")
+    add("infer-schema", _infer_schema, "folder output")
     add("normalize", _normalize, "folder output")
     add("export-csv", _export_csv, "table output --single-file")
     add("export-text", _export_text, "table output")

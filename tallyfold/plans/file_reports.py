@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,16 @@ from tallyfold.operators.ordering import sort_rows
 from tallyfold.plans import report
 from tallyfold.schemas import INVOICE_FILE, TIERS, layout
 from tallyfold.sources import delimited
+from tallyfold.sources.concurrent import side_by_side
 from tallyfold.sources.files import restore_deliveries
 from tallyfold.sources.lines import packing_small_files
-from tallyfold.sources.publish import publish_csv, publish_table, rejects_path, require_apart
+from tallyfold.sources.publish import (
+    publish_csv,
+    publish_together,
+    rejects_path,
+    require_apart,
+    write_csv,
+)
 from tallyfold.sources.scratch import materialize, scratch_path
 from tallyfold.sources.tables import read_csv
 
@@ -44,11 +52,13 @@ def run_report(
     *,
     strict: bool = False,
     single_file: bool = False,
-) -> DataFrame:
+    as_table: bool = True,
+) -> DataFrame | None:
     """Publish the main report as CSV, from quoted CSV files that are read by their headers.
 
-    Rejected lines go to the table ``<output>.rejects``. With ``strict`` they raise
-    ``RejectedLinesError`` instead, and nothing is published. Returns the report with its grain.
+    Rejected lines go to the table ``<output>.rejects``, which is published together with the
+    report. With ``strict`` they raise ``RejectedLinesError`` instead, and nothing is published.
+    With ``as_table``, the report is also stored with its grain, and returned.
     """
     require_apart(spark, [output, rejects_path(output)], [invoice_folder, tier_folder])
     return _publish(
@@ -58,6 +68,7 @@ def run_report(
         keep_unmatched=False,
         strict=strict,
         single_file=single_file,
+        as_table=as_table,
     )
 
 
@@ -69,7 +80,8 @@ def run_outer_report(
     *,
     strict: bool = False,
     single_file: bool = False,
-) -> DataFrame:
+    as_table: bool = True,
+) -> DataFrame | None:
     """Like ``run_report``, but from unquoted files in the fixed column order, dropping nothing."""
     require_apart(spark, [output, rejects_path(output)], [invoice_folder, tier_folder])
     return _publish(
@@ -79,12 +91,13 @@ def run_outer_report(
         keep_unmatched=True,
         strict=strict,
         single_file=single_file,
+        as_table=as_table,
     )
 
 
 def publish_report_csv(rows: DataFrame, output: str, single_file: bool = False) -> None:
     """Publish a report under its CSV headings and without its grain."""
-    publish_csv(rename_columns(rows.drop("grain"), CSV_HEADINGS), output, single_file)
+    publish_csv(_as_written(rows), output, single_file)
 
 
 def compare_reports(
@@ -95,13 +108,21 @@ def compare_reports(
     Each side's differences are listed in order of the dimensions. They are a result, not an error.
     """
     names_of_headings = {heading: name for name, heading in CSV_HEADINGS.items()}
-    reports = [read_csv(spark, path, _WRITTEN_REPORT) for path in (first, second)]
-    result = reconcile(*[rename_columns(rows, names_of_headings) for rows in reports], names)
+
+    def parse(path: str) -> DataFrame:
+        rows = rename_columns(read_csv(spark, path, _WRITTEN_REPORT), names_of_headings)
+        return materialize(rows, "report")
+
+    result = reconcile(*side_by_side(spark, lambda: parse(first), lambda: parse(second)), names)
     log.info("Report rows: %s", result.row_counts)
     differences = result.differences.withColumn("max_rating", F.col("max_rating").cast("int"))
     return replace(result, differences=sort_rows(differences, ["side", *report.DIMENSIONS]))
 
 
+def _as_written(rows: DataFrame) -> DataFrame:
+    return rename_columns(rows.drop("grain"), CSV_HEADINGS)
+
+
 def _publish(
     invoice_lines: DataFrame,
     tier_lines: DataFrame,
@@ -109,25 +130,38 @@ def _publish(
     keep_unmatched: bool,
     strict: bool,
     single_file: bool,
-) -> DataFrame:
+    as_table: bool,
+) -> DataFrame | None:
+    spark = invoice_lines.sparkSession
     # Each rejected line is a group of its own, so one pass over the text yields both the totals
     # and the rejects.
     reject = F.when(F.col("reason").isNotNull(), F.struct(*delimited.REJECT_COLUMNS))
     totals = report.invoice_totals(invoice_lines, [*report.PAIR, reject.alias("reject")])
     tiers = report.count_tiers(tier_lines, [*TIERS.names, reject.alias("reject")])
-    with packing_small_files(totals.sparkSession):
-        totals, tiers = materialize(totals, "invoice-totals"), materialize(tiers, "tier-counts")
+    with packing_small_files(spark):
+        steps = partial(materialize, totals, "invoice-totals"), partial(materialize, tiers, "tiers")
+        totals, tiers = side_by_side(spark, *steps)
 
     is_reject = F.col("reject").isNotNull()
     rejects = union_by_name(table.where(is_reject).select("reject.*") for table in (totals, tiers))
     if strict:
         delimited.fail_on_rejects(rejects)
-    publish_table(rejects, rejects_path(output))
 
     totals, tiers = (table.where(~is_reject).drop("reject") for table in (totals, tiers))
     rows = report.add_subtotals(report.finest_rows(totals, tiers, keep_unmatched))
-    publish_report_csv(rows, output, single_file)
-    return rows
+    if as_table:
+        rows = materialize(rows, "report")
+
+    def write(draft: str) -> list[str]:
+        shard, _ = side_by_side(
+            spark,
+            lambda: write_csv(_as_written(rows), f"{draft}/report", single_file),
+            lambda: rejects.write.parquet(f"{draft}/rejects"),
+        )
+        return [f"report/{shard}", "rejects"]
+
+    publish_together(spark, [output, rejects_path(output)], write)
+    return rows if as_table else None
 
 
 def invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +180,11 @@ def compare_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both reports from the same deliveries, read them back, and list where they differ."""
     folders = restore_deliveries(spark, data_dir, "invoice_files", "tier_files")
     inner, outer = scratch_path(spark, "inner-report"), scratch_path(spark, "outer-report")
-    run_report(spark, *folders, inner)
-    run_outer_report(spark, *folders, outer)
+    with packing_small_files(spark):
+        side_by_side(
+            spark,
+            lambda: run_report(spark, *folders, inner, as_table=False),
+            lambda: run_outer_report(spark, *folders, outer, as_table=False),
+        )
     differences = compare_reports(spark, inner, outer, ("inner", "outer")).differences
     return report.with_double_sums(differences)

@@ -1,24 +1,28 @@
 """Checking delivered files and loading them into typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
+from tallyfold.functions.columns import computed_once
 from tallyfold.functions.text import plain_fields, unix_newlines, without_byte_order_mark
+from tallyfold.operators.columns import convert_text, union_tagged
 from tallyfold.operators.joins import join
 from tallyfold.schemas import INVOICE_FILE, TIERS
 from tallyfold.sources import delimited
 from tallyfold.sources.files import (
     archived_file_id,
+    list_files,
     publish_archive,
     read_archives,
     restore_deliveries,
 )
-from tallyfold.sources.lines import packing_small_files, split_lines
+from tallyfold.sources.lines import packing_small_files, read_lines, split_lines
 from tallyfold.sources.publish import publish_table, rejects_path, require_apart
 from tallyfold.sources.scratch import materialize, scratch_path
 
 ARCHIVE_SCHEMAS = {"invoice_files": INVOICE_FILE, "tier_files": TIERS}
+NUMBER_TYPES = {"rating": IntegerType(), "value": DoubleType()}
 
 
 def load_files(
@@ -39,12 +43,9 @@ def load_files(
     require_apart(spark, [output, rejects_path(output)], [folder])
     read = delimited.read_by_header if by_header else delimited.read_by_position
     parsed = read(spark, folder, schema)
-    rejects = delimited.rejected(parsed)
     with packing_small_files(spark):
-        if strict:
-            delimited.fail_on_rejects(rejects)
-        publish_table(rejects.limit(0) if strict else rejects, rejects_path(output))
-        return publish_table(delimited.accepted(parsed), output)
+        table, _ = delimited.publish_parsed(parsed, output, rejects_path(output), strict)
+    return table
 
 
 def validate_folders(
@@ -58,6 +59,15 @@ def validate_folders(
         return publish_table(delimited.rejected(invoices).union(delimited.rejected(tiers)), output)
 
 
+def infer_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish each file's own inferred schema as a table, and return one schema for the folder."""
+    require_apart(spark, [output], [folder])
+    lines = read_lines(spark, folder, delimited.header_layout())
+    with packing_small_files(spark):
+        schemas = publish_table(delimited.infer_schemas(lines, ["file"]), output)
+    return delimited.merge_schemas(schemas, list_files(spark, folder).count())
+
+
 def with_file_ids(rows: DataFrame) -> DataFrame:
     """Name restored deliveries by their ``file_id`` instead of their path."""
     return rows.withColumn("file", archived_file_id(F.col("file"))).withColumnRenamed(
@@ -114,6 +124,34 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.infer_schemas(lines, ["source", "file_id"])
 
 
+def infer_folder_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One schema per archive, with how many of its files lack a column or force a wider type."""
+    folders = restore_deliveries(spark, data_dir, *ARCHIVE_SCHEMAS)
+    merged = [infer_folder(spark, folder, scratch_path(spark, "schemas")) for folder in folders]
+    return union_tagged(dict(zip(ARCHIVE_SCHEMAS, merged)))
+
+
+def invoice_text_fields(archive: DataFrame) -> DataFrame:
+    """The ``rating`` and ``value``, still as text, of every archived line that has six fields."""
+    fields, names = F.col("fields"), INVOICE_FILE.names
+    return (
+        split_lines(archive)
+        .where(F.col("line_no") > 1)
+        .withColumn("fields", computed_once(plain_fields(F.col("line"))))
+        .where(F.size(fields) >= len(names))
+        .select("file_id", "line_no", *[fields[names.index(n)].alias(n) for n in NUMBER_TYPES])
+    )
+
+
+def convert_text_fields(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each delivered rating and value as a number, with the names of those that ``failed``.
+
+    A load rejects the whole line for one bad field. This keeps the other, unless it is ``strict``.
+    """
+    texts = invoice_text_fields(read_archives(spark, data_dir, "invoice_files"))
+    return convert_text(texts, NUMBER_TYPES, strict)
+
+
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of every delivery after its header, with their line numbers."""
     return split_lines(read_archives(spark, data_dir, *ARCHIVE_SCHEMAS)).where(F.col("line_no") > 1)
@@ -131,11 +169,8 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Line endings and a byte-order mark are disregarded. Only digests of the texts are shuffled.
     """
-    text = unix_newlines(without_byte_order_mark(F.col("content")))
-    digests = read_archives(spark, data_dir, *ARCHIVE_SCHEMAS).select(
-        "source", "file_id", F.sha2(text, 256).alias("digest")
-    )
-    digests = materialize(digests, "digests")
+    archives = read_archives(spark, data_dir, *ARCHIVE_SCHEMAS)
+    digests = materialize(archives.select("source", "file_id", _digest()), "digests")
     originals = (
         digests.groupBy("source", "digest")
         .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("deliveries"))
@@ -143,3 +178,19 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repeats = join(digests, originals, ["source", "digest"], hot="left")
     return repeats.where(F.col("file_id") != F.col("first_file_id")).drop("digest")
+
+
+def mailed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mailed file with the first regular delivery that has the same lines, null if it is new.
+
+    Only the new ones should be loaded. Line endings and a byte-order mark are disregarded.
+    """
+    delivered = read_archives(spark, data_dir, "invoice_files").groupBy(_digest())
+    firsts = delivered.agg(F.min("file_id").alias("delivered_file_id"))
+    mailed = read_archives(spark, data_dir, "mailed_files").select("file_id", _digest())
+    matched = join(materialize(mailed, "digests"), firsts, ["digest"], how="left", hot="left")
+    return matched.drop("digest")
+
+
+def _digest() -> Column:
+    return F.sha2(unix_newlines(without_byte_order_mark(F.col("content"))), 256).alias("digest")

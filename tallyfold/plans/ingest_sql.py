@@ -124,3 +124,48 @@ REPEATED_DELIVERIES = f"""
     WINDOW alike AS (PARTITION BY source, {_PLAIN_TEXT})
     QUALIFY file_id <> first_file_id
 """
+
+MAILED_REPEATS = f"""
+    SELECT mailed.file_id, min(delivered.file_id) AS delivered_file_id
+    FROM (SELECT file_id, {_PLAIN_TEXT} AS text FROM mailed_files) mailed
+    LEFT JOIN (SELECT file_id, {_PLAIN_TEXT} AS text FROM invoice_files) delivered USING (text)
+    GROUP BY ALL
+"""
+
+_TYPES = "['empty', 'integer', 'float', 'text']"
+
+FOLDER_SCHEMAS = f"""
+    WITH leftmost AS (
+        SELECT source, column_name, list_position({_TYPES}, inferred_type) AS width
+        FROM ({FILE_SCHEMAS})
+        QUALIFY position = min(position) OVER (PARTITION BY source, file_id, column_name)
+    ), counted AS (
+        SELECT *, first(width) OVER (PARTITION BY source, column_name ORDER BY n DESC, width) usual
+        FROM (SELECT *, count(*) AS n FROM leftmost GROUP BY ALL)
+    )
+    SELECT source, column_name, {_TYPES}[max(width)] AS merged_type, {_TYPES}[usual] AS usual_type,
+        sum(n)::BIGINT AS files, (total - sum(n))::BIGINT AS lacking_files,
+        sum(if(width > usual, n, 0))::BIGINT AS wider_files
+    FROM counted JOIN (SELECT source, count(*) AS total FROM {_ARCHIVES} GROUP BY ALL) USING (source)
+    GROUP BY source, column_name, usual, total
+"""
+
+CONVERTED_FIELDS = f"""
+    SELECT *, list_filter(
+        [if(rating IS NULL, 'rating', NULL), if(value IS NULL, 'value', NULL)], x -> x IS NOT NULL
+    ) AS failed
+    FROM (
+        SELECT file_id, line_no,
+            if(regexp_full_match(r, '[+-]?[0-9]+'), try_cast(r AS INT), NULL) AS rating,
+            CASE
+                WHEN regexp_full_match(v, '(?i)[+-]?nan') THEN 'nan'::DOUBLE
+                WHEN regexp_full_match(
+                    v, '(?i)[+-]?(inf|infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?)'
+                ) THEN try_cast(v AS DOUBLE)
+            END AS value
+        FROM (
+            SELECT *, trim(f[4], ' ' || chr(9)) AS r, trim(f[6], ' ' || chr(9)) AS v
+            FROM {POSITIONAL_LINES} WHERE source = 'invoice_files' AND len(f) >= 6
+        )
+    )
+"""

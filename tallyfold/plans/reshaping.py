@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from tallyfold.functions.text import fully_matches
 from tallyfold.operators import columns, rows
 from tallyfold.operators.ordering import number_rows
-from tallyfold.schemas import INVOICE_FILE, INVOICES, LEDGER_TO_INVOICE_NAMES, layout
+from tallyfold.plans.ingest import invoice_text_fields
+from tallyfold.schemas import INVOICES, LEDGER_TO_INVOICE_NAMES, layout
+from tallyfold.sources.files import read_archives
 from tallyfold.sources.tables import read_table
 
 LEDGER_DEFAULTS = {"rating": 1, "status": "UNKNOWN", "amount": 0}
@@ -50,9 +53,15 @@ def add_constant_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices with their numbers as text, so that they stack with loaded deliveries."""
-    types = {field.name: field.dataType for field in INVOICE_FILE}
-    return columns.cast_columns(read_table(spark, data_dir, "invoices"), types)
+    """The delivered ratings and values that are written as plain numbers, cast from their text.
+
+    One that is too large for its column fails the job rather than turning into null.
+    """
+    is_plain = fully_matches(F.col("rating"), "[+-]?[0-9]+") & fully_matches(
+        F.col("value"), "[+-]?[0-9]+([.][0-9]+)?"
+    )
+    texts = invoice_text_fields(read_archives(spark, data_dir, "invoice_files")).where(is_plain)
+    return columns.cast_columns(texts, {"rating": LongType(), "value": DoubleType()})
 
 
 def union_all_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

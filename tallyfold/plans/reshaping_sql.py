@@ -1,5 +1,7 @@
 """The results of ``reshaping`` in DuckDB SQL."""
 
+from tallyfold.plans.ingest_sql import POSITIONAL_LINES
+
 REPORT_INPUT_COLUMNS = "SELECT legal_entity, counter_party, status, rating, value FROM invoices"
 
 CONFORMED_LEDGER = """
@@ -20,7 +22,13 @@ RENAMED_LEDGER = """
 
 INVOICES_AS_INSERTS = "SELECT *, 'insert' AS change_type FROM invoices"
 
-INVOICES_WITH_TEXT_NUMBERS = "SELECT * REPLACE (invoice_id::VARCHAR AS invoice_id) FROM invoices"
+PLAIN_NUMBERS = f"""
+    SELECT file_id, line_no, try_cast(f[4] AS BIGINT) AS rating, try_cast(f[6] AS DOUBLE) AS value
+    FROM {POSITIONAL_LINES}
+    WHERE source = 'invoice_files'
+        AND regexp_full_match(f[4], '[+-]?[0-9]+')
+        AND regexp_full_match(f[6], '[+-]?[0-9]+([.][0-9]+)?')
+"""
 
 AUDIT_TABLE = """
     SELECT 'invoices' AS source, * FROM invoices

@@ -27,6 +27,7 @@ _INVOICE_FIELDS = {
     "value": MONEY,
 }
 
+# The tables invoices and migrated_ledger.
 INVOICES = layout(invoice_id=LongType(), **_INVOICE_FIELDS)
 
 # Delivered files carry the invoice number as text, because senders use their own numbering.
@@ -62,7 +63,7 @@ TIER_CHANGES = layout(
 
 COUNTERPARTY_OWNERS = layout(counter_party=StringType(), owned_by=StringType())
 
-# The tables invoice_files and tier_files: one delivered file per row, with its whole text.
+# The tables invoice_files, tier_files and mailed_files: one file per row, with its whole text.
 ARCHIVE = layout(file_id=LongType(), delivered_at=TimestampType(), content=StringType())
 
 # What the ledger's columns are called on the invoice side.

@@ -4,7 +4,8 @@ Spark's CSV reader applies one file's header to all files, repairs broken quotin
 cannot say where a bad line was. So these readers work on numbered lines, with column expressions.
 
 A parsed table keeps its lines' columns and adds ``reason`` and the schema's columns. ``reason`` is
-null for an accepted line; for a rejected one, the schema's columns are.
+null for an accepted line; for a rejected one, the schema's columns are. A line that is not UTF-8 is
+rejected as ``bad_encoding``, since repairing its bytes would merge different names.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,9 +17,15 @@ from pyspark.sql import types as T
 from tallyfold.functions.columns import column, columns, computed_once
 from tallyfold.functions.text import csv_fields, fully_matches, plain_fields, unquote
 from tallyfold.sources.lines import HeaderDescription, read_lines
+from tallyfold.sources.locations import Location
+from tallyfold.sources.publish import publish_together
+from tallyfold.sources.tables import read_parquet
 
 REJECT_COLUMNS = ["file", "line_no", "reason", "line"]
 
+# The types that can be inferred, each wider than the one before.
+_INFERRED_TYPES = ["empty", "integer", "float", "text"]
+
 # How a number of each type has to be written. The digit limits rule out overflow.
 _NUMBER_PATTERNS = {
     T.IntegerType(): "[+-]?[0-9]{1,9}",
@@ -101,6 +108,37 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def publish_parsed(
+    parsed: DataFrame, table: str, rejects: str, strict: bool = False, replace: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Publish and return the ``accepted`` and the ``rejected`` rows, parsing the text only once.
+
+    With ``strict``, a reject raises ``RejectedLinesError`` and nothing is published. Without
+    ``replace``, a table that is already there stays.
+    """
+    spark, is_reject = parsed.sparkSession, F.col("reason").isNotNull()
+    table_schema, reject_schema = accepted(parsed).schema, rejected(parsed).schema
+
+    def write(draft: str) -> list[str]:
+        # One write has one schema. So a reject travels as JSON in the column "file", and only the
+        # rejects are written a second time.
+        file = F.when(is_reject, F.to_json(F.struct(*REJECT_COLUMNS))).otherwise(F.col("file"))
+        marked = parsed.withColumns({"file": file, "reason": is_reject}).drop("line_no", "line")
+        marked.write.parquet(draft, partitionBy="reason")
+        good, bad = (Location(spark, draft) / f"reason={flag}" for flag in ("false", "true"))
+        if not good.exists():
+            read_parquet(spark, table_schema).write.parquet(str(good))
+        packed = read_parquet(spark, table_schema, str(bad.make_folder()))
+        unpacked = packed.select(F.inline(F.array(F.from_json("file", reject_schema))))
+        if strict:
+            fail_on_rejects(unpacked)
+        unpacked.write.parquet(f"{draft}/rejects")
+        return [good.name, "rejects"]
+
+    publish_together(spark, [table, rejects], write, replace)
+    return read_parquet(spark, table_schema, table), read_parquet(spark, reject_schema, rejects)
+
+
 def fail_on_rejects(rejects: DataFrame) -> None:
     """Raise ``RejectedLinesError``, with one example, unless ``rejects`` is empty."""
     example = rejects.first()
@@ -127,7 +165,7 @@ def infer_schemas(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     )
     text, in_header = F.col("_text"), F.col("line_no") == 1
     is_filled = ~in_header & (text != "")
-    types = ["empty", "integer", "float", "text"]
+    types = _INFERRED_TYPES
     type_index = (
         F.when(~is_filled, types.index("empty"))
         .when(fully_matches(text, _NUMBER_PATTERNS[T.LongType()]), types.index("integer"))
@@ -147,6 +185,41 @@ def infer_schemas(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     )
 
 
+def merge_schemas(schemas: DataFrame, file_count: int) -> DataFrame:
+    """One row per ``column_name`` in the ``infer_schemas`` of so many files, keyed by ``file``.
+
+    ``files`` have the column and ``lacking_files`` do not. Among the former, ``merged_type`` is the
+    widest type and ``usual_type`` the commonest, the narrowest on a tie; ``wider_files`` exceed it.
+    Of a name that a header repeats, the leftmost counts.
+    """
+    width = F.array_position(F.lit(_INFERRED_TYPES), F.col("inferred_type"))
+    widths = range(1, len(_INFERRED_TYPES) + 1)
+    usual = F.array_position("counts", F.array_max("counts"))
+
+    def named(position: Column) -> Column:
+        return F.element_at(F.lit(_INFERRED_TYPES), position.cast("int"))
+
+    wider = sum(F.when(usual < w, F.element_at("counts", w)).otherwise(0) for w in widths)
+    return (
+        schemas.groupBy("file", "column_name")
+        .agg(F.min_by(width, "position").alias("width"))
+        .groupBy("column_name")
+        .agg(
+            F.max("width").alias("widest"),
+            F.count("*").alias("files"),
+            F.array(*[F.count_if(F.col("width") == w) for w in widths]).alias("counts"),
+        )
+        .select(
+            "column_name",
+            named(F.col("widest")).alias("merged_type"),
+            named(usual).alias("usual_type"),
+            "files",
+            (file_count - F.col("files")).alias("lacking_files"),
+            wider.alias("wider_files"),
+        )
+    )
+
+
 def _split_body(
     lines: DataFrame, split: Callable[[Column], Column], schema: T.StructType
 ) -> DataFrame:
@@ -165,9 +238,11 @@ def _typed(texts: DataFrame, fault: Column, schema: T.StructType) -> DataFrame:
         for f in schema
         if not isinstance(f.dataType, T.StringType)
     ]
+    bad_encoding = F.when(~F.is_valid_utf8("line"), "bad_encoding")
     is_accepted = F.col("reason").isNull()
     return (
-        texts.withColumn("reason", computed_once(F.coalesce(fault, *bad_numbers)))
+        texts.withColumn("reason", computed_once(F.coalesce(bad_encoding, fault, *bad_numbers)))
+        .withColumn("line", F.make_valid_utf8("line"))
         .withColumns({f.name: F.when(is_accepted, column(f.name)).cast(f.dataType) for f in schema})
         .drop("_fields", "header")
     )

@@ -13,13 +13,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from tallyfold.operators.columns import union_by_name
 from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish, require_apart
-from tallyfold.sources.scratch import scratch_path
-from tallyfold.sources.tables import literal_table, read_table
+from tallyfold.sources.scratch import materialize, scratch_path
+from tallyfold.sources.tables import read_table
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 
@@ -54,6 +53,31 @@ def archived_file_id(file: Column) -> Column:
     return F.substring_index(F.substring_index(file, "/", -1), ".", 1).cast("long")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``name`` and the ``size`` of every file below a folder, listed by the executors.
+
+    Unlike Spark's readers, this shows empty files. Like them, it skips names that start with a dot
+    or an underscore.
+    """
+    uri = Location(spark, folder).uri
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = connect(uri)
+        for parent in (name for batch in batches for name in batch["name"].to_pylist()):
+            entries = [
+                {"name": posixpath.join(parent, e.base_name), "size": e.size if e.is_file else -1}
+                for e in filesystem.get_file_info(FileSelector(posixpath.join(root, parent)))
+                if not e.base_name.startswith((".", "_"))
+            ]
+            yield from pa.Table.from_pylist(entries).to_batches()
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(children, "name string, size long"), "files"))
+        folders = levels[-1].where("size < 0").repartition(spark.sparkContext.defaultParallelism)
+    return union_by_name(levels).where("size >= 0")
+
+
 def normalize_folder(spark: SparkSession, source: str, target: str) -> None:
     """Publish a copy of every file below ``source`` with Unix line endings, under the same name.
 
@@ -62,10 +86,7 @@ def normalize_folder(spark: SparkSession, source: str, target: str) -> None:
     """
     require_apart(spark, [target], [source])
     filesystem, root = connect(Location(spark, source).uri)
-    listing = filesystem.get_file_info(FileSelector(root, recursive=True))
-    names = [posixpath.relpath(entry.path, root) for entry in listing if entry.is_file]
-    visible = [(name,) for name in names if not re.search(r"(^|/)[._]", name)]
-    files = literal_table(spark, visible, StructType().add("name", StringType()))
+    files = list_files(spark, source).repartition(spark.sparkContext.defaultParallelism, "name")
 
     def converted(file: dict) -> Iterator[bytes]:
         with filesystem.open_input_stream(f"{root}/{file['name']}") as stream:

@@ -3,7 +3,8 @@
 Lines end at CRLF, CR or LF, and a final line end starts no further line. A byte-order mark is not
 part of the first line. The results have the columns ``file``, ``line_no`` (from 1, empty lines
 included) and ``line``. With ``describe_header`` they also have ``header``: that function's value
-for the file's first line, worked out once per file.
+for the file's first line, worked out once per file. Bytes that are not UTF-8 stay as they are, and
+a file's size never changes its lines.
 """
 
 from collections.abc import Callable
@@ -22,14 +23,18 @@ HeaderDescription = Callable[[Column], Column]
 # A block's summary takes some 200 bytes, and this many blocks of the default size hold 130 TB.
 MAX_BROADCAST_BLOCKS = 2_000_000
 
+# Names that no codec claims: those without an extension, with a number, or with one of plain text.
+_PLAIN_NAME = r"(?i)\A[^.]*\z|\.(csv|tsv|txt|dat|[0-9]+)\z"
+
 
 def read_lines(
     spark: SparkSession, path: str | list[str], describe_header: HeaderDescription | None = None
 ) -> DataFrame:
     """The lines of the given files, or of all files below a folder.
 
-    Small files are read whole, which numbers their lines without a shuffle. Large ones are read in
-    blocks by many tasks, so one huge delivery does not hold up the job.
+    Small plain files are read whole, which numbers their lines without a shuffle. All others go to
+    Spark's text reader, which alone decides what is compressed. It reads large files in blocks, so
+    one huge delivery does not hold up the job.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     lines = split_lines(whole_files(files), describe_header)
@@ -52,11 +57,22 @@ def whole_files(files: DataFrame) -> DataFrame:
     return small.select(_source_file(), F.col("content").cast("string"))
 
 
+def other_files(files: DataFrame) -> DataFrame:
+    """The ``file`` of those that ``whole_files`` leaves out. Their content is not read."""
+    return files.where(~_is_read_whole(files.sparkSession)).select(_source_file())
+
+
 def split_lines(files: DataFrame, describe_header: HeaderDescription | None = None) -> DataFrame:
     """The lines of a table with one whole ``content`` per row. Its other columns name the file."""
     kept = columns(name for name in files.columns if name != "content")
     text = unix_newlines(without_byte_order_mark(F.col("content")))
-    split = files.select(*kept, F.split(text, "\n").alias("_lines"))
+    # Splitting replaces bytes that are not UTF-8. Taken as Latin-1, they survive it.
+    bytewise = F.transform(
+        F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n"),
+        lambda line: F.encode(line, "ISO-8859-1").cast("string"),
+    )
+    lines = F.when(F.is_valid_utf8("content"), F.split(text, "\n")).otherwise(bytewise)
+    split = files.select(*kept, lines.alias("_lines"))
     if describe_header:
         split = split.withColumn("header", describe_header(F.col("_lines")[0]))
         kept.append(F.col("header"))
@@ -128,9 +144,9 @@ def _block_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _is_read_whole(spark: SparkSession) -> Column:
-    """Whether a file is small and uncompressed. Spark tests this on the listing, opening none."""
-    is_compressed = F.col("_metadata.file_name").rlike(r"\.(gz|bz2|zst|lz4|snappy|deflate)$")
-    return (F.col("_metadata.file_size") <= settings.WHOLE_FILE_BYTES.of(spark)) & ~is_compressed
+    """Whether a file is small and surely plain. Spark tests this on the listing, opening none."""
+    is_small = F.col("_metadata.file_size") <= settings.WHOLE_FILE_BYTES.of(spark)
+    return is_small & F.col("_metadata.file_name").rlike(_PLAIN_NAME)
 
 
 def _source_file() -> Column:

@@ -6,7 +6,8 @@ output it replaces is not deleted: it moves to ``_NAME.history`` beside the targ
 of what was reported before.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,44 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], str | None])
 
     If ``write`` returns the name of a file in the folder, only that file is published.
     """
-    target = Location(spark, path)
-    with target.parent.work_folder("_staging") as staging:
+    publish_together(spark, [path], lambda draft: [write(draft) or ""])
+
+
+def publish_together(
+    spark: SparkSession,
+    paths: Sequence[str],
+    write: Callable[[str], Sequence[str]],
+    replace: bool = True,
+) -> None:
+    """Let ``write`` fill a new folder and name one entry of it for each path, then move them there.
+
+    Nothing moves before all are written, and if a move fails, the replaced outputs come back.
+    Without ``replace``, an output that is already there stays.
+    """
+    targets = [Location(spark, path) for path in paths]
+    beside = targets[0].parent
+    while not beside.exists():
+        beside = beside.parent
+    with beside.work_folder("_staging") as staging, ExitStack() as undo:
         draft = staging / "draft"
-        only_file = write(str(draft))
+        names = write(str(draft))
+        stamp = f"until-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        for name, target in zip(names, targets, strict=True):
+            if target.exists():
+                if not replace:
+                    continue
+                earlier = target.parent / f"_{target.name}.history" / stamp
+                undo.callback(_restore, earlier, target, draft / name)
+                target.move_to(earlier)
+            (draft / name).move_to(target)
+        undo.pop_all()
+
+
+def _restore(earlier: Location, target: Location, draft: Location) -> None:
+    if earlier.exists():
         if target.exists():
-            history = target.parent / f"_{target.name}.history"
-            target.move_to(history / f"until-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-        (draft / only_file if only_file else draft).move_to(target)
+            target.move_to(draft)
+        earlier.move_to(target)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -53,22 +84,24 @@ def publish_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     Null is an empty field, spaces are kept, and decimals print in plain digits. With
     ``single_file``, ``path`` becomes one file. One task writes it, so that is for small results.
     """
-    spark = rows.sparkSession
-
-    def write(folder: str) -> str | None:
-        (rows.repartition(1) if single_file else rows).write.options(
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            maxRecordsPerFile=0,
-        ).csv(folder)
-        if not single_file:
-            return None
-        (shard,) = [name for name in Location(spark, folder).child_names() if name.endswith(".csv")]
-        return shard
-
-    publish(spark, path, write)
+    publish(rows.sparkSession, path, lambda draft: write_csv(rows, draft, single_file))
+
+
+def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
+    """Write the files of ``publish_csv``. Returns the single file's name, or else empty text."""
+    (rows.repartition(1) if single_file else rows).write.options(
+        header=True,
+        escape='"',
+        # A lone null would make a blank line, which writers and readers skip.
+        nullValue='""' if len(rows.columns) == 1 else "",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=0,
+    ).csv(folder)
+    if not single_file:
+        return ""
+    (shard,) = [n for n in Location(rows.sparkSession, folder).child_names() if n.endswith(".csv")]
+    return shard
 
 
 def publish_text(lines: DataFrame, path: str, header: str) -> None:

@@ -15,11 +15,11 @@ from tallyfold.operators.columns import union_by_name
 from tallyfold.plans.ingest import with_file_ids
 from tallyfold.schemas import INVOICE_FILE, layout
 from tallyfold.sources import delimited
-from tallyfold.sources.files import restore_deliveries
+from tallyfold.sources.files import list_files, restore_deliveries
 from tallyfold.sources.lines import (
+    other_files,
     packing_small_files,
     read_lines,
-    readable_path,
     split_lines,
     whole_files,
 )
@@ -33,6 +33,7 @@ LOAD_LOG = layout(
     file=StringType(), accepted_lines=LongType(), rejected_lines=LongType(), total_value=MONEY_TOTAL
 )
 
+_TABLES = ("invoices", "rejects", "load_log")
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -43,16 +44,13 @@ def start_loading(
     """Load, by position, every file that appears in ``inbox``. Move files there once complete."""
     require_apart(spark, [folder], [inbox])
 
-    def store(small_files: DataFrame, version: int) -> None:
-        def append(rows: DataFrame, table: str) -> DataFrame:
-            return publish_table_once(rows, f"{folder}/{table}/batch={version}")
-
-        files = _files_of_batch(spark, f"{folder}/checkpoint", version - 1)
+    def store(batch: DataFrame, version: int) -> None:
+        table, rejects, log = (f"{folder}/{name}/batch={version}" for name in _TABLES)
         with scratch_scope(spark):
-            parsed = delimited.parse_by_position(_lines(files, small_files), INVOICE_FILE)
-            accepted = append(delimited.accepted(parsed), "invoices")
-            rejected = append(delimited.rejected(parsed), "rejects")
-        append(_log_rows(files, accepted, rejected), "load_log")
+            parsed = delimited.parse_by_position(_lines(batch), INVOICE_FILE)
+            loaded = delimited.publish_parsed(parsed, table, rejects, replace=False)
+            files = batch.select("file").union(_new_empty_files(spark, inbox, folder))
+            publish_table_once(_log_rows(files, *loaded), log)
 
     arrivals = spark.readStream.load(
         inbox,
@@ -62,7 +60,8 @@ def start_loading(
         recursiveFileLookup=True,
         **KEEP_OLD_FILES,
     )
-    return start_batches(whole_files(arrivals), folder, store, every)
+    files = union_by_name([whole_files(arrivals), other_files(arrivals)])
+    return start_batches(files, folder, store, every)
 
 
 def load_arrived(spark: SparkSession, inbox: str, folder: str) -> None:
@@ -88,15 +87,15 @@ def stream_load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_file_ids(read_load_log(spark, folder)).withColumns(as_doubles("total_value"))
 
 
-def _lines(files: DataFrame, small_files: DataFrame) -> DataFrame:
-    """The lines of a batch. The stream carries small files only, so the others are read by path."""
-    lines = split_lines(small_files)
+def _lines(batch: DataFrame) -> DataFrame:
+    """The lines of a batch. Files whose content the stream does not carry are read by path."""
+    lines = split_lines(batch.dropna(subset="content"))
     # No more paths than a batch has files.
-    others = files.join(small_files.select("file"), "file", "anti").collect()
+    others = batch.where(F.col("content").isNull()).collect()
     if not others:
         return lines
     paths = [literal_pattern(other.file) for other in others]
-    return lines.unionByName(read_lines(files.sparkSession, paths))
+    return lines.unionByName(read_lines(batch.sparkSession, paths))
 
 
 def _log_rows(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -108,13 +107,9 @@ def _log_rows(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> Dat
     )
 
 
-def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-    """The files of a batch as the checkpoint records them: an empty one shows in no row."""
-    record = f"{checkpoint}/sources/0/{batch_id}"
-    if not Location(spark, record).exists():
-        # Every tenth record also repeats all earlier ones.
-        record += ".compact"
-    entries = spark.read.json(literal_pattern(record), "path string, batchId long")
-    return entries.where(F.col("batchId") == batch_id).select(
-        readable_path(F.col("path")).alias("file")
-    )
+def _new_empty_files(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """The empty files that the log lacks. Their arrival starts a batch, but gives it no row."""
+    path = F.concat(F.lit(f"{Location(spark, inbox)}/"), "name").alias("file")
+    without_lines = read_load_log(spark, folder).where("accepted_lines = 0 AND rejected_lines = 0")
+    empty = list_files(spark, inbox).where("size = 0").select(path)
+    return empty.join(without_lines, "file", "anti")

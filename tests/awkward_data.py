@@ -62,6 +62,7 @@ def write_tables(folder: Path, seed: int, size: int = 300) -> str:
         "invoice_files": (schemas.ARCHIVE, _files(random, schemas.INVOICES.names, invoices)),
         "tier_files": (schemas.ARCHIVE, _files(random, schemas.TIERS.names, tiers)),
     }
+    tables["mailed_files"] = (schemas.ARCHIVE, _mailed(tables["invoice_files"][1]))
     for name, (schema, rows) in tables.items():
         for part in range(2):
             write_parquet(folder / f"{name}.parquet" / f"{part}.parquet", schema, rows[part::2])
@@ -135,3 +136,12 @@ def _files(random: Random, names: list[str], rows: list[tuple]) -> list[tuple]:
     contents += [content(BYTE_ORDER_MARK + usual, len(rows)), contents[0]]
     contents += ["", "\n", "\r\r\n\n", BYTE_ORDER_MARK, usual]
     return [(number - 2, INSTANTS[-1], text) for number, text in enumerate(contents)]
+
+
+def _mailed(files: list[tuple]) -> list[tuple]:
+    contents = [
+        variant
+        for *_, text in files
+        for variant in (text.replace("\r\n", "\r"), BYTE_ORDER_MARK + text, text[:-1], text.lower())
+    ]
+    return [(number, INSTANTS[-1], text) for number, text in enumerate(contents)]

@@ -3,13 +3,21 @@
 import csv
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallyfold.cli import main
 from tallyfold.plans import file_reports
 from tallyfold.schemas import INVOICE_CHANGES, INVOICES, TIERS
-from tests.support import assert_rows, stop_after_writes, write_files, write_parquet
+from tests.support import (
+    assert_rows,
+    physical_plan,
+    plans_of_writes,
+    stop_after_writes,
+    write_files,
+    write_parquet,
+)
 from tests.worked_example import (
     INVOICE_CSV,
     INVOICE_HEADER,
@@ -83,6 +91,51 @@ def test_a_rerun_after_a_stop_replaces_the_report_whole(spark, folders, tmp_path
     assert sorted(data_lines(output)) == sorted(REPORT_CSV_LINES)
 
 
+def test_a_failed_run_leaves_the_old_report_beside_its_old_rejects(spark, folders, tmp_path):
+    output = tmp_path / "report"
+    run("report", *folders, output)
+    write_files(tmp_path / "invoices", {"late.csv": DIRTY_CSV})
+
+    def assert_unchanged():
+        assert sorted(data_lines(output)) == sorted(REPORT_CSV_LINES)
+        assert spark.read.parquet(f"{output}.rejects").isEmpty()
+
+    with mock.patch.object(file_reports, "write_csv", side_effect=OSError), pytest.raises(OSError):
+        run("report", *folders, output)
+    assert_unchanged()
+    for moves in (1, 3):
+        with stop_after_writes(moves):
+            run("report", *folders, output)
+        assert_unchanged()
+
+
+def test_loading_and_comparing_read_each_text_once(spark, folders, tmp_path):
+    write_files(tmp_path / "invoices", {"late.csv": DIRTY_CSV})
+    with plans_of_writes() as plans:
+        run("load", folders[0], tmp_path / "table")
+    assert "".join(plans).count("FileScan binaryFile") == 1
+    assert spark.read.parquet(str(tmp_path / "table")).columns == ["file", *INVOICES.names]
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "table.rejects")),
+        [(f"file:{tmp_path}/invoices/late.csv", 3, "bad_value", BAD_LINE)],
+    )
+
+    report = write_files(tmp_path / "report", {"a.csv": REPORT_HEADER})
+    with plans_of_writes() as plans:
+        plans.append(physical_plan(file_reports.compare_reports(spark, report, report).differences))
+    assert "".join(plans).count("FileScan csv") == 2
+
+
+def test_one_schema_for_a_folder(spark, tmp_path):
+    contents = {"a": "n,x,n\n1,,a", "b": "n\n2", "old/c": "n,x\n2.5,y", "empty": "", "_hidden": "z"}
+    run("infer-schema", write_files(tmp_path / "in", contents), tmp_path / "schema")
+    header = "column_name,merged_type,usual_type,files,lacking_files,wider_files"
+    merged = sorted(data_lines(tmp_path / "schema", header))
+    assert merged == ["n,float,integer,3,1,1", "x,text,empty,2,2,1"]
+    floats = spark.read.parquet(str(tmp_path / "schema.files")).where("inferred_type = 'float'")
+    assert_rows(floats, [(f"file:{tmp_path}/in/old/c", 1, "n", "float", 1)])
+
+
 def test_an_output_may_not_overlap_an_input(spark, folders, tmp_path):
     for output in (folders[0], f"{folders[1]}/report", str(tmp_path)):
         with pytest.raises(ValueError, match="overlaps"):

@@ -12,7 +12,7 @@ from tallyfold.plans.exports import export_csv
 from tallyfold.sources import scratch
 from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish_csv, publish_table, publish_table_once, publish_text
-from tests.support import assert_rows, table
+from tests.support import assert_rows, table, with_settings
 
 # Made up for the test: text that CSV writers and readers tend to damage.
 FRAGILE_TEXT = [
@@ -39,6 +39,12 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
     assert sorted(by_another_reader) == sorted([*expected, ["", "", ""], ["", "0.00", ""]])
 
 
+@pytest.mark.parametrize(("kind", "value"), [("string", "a"), ("int", 7)])
+def test_the_nulls_of_a_single_column_read_back(spark, tmp_path, kind, value):
+    rows = [(None,), (value,), (None,), (None,)]
+    assert_rows(export_csv(table(spark, f"only {kind}", rows), str(tmp_path / "out")), rows)
+
+
 def test_an_empty_table_still_gets_its_header(spark, tmp_path):
     nothing = table(spark, "line string", [])
     publish_csv(nothing, str(tmp_path / "one.csv"), single_file=True)
@@ -77,11 +83,21 @@ def test_locations_work_at_the_root_of_a_file_system(spark):
     assert root.contains(root / "a") and not (root / "a").contains(root / "ab")
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
-    stored = scratch.materialize(spark.range(3), "numbers")
-    shared = shared or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+def test_scratch_data_goes_to_the_shared_folder(spark, tmp_path):
+    with with_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with with_settings(spark, {scratch.SHARED_FOLDER_SETTING: tmp_path}):
+            stored = scratch.materialize(spark.range(3), "numbers")
+    assert all(str(tmp_path) in path for path in stored.inputFiles())
+
+
+def test_a_session_in_one_process_needs_no_shared_folder(spark):
+    with (
+        mock.patch.object(type(spark.conf), "get", return_value=None),
+        mock.patch.object(spark.sparkContext, "getCheckpointDir", return_value=None),
+        mock.patch.object(spark.sparkContext, "setCheckpointDir") as set_folder,
+    ):
+        path = scratch.scratch_path(spark, "numbers")
+    assert Location(spark, path).parent.exists() and not set_folder.called
 
 
 def test_a_scope_discards_only_its_own_scratch_data(spark):
@@ -95,9 +111,10 @@ def test_a_scope_discards_only_its_own_scratch_data(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.scratch_path(session, "anything")

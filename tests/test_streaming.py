@@ -1,15 +1,21 @@
 """Streams keep their tables current, and resume after a stop without losing or doubling rows."""
 
+import bz2
+import gzip
 import os
 import shutil
+from functools import partial
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyfold import settings
 from tallyfold.functions.money import as_doubles
+from tallyfold.plans.ingest import load_files
 from tallyfold.schemas import INVOICE_CHANGES, INVOICES, LEDGER_ENTRIES
 from tallyfold.sources.tables import read_table, table_path
 from tallyfold.streaming import balances, daily, inbox, live_report, open_items, results_sql
@@ -135,8 +141,9 @@ def test_each_arriving_file_loads_exactly_once(spark, tmp_path):
         with stop_after_writes(1):
             load()
     load()
-    write_files(folder, {"empty.csv": ""})
-    load()
+    for name in ("empty.csv", "later/also empty.csv"):
+        write_files(folder, {name: ""})
+        load()
 
     name = F.substring_index("file", "/", -1)
     assert_rows(
@@ -146,6 +153,7 @@ def test_each_arriving_file_loads_exactly_once(spark, tmp_path):
             ("sent again é.csv", 18, 0, 1762),
             ("large [1].csv", 54, 2, 3 * 1762),
             ("empty.csv", 0, 0, 0),
+            ("also empty.csv", 0, 0, 0),
         ],
     )
     assert spark.read.parquet(f"{job}/invoices").count() == 90
@@ -155,6 +163,31 @@ def test_each_arriving_file_loads_exactly_once(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10, 10**6])
+def test_neither_size_nor_codec_changes_what_loads(spark, tmp_path, whole_file_bytes):
+    # Made up for the test: two names in Latin-1, and one that really holds U+FFFD.
+    text = INVOICE_CSV.encode().rstrip() + "\n19,L1,\ufffd,1,ARAP,1\r".encode()
+    text += "20,L1,Müller,1,ARAP,1\r\n21,L1,Möller,1,ARAP,1,é\n".encode("latin-1")
+    zstandard = partial(pa.compress, codec="zstd", asbytes=True)
+    codecs = {"csv": bytes, "CSV": bytes, "export": bytes, "bz2": bz2.compress, "zstd": zstandard}
+    codecs |= dict.fromkeys(["gz", "gzip", "GZ"], gzip.compress)
+    folder, batch, job = (str(tmp_path / name) for name in ("inbox", "batch", "job"))
+    os.mkdir(folder)
+    for extension, compress in codecs.items():
+        Path(folder, f"a.csv.{extension}").write_bytes(compress(text))
+
+    with with_settings(spark, {settings.WHOLE_FILE_BYTES.key: whole_file_bytes}):
+        load_files(spark, folder, batch, by_header=True)
+        inbox.load_arrived(spark, folder, job)
+
+    def stored(path, *columns):
+        return spark.read.parquet(path).select(F.substring_index("file", ".", -1), *columns)
+
+    for rows, rejects in [(batch, f"{batch}.rejects"), (f"{job}/invoices", f"{job}/rejects")]:
+        assert_rows(stored(rows, "invoice_id"), product(codecs, map(str, range(1, 20))))
+        assert_rows(stored(rejects, "line_no", "reason"), product(codecs, [21, 22], ["bad_encoding"]))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     folder, job = tmp_path / "inbox", str(tmp_path / "job")
     folder.mkdir()
