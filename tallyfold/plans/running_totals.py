@@ -8,13 +8,12 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from tallyfold.functions.money import MONEY_TOTAL, total
 from tallyfold.operators.columns import union_by_name
-from tallyfold.operators.joins import rows_with_keys
 from tallyfold.operators.subtotals import TOTAL_LABEL, every_combination
 from tallyfold.plans import report
 from tallyfold.schemas import layout
-from tallyfold.sources.publish import publish_table_once
+from tallyfold.sources.locations import Location
+from tallyfold.sources.sorted_files import SortedFiles
 from tallyfold.sources.stored import KeyedTable, StoredTable
-from tallyfold.sources.tables import read_parquet
 
 MEASURE_TYPES = {"max_rating": IntegerType(), **dict.fromkeys(report.SUMS, MONEY_TOTAL)}
 
@@ -38,7 +37,7 @@ class RunningTotals(StoredTable):
 
     A sum can be taken back by subtraction, but a maximum cannot. So the rows are counted per
     rating, and the highest rating is the highest that still has rows. When an invoice goes, no
-    other invoice has to be read again.
+    other invoice has to be read again. The table is sorted by the last of its keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -48,7 +47,7 @@ class RunningTotals(StoredTable):
             has_open=BooleanType(),
             row_count=LongType(),
         )
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keys[-1:])
         self._keys = list(keys)
 
     def create(self, rows: DataFrame) -> None:
@@ -64,9 +63,8 @@ class RunningTotals(StoredTable):
     def totals(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row for each key that has rows left, with their ``row_count`` and measures."""
         # Every batch is already added up, so one shuffle by key can serve both aggregates.
-        stored = self._scan(self._with_base(self._runs(version)), keys).repartition(*self._keys)
         return (
-            self._merge(stored)
+            self._merge(self._stored(version, keys).repartition(*self._keys))
             .groupBy(*self._keys)
             .agg(
                 F.max("max_rating").alias("max_rating"),
@@ -75,6 +73,13 @@ class RunningTotals(StoredTable):
             )
         )
 
+    def _stored(self, version: int | None, keys: DataFrame | None = None) -> DataFrame:
+        base, runs = self._folders(version)
+        return self._files.read(base + runs, keys)
+
+    def _as_base(self, version: int) -> DataFrame:
+        return self._merge(self._stored(version))
+
     def _merge(self, batches: DataFrame) -> DataFrame:
         """Add up the rows of each key and rating, and drop those that cancel out."""
         return (
@@ -95,8 +100,8 @@ class StoredReport:
         rows = layout(
             grain=IntegerType(), **dict.fromkeys(report.DIMENSIONS, StringType()), **MEASURE_TYPES
         )
-        self._spark = spark
-        self._tiers_path = f"{path}/tiers"
+        self._tiers = SortedFiles(spark, _TIER_COUNTS, ["counter_party"])
+        self._tier_folder = Location(spark, path) / "tiers"
         self._pairs = RunningTotals(spark, f"{path}/pairs", report.PAIR)
         self._by_counterparty = KeyedTable(spark, f"{path}/rows", rows, ["counter_party"])
         self._across = RunningTotals(spark, f"{path}/subtotals", ["legal_entity", "tier"])
@@ -111,7 +116,7 @@ class StoredReport:
 
     def create(self, tiers: DataFrame, invoices: DataFrame | None = None) -> None:
         """Store the report of ``invoices``, or an empty one. Does nothing once it exists."""
-        publish_table_once(report.count_tiers(tiers).to(_TIER_COUNTS), self._tiers_path)
+        self._tiers.write_once(report.count_tiers(tiers), self._tier_folder)
         if invoices is not None:
             self._pairs.create(contributions(invoices))
             self._by_counterparty.create(self._rows_of(0))
@@ -140,9 +145,7 @@ class StoredReport:
 
     def _rows_of(self, version: int, counterparties: DataFrame | None = None) -> DataFrame:
         """The report's rows that name one of the counterparties, by default any."""
-        tiers = read_parquet(self._spark, _TIER_COUNTS, self._tiers_path)
-        if counterparties is not None:
-            tiers = rows_with_keys(tiers, counterparties)
+        tiers = self._tiers.read([self._tier_folder], counterparties)
         finest = report.finest_rows(self._pairs.totals(version, counterparties), tiers)
         sets = [kept for kept in every_combination(report.DIMENSIONS) if "counter_party" in kept]
         return report.add_subtotals(finest, sets)

@@ -48,6 +48,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other}/".startswith(str(self).rstrip("/") + "/")

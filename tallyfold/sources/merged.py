@@ -60,8 +60,8 @@ class MergedTable:
             self._is_deletion.eqNullSafe(True).alias("_deleted"),
             F.lit(False).alias("_is_stored"),
         )
-        # Any change beats a row that has had none, so the base need not be read.
-        stored = self._table.read(version - 1, changes.select(*columns(self._keys)), base=False)
+        # Any change beats a row that has had none, so the opening rows need not be read.
+        stored = self._table.read(version - 1, changes.select(*columns(self._keys)), opening=False)
         rivals = stored.withColumn("_is_stored", F.lit(True))
         precedence = ["_changed_at", "last_change_id", "_is_stored"]
         deciding = latest_per_key(incoming.unionByName(rivals), self._keys, precedence)

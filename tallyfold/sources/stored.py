@@ -6,7 +6,9 @@ A stored table is a set of folders that never change once they are there:
     batches/1-1     what each batch added; its number is the table's version
     batches/2-2
     batches/1-16    sixteen batches merged, then sixteen such runs, so a read opens few folders
+    base-32         the whole table at version 32, written when the batches had grown large
 
+Every folder is sorted by key, so looking up a batch's keys reads only the files that hold them.
 A folder appears by an atomic rename, and writing it again does nothing. A job that stopped part
 way therefore recovers by running the same version again. One job writes to a table at a time.
 """
@@ -21,21 +23,20 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyfold import settings
 from tallyfold.functions.columns import columns
-from tallyfold.operators.columns import conform, union_by_name
-from tallyfold.operators.joins import join, rows_with_keys
+from tallyfold.operators.columns import union_by_name
+from tallyfold.operators.joins import join
 from tallyfold.sources.locations import Location
-from tallyfold.sources.publish import publish_table_once
-from tallyfold.sources.tables import read_parquet
+from tallyfold.sources.sorted_files import SortedFiles
 
 
 class StoredTable(ABC):
     """The folder layout. A subclass says how the base and the batches add up to a table."""
 
-    def __init__(self, spark: SparkSession, path: str, stored_schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, sort_keys: Sequence[str]):
         self._spark = spark
-        self._base = Location(spark, path) / "base"
-        self._batches = self._base.parent / "batches"
-        self._stored_schema = stored_schema
+        self._root = Location(spark, path)
+        self._batches = self._root / "batches"
+        self._files = SortedFiles(spark, schema, sort_keys)
 
     def version(self) -> int:
         """The number of the latest batch, 0 before the first."""
@@ -43,39 +44,59 @@ class StoredTable(ABC):
 
     def was_created(self) -> bool:
         """Whether ``create`` has stored opening rows. A table may also start from nothing."""
-        return self._base.exists()
+        return self._base(0).exists()
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from. Does nothing once the table exists."""
         if self.version() == 0:
-            self._write(rows, self._base)
+            self._files.write_once(rows, self._base(0))
 
     def batch(self, version: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._scan([self._batches / f"{version}-{version}"])
+        return self._files.read([self._batches / f"{version}-{version}"])
 
     @abstractmethod
     def _merge(self, batches: DataFrame) -> DataFrame:
         """The fewest rows that have the same effect as those of several consecutive batches."""
 
+    @abstractmethod
+    def _as_base(self, version: int) -> DataFrame:
+        """The rows of a base that equals the whole table at this version."""
+
     def _append(self, version: int, rows: DataFrame) -> None:
         if not 1 <= version <= self.version() + 1:
             raise ValueError(f"Version {version} cannot follow {self.version()} in {self._batches}")
-        self._write(rows, self._batches / f"{version}-{version}")
+        self._files.write_once(rows, self._batches / f"{version}-{version}")
         length = factor = max(2, settings.BATCHES_PER_MERGE.of(self._spark))
-        while version % length == 0:
-            merged = self._merge(self._scan(self._runs(version, after=version - length)))
-            self._write(merged, self._batches / f"{version - length + 1}-{version}")
+        if version % factor == 0 and self._has_outgrown_base(version):
+            self._files.write_once(self._as_base(version), self._base(version))
+        while version % length == 0 and version - length >= self._base_version(version):
+            merged = self._merge(self._files.read(self._runs(version, after=version - length)))
+            self._files.write_once(merged, self._batches / f"{version - length + 1}-{version}")
             length *= factor
 
-    def _with_base(self, runs: Sequence[Location]) -> list[Location]:
-        return [self._base, *runs] if self.was_created() else list(runs)
+    def _has_outgrown_base(self, version: int) -> bool:
+        """A base is rewritten only after changes in proportion to it, so the cost evens out."""
+        base, runs = (sum(f.size() for f in folders) for folders in self._folders(version))
+        return 100 * runs >= settings.COMPACT_AT_PERCENT.of(self._spark) * base
+
+    def _folders(self, version: int | None) -> tuple[list[Location], list[Location]]:
+        """The base, if any, and the later runs that make up a version, by default the latest."""
+        version = self.version() if version is None else version
+        since = self._base_version(version)
+        return [self._base(since)] if since or self.was_created() else [], self._runs(version, since)
+
+    def _base(self, version: int) -> Location:
+        return self._root / (f"base-{version}" if version else "base")
 
-    def _runs(self, version: int | None, after: int = 0) -> list[Location]:
-        """Few folders that together hold the batches up to ``version``, by default the latest."""
-        starts = self._longest_runs(after)
-        last = max(starts, default=0) if version is None else version
-        runs = []
+    def _base_version(self, version: int) -> int:
+        """The latest version up to this one that has a base of its own."""
+        names = [re.fullmatch(r"base-(\d+)", name) for name in self._root.child_names()]
+        return max((int(name[1]) for name in names if name and int(name[1]) <= version), default=0)
+
+    def _runs(self, last: int, after: int) -> list[Location]:
+        """Few folders that together hold the batches after one version, up to another."""
+        starts, runs = self._longest_runs(after), []
         while last > after:
             runs.append(self._batches / f"{starts[last]}-{last}")
             last = starts[last] - 1
@@ -87,21 +108,13 @@ class StoredTable(ABC):
         runs = sorted(((int(name[1]), int(name[2])) for name in names if name), reverse=True)
         return {last: first for first, last in runs if first > after}
 
-    def _scan(self, folders: Sequence[Location], keys: DataFrame | None = None) -> DataFrame:
-        """The rows stored in the folders; with ``keys``, only theirs."""
-        rows = read_parquet(self._spark, self._stored_schema, *map(str, folders))
-        return rows if keys is None else rows_with_keys(rows, keys)
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        publish_table_once(conform(rows, self._stored_schema), str(folder))
-
 
 class KeyedTable(StoredTable):
     """A stored table in which a batch replaces all rows of the keys that it names."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         marks = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
-        super().__init__(spark, path, StructType([*schema, *marks]))
+        super().__init__(spark, path, StructType([*schema, *marks]), keys)
         self._keys = list(keys)
 
     def replace(self, version: int, rows: DataFrame, removed: Column | None = None) -> None:
@@ -115,22 +128,25 @@ class KeyedTable(StoredTable):
         self.replace(version, union_by_name([rows, cleared]), removed=F.col("_removed"))
 
     def read(
-        self, version: int | None = None, keys: DataFrame | None = None, base: bool = True
+        self, version: int | None = None, keys: DataFrame | None = None, opening: bool = True
     ) -> DataFrame:
         """The table at a version, by default the latest.
 
-        With ``keys``, only their rows. Without ``base``, only rows that came from a batch.
+        With ``keys``, only their rows. Without ``opening``, those from ``create`` may be left out.
         """
-        runs = self._runs(version)
-        folders = self._with_base(runs) if base else runs
-        rows = self._scan(folders, keys)
+        base, runs = self._folders(version)
+        folders = [folder for folder in base if opening or folder.name != "base"] + runs
+        rows = self._files.read(folders, keys)
         if len(folders) > 1:
-            rows = self._newest(rows, self._scan(runs))
+            rows = self._newest(rows, self._files.read(runs, keys))
         return rows.where(~F.col("_removed").eqNullSafe(True)).drop("_version", "_removed")
 
     def _merge(self, batches: DataFrame) -> DataFrame:
         return self._newest(batches, batches)
 
+    def _as_base(self, version: int) -> DataFrame:
+        return self.read(version)
+
     def _newest(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
         newest = batches.groupBy(*columns(self._keys)).agg(F.max("_version").alias("_newest"))
         # Base rows have no version, so they stay exactly where no batch names their key.

@@ -37,9 +37,10 @@ def start_open_items(
     table = stored_open_items(invoices.sparkSession, folder)
 
     def store(changed: DataFrame, version: int) -> None:
-        # Most numbers balance within one batch. They were never stored, and need no removal.
-        was_open = table.read(version - 1).select("invoice_id", F.lit(True).alias("was_open"))
+        stored = table.read(version - 1, changed.select("invoice_id"))
+        was_open = stored.select("invoice_id", F.lit(True).alias("was_open"))
         marked = changed.join(was_open, "invoice_id", "left")
+        # Most numbers balance within one batch. They were never stored, and need no removal.
         news = marked.where(is_unbalanced() | F.col("was_open"))
         table.replace(version, news, removed=~is_unbalanced())
 

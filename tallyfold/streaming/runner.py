@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyfold import settings
 from tallyfold.sources.locations import literal_pattern
+from tallyfold.sources.scratch import materialize, scratch_scope
 from tallyfold.sources.stored import KeyedTable
 
 # By default a file source ignores a new file that is dated over a week before the newest it knows.
@@ -63,7 +64,9 @@ def start_aggregate(
 
     def store_once(rows: DataFrame, version: int) -> None:
         if version > table.version():
-            store(rows, version)
+            # Each use of the batch itself would run the state's update again.
+            with scratch_scope(rows.sparkSession):
+                store(materialize(rows, "changed"), version)
         else:
             # The table has this batch from before a stop, but the state must still take it in.
             rows.write.format("noop").mode("append").save()

@@ -30,12 +30,16 @@ def delete(change_id, day, invoice_id):
     return (change_id, "delete", invoice_id, *[None] * 5, on_day(day), on_day(28))
 
 
-def test_a_keyed_table_reads_every_version_from_few_folders(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("compact_at", "folders"), [(10**6, {"base", "1-4", "5-6"}), (0, {"base-6"})]
+)
+def test_a_keyed_table_reads_every_version_from_few_folders(spark, tmp_path, compact_at, folders):
     schema = StructType.fromDDL("k int, v int")
     stored, random = KeyedTable(spark, str(tmp_path), schema, ["k"]), Random(0)
     states = [{key: 0 for key in [None, *range(6)]}]
     stored.create(table(spark, schema, states[0].items()))
-    with with_settings(spark, {settings.BATCHES_PER_MERGE.key: 2}):
+    merging = {settings.BATCHES_PER_MERGE.key: 2, settings.COMPACT_AT_PERCENT.key: compact_at}
+    with with_settings(spark, merging):
         for version in range(1, 7):
             keys = random.sample([None, *range(9)], 3)
             batch = {key: random.choice([None, version]) for key in keys}
@@ -44,7 +48,20 @@ def test_a_keyed_table_reads_every_version_from_few_folders(spark, tmp_path):
 
     for version, state in enumerate(states):
         assert_rows(stored.read(version), [item for item in state.items() if item[1] is not None])
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"base", "1-4", "5-6"}
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == folders
+
+
+def test_a_small_batch_reads_only_its_files_and_leaves_the_base(spark, as_if_large, tmp_path):
+    def files_read(rows):
+        return sum("/base/" in path for path in rows.inputFiles())
+
+    invoices = invoice_table(spark, str(tmp_path / "my [book]"))
+    invoices.create(table(spark, INVOICES, [(n, *INVOICE_ROWS[0][1:]) for n in range(2000)]))
+    for number in (7, 1234):
+        invoices.merge(table(spark, INVOICE_CHANGES, [update(number, 1, number), delete(1, 1, -1)]))
+    _, replaced = invoices.effect(2)
+    assert_rows(replaced.select("invoice_id"), [(1234,)])
+    assert files_read(replaced) == 1 and files_read(invoices.read()) >= 40
 
 
 def test_a_version_is_written_once_and_in_order(spark, tmp_path):
@@ -59,12 +76,12 @@ def test_a_version_is_written_once_and_in_order(spark, tmp_path):
         stored.replace(3, table(spark, schema, [(1, 3)]))
 
 
-def test_late_and_repeated_changes_do_no_harm(spark, tmp_path):
+def test_late_and_repeated_changes_do_no_harm(spark, at_any_size, tmp_path):
     invoices = invoice_table(spark, str(tmp_path))
     invoices.create(table(spark, INVOICES, INVOICE_ROWS[:3] * 2))
     newer = table(spark, INVOICE_CHANGES, [delete(5, 9, 1), update(6, 9, 2, value=6)])
     older = [update(7, 8, 1), update(4, 9, 2), update(8, None, 2), update(9, None, 77, value=9)]
-    for batch in (newer, table(spark, INVOICE_CHANGES, older), newer):
+    for batch in [newer, table(spark, INVOICE_CHANGES, older)] * 2:
         invoices.merge(batch)
     assert_rows(
         invoices.read(),
