@@ -1,9 +1,9 @@
 """Following parent links to any depth, through data that may have cycles and several parents.
 
 Both operators take ``links``, a table of ``node`` and ``parent``. Rows with a null or with two
-equal names are no links, but still name nodes. They work by pointer doubling: each pass looks
-twice as far up as the one before, so a chain of a million links takes twenty passes, and a pass
-holds one row per node. Every pass is stored in the shared folder.
+equal names are no links, but still name nodes. Long chains are followed by pointer doubling: each
+pass looks twice as far up as the one before, so a chain of a million links takes twenty passes, and
+a pass holds one row per node. Every pass is stored in the shared folder.
 """
 
 from collections.abc import Mapping
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import columns, row_struct
 from tallyfold.operators.columns import union_by_name
+from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import anti_join, join, semi_join
+from tallyfold.operators.reachability import totals_by_ranges
+from tallyfold.operators.skew import rows_per_task
 from tallyfold.operators.subtotals import Measure, over_parts
 from tallyfold.sources.scratch import materialize
 
@@ -33,13 +36,38 @@ def family_totals(links: DataFrame, own: DataFrame, measures: Mapping[str, Measu
     ``own`` has at most one row per node, with that node's own measures. A family is the node and
     every node from which some chain of links leads to it, each counted once.
 
-    Listing every member of every family would be quadratic in a long chain or a large cycle. So
-    the graph is cut into trees at the forks, the nodes with several parents. Inside a tree, totals
+    Listing every member of every family would be quadratic in a long chain or a large cycle. A
+    connected group that a count shows to fit one task is described by ranges instead, however
+    tangled it is. Larger groups are followed by doubling.
+    """
+    real = materialize(_real_links(links).distinct(), "links")
+    groups = connected_components(real.toDF("a", "b")).toDF("node", "group")
+    grouped = materialize(join(real, groups, ["node"], hot="left"), "grouped-links")
+    # A link costs a task about as much as ten ordinary rows.
+    large = grouped.groupBy("group").count().where(F.col("count") > rows_per_task(real) // 10)
+    large = materialize(large, "large-groups")
+    totals = totals_by_ranges(anti_join(grouped, large, ["group"]), own, measures)
+    if not large.isEmpty():
+        large_links = materialize(semi_join(grouped, large, ["group"]).drop("group"), "links")
+        totals = totals.unionByName(_totals_by_doubling(large_links, own, measures))
+
+    names = links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+    unlinked = anti_join(names.join(own, "node", "full").dropna(subset="node"), groups, ["node"])
+    alone = unlinked.groupBy("node").agg(F.count("*").alias("members"), *over_parts(measures))
+    return totals.unionByName(alone)
+
+
+def _totals_by_doubling(
+    links: DataFrame, own: DataFrame, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """``family_totals`` for the nodes that the links name.
+
+    The graph is cut into trees at the forks, the nodes with several parents. Inside a tree, totals
     are simply handed upwards. Only a fork is paired with each node above it, which then counts
     the fork's whole tree once.
     """
     measures = {"members": Measure(F.count("*"), F.sum), **measures}
-    nodes = materialize(_parent_range(union_by_name([links, own.select("node")])), "nodes")
+    nodes = materialize(_parent_range(links), "nodes")
     is_fork = F.col("least_parent") != F.col("greatest_parent")
     climb = _Climb(nodes.select("node", F.when(~is_fork, F.col("least_parent")).alias("parent")))
     placed = materialize(
@@ -160,12 +188,18 @@ def _entry_points(fork_links: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _closure(steps: DataFrame) -> DataFrame:
-    """Each ``fork`` with every ``top`` that steps lead to. Chains double until none is new."""
-    known, size = materialize(steps.distinct(), "reached"), 0
-    while (new_size := known.count()) > size:
-        known = materialize(known.unionByName(_chained(known, known)).distinct(), "reached")
-        size = new_size
-    return known
+    """Each ``fork`` with every ``top`` that steps lead to.
+
+    Pass k knows the pairs that are under 2**k steps apart, and extends only those that are exactly
+    so far apart. Along a chain, each pair is thus found once.
+    """
+    nearer, farthest = steps.limit(0), materialize(steps.distinct(), "farthest")
+    while not farthest.isEmpty():
+        extended = union_by_name([nearer, farthest, _chained(farthest, nearer)])
+        nearer = materialize(extended.distinct(), "reached")
+        doubled = _chained(farthest, farthest).distinct().join(nearer, ["fork", "top"], "anti")
+        farthest = materialize(doubled, "farthest")
+    return nearer
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tallyfold.operators.components import connected_components
 from tallyfold.operators.hierarchy import family_totals, resolve_tops
 from tallyfold.operators.subtotals import highest, summed
 from tests.support import assert_rows, table
@@ -63,31 +64,53 @@ def test_tops(spark, links):
     assert_rows(tops, [(node, *walk(node)) for node in parents])
 
 
-@pytest.mark.parametrize(
-    ("shape", "large"), [*((shape, False) for shape in SHAPES), ("tangles", True)]
-)
-def test_each_member_counts_once(spark, request, shape, large):
-    if large:
-        request.getfixturevalue("as_if_large")
-    random, parents = Random(0), {**parents_of(SHAPES[shape]), "unlinked": set()}
+def test_components_of_a_sorted_chain_a_star_and_a_ring(spark, as_if_large):
+    links = [(n, n + 1) for n in range(200)] + [(1000, 900 + n) for n in range(100)]
+    links += [(2000 + n, 2000 + (n + 7) % 50) for n in range(50)]
+    found = defaultdict(set)
+    for node, label in connected_components(table(spark, "a long, b long", links)).collect():
+        found[label].add(node)
+    expected = [range(201), range(900, 1001), range(2000, 2050)]
+    assert sorted(found.values(), key=min) == list(map(set, expected))
+
+
+def test_each_member_counts_once(spark, at_any_size):
+    assert_totals_equal_a_walk(spark, SHAPES["chains and cycles"] + SHAPES["tangles"])
+
+
+def test_a_lone_cycle(spark, at_any_size):
+    assert_totals_equal_a_walk(spark, SHAPES["only a cycle"])
+
+
+def test_long_chains_in_which_everyone_has_two_owners(spark):
+    names = [f"n{number}" for number in Random(0).sample(range(5002), 5002)]
+    skipping = [(names[n], names[n + step]) for n in range(5000) for step in (1, 2)]
+    ladder = [(f"{a}{n}", f"{b}{n + 1}") for n in range(500) for a in "ab" for b in "ab"]
+    comb = [(f"c{n}", owner) for n in range(1000) for owner in (f"c{n + 1}", f"tooth{n}")]
+    assert_totals_equal_a_walk(spark, skipping + ladder + comb)
+
+
+def assert_totals_equal_a_walk(spark, links: list[tuple]) -> None:
+    random, parents = Random(0), {**parents_of(links), "unlinked": set()}
     own = {node: random.randrange(-99, 999) for node in parents if random.random() < 0.8}
     own["unlinked"] = 5
 
-    families = defaultdict(set)
-    for member in parents:
-        waiting = [member]
+    children, expected = defaultdict(list), []
+    for node, owners in parents.items():
+        for owner in owners:
+            children[owner].append(node)
+    for node in parents:
+        family, waiting = set(), [node]
         while waiting:
-            node = waiting.pop()
-            if member not in families[node]:
-                families[node].add(member)
-                waiting += parents[node]
-    expected = []
-    for node, family in families.items():
+            member = waiting.pop()
+            if member not in family:
+                family.add(member)
+                waiting += children[member]
         values = [own[member] for member in family if member in own]
         expected.append((node, len(family), sum(values), max(values, default=None)))
 
     totals = family_totals(
-        table(spark, "node string, parent string", SHAPES[shape]),
+        table(spark, "node string, parent string", links),
         table(spark, "node string, total long, peak int", [(n, v, v) for n, v in own.items()]),
         {"total": summed("total"), "peak": highest("peak")},
     )
