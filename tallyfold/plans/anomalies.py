@@ -1,12 +1,13 @@
 """Finding invoices that depart from their counterparty's habits, for review before reporting.
 
-An invoice's value and rating are held against the other invoices of its counterparty, so a large
-error cannot pass by dragging the average along. Where those are few, the habits of the whole tier
-fill in. Each departure is scored as a surprise, the negative logarithm of how likely it was, so
-that values, ratings and legal entities are on one scale and add up.
+An invoice is held against the other invoices of its counterparty, so an error cannot pass by
+dragging the average along. Where those are few, wider habits fill in: the tier's for values and
+ratings, and everyone's for legal entities and signs. Each departure is scored as a surprise, the
+logarithm of how much less likely it was than the usual, so that all four are on one scale and add
+up.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import computed_once, named
@@ -27,19 +28,41 @@ TIER_SPREAD_WEIGHT = 10
 # The least variance assumed, so that a counterparty whose invoices are all alike may still vary.
 MIN_VARIANCE = 0.1
 
+# How many of a counterparty's own invoices everyone's choices may be worth. The weight that best
+# predicts each invoice from the others is taken: a low one if counterparties keep to their habits.
+CHOICE_WEIGHTS = [4.0**power for power in range(-4, 2)]
+
 _TRAITS = ("size", "grade")
 
 
 def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Each invoice that names a counterparty, with what was usual, a ``score`` and a ``reason``.
+    """Every invoice with what was usual, a ``score`` and a ``reason``.
 
-    The reason is ``value``, ``rating`` or ``legal_entity``. A rating off the scale is always enough
-    for a review.
+    The reason is ``value``, ``rating``, ``legal_entity`` or ``sign``. A rating off the scale is
+    always enough for a review. An invoice without a counterparty is held against everyone's habits.
     """
-    rows = invoices.dropna(subset="counter_party").withColumns(
-        {"size": log_size(), "grade": valid_rating().cast("double")}
+    rows = invoices.withColumns(
+        {
+            "size": log_size(),
+            "grade": valid_rating().cast("double"),
+            "is_credit": (F.col("value") < 0).eqNullSafe(True),
+        }
+    )
+    moments = {}
+    for trait in _TRAITS:
+        moments[f"{trait}_count"] = F.count(trait)
+        moments[f"{trait}_sum"] = F.sum(trait)
+        moments[f"{trait}_squares"] = F.sum(F.col(trait) * F.col(trait))
+    # A counterparty has two rows per legal entity here at most, however many invoices it has.
+    kinds = rows.groupBy(*PAIR, "is_credit").agg(F.count("*").alias("rows"), *named(moments))
+    kinds = materialize(kinds, "kinds")
+    habits = materialize(
+        _with_choice_odds(_with_choice_odds(kinds, kinds, "legal_entity"), kinds, "is_credit")
+        .withColumns({name: F.sum(name).over(_by_counterparty()) for name in moments})
+        .withColumn("share", F.col("rows") / F.sum("rows").over(_by_counterparty()))
+        .join(least_tiers(tiers), "counter_party", "left"),
+        "habits",
     )
-    habits = materialize(_counterparty_habits(rows, tiers), "habits")
     tier_habits = materialize(_tier_habits(habits), "tier-habits")
 
     usual_size, size_surprise = _against_the_others("size")
@@ -48,9 +71,10 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     surprises = {
         "value": size_surprise,
         "rating": F.when(is_off_scale, REVIEW_SCORE).otherwise(grade_surprise),
-        "legal_entity": -F.log("entity_share"),
+        "legal_entity": F.log(1 / F.col("legal_entity_odds")),
+        "sign": F.log(1 / F.col("is_credit_odds")),
     }
-    with_habits = join(rows, habits, ["counter_party", "legal_entity"], hot="left")
+    with_habits = join(rows, habits, [*PAIR, "is_credit"], hot="left")
     scored = join(with_habits, tier_habits, ["tier"], hot="left").withColumn(
         "surprises", computed_once(F.struct(*named(surprises)))
     )
@@ -62,7 +86,7 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
         "tier",
         F.round(F.expm1(usual_size), 2).alias("usual_value"),
         F.round(usual_grade, 2).alias("usual_rating"),
-        "entity_share",
+        F.col("legal_entity_odds").alias("entity_odds"),
         (F.rint(sum(parts.values()) * 1e4) / 1e4).alias("score"),
         F.coalesce(*reasons).alias("reason"),
     )
@@ -82,33 +106,48 @@ def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_unusual(*read_tables(spark, data_dir, "invoices", "tiers"))
 
 
-def _counterparty_habits(rows: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per legal entity and counterparty: the ``entity_share``, and the counterparty's moments."""
-    moments = {}
-    for trait in _TRAITS:
-        moments[f"{trait}_count"] = F.count(trait)
-        moments[f"{trait}_sum"] = F.sum(trait)
-        moments[f"{trait}_squares"] = F.sum(F.col(trait) * F.col(trait))
-    # A counterparty has one row per legal entity here, however many invoices it has.
-    counterparty = Window.partitionBy("counter_party")
-    return (
-        rows.groupBy(*PAIR)
-        .agg(F.count("*").alias("rows"), *named(moments))
-        .select(
-            *PAIR,
-            (F.col("rows") / F.sum("rows").over(counterparty)).alias("entity_share"),
-            *[F.sum(name).over(counterparty).alias(name) for name in moments],
+def _by_counterparty(*others: str) -> WindowSpec:
+    return Window.partitionBy("counter_party", *others)
+
+
+def _own(figure: Column) -> Column:
+    """A figure from the counterparty's other invoices. Those without a counterparty share none."""
+    return F.when(F.col("counter_party").isNotNull(), figure).otherwise(0)
+
+
+def _with_choice_odds(habits: DataFrame, kinds: DataFrame, choice: str) -> DataFrame:
+    """Add ``<choice>_odds``: how likely the choice was, against the counterparty's commonest."""
+    total = kinds.agg(F.sum("rows")).first()[0] or 1
+    # Without the invoice itself, a choice that nobody else has made counts as half an invoice.
+    overall = kinds.groupBy(choice).agg(((F.sum("rows") - 0.5) / total).alias("overall"))
+    overall = materialize(overall, "choices")
+
+    def counted(table: DataFrame) -> DataFrame:
+        return join(table, overall, [choice], hot="left").withColumns(
+            {
+                "alike": _own(F.sum("rows").over(_by_counterparty(choice)) - 1),
+                "others": _own(F.sum("rows").over(_by_counterparty()) - 1),
+            }
         )
-        .join(least_tiers(tiers), "counter_party", "left")
-    )
+
+    def chance(weight: float) -> Column:
+        return (F.col("alike") + weight * F.col("overall")) / (F.col("others") + weight)
+
+    fits = [F.sum(F.col("rows") * F.log(chance(weight))) for weight in CHOICE_WEIGHTS]
+    _, weight = max(zip((fit or 0 for fit in counted(kinds).agg(*fits).first()), CHOICE_WEIGHTS))
+    odds = chance(weight) / F.max(chance(weight)).over(_by_counterparty())
+    return counted(habits).withColumn(f"{choice}_odds", odds).drop("overall", "alike", "others")
 
 
 def _tier_habits(habits: DataFrame) -> DataFrame:
-    """Per tier and trait: the mean of its counterparties' means, and the variance within them."""
+    """Per tier and trait: the mean of its counterparties' means, and the variance within them.
+
+    The null tier stands for all counterparties together.
+    """
 
     def ratio(numerator: Column, denominator: Column) -> Column:
-        # A counterparty's entity shares add up to 1, so weighting by them counts it once.
-        share = F.col("entity_share")
+        # The shares of a counterparty's rows add up to 1, so weighting by them counts it once.
+        share = F.col("share")
         return F.try_divide(F.sum(numerator * share), F.sum(denominator * share))
 
     figures = {}
@@ -117,15 +156,17 @@ def _tier_habits(habits: DataFrame) -> DataFrame:
         mean, has_mean = F.try_divide(total, count), F.signum(count)
         figures[f"{trait}_tier_mean"] = ratio(mean, has_mean)
         figures[f"{trait}_tier_variance"] = ratio(squares - total * mean, count - has_mean)
-    return habits.groupBy("tier").agg(*named(figures))
+    peers = F.explode(F.array_distinct(F.array("tier", F.lit(None))))
+    known = habits.dropna(subset="counter_party")
+    return known.withColumn("tier", peers).groupBy("tier").agg(*named(figures))
 
 
 def _against_the_others(trait: str) -> tuple[Column, Column]:
     """The trait's usual level without this invoice, and the surprise of this invoice's level."""
     count, total, squares = _moments(trait)
     own = F.coalesce(trait, F.lit(0.0))
-    count = count - F.col(trait).isNotNull().cast("int")
-    total, squares = F.coalesce(total - own, F.lit(0.0)), squares - own * own
+    count = _own(count - F.col(trait).isNotNull().cast("int"))
+    total, squares = _own(F.coalesce(total - own, F.lit(0.0))), _own(squares - own * own)
 
     usual = (total + TIER_MEAN_WEIGHT * F.col(f"{trait}_tier_mean")) / (count + TIER_MEAN_WEIGHT)
     scatter = F.coalesce(squares - F.try_divide(total * total, count), F.lit(0.0))

@@ -115,12 +115,32 @@ def test_planted_errors_head_the_review_list(spark):
     assert_rows(ranked.select("invoice_id", "reason"), [(row[0], why) for row, why in planted])
 
 
+def test_a_wrong_entity_or_sign_shows_for_counterparties_of_any_size(spark):
+    # Made up for the test: each counterparty keeps to one entity, but every tenth has two.
+    random, rows = Random(0), []
+    sizes = [25, 25, 100, 100, 500, 500, *[25] * 300]
+    for party, size in enumerate(sizes):
+        for _ in range(size):
+            entity = f"L{party % 3 + (party % 10 == 9) * random.randrange(2)}"
+            value = Decimal(round(random.lognormvariate(6, 0.5)))
+            rows.append((len(rows), entity, f"C{party}", random.choice([3, 4]), "ARAP", value))
+    planted = {(-n, f"L{(n + 1) % 3}", f"C{n}", 3, "ARAP", 400): "legal_entity" for n in (0, 2, 4)}
+    planted |= {(-n, f"L{n % 3}", f"C{n}", 3, "ARAP", -400): "sign" for n in (1, 3, 5)}
+    planted |= {(-6, "L1", None, 3, "ARAP", 10**12): "value", (-7, "L1", None, 99, "", 400): "rating"}
+    invoices = table(spark, INVOICES, [*rows, *planted, (-8, "L1", None, 3, "ARAP", 400)])
+    ranked = anomalies.rank_unusual(invoices, table(spark, TIERS, [])).collect()
+    listed = {row[1:7]: row.reason for row in ranked}
+    assert planted.items() <= listed.items()
+    assert len(listed) - len(planted) <= len(rows) / 1000
+    assert all(row.invoice_id != -8 for row in ranked)
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
 def test_the_review_list_is_every_high_score_in_order(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     scores = [row.score for row in anomalies.score_invoices(invoices, tiers).collect()]
-    assert len(scores) == invoices.dropna(subset="counter_party").count()
+    assert len(scores) == invoices.count()
     assert all(0 <= score < 10**6 for score in scores)
     high = sorted((score for score in scores if score >= anomalies.REVIEW_SCORE), reverse=True)
     ranked = anomalies.unusual_invoices(spark, data_dir)
