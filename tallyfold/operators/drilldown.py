@@ -13,6 +13,7 @@ from tallyfold.functions.money import total
 from tallyfold.operators.subtotals import (
     copy_into_sets,
     grain_bit,
+    grain_of,
     grouping_sets,
     kept_in,
     with_labels,
@@ -20,6 +21,8 @@ from tallyfold.operators.subtotals import (
 from tallyfold.sources.scratch import materialize
 from tallyfold.sources.tables import literal_table
 
+REST_LABEL = "Rest"
+
 
 def drill_down(
     leaves: DataFrame,
@@ -28,7 +31,7 @@ def drill_down(
     size: Column,
     carried: Sequence[str] = (),
     coverage: float = 0.8,
-    max_cells: int = 10,
+    max_cells: int = 20,
     min_share: float = 0.005,
 ) -> DataFrame:
     """Pick cells of any grain, one by one, until they hold ``coverage`` of a non-negative amount.
@@ -38,20 +41,30 @@ def drill_down(
     concentrated: the one with the greatest p * log(p / q), for its shares p of the remaining amount
     and q of the remaining size. So a broad cell wins only if the amount really is spread all over
     it. Its leaves are then set aside, and no two cells' figures overlap. A cell with less than
-    ``min_share`` of the whole amount is no explanation.
+    ``min_share`` of the whole amount is no explanation. Nor is a broad cell whose amount sits in a
+    minority of its leaves, few enough to be named one by one.
 
-    Returns the labelled cells with their ``step``, the totals of the ``carried`` columns, their
-    ``amount``, and its ``share`` and ``cumulative_share`` of the whole.
+    Returns the labelled cells with their ``step``, the totals of the ``carried`` columns, how many
+    of their ``finest_cells`` are ``affected_cells``, their ``amount``, and its ``share`` and
+    ``cumulative_share`` of the whole. Whatever they leave is a last row, labelled ``Rest``.
     """
-    leaves = materialize(leaves.withColumns({"amount": amount, "_size": size}), "leaves")
-    sums = [total(column(name)).alias(name) for name in [*carried, "amount", "_size"]]
+    figures = {
+        "finest_cells": F.lit(1),
+        "affected_cells": (amount > 0).cast("int"),
+        "amount": amount,
+        "_size": size,
+    }
+    leaves = materialize(leaves.withColumns(figures), "leaves")
+    sums = [total(column(name)).alias(name) for name in [*carried, *figures]]
     whole = leaves.agg(*sums).first()
     matters = (F.col("amount") > 0) & (F.col("amount") >= min_share * float(whole["amount"]))
     remaining = _pool_minor_values(leaves, dimensions, sums, matters)
 
     def candidates() -> DataFrame:
         in_sets = copy_into_sets(remaining, dimensions).where(~_is_pooled_in(F.col("grain")))
-        return in_sets.groupBy("grain", *columns(dimensions)).agg(*sums).where(matters)
+        affected = F.col("affected_cells")
+        locates = (affected > max_cells) | (2 * affected > F.col("finest_cells"))
+        return in_sets.groupBy("grain", *columns(dimensions)).agg(*sums).where(matters & locates)
 
     steps = []
     amount_left, size_left = whole["amount"], whole["_size"]
@@ -70,6 +83,11 @@ def drill_down(
         in_cell = [column(name).eqNullSafe(cell[name]) for name in kept_in(cell.grain, dimensions)]
         remaining = remaining.where(~reduce(and_, in_cell) | _is_pooled_in(cell.grain))
 
+    everything = grain_of([], dimensions)
+    if amount_left > 0:
+        rest = (everything, *[None] * len(dimensions), *remaining.agg(*sums).first())
+        steps.append((len(steps) + 1, *rest, float(amount_left / whole["amount"]), 1.0))
+
     schema = StructType(
         [
             StructField("step", IntegerType()),
@@ -78,7 +96,9 @@ def drill_down(
             StructField("cumulative_share", DoubleType()),
         ]
     )
-    return with_labels(literal_table(leaves.sparkSession, steps, schema).drop("_size"), dimensions)
+    cells = with_labels(literal_table(leaves.sparkSession, steps, schema).drop("_size"), dimensions)
+    rest_label = F.when(F.col("grain") == everything, REST_LABEL)
+    return cells.withColumns({name: F.coalesce(rest_label, column(name)) for name in dimensions})
 
 
 def _pool_minor_values(

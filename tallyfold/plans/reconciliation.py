@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.money import as_doubles, nan_to_null, to_money
+from tallyfold.functions.money import MONEY_TOTAL, as_doubles, nan_to_null, to_money
 from tallyfold.operators import compare
 from tallyfold.operators.columns import rename_columns
 from tallyfold.operators.drilldown import drill_down
@@ -129,20 +129,43 @@ def match_renumbered_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("invoice_id", "doc_no", *CELL, "value")
 
 
-def explain_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few cells, at any subtotal level, that explain most of the systems' disagreement.
+def explain_differences(rows: DataFrame) -> DataFrame:
+    """The few cells, at any subtotal level, that explain most of what ``both_systems`` disagree on.
 
-    Disagreement is the size of the gap in each finest cell, added up, so that errors in opposite
-    directions do not hide each other. Each row's figures leave out what earlier rows explain.
+    A finest cell's disagreement is the size of its gap or, if that is more, its surplus rows at the
+    mean size of an amount. So rows without amounts are explained too, and errors in opposite
+    directions do not hide each other. Each row's figures leave out what earlier rows explain, and
+    a last row holds the rest.
     """
-    rows = both_systems(*_systems(spark, data_dir))
+    magnitude = F.abs("value")
+    leaves = rows.groupBy(*CELL).agg(
+        *over_rows(side_measures("gap")),
+        F.sum(magnitude).alias("_volume"),
+        F.count(magnitude).alias("_amounts"),
+    )
+    leaves = materialize(leaves, "leaves")
+    volume, amounts = leaves.agg(F.sum("_volume"), F.sum("_amounts")).first()
+    row_worth = max(round(volume / amounts), 1) if amounts else 1
+    surplus = F.abs(F.col("invoice_rows") - F.col("ledger_rows")).cast("decimal(18,0)") * row_worth
     explained = drill_down(
-        rows.groupBy(*CELL).agg(*over_rows(side_measures("gap"))),
+        leaves,
         CELL,
-        amount=F.abs("gap"),
+        amount=F.greatest(F.abs("gap"), surplus.cast(MONEY_TOTAL)),
         size=F.col("invoice_rows") + F.col("ledger_rows"),
         carried=["invoice_rows", "ledger_rows", "gap"],
     )
     return explained.withColumnRenamed("amount", "disagreement").withColumns(
         as_doubles("gap", "disagreement")
     )
+
+
+def explain_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the invoices and the ledger disagree, in totals or in row counts, as a few cells."""
+    return explain_differences(both_systems(*_systems(spark, data_dir)))
+
+
+def explain_migration_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices of the invoices that a migration has lost, doubled or altered."""
+    invoices, migrated = read_tables(spark, data_dir, "invoices", "migrated_ledger")
+    ledger_names = {name: in_ledger for in_ledger, name in LEDGER_TO_INVOICE_NAMES.items()}
+    return explain_differences(both_systems(invoices, rename_columns(migrated, ledger_names)))

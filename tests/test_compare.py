@@ -100,7 +100,8 @@ def test_drilling_down_finds_planted_faults_at_their_own_level(spark, tmp_path):
     write_parquet(tmp_path / "invoices.parquet", INVOICES, invoices)
     write_parquet(tmp_path / "ledger_entries.parquet", LEDGER_ENTRIES, ledger)
 
-    steps = reconciliation.explain_report_differences(spark, str(tmp_path)).collect()
+    *steps, rest = reconciliation.explain_report_differences(spark, str(tmp_path)).collect()
+    assert rest[:5] == (4, 7, "Rest", "Rest", "Rest")
     assert {step[1:5]: step.gap > 0 for step in steps} == {
         (2, None, "Total", "ACCR"): False,
         (0, "L2", "C7", "ARAP"): True,
@@ -110,20 +111,54 @@ def test_drilling_down_finds_planted_faults_at_their_own_level(spark, tmp_path):
     assert steps[-1].cumulative_share > 0.99
 
 
+def explain_surplus(spark, surplus):
+    statuses = ["ARAP", "ACCR", "PAID"]
+    rows = [(n, f"L{n % 7}", f"C{n % 400}", 1, statuses[n % 3], 100) for n in range(4000)]
+    systems = table(spark, INVOICES, rows), table(spark, LEDGER_ENTRIES, rows + surplus)
+    return reconciliation.explain_differences(reconciliation.both_systems(*systems)).collect()
+
+
+def test_surplus_rows_without_amounts_are_explained(spark):
+    (step,) = explain_surplus(spark, [(None, "L1", "C1", 1, "ACCR", None)] * 500)
+    assert step[1:5] == (0, "L1", "C1", "ACCR")
+    assert (step.ledger_rows - step.invoice_rows, step.gap, step.share) == (500, 0, 1)
+
+
+def test_isolated_faults_are_named_one_by_one(spark):
+    *steps, rest = explain_surplus(spark, [(None, "L1", f"C{n}", 1, "PAID", 900) for n in range(20)])
+    assert {(step.grain, step.affected_cells) for step in steps} == {(0, 1)}
+    assert len(steps) >= 16 and len(steps) + rest.affected_cells == 20
+
+
+def test_a_migration_is_explained_by_broad_slices(spark, medium_tables):
+    *steps, _ = reconciliation.explain_migration_faults(spark, medium_tables).collect()
+    assert steps[-1].cumulative_share >= 0.8
+    assert any(step.affected_cells > max(20, step.finest_cells / 2) for step in steps)
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
 def test_explained_figures_add_up_without_overlap(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     with duckdb_over(data_dir) as connection:
         leaves = connection.sql(f"FROM ({UNBALANCED_CELLS}) WHERE grain = 0")
         leaves = [dict(zip(leaves.columns, row)) for row in leaves.fetchall()]
-    whole = sum(abs(leaf["gap"]) for leaf in leaves)
+    rows = reconciliation.both_systems(*read_tables(spark, data_dir, "invoices", "ledger_entries"))
+    amounts = [abs(value) for (value,) in rows.select("value").dropna().collect()]
+    row_worth = round(sum(amounts) / max(len(amounts), 1))
+
+    def disagreement(leaf):
+        return max(abs(leaf["gap"]), abs(leaf["invoice_rows"] - leaf["ledger_rows"]) * row_worth)
+
+    whole = sum(map(disagreement, leaves))
 
     steps = reconciliation.explain_report_differences(spark, data_dir).collect()
     for step in steps:
         named = kept_in(step.grain, reconciliation.CELL)
         inside = [leaf for leaf in leaves if all(leaf[name] == step[name] for name in named)]
         leaves = [leaf for leaf in leaves if leaf not in inside]
-        assert step.disagreement == pytest.approx(sum(abs(leaf["gap"]) for leaf in inside))
+        assert step.disagreement == pytest.approx(sum(map(disagreement, inside)))
+        assert step.affected_cells == len(inside)
         assert step.share == pytest.approx(step.disagreement / whole)
-    assert len(steps) <= 10
-    assert sum(step.disagreement for step in steps) >= 0.8 * whole
+    assert not leaves and len(steps) <= 21
+    assert sum(step.disagreement for step in steps if step.grain < 7) >= 0.8 * whole
+    assert sum(step.share for step in steps) == pytest.approx(1 if whole else 0)
