@@ -65,11 +65,14 @@ def join_outer_suffixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return join(receivable, accrued, PAIR, how="full", hot="neither")
 
 
-def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per invoice number, everything that the invoice table and the ledger hold for it."""
+def cogroup(spark: SparkSession, data_dir: str, page_rows: int | None = None) -> DataFrame:
+    """Per invoice number, everything that the invoice table and the ledger hold for it.
+
+    All entries without a number share one row. If they are many, ``page_rows`` bounds every row.
+    """
     invoices, ledger = read_tables(spark, data_dir, "invoices", "ledger_entries")
     sides = {"invoice_rows": invoices, "ledger_rows": rename_column(ledger, "doc_no", "invoice_id")}
-    return groups.cogroup(sides, ["invoice_id"])
+    return groups.cogroup(sides, ["invoice_id"], page_rows)
 
 
 def counterparty_statements(spark: SparkSession, data_dir: str, page_rows: int = 500) -> DataFrame:
@@ -88,11 +91,11 @@ def cogroup_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(matched, "side")
 
 
-def group_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's whole change history as one record, oldest change first."""
+def group_collect(spark: SparkSession, data_dir: str, page_rows: int | None = None) -> DataFrame:
+    """Each invoice's whole change history, oldest first: one record, or pages of ``page_rows``."""
     changes = read_table(spark, data_dir, "invoice_changes").select(
         "invoice_id", "changed_at", "change_id", "change_type", *PAIR, "rating", "status", "value"
     )
-    return groups.group_rows(changes, ["invoice_id"], "changes").select(
-        "invoice_id", F.size("changes").cast("long").alias("change_rows"), "changes"
-    )
+    histories = groups.group_rows(changes, ["invoice_id"], "changes", page_rows)
+    length = F.size("changes").cast("long").alias("change_rows")
+    return histories.select(*histories.columns[:-1], length, "changes")

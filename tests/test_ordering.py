@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tallyfold.operators import ordering
 from tallyfold.operators.groups import cogroup
 from tallyfold.operators.medians import lower_medians
-from tests.support import assert_rows, table
+from tallyfold.plans import combining
+from tallyfold.schemas import INVOICE_CHANGES, INVOICES, LEDGER_ENTRIES
+from tests.support import assert_rows, table, write_parquet
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
 
@@ -107,3 +109,22 @@ def test_weighted_medians_keep_all_digits(spark, at_any_size):
 def test_medians_need_exact_numbers(spark):
     with pytest.raises(TypeError):
         lower_medians(table(spark, "k int, v double", []), ["k"], "v", F.lit(1), "median")
+
+
+@pytest.mark.parametrize(
+    ("query", "lists"),
+    [(combining.cogroup, ["invoice_rows", "ledger_rows"]), (combining.group_collect, ["changes"])],
+)
+def test_pages_are_bounded_and_join_up_to_the_whole_lists(spark, as_if_large, tmp_path, query, lists):
+    rows = [(n if n % 3 else None, "L1", f"C{n % 7}", 1, "ARAP", n % 5) for n in range(300)]
+    changes = [(n, "update", row[0] or 0, *row[1:], None, None) for n, row in enumerate(rows)]
+    write_parquet(tmp_path / "invoices.parquet", INVOICES, rows[1::3])
+    write_parquet(tmp_path / "ledger_entries.parquet", LEDGER_ENTRIES, rows)
+    write_parquet(tmp_path / "invoice_changes.parquet", INVOICE_CHANGES, changes)
+
+    joined = defaultdict(lambda: {name: [] for name in lists})
+    for page in sorted(query(spark, str(tmp_path), page_rows=8).collect(), key=lambda row: row.page):
+        assert sum(len(page[name]) for name in lists) <= 8
+        for name in lists:
+            joined[page.invoice_id][name] += page[name]
+    assert_rows(query(spark, str(tmp_path)).select("invoice_id", F.struct(*lists)), joined.items())
