@@ -14,6 +14,8 @@ from tallyfold.plans import (
     exports_sql,
     file_reports,
     file_reports_sql,
+    history,
+    history_sql,
     ingest,
     ingest_sql,
     ownership,
@@ -46,6 +48,9 @@ SQL = {
     ingest.load_invoice_files_by_header: ingest_sql.INVOICES_BY_HEADER,
     ingest.validate_input_files: ingest_sql.FAILING_LINES,
     ingest.infer_file_schemas: ingest_sql.FILE_SCHEMAS,
+    ingest.infer_folder_schema: ingest_sql.FOLDER_SCHEMAS,
+    ingest.convert_text_fields: ingest_sql.CONVERTED_FIELDS,
+    ingest.mailed_repeats: ingest_sql.MAILED_REPEATS,
     ingest.load_tier_files: ingest_sql.TIERS_BY_POSITION,
     ingest.delivered_lines: ingest_sql.DELIVERED_LINES,
     ingest.field_counts: ingest_sql.FIELD_COUNTS,
@@ -69,7 +74,7 @@ SQL = {
     reshaping.accrued_invoices: reshaping_sql.ACCRUED_INVOICES,
     reshaping.rename_columns: reshaping_sql.RENAMED_LEDGER,
     reshaping.add_constant_column: reshaping_sql.INVOICES_AS_INSERTS,
-    reshaping.cast_columns: reshaping_sql.INVOICES_WITH_TEXT_NUMBERS,
+    reshaping.cast_columns: reshaping_sql.PLAIN_NUMBERS,
     combining.join_full_outer: combining_sql.INVOICES_BESIDE_LEDGER,
     combining.join_right_wins: combining_sql.LEDGER_OVER_INVOICES,
     combining.join_outer_suffixed: combining_sql.ARAP_BESIDE_ACCR,
@@ -82,6 +87,7 @@ SQL = {
     summaries.aggregate_by_key: summaries_sql.TOTALS_BY_PAIR,
     summaries.conditional_sums: summaries_sql.TOTALS_BY_STATUS,
     summaries.custom_reducer: summaries_sql.EXTREMES_AND_CHECKSUMS,
+    summaries.mixed_reducers: summaries_sql.CHECKED_SUBTOTALS,
     summaries.subtotals_any_dimensions: summaries_sql.FOUR_WAY_SUBTOTALS,
     summaries.subtotals_chosen_sets: summaries_sql.MANAGEMENT_SUMMARY,
     summaries.subtotals_non_additive: summaries_sql.NON_ADDITIVE_SUBTOTALS,
@@ -110,6 +116,8 @@ SQL = {
     changes.refresh_invoice_report: changes_sql.CURRENT_REPORT,
     changes.retier_impact: changes_sql.RETIER_IMPACT,
     changes.monthly_totals_by_tier: changes_sql.MONTHLY_TOTALS_BY_TIER,
+    history.invoice_versions: history_sql.INVOICE_VERSIONS,
+    history.balance_roll_forward: history_sql.MONTHLY_BALANCES,
     live_report.stream_invoice_report: results_sql.STREAMED_REPORT,
     inbox.stream_load_invoice_files: results_sql.LOAD_LOG,
     balances.stream_open_balances: results_sql.OPEN_BALANCES,
@@ -133,6 +141,7 @@ SIZE_DEPENDENT = [
     reconciliation.match_renumbered_entries,
     changes.upsert_invoices,
     changes.monthly_totals_by_tier,
+    history.balance_roll_forward,
     inbox.stream_load_invoice_files,
 ]
 
@@ -146,6 +155,8 @@ MULTI_STEP = [
     summaries.subtotals_chosen_sets,
     quality.profile_invoices,
     changes.refresh_invoice_report,
+    history.balance_roll_forward,
+    ingest.infer_folder_schema,
     inbox.stream_load_invoice_files,
     balances.stream_open_balances,
     open_items.stream_reconcile,
