@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. Its result is stored as Parque
 shared folder and read again, so a lost executor costs at most a part of one stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.llm.corpus import with_ids
@@ -14,7 +16,7 @@ from tallyfold.llm.near_duplicates import drop_near_duplicates
 from tallyfold.llm.queries import TRAINING_VOCABULARY
 from tallyfold.llm.shards import write_training_shards
 from tallyfold.llm.vocabularies import tokenizer_file
-from tallyfold.sources.scratch import materialize, materialize_result, scratch_path
+from tallyfold.sources.scratch import materialize_result, scratch_path
 from tallyfold.sources.tables import read_table
 
 
@@ -60,12 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The shards are published at ``output``. Without one, they last until the application ends.
     """
-    *selecting, (_, last_stage) = STAGES
-
-    def select() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for position, (name, stage) in enumerate(selecting):
-            docs = stage(spark, materialize(docs, f"before-{name}") if position else docs, sf_dir)
-        return docs
-
-    return last_stage(spark, materialize_result(spark, "selected", select), sf_dir, output)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = materialize_result(spark, name, partial(stage, spark, docs, sf_dir))
+    return write_tokens(spark, docs, sf_dir, output)
