@@ -151,9 +151,7 @@ FOLDER_SCHEMAS = f"""
 """
 
 CONVERTED_FIELDS = f"""
-    SELECT *, list_filter(
-        [if(rating IS NULL, 'rating', NULL), if(value IS NULL, 'value', NULL)], x -> x IS NOT NULL
-    ) AS failed
+    SELECT *, if(rating IS NULL, ['rating'], []) || if(value IS NULL, ['value'], []) AS failed
     FROM (
         SELECT file_id, line_no,
             if(regexp_full_match(r, '[+-]?[0-9]+'), try_cast(r AS INT), NULL) AS rating,
