@@ -42,7 +42,7 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
-    """Learn from the ``text`` of every row whose ``lang`` is not null. Repeated rows count again."""
+    """Learn from the ``text`` of every row whose ``lang`` is not null, repeats included."""
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

@@ -119,12 +119,11 @@ def _matches(
     sizes = dict(catalogue.select("template", "size").collect())
     if not all(sizes.values()):
         raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
-    rows = {t: banding_for(size, min_containment, min_probability).rows for t, size in sizes.items()}
+    rows = {t: banding_for(n, min_containment, min_probability).rows for t, n in sizes.items()}
     sent = F.broadcast if sum(sizes.values()) <= MAX_BROADCAST_SHINGLES else lambda table: table
 
-    wording = catalogue.select(
-        "template", "license", "form", "size", F.explode(F.array_distinct("shingles")).alias("shingle")
-    )
+    each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    wording = catalogue.select("template", "license", "form", "size", each_shingle)
     # The id is wrapped so that a null one joins like any other.
     quoted = materialize(
         texts.select(

@@ -17,7 +17,7 @@ import tiktoken
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
 # The characters with the Unicode property White_Space.
-_BLANK = "[\t-\r \x85\xa0  -     　]"
+_BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """block bucket chosen class_id cost digest docs document end host label license
     matches n_rows n_tokens part path pivot position prediction probability row rule score segment
-    selected sequence serial shard slot spans start template tile tokens topic tree verdict""".split()
+    selected sequence serial shard slot spans start template tile
+    tokens topic tree verdict""".split()
 
 ODD_TEXTS = [None, "", " ", "\n\n", "?!", "x", "\U00020bb7 é\x00İ ẞ", "one two"]
 

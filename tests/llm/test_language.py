@@ -48,7 +48,8 @@ def test_scores_are_those_of_naive_bayes_without_hashing(spark):
     seen = counts["x"] + counts["y"]
     texts = ["b", "A!b", "bb", "abz"]
     model = train_language_model(documents(spark, rows))
-    for doc_id, lang, score in identify_languages(documents(spark, enumerate(texts)), model).collect():
+    predicted = identify_languages(documents(spark, enumerate(texts)), model)
+    for doc_id, lang, score in predicted.collect():
         own = ngrams(texts[doc_id])
         known = [ngram for ngram in own.elements() if ngram in seen]
         odds = {
@@ -88,7 +89,8 @@ def test_the_filter_corrects_labels_and_drops_what_it_cannot_identify(spark, mod
 
 def test_ties_empty_tables_and_too_many_languages(spark, model):
     docs = documents(spark, [(1, "same", "y"), (2, "same", "x")])
-    assert_rows(identify_languages(docs, train_language_model(docs)), [(1, "x", 0.5), (2, "x", 0.5)])
+    undecided = train_language_model(docs)
+    assert_rows(identify_languages(docs, undecided), [(1, "x", 0.5), (2, "x", 0.5)])
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).isEmpty()
     untrained = train_language_model(nothing)

@@ -34,8 +34,9 @@ def ranks_path():
 
 @pytest.fixture(scope="module")
 def published(ranks_path):
-    ranks = read_ranks(ranks_path)
-    return tiktoken.Encoding("", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=PUBLISHED_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}
+    )
 
 
 def shard_bytes(folder):

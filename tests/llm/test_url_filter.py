@@ -94,7 +94,10 @@ def test_rules_are_those_of_counting_all_combinations(spark):
     expected = [
         (subset, verdict, confidence, with_verdict[subset, verdict] / 600)
         for (subset, verdict), confidence in rules.items()
-        if all(rules.get((s, verdict), 0) < confidence for s in combinations(subset, len(subset) - 1))
+        if all(
+            rules.get((fewer, verdict), 0) < confidence
+            for fewer in combinations(subset, len(subset) - 1)
+        )
     ]
     mined = mine_url_rules(with_clashing_columns(table(spark, LABELLED, examples * 2)))
     assert_rows(mined.drop("rarest"), expected)
