@@ -1,7 +1,8 @@
 """From raw documents to token shards for training.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the cluster's
-shared folder and read again, so a lost executor costs at most a part of one stage.
+shared folder and read again, so a lost executor costs at most a part of one stage. Extra columns
+pass through all stages but the last, and an empty table stays empty.
 """
 
 from functools import partial
@@ -21,29 +22,35 @@ from tallyfold.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language, and drop the documents that have no clear one."""
+    """Set ``lang`` to the predicted language, and drop the documents that have no clear one.
+
+    Those include null and empty texts. A row with a null ``lang`` teaches nothing but gets one.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep the lowest id of each class of near duplicates, once. Rows without an id all stay."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's ``benchmark``."""
+    """Drop the documents that quote the folder's ``benchmark``. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, with more even sources, languages and topics."""
+    """Sample half of the tokens, with more even sources, languages and topics.
+
+    Null is a source or language of its own. Rows that share an id stay or go together.
+    """
     return with_ids(docs, balanced_sample(docs).where("selected"))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the shards in training order, and return their index."""
+    """Write the shards in training order, and return their index. Empty texts add nothing."""
     folder = output or scratch_path(spark, "shards")
     return write_training_shards(docs, folder, tokenizer_file(TRAINING_VOCABULARY))
 
