@@ -24,13 +24,16 @@ from tallyfold.sources.scratch import materialize
 Range = tuple[int, int]
 
 
-def totals_by_ranges(links: DataFrame, own: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+def totals_by_ranges(
+    links: DataFrame, own: DataFrame, measures: Mapping[str, Measure]
+) -> DataFrame:
     """``family_totals`` for distinct links (group, node, parent) whose groups each fit one task."""
     schema = links.select("group", "node").schema
     for name in ("lies_in", "owns"):
         schema = schema.add(name, ArrayType(LongType()))
     grouped = links.select("group", "node", "parent").repartition("group")
-    blocks = materialize(grouped.sortWithinPartitions("group").mapInArrow(_blocks, schema), "blocks")
+    numbered = grouped.sortWithinPartitions("group").mapInArrow(_blocks, schema)
+    blocks = materialize(numbered, "blocks")
     block_totals = (
         blocks.join(own, "node", "left")
         .withColumn("block", F.explode("lies_in"))
@@ -46,14 +49,14 @@ def totals_by_ranges(links: DataFrame, own: DataFrame, measures: Mapping[str, Me
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node, the blocks in use that it ``lies_in``, and those that make up what it ``owns``."""
+    """For each node, the blocks in use that it ``lies_in``, and those that it ``owns``."""
     links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
     rows = []
     for group, of_group in groupby(links, itemgetter(0)):
         numbers, families = _number_families([link[1:] for link in of_group])
         # Blocks are named as in a binary heap, whose leaves are the numbers.
         leaves = 1 << len(families).bit_length()
-        owned = [[b for span in family for b in _aligned_blocks(span, leaves)] for family in families]
+        owned = [list(_aligned_blocks(family, leaves)) for family in families]
         in_use = set().union(*owned)
         for node, number in numbers.items():
             above = ((leaves + number) >> level for level in range(leaves.bit_length()))
@@ -94,7 +97,8 @@ def _number_families(links: list[tuple]) -> tuple[dict, list[list[Range]]]:
             del unnumbered[place[node] :]
             below = {numbers[c] for member in cycle for c in children[member] if c in numbers}
             numbers |= dict.fromkeys(cycle, number)
-            families.append(_merged([(number, number + 1), *(r for b in below for r in families[b])]))
+            inherited = [span for lower in below for span in families[lower]]
+            families.append(_merged([(number, number + 1), *inherited]))
     return numbers, families
 
 
@@ -108,9 +112,9 @@ def _merged(ranges: list[Range]) -> list[Range]:
     return merged
 
 
-def _aligned_blocks(span: Range, leaves: int) -> Iterator[int]:
-    start, end = span
-    while start < end:
-        size = min(start & -start or leaves, 1 << (end - start).bit_length() - 1)
-        yield (leaves + start) // size
-        start += size
+def _aligned_blocks(ranges: list[Range], leaves: int) -> Iterator[int]:
+    for start, end in ranges:
+        while start < end:
+            size = min(start & -start or leaves, 1 << (end - start).bit_length() - 1)
+            yield (leaves + start) // size
+            start += size

@@ -157,7 +157,7 @@ def _place_on_grid(
     rows: DataFrame, keys: Sequence[str], grids: DataFrame, side: str, other_side: str
 ) -> DataFrame:
     if is_broadcastable(rows):
-        # Copies of a row are told apart only by their partition, and so few bytes may have just one.
+        # Only their partition tells copies of a row apart, and so few bytes may have just one.
         rows = rows.repartition(_shuffle_partitions(rows))
     own_parts = F.coalesce(f"{side}_parts", F.lit(1))
     other_parts = F.coalesce(f"{other_side}_parts", F.lit(1))

@@ -132,7 +132,7 @@ def _postings(versions: DataFrame) -> DataFrame:
     removing = live.select(F.col("ended_by").alias("change_id")).dropna().distinct()
     kind = F.when(F.col("is_deletion"), "deleted").otherwise("amended").alias("kind")
     # A change that removes nothing adds its invoice, or else posts nothing.
-    kinds = versions.dropna(subset="change_id").join(removing, "change_id").select("change_id", kind)
+    kinds = versions.select("change_id", kind).dropna().join(removing, "change_id")
     sides = F.array(
         F.struct("change_id", F.col("valid_from").alias("at"), F.col("value").alias("amount")),
         F.struct(

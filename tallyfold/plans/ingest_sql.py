@@ -146,7 +146,8 @@ FOLDER_SCHEMAS = f"""
     SELECT source, column_name, {_TYPES}[max(width)] AS merged_type, {_TYPES}[usual] AS usual_type,
         sum(n)::BIGINT AS files, (total - sum(n))::BIGINT AS lacking_files,
         sum(if(width > usual, n, 0))::BIGINT AS wider_files
-    FROM counted JOIN (SELECT source, count(*) AS total FROM {_ARCHIVES} GROUP BY ALL) USING (source)
+    FROM counted
+    JOIN (SELECT source, count(*) AS total FROM {_ARCHIVES} GROUP BY ALL) USING (source)
     GROUP BY source, column_name, usual, total
 """
 

@@ -11,8 +11,7 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """The steps' results. One step's tasks fill the cores that another's last tasks leave idle."""
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, step) for step in steps]
     return [future.result() for future in running]

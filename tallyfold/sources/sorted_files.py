@@ -44,8 +44,9 @@ class SortedFiles:
         def write(draft: str) -> None:
             typed = conform(rows, self._schema)
             slotted = typed.withColumns({"_slot": self._slot(), "_tie": scatter(typed)})
-            writer = slotted.orderBy("_slot", "_tie").drop("_tie").write
-            writer.option("maxRecordsPerFile", settings.ROWS_PER_FILE.of(self._spark)).parquet(draft)
+            slotted.orderBy("_slot", "_tie").drop("_tie").write.option(
+                "maxRecordsPerFile", settings.ROWS_PER_FILE.of(self._spark)
+            ).parquet(draft)
             written = self._read([draft])
             if not is_broadcastable(written):
                 files = written.groupBy(F.col("_metadata.file_name").alias("file"))
@@ -57,7 +58,7 @@ class SortedFiles:
 
     def read(self, folders: Sequence[Location], keys: DataFrame | None = None) -> DataFrame:
         """The folders' rows; with ``keys``, which must include the sort keys, only theirs."""
-        listed = [folder for folder in folders if keys is not None and (folder / "_ranges").exists()]
+        listed = [] if keys is None else [each for each in folders if (each / "_ranges").exists()]
         paths = [str(folder) for folder in folders if folder not in listed]
         if listed:
             slots = np.sort(keys.select(self._slot()).distinct().toArrow()[0].to_numpy())

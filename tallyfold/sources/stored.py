@@ -32,11 +32,11 @@ from tallyfold.sources.sorted_files import SortedFiles
 class StoredTable(ABC):
     """The folder layout. A subclass says how the base and the batches add up to a table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, sort_keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self._spark = spark
         self._root = Location(spark, path)
         self._batches = self._root / "batches"
-        self._files = SortedFiles(spark, schema, sort_keys)
+        self._files = SortedFiles(spark, schema, keys)
 
     def version(self) -> int:
         """The number of the latest batch, 0 before the first."""
@@ -84,7 +84,8 @@ class StoredTable(ABC):
         """The base, if any, and the later runs that make up a version, by default the latest."""
         version = self.version() if version is None else version
         since = self._base_version(version)
-        return [self._base(since)] if since or self.was_created() else [], self._runs(version, since)
+        base = [self._base(since)] if since or self.was_created() else []
+        return base, self._runs(version, since)
 
     def _base(self, version: int) -> Location:
         return self._root / (f"base-{version}" if version else "base")

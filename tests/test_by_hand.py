@@ -35,7 +35,8 @@ TABLES = {
     ),
     "tier_changes": (
         schemas.TIER_CHANGES,
-        [(1, "A", "4", FEBRUARY), (2, "A", "5", JANUARY), (3, "B", "2", None), (4, "B", None, None)],
+        [(1, "A", "4", FEBRUARY), (2, "A", "5", JANUARY)]
+        + [(3, "B", "2", None), (4, "B", None, None)],
     ),
     "ledger_entries": (
         schemas.LEDGER_ENTRIES,
@@ -49,7 +50,7 @@ TABLES = {
             (1, APRIL, 'n,"x,y",z\n1,2\n-3,.5e1,\n1,2,3,4\n"open,a\n'),
             (2, APRIL, ""),
             (3, APRIL, "n\r\n 1\r\n"),
-            (4, APRIL, "﻿n\r 1\r"),
+            (4, APRIL, "\ufeffn\r 1\r"),
         ],
     ),
     "tier_files": (schemas.ARCHIVE, [(1, APRIL, "n\n 1\n")]),

@@ -103,7 +103,8 @@ def test_text_converts_field_by_field(spark):
         ("", "1d"): (None, None, ["n", "x"]),
         (None, "0x1p3"): (None, None, ["x"]),
     }
-    texts, types = table(spark, "n string, x string", cases), {"n": IntegerType(), "x": DoubleType()}
+    texts = table(spark, "n string, x string", cases)
+    types = {"n": IntegerType(), "x": DoubleType()}
     assert_rows(columns.convert_text(texts, types), cases.values())
     assert_rows(columns.convert_text(texts.limit(1), types, strict=True), [(7, -5.0, [])])
     with pytest.raises(Exception, match="Cannot convert n: 4.0"):

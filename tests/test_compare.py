@@ -125,7 +125,8 @@ def test_surplus_rows_without_amounts_are_explained(spark):
 
 
 def test_isolated_faults_are_named_one_by_one(spark):
-    *steps, rest = explain_surplus(spark, [(None, "L1", f"C{n}", 1, "PAID", 900) for n in range(20)])
+    faults = [(None, "L1", f"C{n}", 1, "PAID", 900) for n in range(20)]
+    *steps, rest = explain_surplus(spark, faults)
     assert {(step.grain, step.affected_cells) for step in steps} == {(0, 1)}
     assert len(steps) >= 16 and len(steps) + rest.affected_cells == 20
 

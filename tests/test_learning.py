@@ -126,7 +126,8 @@ def test_a_wrong_entity_or_sign_shows_for_counterparties_of_any_size(spark):
             rows.append((len(rows), entity, f"C{party}", random.choice([3, 4]), "ARAP", value))
     planted = {(-n, f"L{(n + 1) % 3}", f"C{n}", 3, "ARAP", 400): "legal_entity" for n in (0, 2, 4)}
     planted |= {(-n, f"L{n % 3}", f"C{n}", 3, "ARAP", -400): "sign" for n in (1, 3, 5)}
-    planted |= {(-6, "L1", None, 3, "ARAP", 10**12): "value", (-7, "L1", None, 99, "", 400): "rating"}
+    planted |= {(-6, "L1", None, 3, "ARAP", 10**12): "value"}
+    planted |= {(-7, "L1", None, 99, "", 400): "rating"}
     invoices = table(spark, INVOICES, [*rows, *planted, (-8, "L1", None, 3, "ARAP", 400)])
     ranked = anomalies.rank_unusual(invoices, table(spark, TIERS, [])).collect()
     listed = {row[1:7]: row.reason for row in ranked}

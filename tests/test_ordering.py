@@ -115,7 +115,7 @@ def test_medians_need_exact_numbers(spark):
     ("query", "lists"),
     [(combining.cogroup, ["invoice_rows", "ledger_rows"]), (combining.group_collect, ["changes"])],
 )
-def test_pages_are_bounded_and_join_up_to_the_whole_lists(spark, as_if_large, tmp_path, query, lists):
+def test_bounded_pages_join_up_to_the_whole_lists(spark, as_if_large, tmp_path, query, lists):
     rows = [(n if n % 3 else None, "L1", f"C{n % 7}", 1, "ARAP", n % 5) for n in range(300)]
     changes = [(n, "update", row[0] or 0, *row[1:], None, None) for n, row in enumerate(rows)]
     write_parquet(tmp_path / "invoices.parquet", INVOICES, rows[1::3])
@@ -123,7 +123,7 @@ def test_pages_are_bounded_and_join_up_to_the_whole_lists(spark, as_if_large, tm
     write_parquet(tmp_path / "invoice_changes.parquet", INVOICE_CHANGES, changes)
 
     joined = defaultdict(lambda: {name: [] for name in lists})
-    for page in sorted(query(spark, str(tmp_path), page_rows=8).collect(), key=lambda row: row.page):
+    for page in query(spark, str(tmp_path), page_rows=8).orderBy("page").collect():
         assert sum(len(page[name]) for name in lists) <= 8
         for name in lists:
             joined[page.invoice_id][name] += page[name]

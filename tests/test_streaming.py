@@ -185,7 +185,8 @@ def test_neither_size_nor_codec_changes_what_loads(spark, tmp_path, whole_file_b
 
     for rows, rejects in [(batch, f"{batch}.rejects"), (f"{job}/invoices", f"{job}/rejects")]:
         assert_rows(stored(rows, "invoice_id"), product(codecs, map(str, range(1, 20))))
-        assert_rows(stored(rejects, "line_no", "reason"), product(codecs, [21, 22], ["bad_encoding"]))
+        in_latin_1 = product(codecs, [21, 22], ["bad_encoding"])
+        assert_rows(stored(rejects, "line_no", "reason"), in_latin_1)
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
