@@ -5,6 +5,7 @@
 ``sources``    reading files and tables, publishing results, stored tables
 ``plans``      the batch jobs and queries
 ``streaming``  the jobs that keep results current while data arrives
+``llm``        preparing text corpora for training; optional, and imported by none of the above
 """
 
 import sys
