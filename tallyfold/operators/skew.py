@@ -89,9 +89,7 @@ def spread_join(
     a right row picks one column, and so every pair meets exactly once. In ``semi`` and ``anti``
     joins, only the left side may be ``hot``.
     """
-    # Joining a broadcast side that has few rows per key neither moves nor multiplies the left rows.
-    can_skew = hot == "both" or (hot == "left" and (how == "full" or not is_broadcastable(right)))
-    grids = _hot_key_grids(left, right, left_keys, right_keys, hot) if can_skew else None
+    grids = _hot_key_grids(left, right, left_keys, right_keys, how, hot)
     if grids is None:
         return left.join(right, keys_equal(left_keys, right_keys), how)
 
@@ -127,9 +125,16 @@ def _hot_key_grids(
     right: DataFrame,
     left_keys: Sequence[str],
     right_keys: Sequence[str],
+    how: str,
     hot: HotSides,
 ) -> DataFrame | None:
     """The keys that need a grid, with the number of parts to cut each side into."""
+    # If Spark broadcasts a side, no key's rows are gathered. Only its pairs can then be too many.
+    if hot == "neither" or (hot == "left" and how != "full" and is_broadcastable(right)):
+        return None
+    may_be_broadcast = {"inner": [right, left], "full": []}.get(how, [right])
+    only_pairs = hot == "both" and any(map(is_broadcastable, may_be_broadcast))
+
     limit = rows_per_task(left)
     most_parts = _shuffle_partitions(left)
     share = _MANY_TO_MANY_SHARE if hot == "both" else 0.0
@@ -143,7 +148,8 @@ def _hot_key_grids(
 
     def parts(side: str) -> Column:
         # Two sides of moderate size can still multiply into too many pairs for one task.
-        needed = F.greatest(size(side) / limit, F.sqrt(size("_left") * size("_right") / limit))
+        for_pairs = F.sqrt(size("_left") * size("_right") / limit)
+        needed = for_pairs if only_pairs else F.greatest(size(side) / limit, for_pairs)
         return F.least(F.greatest(F.ceil(needed), F.lit(1)), F.lit(most_parts)).cast("int")
 
     grids = sightings.groupBy(*columns(left_keys)).agg(

@@ -85,6 +85,11 @@ def test_the_pairs_of_two_small_tables_are_spread(spark, how):
         assert largest_partition(join(side, side, ["k"], how=how)) < 2500**2 / 3
 
 
+def test_a_hot_key_is_not_shuffled_to_meet_a_small_lookup_table(spark):
+    left = spark.range(2_000_000).select((F.col("id") % 2).alias("k"))
+    assert "hashpartitioning" not in physical_plan(join(left, spark.range(9).toDF("k"), ["k"]))
+
+
 @pytest.mark.parametrize("limit", [1000, 10])
 def test_keys_are_broadcast_only_below_the_limit(spark, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
