@@ -4,10 +4,11 @@
 2. Signatures are cut into bands. Each bucket of a band is handed to its *pivot*, the member that
    collides most overall. A pivot's buckets make up its *neighbourhood*, which lists a group of
    near copies once instead of once per band.
-3. A neighbourhood is cut into *tiles* of bounded size that each include the pivot. A task compares
-   a tile's documents exactly and emits one link per document, never pairs.
-4. Those that did not reach the pivot meet the rest of their neighbourhood in further tiles, so no
-   candidate is lost to the cutting.
+3. Each neighbourhood is verified in tiles around its pivot. That settles the small ones, and
+   connects a large group of near copies in linear time.
+4. A large neighbourhood may still hold several classes, such as pages with the same boilerplate.
+   Counting the shingles that occur in more than one class proves of most documents that they
+   resemble no other class. The rest meet in further tiles, so no candidate is lost.
 """
 
 from collections.abc import Iterator
@@ -17,29 +18,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import row_struct
-from tallyfold.llm.batches import (
-    MIB,
-    ROW_BYTES,
-    bounded_batches,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-    whole_groups,
-)
-from tallyfold.llm.corpus import texts_of, with_ids, without_ids
-from tallyfold.llm.probminhash import (
-    WeightedSets,
-    band_keys,
-    probability_jaccard,
-    signatures,
-    similarity_ceiling,
-    weighted_shingles,
-)
+from tallyfold.llm.batches import MIB, ROW_BYTES, bounded_batches, owners_of
+from tallyfold.llm.corpus import texts_of, with_ids, with_summary, without_ids
+from tallyfold.llm.probminhash import band_keys, signatures, weighted_shingles
+from tallyfold.llm.tiles import tiles_around_pivots, tiles_between_blocks, verified_links
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import join
 from tallyfold.sources.scratch import materialize, materialize_result
@@ -55,7 +41,7 @@ class Matching(NamedTuple):
     shingle_words: int = 5
     bands: int = 32
     rows_per_band: int = 6
-    tile_bytes: int = 4 * MIB
+    block_bytes: int = 4 * MIB
 
     def miss_probability(self) -> float:
         """The chance that a pair just at the threshold shares no band: 0.00006 by default."""
@@ -75,11 +61,11 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
         sketch = partial(_sketch, matching=matching)
         schema = "doc_id long, cost long, digest binary, buckets array<long>"
         sketches = materialize(texts.mapInArrow(sketch, schema), "sketches")
-        labels = materialize(connected_components(_links(texts, sketches, matching)), "labels")
+        labels = _labels(texts, sketches, matching)
         classes = labels.groupBy("label").agg(
             F.min("node").alias("class_id"), F.count("*").alias("class_size")
         )
-        linked = _with_summary(labels.toDF("doc_id", "label"), classes)
+        linked = with_summary(labels.toDF("doc_id", "label"), classes)
         return (
             sketches.groupBy("doc_id")
             .agg(F.count("*").alias("n_rows"))
@@ -124,8 +110,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[p
         )
 
 
-def _links(texts: DataFrame, sketches: DataFrame, matching: Matching) -> DataFrame:
-    """Links (a, b) that connect exactly the documents which verified pairs connect."""
+def _labels(texts: DataFrame, sketches: DataFrame, matching: Matching) -> DataFrame:
+    """The ``connected_components`` of all verified pairs."""
+    width, threshold = matching.shingle_words, matching.threshold - _TOLERANCE
+
+    def connect(known: DataFrame, tiles: DataFrame) -> DataFrame:
+        links = verified_links(tiles, texts, width, threshold).union(known)
+        return materialize(connected_components(materialize(links, "links")), "labels")
+
     originals = materialize(
         sketches.groupBy("digest").agg(
             F.min("doc_id").alias("original"),
@@ -134,27 +126,16 @@ def _links(texts: DataFrame, sketches: DataFrame, matching: Matching) -> DataFra
         ),
         "originals",
     )
-    copies = join(
-        sketches.select("doc_id", "digest"),
-        originals.select("digest", F.col("original").alias("label")),
-        ["digest"],
-        hot="left",
-    )
+    copies = join(sketches, originals.select("digest", "original"), ["digest"], hot="left")
     members = materialize(_neighbourhoods(originals), "members")
-    tiles = materialize(_tiles_around_pivots(members, matching.tile_bytes), "tiles")
-    verified = _verify(tiles, texts, matching)
-    links = copies.select("doc_id", "label").union(verified.select("doc_id", "label"))
-
-    divided = verified.where("divided")
-    if not divided.where("NOT reaches_pivot").isEmpty():
-        tiles = materialize(_tiles_for_strays(divided, matching.tile_bytes), "tiles")
-        links = links.union(_verify(tiles, texts, matching).select("doc_id", "label"))
-    return materialize(links.toDF("a", "b").where("a != b"), "links")
+    tiles = tiles_around_pivots(members, matching.block_bytes)
+    labels = connect(copies.select("doc_id", "original").where("doc_id != original"), tiles)
 
-
-def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Join an aggregate by its first column. It is stored first so that hot keys can be split."""
-    return join(rows, materialize(summary, "summary"), summary.columns[:1], hot="left")
+    divided = tiles.where("blocks > 1").select(*members.columns)
+    if divided.isEmpty() or (contested := _contested(divided.distinct(), labels)).isEmpty():
+        return labels
+    undecided = materialize(_undecided(contested, texts, width, threshold), "undecided")
+    return connect(labels, tiles_between_blocks(undecided, matching.block_bytes))
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
@@ -164,141 +145,56 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     crowded = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where("others > 0")
     collisions = F.sum("others").over(Window.partitionBy("doc_id"))
     colliding = materialize(
-        _with_summary(entries, crowded).withColumn("collisions", collisions), "colliding"
+        with_summary(entries, crowded).withColumn("collisions", collisions), "colliding"
     )
     most_central = F.min_by("doc_id", F.struct(-F.col("collisions"), "doc_id")).alias("pivot")
     pivots = colliding.groupBy("bucket").agg(most_central)
-    return _with_summary(colliding, pivots).select("pivot", "doc_id", "cost").distinct()
+    return with_summary(colliding, pivots).select("pivot", "doc_id", "cost").distinct()
 
 
-def _tiles_around_pivots(members: DataFrame, tile_bytes: int) -> DataFrame:
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("cost") / tile_bytes).alias("blocks"))
-    blocks = F.col("blocks")
-    own_blocks = F.when(F.col("doc_id") == F.col("pivot"), _up_to(blocks)).otherwise(
-        F.array(_block_among(blocks))
-    )
-    return (
-        _with_summary(members, sizes)
-        .withColumn("block", F.explode(own_blocks))
-        .withColumns(
-            {
-                "tile": F.concat_ws("/", "pivot", "block"),
-                "label": F.col("doc_id"),
-                "divided": blocks > 1,
-            }
-        )
-    )
-
-
-def _tiles_for_strays(verified: DataFrame, tile_bytes: int) -> DataFrame:
-    """Pair each block of documents that missed the pivot with each block of the neighbourhood."""
-    settled, strays, others = F.col("reaches_pivot"), F.col("stray_blocks"), F.col("other_blocks")
-    members = verified.select(
-        "pivot",
-        "doc_id",
-        "cost",
-        "divided",
-        settled,
-        F.when(settled, F.col("pivot")).otherwise(F.col("label")).alias("label"),
-    ).distinct()
-    sizes = members.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(~settled, F.col("cost"))) / tile_bytes).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(settled, F.col("cost"))) / tile_bytes).alias("other_blocks"),
-    )
-    block = F.when(settled, strays + _block_among(others)).otherwise(_block_among(strays))
-    partners = _up_to(F.when(settled, strays).otherwise(strays + others))
-    tile = F.concat_ws("/", "pivot", F.least("block", "partner"), F.greatest("block", "partner"))
-    return (
-        _with_summary(members, sizes.where(strays > 0))
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(partners))
-        .withColumn("tile", tile)
+def _contested(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The neighbourhoods with several classes, with each member's ``label`` and ``pivot_label``."""
+    labelled = members.join(labels.toDF("doc_id", "label"), "doc_id", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")), "labelled")
+    mixed = labelled.groupBy("pivot").agg(
+        F.max(F.when(F.col("doc_id") == F.col("pivot"), F.col("label"))).alias("pivot_label"),
+        (F.min("label") != F.max("label")).alias("is_mixed"),
     )
+    return materialize(with_summary(labelled, mixed.where("is_mixed")), "contested")
 
 
-def _block_among(count: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), count)
+def _undecided(contested: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The members that might resemble another class, each in a camp of ``tiles_between_blocks``.
 
+    A document's ``overlap`` is the share of its weight in shingles that another class has too. By
+    the ``similarity_ceiling``, both overlaps of a similar pair reach the threshold t, and one of
+    them reaches 2t / (1 + t).
+    """
 
-def _up_to(count: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), count - 1)
-
-
-def _verify(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Label each row of each tile with the lowest id that it is connected to there."""
-    carried = ["pivot", "doc_id", "cost", "divided"]
-
-    def verify_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(bounded_batches(batches, MIB), "tile"):
-            labels, reaches_pivot = _label_tiles(batch, matching)
-            found = batch.select(carried).append_column("label", pa.array(labels))
-            yield found.append_column("reaches_pivot", pa.array(reaches_pivot))
-
-    schema = tiles.select(*carried, "label", F.col("divided").alias("reaches_pivot")).schema
-    return materialize(
-        tiles.join(with_ids(texts, tiles), "doc_id")
-        .select(*carried, "tile", "block", "label", "text")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "block", F.col("doc_id") != F.col("pivot"))
-        .mapInArrow(verify_partition, schema),
-        "verified",
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, MIB):
+            sets = weighted_shingles(batch["text"], width)
+            owner = owners_of(sets.offsets)
+            shares = sets.weights / np.bincount(owner, sets.weights)[owner]
+            rows = batch.select(["doc_id", "label"]).take(owner)
+            rows = rows.append_column("shingle", pa.array(sets.elements.view(np.int64)))
+            yield rows.append_column("share", pa.array(shares))
+
+    shingles = (
+        with_ids(texts, contested)
+        .join(contested.select("doc_id", "label").distinct(), "doc_id")
+        .mapInArrow(shingle, "doc_id long, label long, shingle long, share double")
     )
-
-
-def _label_tiles(batch: pa.RecordBatch, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
-    sets = weighted_shingles(batch["text"], matching.shingle_words)
-    ids, pivots, blocks = (batch[name].to_numpy() for name in ("doc_id", "pivot", "block"))
-    labels, reaches_pivot = batch["label"].to_numpy().copy(), np.zeros(len(batch), bool)
-    bounds = run_offsets(batch["tile"].to_numpy(zero_copy_only=False)).tolist()
-    for first, last in zip(bounds, bounds[1:]):
-        tile = slice(first, last)
-        _merge_similar(sets.between(first, last), blocks[tile], labels[tile], matching.threshold)
-        reaches_pivot[tile] = np.isin(labels[tile], labels[tile][ids[tile] == pivots[tile]])
-    return labels, reaches_pivot
-
-
-def _merge_similar(
-    sets: WeightedSets, blocks: np.ndarray, labels: np.ndarray, threshold: float
-) -> None:
-    """Give similar sets the lowest of their ``labels``, in place.
-
-    A tile of two blocks compares only across them. A pair is skipped if it is connected already,
-    or if the shingles that occur nowhere else in the tile rule it out.
-    """
-    threshold -= _TOLERANCE
-    totals = np.add.reduceat(sets.weights, sets.offsets[:-1])
-    sizes = np.diff(sets.offsets)
-    _, codes, uses = np.unique(sets.elements, return_inverse=True, return_counts=True)
-    shared = uses[codes] > 1
-    codes, weights, owner = codes[shared], sets.weights[shared], owners_of(sets.offsets)[shared]
-    shared_sizes = np.bincount(owner, minlength=len(labels))
-    shared_totals = np.bincount(owner, weights, minlength=len(labels))
-    offsets = offsets_of(shared_sizes)
-
-    def share_at_most(rows: np.ndarray | int, common: np.ndarray) -> np.ndarray:
-        # Each shingle that is not among the common ones weighs at least 1.
-        return np.minimum(shared_totals[rows], totals[rows] - sizes[rows] + common) / totals[rows]
-
-    second_block = np.searchsorted(blocks, blocks[-1])
-    weight_in_a = np.zeros(len(uses))
-    for a in range(second_block or len(labels)):
-        first = second_block or a + 1
-        others = first + np.flatnonzero(labels[first:] != labels[a])
-        common = np.minimum(shared_sizes[a], shared_sizes[others])
-        ceiling = similarity_ceiling(share_at_most(a, common), share_at_most(others, common))
-        others = others[(ceiling >= threshold) & (common > 0)]
-        if not len(others):
-            continue
-
-        own, theirs = slice(*offsets[a : a + 2]), ranges(offsets[others], shared_sizes[others])
-        weight_in_a[codes[own]] = weights[own]
-        x = weight_in_a[codes[theirs]]
-        weight_in_a[codes[own]] = 0
-        y, cuts = weights[theirs] * (x > 0), offsets_of(shared_sizes[others])
-        x_share = np.add.reduceat(x, cuts[:-1]) / totals[a]
-        y_share = np.add.reduceat(y, cuts[:-1]) / totals[others]
-        for index in np.flatnonzero(similarity_ceiling(x_share, y_share) >= threshold):
-            b, both = others[index], cuts[index] + np.flatnonzero(x[cuts[index] : cuts[index + 1]])
-            low, high = sorted((labels[a], labels[b]))
-            if low != high and probability_jaccard(x[both], y[both], *totals[[a, b]]) >= threshold:
-                labels[labels == high] = low
+    spread = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_spread"))
+    overlaps = (
+        with_summary(shingles, spread.where("is_spread"))
+        .groupBy("doc_id")
+        .agg(F.sum("share").alias("overlap"))
+        .where(F.col("overlap") >= threshold)
+    )
+    camp = (
+        F.when(F.col("label") == F.col("pivot_label"), 2)
+        .when(F.col("overlap") < 2 * threshold / (1 + threshold), 1)
+        .otherwise(0)
+    )
+    return contested.join(overlaps, "doc_id").withColumn("camp", camp)

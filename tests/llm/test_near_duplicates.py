@@ -46,8 +46,15 @@ def expected_classes(rows):
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in overlapping if similarity(sets[a], sets[b]) >= 0.8 - 1e-9]
+    sharing = set(map(tuple, holders.values()))
+    overlapping = {pair for ids in sharing for pair in combinations(ids, 2)}
+
+    def is_link(x, y):
+        # The similarity never exceeds the share of either set's weight that they have in common.
+        is_close = 2 * sum(x[shingle] for shingle in x.keys() & y.keys()) > sum(x.values())
+        return is_close and similarity(x, y) >= 0.8 - 1e-9
+
+    links = [(a, b) for a, b in overlapping if is_link(sets[a], sets[b])]
     return [(node, min(group), len(group)) for node, group in groups_of(sets, links).items()]
 
 
@@ -82,8 +89,21 @@ def test_the_sample_tables(spark, medium_tables):
     assert_rows(queries.near_duplicates(spark, medium_tables), expected)
 
 
-def test_a_group_of_many_tiles_loses_no_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", 0)
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each verification, the number of documents in each of its tiles."""
+    sizes, verify = [], near_duplicates.verified_links
+
+    def watched(tiles, *others):
+        sizes.append([row["count"] for row in tiles.groupBy("tile").count().collect()])
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "verified_links", watched)
+    return sizes
+
+
+def test_a_group_of_many_tiles_loses_no_link(spark, as_if_large, monkeypatch, tile_sizes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     random, base, texts = Random(0), prose("base", 150), []
     for number in range(60):
         variant = with_words_replaced(base, random.sample(range(150), number % 6), number)
@@ -93,18 +113,19 @@ def test_a_group_of_many_tiles_loses_no_link(spark, as_if_large, monkeypatch):
     random.shuffle(texts)
     rows = list(enumerate(texts))
 
-    tile_sizes, verify = [], near_duplicates._verify
-
-    def watched(tiles, *others):
-        tile_sizes.append([row["count"] for row in tiles.groupBy("tile").count().collect()])
-        return verify(tiles, *others)
-
-    monkeypatch.setattr(near_duplicates, "_verify", watched)
-    classes = near_duplicate_classes(documents(spark, rows), Matching(tile_bytes=12_000))
+    classes = near_duplicate_classes(documents(spark, rows), Matching(block_bytes=12_000))
     assert_rows(classes.drop("n_rows"), expected_classes(rows))
     assert len(tile_sizes) == 2 and max(map(max, tile_sizes)) < 30
 
 
+def test_pages_with_the_same_boilerplate_are_not_compared_in_pairs(spark, tile_sizes):
+    pages = [f"{prose('boilerplate', 170)} {prose(number, 30)}" for number in range(300)]
+    rows = list(enumerate(pages + [f"{page} again" for page in pages]))
+    classes = near_duplicate_classes(documents(spark, rows), Matching(block_bytes=100_000))
+    assert_rows(classes, [(doc_id, doc_id % 300, 2, 1) for doc_id, _ in rows])
+    assert sum(tile_sizes[1]) <= 2 * len(rows)
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     long_text, words = prose("long", 100_000), prose("edge", 14).split()
     at_threshold = [" ".join(words), " ".join(words[:12])]
