@@ -6,47 +6,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import join
+from tallyfold.operators.joins import look_up
 from tallyfold.operators.skew import rows_per_task
 from tallyfold.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` in the links (a, b), a ``label`` that exactly its component shares.
+    """For each ``node`` in the stored links (a, b), the lowest node of its component as ``label``.
 
-    In each pass, every node takes the name of its lowest-ranking neighbour, or keeps its own, and
-    nodes with the same name merge. Ranks are the names at first and hashes later, which shortens
-    even a sorted chain by a constant factor. All steps are aggregates or joins that split hot keys.
-    One task finishes the last links once a count shows that few enough are left.
+    In each pass, every node picks its lowest-ranking neighbour, or itself, and nodes with the same
+    pick merge. Ranks are the names at first and hashes later, which shortens even a sorted chain by
+    a constant factor. All steps are aggregates or joins that split hot keys. One task finishes the
+    last links once a count shows that few enough are left.
     """
     renamings: list[DataFrame] = []
     while not renamings or links.count() > rows_per_task(links):
-        renamings.append(materialize(_lowest_neighbours(links, len(renamings)), "names"))
-        links = materialize(_contract(links, renamings[-1]), "links")
+        renamings.append(_merged_names(links, len(renamings)))
+        links = materialize(_renamed(links, renamings[-1]), "links")
 
     labels = links.coalesce(1).mapInArrow(_union_find, links.schema)
     for names in reversed(renamings):
         later = materialize(labels, "labels").toDF("label", "final")
-        labels = join(names, later, ["label"], how="left", hot="left").select(
-            "node", F.coalesce("final", "label").alias("label")
-        )
+        label = F.coalesce("final", "label").alias("label")
+        labels = look_up(names, later, "left").select("node", label)
     return labels
 
 
-def _lowest_neighbours(links: DataFrame, passes_done: int) -> DataFrame:
+def _merged_names(links: DataFrame, passes_done: int) -> DataFrame:
+    """Each node's ``label`` after this pass. A component's lowest name is always kept."""
     ends = F.array("a", "b")
     rank = F.xxhash64("other", F.lit(passes_done)) if passes_done else F.col("other")
-    return (
+    picks = materialize(
         links.withColumn("node", F.explode(ends))
         .withColumn("other", F.explode(ends))
         .groupBy("node")
-        .agg(F.min_by("other", rank).alias("label"))
+        .agg(F.min_by("other", rank).alias("pick")),
+        "picks",
     )
+    if not passes_done:
+        return picks.toDF("node", "label")
+    lowest = materialize(picks.groupBy("pick").agg(F.min("node").alias("label")), "lowest")
+    return materialize(look_up(picks, lowest).drop("pick"), "names")
 
 
-def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        links = join(links, names.toDF(end, f"new_{end}"), [end], hot="left")
+        links = look_up(links, names.toDF(end, f"new_{end}"))
     return (
         links.where("new_a != new_b")
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
@@ -55,7 +60,7 @@ def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from every node to the root of its component."""
+    """Links from every node to the lowest of its component."""
     parent = {}
 
     def root(node: Hashable) -> Hashable:
@@ -66,6 +71,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
     if parent:
         yield pa.record_batch([list(parent), list(map(root, parent))], schema=batch.schema)

@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import columns
+from tallyfold.functions.columns import column, columns
 from tallyfold.operators.columns import require_columns
 from tallyfold.operators.skew import HotSides, is_broadcastable, spread_join
 
 # Key hashes are 8 bytes each, so this many make a broadcast of 80 MB.
 MAX_BROADCAST_KEYS = 10_000_000
 
+# The most that ``look_up`` broadcasts, counting what a row takes in a hash table.
+MAX_LOOKUP_BYTES = 100_000_000
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 16
+
 
 def join(
     left: DataFrame,
@@ -68,6 +72,19 @@ def join(
     return joined.select(*output)
 
 
+def look_up(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a stored table of numbers and texts by its first column, in which it has few repeats.
+
+    The table is broadcast if measuring its rows shows it to be small. Otherwise this is ``join``.
+    """
+    texts = [F.octet_length(column(n)) for n, kind in stored.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(stored.columns))
+    sizes = stored.agg(*map(F.sum, [fixed, *texts])).first()
+    if sum(size or 0 for size in sizes) <= MAX_LOOKUP_BYTES:
+        return join(rows, F.broadcast(stored), stored.columns[:1], how=how, hot="neither")
+    return join(rows, stored, stored.columns[:1], how=how, hot="left")
+
+
 def semi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], right_on: Sequence[str] | None = None
 ) -> DataFrame:

@@ -67,11 +67,9 @@ def test_tops(spark, links):
 def test_components_of_a_sorted_chain_a_star_and_a_ring(spark, as_if_large):
     links = [(n, n + 1) for n in range(200)] + [(1000, 900 + n) for n in range(100)]
     links += [(2000 + n, 2000 + (n + 7) % 50) for n in range(50)]
-    found = defaultdict(set)
-    for node, label in connected_components(table(spark, "a long, b long", links)).collect():
-        found[label].add(node)
-    expected = [range(201), range(900, 1001), range(2000, 2050)]
-    assert sorted(found.values(), key=min) == list(map(set, expected))
+    groups = [range(201), range(900, 1001), range(2000, 2050)]
+    labels = connected_components(table(spark, "a long, b long", links))
+    assert_rows(labels, [(node, group[0]) for group in groups for node in group])
 
 
 def test_each_member_counts_once(spark, at_any_size):

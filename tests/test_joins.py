@@ -99,6 +99,14 @@ def test_keys_are_broadcast_only_below_the_limit(spark, as_if_large, monkeypatch
     assert_rows(found, [(None,), (0,), (10,), (20,), (30,)])
 
 
+@pytest.mark.parametrize("text", ["short", "long" * 300], ids=len)
+def test_a_lookup_table_is_broadcast_only_if_measured_small(spark, as_if_large, monkeypatch, text):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 1000)
+    found = joins.look_up(spark.range(2), table(spark, "id long, text string", [(1, text)]), "left")
+    assert ("Broadcast" in physical_plan(found)) == (text == "short")
+    assert_rows(found, [(0, None), (1, text)])
+
+
 def test_bad_arguments_are_refused(spark):
     rows = table(spark, "k int", [])
     for arguments in ([[]], [["k"], ["k", "k"]], [["missing"]], [["k"], None, "cross"]):
