@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import join
+from tallyfold.operators.joins import look_up
 from tallyfold.sources.scratch import materialize
 
-# So many rows of a few numbers make a hash table of about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# So many ids make a hash table of about 100 MB.
+MAX_BROADCAST_IDS = 1_500_000
 
 
 def doc_id() -> Column:
@@ -23,17 +23,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text())
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether a count shows that a stored table of ids and numbers can be broadcast."""
-    return stored.count() <= MAX_BROADCAST_ROWS
-
-
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Join an aggregate by its first column: by broadcast if small, else with hot keys split."""
-    key, summary = summary.columns[:1], materialize(summary, "summary")
-    if is_small(summary):
-        return rows.join(F.broadcast(summary), key)
-    return join(rows, summary, key, hot="left")
+    """Join an aggregate of the rows by its first column, however many rows one key has."""
+    return look_up(rows, materialize(summary, "summary"))
 
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -49,5 +41,7 @@ def without_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def _filter_by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     """Broadcast the ids if a count shows them to be few. Only otherwise are the texts shuffled."""
     ids = chosen.select("doc_id").alias("chosen")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("chosen.doc_id"))
-    return docs.alias("docs").join(F.broadcast(ids) if is_small(ids) else ids, same_id, how)
+    return docs.alias("docs").join(ids, same_id, how)

@@ -27,7 +27,7 @@ from tallyfold.llm.corpus import texts_of, with_ids, with_summary, without_ids
 from tallyfold.llm.probminhash import band_keys, signatures, weighted_shingles
 from tallyfold.llm.tiles import tiles_around_pivots, tiles_between_blocks, verified_links
 from tallyfold.operators.components import connected_components
-from tallyfold.operators.joins import join
+from tallyfold.operators.joins import look_up
 from tallyfold.sources.scratch import materialize, materialize_result
 
 # So that rounding cannot put a similarity of exactly the threshold below it.
@@ -49,7 +49,7 @@ class Matching(NamedTuple):
 
 
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per ``doc_id`` with its ``class_id``, the lowest id in its class, and ``class_size``.
+    """One row per ``doc_id`` with its ``class_id``, the lowest id in its class.
 
     Two documents are linked if the probability Jaccard similarity of their ``weighted_shingles``
     reaches the threshold, and a class is whatever links connect. A null text equals an empty one.
@@ -61,22 +61,10 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
         sketch = partial(_sketch, matching=matching)
         schema = "doc_id long, cost long, digest binary, buckets array<long>"
         sketches = materialize(texts.mapInArrow(sketch, schema), "sketches")
-        labels = _labels(texts, sketches, matching)
-        classes = labels.groupBy("label").agg(
-            F.min("node").alias("class_id"), F.count("*").alias("class_size")
-        )
-        linked = with_summary(labels.toDF("doc_id", "label"), classes)
-        return (
-            sketches.groupBy("doc_id")
-            .agg(F.count("*").alias("n_rows"))
-            .join(linked, "doc_id", "left")
-            .select(
-                "doc_id",
-                F.coalesce("class_id", "doc_id").alias("class_id"),
-                F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                "n_rows",
-            )
-        )
+        labels = _labels(texts, sketches, matching).toDF("doc_id", "label")
+        ids = sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+        class_id = F.coalesce("label", "doc_id").alias("class_id")
+        return ids.join(labels, "doc_id", "left").select("doc_id", class_id, "n_rows")
 
     return materialize_result(docs.sparkSession, "classes", build)
 
@@ -113,29 +101,28 @@ def _sketch(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[p
 def _labels(texts: DataFrame, sketches: DataFrame, matching: Matching) -> DataFrame:
     """The ``connected_components`` of all verified pairs."""
     width, threshold = matching.shingle_words, matching.threshold - _TOLERANCE
-
-    def connect(known: DataFrame, tiles: DataFrame) -> DataFrame:
-        links = verified_links(tiles, texts, width, threshold).union(known)
-        return materialize(connected_components(materialize(links, "links")), "labels")
-
     originals = materialize(
         sketches.groupBy("digest").agg(
             F.min("doc_id").alias("original"),
+            F.count("*").alias("n_rows"),
             F.max("cost").alias("cost"),
             F.first("buckets").alias("buckets"),
         ),
         "originals",
     )
-    copies = join(sketches, originals.select("digest", "original"), ["digest"], hot="left")
+    copies = look_up(sketches, originals.where("n_rows > 1").select("digest", "original"))
     members = materialize(_neighbourhoods(originals), "members")
     tiles = tiles_around_pivots(members, matching.block_bytes)
-    labels = connect(copies.select("doc_id", "original").where("doc_id != original"), tiles)
+    links = verified_links(tiles, texts, width, threshold).union(copies["doc_id", "original"])
+    labels = materialize(connected_components(materialize(links, "links")), "labels")
 
-    divided = tiles.where("blocks > 1").select(*members.columns)
-    if divided.isEmpty() or (contested := _contested(divided.distinct(), labels)).isEmpty():
+    divided = tiles.where("blocks > 1 AND (doc_id != pivot OR block = 0)").select(*members.columns)
+    if divided.isEmpty() or (contested := _contested(divided, labels)).isEmpty():
         return labels
-    undecided = materialize(_undecided(contested, texts, width, threshold), "undecided")
-    return connect(labels, tiles_between_blocks(undecided, matching.block_bytes))
+    undecided = _undecided(contested, texts, width, threshold)
+    tiles = tiles_between_blocks(undecided, matching.block_bytes)
+    links = materialize(verified_links(tiles, texts, width, threshold), "links")
+    return labels if links.isEmpty() else connected_components(links.union(labels))
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
@@ -154,8 +141,9 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
 
 def _contested(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The neighbourhoods with several classes, with each member's ``label`` and ``pivot_label``."""
-    labelled = members.join(labels.toDF("doc_id", "label"), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")), "labelled")
+    labelled = look_up(members, labels.toDF("doc_id", "label"), "left").withColumn(
+        "label", F.coalesce("label", "doc_id")
+    )
     mixed = labelled.groupBy("pivot").agg(
         F.max(F.when(F.col("doc_id") == F.col("pivot"), F.col("label"))).alias("pivot_label"),
         (F.min("label") != F.max("label")).alias("is_mixed"),
@@ -180,10 +168,8 @@ def _undecided(contested: DataFrame, texts: DataFrame, width: int, threshold: fl
             rows = rows.append_column("shingle", pa.array(sets.elements.view(np.int64)))
             yield rows.append_column("share", pa.array(shares))
 
-    shingles = (
-        with_ids(texts, contested)
-        .join(contested.select("doc_id", "label").distinct(), "doc_id")
-        .mapInArrow(shingle, "doc_id long, label long, shingle long, share double")
+    shingles = look_up(texts, contested.select("doc_id", "label").distinct()).mapInArrow(
+        shingle, "doc_id long, label long, shingle long, share double"
     )
     spread = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_spread"))
     overlaps = (
@@ -197,4 +183,4 @@ def _undecided(contested: DataFrame, texts: DataFrame, width: int, threshold: fl
         .when(F.col("overlap") < 2 * threshold / (1 + threshold), 1)
         .otherwise(0)
     )
-    return contested.join(overlaps, "doc_id").withColumn("camp", camp)
+    return with_summary(contested, overlaps).withColumn("camp", camp)

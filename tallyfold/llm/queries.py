@@ -54,7 +54,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("n_rows")
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

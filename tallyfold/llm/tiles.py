@@ -22,13 +22,14 @@ from tallyfold.llm.batches import (
     run_offsets,
     whole_groups,
 )
-from tallyfold.llm.corpus import is_small, with_summary
+from tallyfold.llm.corpus import with_summary
 from tallyfold.llm.probminhash import (
     WeightedSets,
     probability_jaccard,
     similarity_ceiling,
     weighted_shingles,
 )
+from tallyfold.operators.joins import look_up
 from tallyfold.sources.scratch import materialize
 
 
@@ -68,7 +69,7 @@ def tiles_between_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def verified_links(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links (a, b) that connect what similar pairs, or equal labels, connect in each tile."""
+    """Links (a, b) that connect the labels which similar documents connect in each tile."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(bounded_batches(batches, MIB), "tile"):
@@ -78,11 +79,11 @@ def verified_links(tiles: DataFrame, texts: DataFrame, width: int, threshold: fl
             for first, last in zip(bounds, bounds[1:]):
                 tile = slice(first, last)
                 _merge_similar(sets.between(first, last), blocks[tile], labels[tile], threshold)
-            yield pa.record_batch({"a": batch["doc_id"], "b": labels})
+            yield pa.record_batch({"a": batch["label"], "b": labels})
 
-    tiles = materialize(tiles.select("pivot", "tile", "block", "doc_id", "label"), "tiles")
+    tiles = materialize(tiles.select("doc_id", "pivot", "tile", "block", "label"), "tiles")
     return (
-        texts.join(F.broadcast(tiles) if is_small(tiles) else tiles, "doc_id")
+        look_up(texts, tiles)
         .repartition("tile")
         .sortWithinPartitions("tile", "block", F.col("doc_id") != F.col("pivot"))
         .mapInArrow(verify, "a long, b long")

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyfold.llm import corpus, near_duplicates, queries
+from tallyfold.llm import near_duplicates, queries
 from tallyfold.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from tallyfold.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from tallyfold.operators import joins
 from tallyfold.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_words_replaced, words_of
 from tests.support import assert_rows
@@ -55,7 +56,7 @@ def expected_classes(rows):
         return is_close and similarity(x, y) >= 0.8 - 1e-9
 
     links = [(a, b) for a, b in overlapping if is_link(sets[a], sets[b])]
-    return [(node, min(group), len(group)) for node, group in groups_of(sets, links).items()]
+    return [(node, min(group)) for node, group in groups_of(sets, links).items()]
 
 
 def test_the_exact_similarity_follows_its_definition():
@@ -85,7 +86,7 @@ def test_the_default_bands_hardly_ever_miss():
 
 def test_the_sample_tables(spark, medium_tables):
     expected = expected_classes(read_table(spark, medium_tables, "documents").collect())
-    assert any(size > 2 for *_, size in expected)
+    assert max(Counter(class_id for _, class_id in expected).values()) > 2
     assert_rows(queries.near_duplicates(spark, medium_tables), expected)
 
 
@@ -103,7 +104,7 @@ def tile_sizes(monkeypatch):
 
 
 def test_a_group_of_many_tiles_loses_no_link(spark, as_if_large, monkeypatch, tile_sizes):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 0)
     random, base, texts = Random(0), prose("base", 150), []
     for number in range(60):
         variant = with_words_replaced(base, random.sample(range(150), number % 6), number)
@@ -122,7 +123,7 @@ def test_pages_with_the_same_boilerplate_are_not_compared_in_pairs(spark, tile_s
     pages = [f"{prose('boilerplate', 170)} {prose(number, 30)}" for number in range(300)]
     rows = list(enumerate(pages + [f"{page} again" for page in pages]))
     classes = near_duplicate_classes(documents(spark, rows), Matching(block_bytes=100_000))
-    assert_rows(classes, [(doc_id, doc_id % 300, 2, 1) for doc_id, _ in rows])
+    assert_rows(classes, [(doc_id, doc_id % 300, 1) for doc_id, _ in rows])
     assert sum(tile_sizes[1]) <= 2 * len(rows)
 
 
@@ -134,10 +135,10 @@ def test_odd_rows_and_the_threshold_itself(spark):
     rows = list(enumerate(texts))
     docs = documents(spark, [*rows, *rows[:9], *[(None, "no id")] * 2])
     expected = expected_classes(rows)
-    assert Counter(size for *_, size in expected)[2] == 8
+    assert sum(doc_id != class_id for doc_id, class_id in expected) == 4
     assert_rows(near_duplicate_classes(docs).drop("n_rows"), expected)
 
-    survivors = [rows[doc_id] for doc_id, class_id, _ in expected if doc_id == class_id]
+    survivors = [rows[doc_id] for doc_id, class_id in expected if doc_id == class_id]
     assert_rows(drop_near_duplicates(docs), documents(spark, [*survivors, *[(None, "no id")] * 2]))
 
 
