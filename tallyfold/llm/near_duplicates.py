@@ -178,9 +178,7 @@ def _undecided(contested: DataFrame, texts: DataFrame, width: int, threshold: fl
         .agg(F.sum("share").alias("overlap"))
         .where(F.col("overlap") >= threshold)
     )
-    camp = (
-        F.when(F.col("label") == F.col("pivot_label"), 2)
-        .when(F.col("overlap") < 2 * threshold / (1 + threshold), 1)
-        .otherwise(0)
-    )
+    is_low = F.col("overlap") < 2 * threshold / (1 + threshold)
+    is_with_pivot = F.col("label") == F.col("pivot_label")
+    camp = is_low.cast("int") + 2 * is_with_pivot.cast("int")
     return with_summary(contested, overlaps).withColumn("camp", camp)

@@ -50,20 +50,20 @@ def tiles_around_pivots(members: DataFrame, block_bytes: int) -> DataFrame:
 def tiles_between_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which any two members of a neighbourhood meet, unless their ``camp`` rules it out.
 
-    Members of camp 0 meet everyone. Those of camps 1 and 2 need not meet their own camp.
+    A camp is two bits, and members that have one of them in common need not meet.
     """
-    camp, counts = F.col("camp"), F.col("counts")
-    per_camp = [F.sum(F.when(camp == number, F.col("cost")).otherwise(0)) for number in range(3)]
+    camp, counts, camps = F.col("camp"), F.col("counts"), range(4)
+    costs = [F.sum(F.when(camp == n, F.col("cost")).otherwise(0)) for n in camps]
     sizes = members.groupBy("pivot").agg(
-        F.array(*[F.ceil(cost / block_bytes) for cost in per_camp]).alias("counts")
+        F.array(*[F.ceil(cost / block_bytes) for cost in costs]).alias("counts")
     )
-    firsts = F.array(F.lit(0), counts[0], counts[0] + counts[1])
-    rivals = [_numbers(firsts[n], F.when(camp == n, 0).otherwise(counts[n])) for n in (1, 2)]
+    firsts = [sum((counts[earlier] for earlier in range(n)), F.lit(0)) for n in camps]
+    partners = [_numbers(firsts[n], F.when(camp.bitwiseAND(n) == 0, counts[n])) for n in camps]
     tile = F.concat_ws("/", "pivot", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         with_summary(members, sizes)
-        .withColumn("block", firsts[camp] + _block_among(counts[camp]))
-        .withColumn("partner", F.explode(F.concat(_numbers(firsts[0], counts[0]), *rivals)))
+        .withColumn("block", F.array(*firsts)[camp] + _block_among(counts[camp]))
+        .withColumn("partner", F.explode(F.concat(*partners)))
         .withColumn("tile", tile)
     )
 
