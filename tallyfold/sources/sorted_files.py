@@ -2,7 +2,7 @@
 
 A key hashes to one of about a million *slots*, and a folder is sorted by slot. Each file therefore
 holds one range of slots, however large the folder is. Those ranges are listed in the folder's
-hidden table ``_ranges``, unless it is too small for that to pay.
+hidden table ``_ranges``. A folder that is too small for that to pay is read whole.
 """
 
 from collections.abc import Sequence
@@ -38,20 +38,22 @@ class SortedFiles:
         self._schema = schema
         self._keys = list(keys)
 
-    def write_once(self, rows: DataFrame, folder: Location) -> None:
-        """Publish the rows, unless the folder exists. A hot key spreads over several files."""
-
-        def write(draft: str) -> None:
-            typed = conform(rows, self._schema)
-            slotted = typed.withColumns({"_slot": self._slot(), "_tie": scatter(typed)})
-            slotted.orderBy("_slot", "_tie").drop("_tie").write.option(
-                "maxRecordsPerFile", settings.ROWS_PER_FILE.of(self._spark)
-            ).parquet(draft)
-            written = self._read([draft])
-            if not is_broadcastable(written):
-                files = written.groupBy(F.col("_metadata.file_name").alias("file"))
-                ranges = files.agg(F.min("_slot").alias("lowest"), F.max("_slot").alias("highest"))
-                ranges.write.parquet(f"{draft}/_ranges/files")
+    def write_once(self, rows: DataFrame, folder: Location, likely_small: bool = False) -> None:
+        """Publish the rows, unless the folder exists.
+
+        Rows that are ``likely_small`` are first written as they come, and sorted only if they turn
+        out to be many.
+        """
+
+        def write(draft: str) -> str:
+            slotted = conform(rows, self._schema).withColumn("_slot", self._slot())
+            if likely_small:
+                slotted.write.parquet(f"{draft}/unsorted")
+                slotted = self._read([f"{draft}/unsorted"])
+                if is_broadcastable(slotted):
+                    return "unsorted"
+            self._write_sorted(slotted, f"{draft}/sorted")
+            return "sorted"
 
         if not folder.exists():
             publish(self._spark, str(folder), write)
@@ -70,6 +72,17 @@ class SortedFiles:
         rows = rows.drop("_slot")
         return rows if keys is None or not folders else rows_with_keys(rows, keys)
 
+    def _write_sorted(self, slotted: DataFrame, path: str) -> None:
+        # The tie-break spreads a hot key over several tasks.
+        in_order = slotted.withColumn("_tie", scatter(slotted)).orderBy("_slot", "_tie")
+        rows_per_file = settings.ROWS_PER_FILE.of(self._spark)
+        in_order.drop("_tie").write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        written = self._read([path])
+        if not is_broadcastable(written):
+            files = written.groupBy(F.col("_metadata.file_name").alias("file"))
+            ranges = files.agg(F.min("_slot").alias("lowest"), F.max("_slot").alias("highest"))
+            ranges.write.parquet(f"{path}/_ranges/files")
+
     def _files_holding(self, slots: np.ndarray, folders: Sequence[Location]) -> list[str]:
         lists = [str(folder / "_ranges/files") for folder in folders]
         folder = F.regexp_replace(readable_path(F.col("_metadata.file_path")), "(/[^/]*){3}$", "/")

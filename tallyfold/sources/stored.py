@@ -8,7 +8,7 @@ A stored table is a set of folders that never change once they are there:
     batches/1-16    sixteen batches merged, then sixteen such runs, so a read opens few folders
     base-32         the whole table at version 32, written when the batches had grown large
 
-Every folder is sorted by key, so looking up a batch's keys reads only the files that hold them.
+Large folders are sorted by key, so looking up a batch's keys reads only the files that hold them.
 A folder appears by an atomic rename, and writing it again does nothing. A job that stopped part
 way therefore recovers by running the same version again. One job writes to a table at a time.
 """
@@ -66,7 +66,7 @@ class StoredTable(ABC):
     def _append(self, version: int, rows: DataFrame) -> None:
         if not 1 <= version <= self.version() + 1:
             raise ValueError(f"Version {version} cannot follow {self.version()} in {self._batches}")
-        self._files.write_once(rows, self._batches / f"{version}-{version}")
+        self._files.write_once(rows, self._batches / f"{version}-{version}", likely_small=True)
         length = factor = max(2, settings.BATCHES_PER_MERGE.of(self._spark))
         if version % factor == 0 and self._has_outgrown_base(version):
             self._files.write_once(self._as_base(version), self._base(version))
