@@ -1,9 +1,12 @@
 """Reading the documents' texts, and applying decisions that were made about their ids."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import look_up
+from tallyfold.settings import unless_set
 from tallyfold.sources.scratch import materialize
 
 # So many ids make a hash table of about 100 MB.
@@ -23,6 +26,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text())
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, texts reach Python 6 MB at a time. Both sides buffer a batch off-heap."""
+    return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "6m")
+
+
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Join an aggregate of the rows by its first column, however many rows one key has."""
     return look_up(rows, materialize(summary, "summary"))

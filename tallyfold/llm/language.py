@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import column, computed_once
 from tallyfold.llm.batches import MIB, bounded_batches, offsets_of, run_offsets
-from tallyfold.llm.corpus import doc_id, whole_text
+from tallyfold.llm.corpus import doc_id, small_batches, whole_text
 from tallyfold.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -48,7 +48,7 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
     partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession), small_batches(docs.sparkSession):
         summed = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
         totals = materialize(summed, "ngrams").toArrow()
 

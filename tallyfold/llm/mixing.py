@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import column, columns
 from tallyfold.llm.batches import MIB, bounded_batches, run_totals, split_words
-from tallyfold.llm.corpus import doc_id, whole_text
+from tallyfold.llm.corpus import doc_id, small_batches, whole_text
 from tallyfold.operators.skew import attach
 from tallyfold.sources.scratch import materialize
 
@@ -70,7 +70,8 @@ def profile_documents(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
     labels = [F.col(name).cast("string") for name in ("source", "lang")]
     schema = "doc_id long, source string, lang string, topic long, n_tokens long"
     profiles = docs.select(doc_id(), *labels, whole_text()).mapInArrow(profile, schema)
-    return materialize(profiles, "profiles")
+    with small_batches(docs.sparkSession):
+        return materialize(profiles, "profiles")
 
 
 def smoothed_targets(

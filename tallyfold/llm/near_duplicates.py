@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import row_struct
 from tallyfold.llm.batches import MIB, ROW_BYTES, bounded_batches, owners_of
-from tallyfold.llm.corpus import texts_of, with_ids, with_summary, without_ids
+from tallyfold.llm.corpus import small_batches, texts_of, with_ids, with_summary, without_ids
 from tallyfold.llm.probminhash import band_keys, signatures, weighted_shingles
 from tallyfold.llm.tiles import tiles_around_pivots, tiles_between_blocks, verified_links
 from tallyfold.operators.components import connected_components
@@ -66,7 +66,8 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
         class_id = F.coalesce("label", "doc_id").alias("class_id")
         return ids.join(labels, "doc_id", "left").select("doc_id", class_id, "n_rows")
 
-    return materialize_result(docs.sparkSession, "classes", build)
+    with small_batches(docs.sparkSession):
+        return materialize_result(docs.sparkSession, "classes", build)
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:

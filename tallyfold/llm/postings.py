@@ -23,7 +23,7 @@ from tallyfold.llm.batches import (
     run_offsets,
     split_words,
 )
-from tallyfold.llm.corpus import texts_of, whole_text
+from tallyfold.llm.corpus import small_batches, texts_of, whole_text
 from tallyfold.operators.columns import union_by_name
 from tallyfold.sources.locations import literal_pattern
 from tallyfold.sources.publish import publish
@@ -37,7 +37,7 @@ _MATCHES = (
     " item_ids array<string>"
 )
 
-SEGMENT_BYTES = 8 * MIB
+SEGMENT_BYTES = 10 * MIB
 BLOCK_BYTES = 4 * MIB
 
 _CANDIDATES_PER_STEP = 500_000
@@ -64,10 +64,12 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
         for batch in bounded_batches(batches, segment_bytes):
             yield _index_segment(batch)
 
+    spark = docs.sparkSession
     numbered = texts_of(docs).withColumn("serial", F.monotonically_increasing_id())
     writer = numbered.mapInArrow(index_partition, _INDEX).write
-    publish(docs.sparkSession, path, writer.option("parquet.enable.dictionary", False).parquet)
-    return read_index(docs.sparkSession, path)
+    with small_batches(spark):
+        publish(spark, path, writer.option("parquet.enable.dictionary", False).parquet)
+    return read_index(spark, path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

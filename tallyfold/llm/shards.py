@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyfold.functions.columns import computed_once
 from tallyfold.llm.batches import MIB, bounded_batches, offsets_of, run_offsets, utf8_bytes
-from tallyfold.llm.corpus import texts_of
+from tallyfold.llm.corpus import small_batches, texts_of
 from tallyfold.llm.feistel import FeistelPermutation
 from tallyfold.llm.vocabularies import byte_pair_encoder, read_ranks
 from tallyfold.operators.skew import attach
@@ -97,7 +97,7 @@ def write_training_shards(
         root = Location(spark, draft)
         index = str((root / "index").make_folder())
         layout = Layout(key, dtype, end_token, sequence_length, sequences_per_shard)
-        with scratch_scope(spark):
+        with scratch_scope(spark), small_batches(spark):
             stream, layout = _token_stream(docs, ranks, layout)
             pieces = _sequence_pieces(stream, layout)
             step = max(-(-layout.n_shards // _PASSES), 1)
