@@ -25,6 +25,10 @@ UNDETERMINED = "und"
 BUCKET_BITS = 17
 MAX_LANGUAGES = 256
 
+# An n-gram is familiar if it has this share of some language's n-grams. Merely having been seen
+# would not do: in a large corpus, stray characters reach every bucket.
+FAMILIAR_SHARE = 1e-6
+
 _BUCKETS = 1 << BUCKET_BITS
 
 # Odd multipliers that hash the n-grams of one, two and three characters.
@@ -34,11 +38,12 @@ _CHARACTERS_PER_STEP = 1 << 18
 
 
 class LanguageModel(NamedTuple):
-    """``log_probabilities`` has a row per bucket: all zeros if training never saw that bucket."""
+    """The last two have a row per bucket: all zeros if training never saw that bucket."""
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    is_familiar: np.ndarray
 
 
 def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
@@ -55,18 +60,20 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
     counts = np.zeros((_BUCKETS, len(sizes)))
     language = pc.index_in(totals["lang"], pa.array(list(sizes), pa.string()))
     counts[totals["bucket"].to_numpy(), language.to_numpy()] = totals["n"].to_numpy()
+    is_familiar = (counts > FAMILIAR_SHARE * counts.sum(axis=0)).any(axis=1)
     seen = counts.any(axis=1)
     smoothed = counts[seen] + smoothing
     counts[seen] = np.log(smoothed / (smoothed.sum(axis=0) + smoothing))
     priors = np.array(list(sizes.values()), float)
-    return LanguageModel(list(sizes), np.log(priors / priors.sum()), counts.astype(np.float32))
+    log_priors = np.log(priors / priors.sum())
+    return LanguageModel(list(sizes), log_priors, counts.astype(np.float32), is_familiar)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row its ``doc_id``, and ``lang_pred`` and ``score`` from its whole text alone.
 
     The score is the language's posterior probability times the share of the text's n-grams that
-    training has seen, so text in an unknown script scores near 0. A tie goes to the language that
+    are familiar, so text in an unknown script scores near 0. A tie goes to the language that
     sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text if
     the model knows no language.
     """
@@ -117,7 +124,7 @@ def _classify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if model.languages:
-        evidence, known_share = _log_likelihoods(texts.filter(has_letter), model.log_probabilities)
+        evidence, known_share = _log_likelihoods(texts.filter(has_letter), model)
         evidence += model.log_priors
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         best[has_letter], score[has_letter] = evidence.argmax(axis=1), posterior * known_share
@@ -125,9 +132,9 @@ def _classify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     return pa.StructArray.from_arrays([names, pa.array(score.round(6))], ["lang_pred", "score"])
 
 
-def _log_likelihoods(texts: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' sparse matrix of n-gram counts times ``matrix``, and the share that it knows."""
-    evidence = np.zeros((len(texts), matrix.shape[1]))
+def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' sparse matrix of n-gram counts times the model's, and their familiar share."""
+    evidence = np.zeros((len(texts), len(model.languages)))
     known, total = np.zeros(len(texts)), np.zeros(len(texts))
     for owner, buckets in _hashed_ngrams(texts):
         cells = np.sort((owner << BUCKET_BITS | buckets)[buckets != 0])
@@ -136,9 +143,9 @@ def _log_likelihoods(texts: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, n
         rows = run_offsets(cells >> BUCKET_BITS).tolist()
         for start, end in zip(rows, rows[1:]):
             text, row = cells[start] >> BUCKET_BITS, counts[start:end]
-            weights = matrix.take(cells[start:end] & (_BUCKETS - 1), axis=0)
-            evidence[text] += row @ weights
-            known[text] += row[weights[:, 0] != 0].sum()
+            present = cells[start:end] & (_BUCKETS - 1)
+            evidence[text] += row @ model.log_probabilities.take(present, axis=0)
+            known[text] += row[model.is_familiar.take(present)].sum()
             total[text] += row.sum()
     return evidence, known / np.maximum(total, 1)
 

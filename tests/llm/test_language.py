@@ -87,6 +87,16 @@ def test_the_filter_corrects_labels_and_drops_what_it_cannot_identify(spark, mod
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_stray_characters_in_training_do_not_make_a_script_familiar(spark):
+    # Made up for the test: a run of unrelated ideographs, mislabelled as English.
+    stray = (100, "".join(map(chr, range(0x4E00, 0x5600))), "en")
+    rare_language = (101, prose("rare", 30, "ru"), "ru")
+    english = prose("much", 20_000)
+    docs = documents(spark, [*[(n, english, "en") for n in range(20)], stray, rare_language])
+    kept = keep_identified(docs, train_language_model(docs))
+    assert_rows(kept.select("doc_id", "lang"), [*[(n, "en") for n in range(20)], (101, "ru")])
+
+
 def test_ties_empty_tables_and_too_many_languages(spark, model):
     docs = documents(spark, [(1, "same", "y"), (2, "same", "x")])
     undecided = train_language_model(docs)
