@@ -14,6 +14,7 @@ from tallyfold.llm.shards import write_training_shards
 from tallyfold.llm.token_counts import count_tokens
 from tallyfold.llm.url_filter import ALLOW, BLOCK
 from tallyfold.llm.vocabularies import read_unigram_scores, tokenizer_file
+from tallyfold.operators.columns import union_by_name
 from tallyfold.operators.joins import join
 from tallyfold.sources.scratch import scratch_path
 from tallyfold.sources.tables import literal_table, read_table, read_tables
@@ -64,24 +65,29 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to crawl each page: by the site rules, else by rules mined from labelled pages.
-
-    A page is labelled by the site rule that fits it, or else by the review under its id in
-    ``labels``, which blocks it for low quality or toxicity.
-    """
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    """Whether to crawl each page: by the site rules, else by rules mined from ``labelled_urls``."""
+    pages, labels = read_tables(spark, data_dir, "pages", "labels")
     schema = StructType.fromDDL("host string, path string, verdict string")
     site_rules = literal_table(spark, SITE_RULES, schema)
+    mined_rules = url_filter.mine_url_rules(labelled_urls(pages, labels, site_rules))
+    return url_filter.judge_urls(pages, site_rules, mined_rules)
+
+
+def labelled_urls(pages: DataFrame, labels: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Each distinct ``url`` that has a site rule or a review, and its ``verdict``. The rule wins.
+
+    A page shows the document whose number ends its path. That document's row in ``labels`` blocks
+    the page for low quality or toxicity. Of reviews that disagree, the one that blocks counts.
+    """
+    number = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]+)(/|\.\w+)?\z", 1)
+    urls = pages.select("url").distinct().withColumn("doc_id", number.try_cast("long"))
     is_unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    reviews = read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"),
-        F.when(is_unwanted, BLOCK).when(~is_unwanted, ALLOW).alias("review"),
+    reviews = labels.select(
+        "doc_id", F.when(is_unwanted, BLOCK).when(~is_unwanted, ALLOW).alias("review")
     )
-    ruled = url_filter.match_site_rules(pages, site_rules)
-    labelled = join(
-        pages.join(reviews, "page_id", "left"), ruled, ["url"], how="left", hot="left"
-    ).select("url", F.coalesce("verdict", "review").alias("verdict"))
-    return url_filter.judge_urls(pages, site_rules, url_filter.mine_url_rules(labelled))
+    reviewed = join(urls.where("doc_id IS NOT NULL"), reviews, ["doc_id"], hot="left")
+    both = union_by_name([url_filter.match_site_rules(pages, site_rules), reviewed])
+    return both.groupBy("url").agg(F.coalesce(F.max("verdict"), F.max("review")).alias("verdict"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

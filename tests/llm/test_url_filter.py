@@ -64,6 +64,26 @@ def test_the_sample_tables(spark, large_tables):
         assert row[1:5] == (host, path, rule, verdict or row.mined_verdict or ALLOW)
 
 
+def test_a_url_is_labelled_by_its_rule_or_the_document_that_it_shows(spark, at_any_size):
+    expected = {
+        "http://a.net/en/1": ALLOW,
+        "http://a.net/en/2.html?page=1": BLOCK,
+        "http://a.net/1/3/#1": BLOCK,
+        "http://a.net/en/4": BLOCK,
+        "http://a.net/en/5": None,
+        "http://a.org/en/2": ALLOW,
+        "http://a.com/de/none": BLOCK,
+    }
+    unlabelled = [None, "", "http://a.net/en/9", "http://a.net/?id=/2", "http://a.net/" + "2" * 30]
+    reviews = [(1, 1, 0), (2, 0, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0), (None, 0, 1)]
+    labelled = queries.labelled_urls(
+        pages(spark, enumerate([*expected, *unlabelled] * 2)),
+        with_clashing_columns(table(spark, "doc_id long, quality int, toxic int", reviews)),
+        site_rules(spark, queries.SITE_RULES),
+    )
+    assert_rows(labelled, expected.items())
+
+
 def test_odd_urls(spark, at_any_size):
     urls = [
         *[None, "", "example.org/es/", "://", "://org/", "http://example.org", "http://.org/"],
