@@ -5,14 +5,16 @@ JVM. The patterns are possessive and cannot start in the middle of a run, which
 linear and off the stack on very long runs of letters or digits.
 """
 
+import codecs
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import computed_once
-from tallyfold.llm.corpus import texts_of
+from tallyfold.functions.columns import computed_once, row_struct
+from tallyfold.llm.corpus import texts_of, whole_text
 from tallyfold.llm.expressions import array_total, let, running_totals
 
 # How many characters on each side are context, and how far a word there moves the score.
@@ -170,12 +172,57 @@ def find_personal_data(
     its leftmost matches that do not overlap, and drops those that fail its check without trying
     again inside them. Spans of different kinds may overlap. A null or empty text has none.
     """
-    found = F.concat(*[_spans(F.col("text"), each, rank) for rank, each in enumerate(detectors)])
-    spans = F.transform(
+    spans = computed_once(_all_spans(F.col("text"), detectors, min_score))
+    return texts_of(docs).select("doc_id", spans.alias("spans"))
+
+
+def redact_personal_data(
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = 0.5
+) -> DataFrame:
+    """The same rows, with a mark such as ``[EMAIL]`` for each span of ``find_personal_data``.
+
+    Spans that overlap get one mark, that of the first. A text without spans stays as it is, also
+    if it is null, and so does every other column.
+    """
+    text, spans, row = F.col("text"), F.col("spans"), F.col("row")
+    redacted = F.when(F.size(spans) > 0, _with_marks(text, spans)).otherwise(row["text"])
+    return (
+        docs.select(row_struct(docs.columns).alias("row"), whole_text())
+        .withColumn("spans", computed_once(_all_spans(text, detectors, min_score)))
+        .select(row.withField("text", redacted).alias("row"))
+        .select("row.*")
+    )
+
+
+def _all_spans(text: Column, detectors: Sequence[Detector], min_score: float) -> Column:
+    found = F.concat(*[_spans(text, each, rank) for rank, each in enumerate(detectors)])
+    return F.transform(
         F.sort_array(F.filter(found, lambda span: span["score"] >= min_score)),
         lambda span: F.struct(*[span[x].alias(x) for x in ("kind", "start", "end", "score")]),
     )
-    return texts_of(docs).select("doc_id", computed_once(spans).alias("spans"))
+
+
+def _with_marks(text: Column, spans: Column) -> Column:
+    """With starts and ends each sorted, the text is clear from any end up to the next start.
+
+    The pieces are cut from UTF-32. In UTF-8, each cut would count characters from the beginning.
+    """
+
+    def marked(points: Column, ends: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            cut = F.substring(points, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            # The decoder swallows one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+        def up_to(span: Column, i: Column) -> Column:
+            mark = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(ends[i] <= span["start"], F.concat(piece(ends[i], span["start"]), mark))
+
+        rest = piece(F.element_at(ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    sorted_ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
+    return let(F.encode(text, "UTF-32"), lambda points: let(sorted_ends, partial(marked, points)))
 
 
 def _spans(text: Column, detector: Detector, rank: int) -> Column:

@@ -5,7 +5,7 @@ from hashlib import sha256
 from random import Random
 
 from tallyfold.llm import queries
-from tallyfold.llm.personal_data import BASE_DETECTORS, find_personal_data
+from tallyfold.llm.personal_data import BASE_DETECTORS, find_personal_data, redact_personal_data
 from tallyfold.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_rows
@@ -96,3 +96,24 @@ def test_very_long_runs_and_very_many_spans(spark):
     address = ("email", "x@y.z", 0.9)
     assert found == [*[[address]] * len(runs), [("email", domain, 0.9)], [address] * 30_000]
     assert found_in(spark, []) == []
+
+
+def test_redaction_replaces_the_spans_and_nothing_else(spark):
+    def redacted(text):
+        pieces, reach = [], 0
+        for kind, start, end in base_spans(text):
+            if start >= reach:
+                pieces += [text[reach:start], f"[{kind.upper()}]"]
+            reach = max(reach, end)
+        return text and "".join(pieces) + text[reach:]
+
+    random = Random(1)
+    parts = [*"  .@+\n\U00020bb7\ufeff\ufffe", "192.0.2.4", "a@b.c", "4111 1111 1111 1111"]
+    parts += ["+1 (202) 555-0100", "0" * 12]
+    texts = ["".join(random.choices(parts, k=random.randrange(20))) for _ in range(1000)]
+    texts += [*ODD_TEXTS, "é a@example.org " * 20_000]
+    docs = documents(spark, [(n % 500 or None, text) for n, text in enumerate(texts)])
+    result = redact_personal_data(docs, BASE_DETECTORS)
+    assert result.columns == docs.columns
+    assert_rows(result, [(row[0], redacted(row.text), *row[2:]) for row in docs.collect()])
+    assert redact_personal_data(documents(spark, [])).isEmpty()
