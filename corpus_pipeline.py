@@ -9,10 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.llm.corpus import with_ids
 from tallyfold.llm.decontamination import drop_contaminated
 from tallyfold.llm.language import keep_identified, train_language_model
-from tallyfold.llm.mixing import balanced_sample
+from tallyfold.llm.mixing import keep_balanced
 from tallyfold.llm.near_duplicates import drop_near_duplicates
 from tallyfold.llm.queries import TRAINING_VOCABULARY
 from tallyfold.llm.shards import write_training_shards
@@ -42,9 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, with more even sources, languages and topics.
 
-    Null is a source or language of its own. Rows that share an id stay or go together.
+    Null is a source or language of its own. The copies of a repeated row stay or go together.
     """
-    return with_ids(docs, balanced_sample(docs).where("selected"))
+    return keep_balanced(docs)
 
 
 def write_tokens(

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import column, columns
+from tallyfold.functions.columns import column, columns, computed_once, row_struct
 from tallyfold.llm.batches import MIB, bounded_batches, run_totals, split_words
 from tallyfold.llm.corpus import doc_id, small_batches, whole_text
 from tallyfold.operators.skew import attach
@@ -23,6 +23,7 @@ from tallyfold.sources.scratch import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
 MAX_CELLS = 1_000_000
+TOPIC_BITS = 3
 
 # For each dimension, the relative weight of each value as text. The key None stands for null and
 # all values that are not named, together. Without that key, they weigh 0.
@@ -48,30 +49,27 @@ def balanced_sample(docs: DataFrame, keep_share: float = 0.5, seed: int = 0) ->
     return sample_mixture(profiles, mixture, seed)
 
 
-def profile_documents(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
+def keep_balanced(docs: DataFrame, keep_share: float = 0.5, seed: int = 0) -> DataFrame:
+    """The rows, unchanged, that ``balanced_sample`` selects.
+
+    A row's fate follows from the row itself and the table of cells. So each text is profiled again
+    as it passes, and neither the texts nor their ids are shuffled or broadcast at any size.
+    """
+    profiles = profile_documents(docs)
+    mixture = fit_mixture(profiles, smoothed_targets(profiles), keep_share)
+    rows = _profiled(docs, TOPIC_BITS, row_struct(docs.columns).alias("row"))
+    return _drawn(rows, F.col("row"), mixture, seed).where("selected").select("row.*")
+
+
+def profile_documents(docs: DataFrame, topic_bits: int = TOPIC_BITS) -> DataFrame:
     """A stored table of each row's ``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``.
 
     This serves a corpus that comes without topics and token counts. Tokens are words. The topic is
     a SimHash of the words of seven bytes or more, so texts with a similar vocabulary tend to share
     one; it has no name. A null or empty text has no tokens and topic 0.
     """
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 4 * MIB):
-            words = split_words(batch["text"])
-            votes = (pc.binary_length(words.vocabulary).to_numpy() >= 7)[words.codes]
-            hashes, voters = words.hashes().view(np.int64), run_totals(votes, words.offsets)
-            topic = np.zeros(len(batch), np.int64)
-            for bit in range(topic_bits):
-                topic |= (2 * run_totals(hashes >> bit & votes, words.offsets) > voters) << bit
-            described = batch.drop_columns("text").append_column("topic", pa.array(topic))
-            yield described.append_column("n_tokens", pa.array(np.diff(words.offsets)))
-
-    labels = [F.col(name).cast("string") for name in ("source", "lang")]
-    schema = "doc_id long, source string, lang string, topic long, n_tokens long"
-    profiles = docs.select(doc_id(), *labels, whole_text()).mapInArrow(profile, schema)
     with small_batches(docs.sparkSession):
-        return materialize(profiles, "profiles")
+        return materialize(_profiled(docs, topic_bits), "profiles")
 
 
 def smoothed_targets(
@@ -134,13 +132,40 @@ def sample_mixture(profiles: DataFrame, mixture: Mixture, seed: int = 0) -> Data
     The draw is a hash of the seed and the id. It is thus the same in every run, and for rows that
     share an id or have none.
     """
-    cell = mixture.cells.column_names[:-1]
-    described = F.struct("doc_id", *columns(mixture.targets), "n_tokens").alias("row")
-    placed = profiles.select(described, *_cell(mixture.targets))
+    described = F.struct("doc_id", *columns(mixture.targets), "n_tokens")
+    return _drawn(profiles, described, mixture, seed).select("row.*", "probability", "selected")
+
+
+def _profiled(docs: DataFrame, topic_bits: int, *carried: Column) -> DataFrame:
+    @F.arrow_udf("topic long, n_tokens long")
+    def describe(texts: pa.Array) -> pa.Array:
+        batches = bounded_batches([pa.record_batch({"text": texts})], 4 * MIB)
+        return pa.concat_arrays([_topic_and_length(each["text"], topic_bits) for each in batches])
+
+    labels = [F.col(name).cast("string") for name in ("source", "lang")]
+    of_text = computed_once(describe(whole_text())).alias("of_text")
+    described = docs.select(doc_id(), *labels, *carried, of_text)
+    return described.select("*", "of_text.*").drop("of_text")
+
+
+def _topic_and_length(texts: pa.Array, topic_bits: int) -> pa.StructArray:
+    words = split_words(texts)
+    votes = (pc.binary_length(words.vocabulary).to_numpy() >= 7)[words.codes]
+    hashes, voters = words.hashes().view(np.int64), run_totals(votes, words.offsets)
+    topic = np.zeros(len(texts), np.int64)
+    for bit in range(topic_bits):
+        topic |= (2 * run_totals(hashes >> bit & votes, words.offsets) > voters) << bit
+    return pa.StructArray.from_arrays([topic, np.diff(words.offsets)], ["topic", "n_tokens"])
+
+
+def _drawn(profiles: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFrame:
+    """Each profile's ``row``, with its ``probability`` and whether it is ``selected``."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2.0**53
+    placed = profiles.select(row.alias("row"), draw.alias("draw"), *_cell(mixture.targets))
+    cells = profiles.sparkSession.createDataFrame(mixture.cells)
     probability = F.coalesce("probability", F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "row.doc_id"), 11) / 2.0**53
-    return attach(placed, cell, profiles.sparkSession.createDataFrame(mixture.cells)).select(
-        "row.*", probability.alias("probability"), (draw < probability).alias("selected")
+    return attach(placed, cells.columns[:-1], cells).select(
+        "row", probability.alias("probability"), (F.col("draw") < probability).alias("selected")
     )
 
 

@@ -91,6 +91,19 @@ def test_odd_rows(spark):
     assert all(row.selected for row in sample.collect() if row.n_tokens)
 
 
+def test_the_selected_rows_are_kept_without_moving_texts_or_ids(spark, as_if_large):
+    texts = [*ODD_TEXTS, *[prose(n, 40) for n in range(200)]]
+    rows = [(n, text, [None, "en"][n % 2], [None, "a", "a"][n % 3]) for n, text in enumerate(texts)]
+    docs = documents(spark, [*rows, *rows[:50], (None, "no id", "en", "a")])
+    selected = {row.doc_id for row in mixing.balanced_sample(docs).where("selected").collect()}
+    kept = mixing.keep_balanced(docs)
+    plan = physical_plan(kept)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert plan.count("ArrowEvalPython") == 1
+    assert 70 < len(selected) < 140
+    assert_rows(kept, [row for row in docs.collect() if row.doc_id in selected])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_tokens(spark, rows):
     sample = mixing.balanced_sample(documents(spark, rows))
