@@ -43,7 +43,19 @@ def rows_per_task(rows: DataFrame) -> int:
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within its own limit for broadcasting."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def over_idle_cores(rows: DataFrame, keys: Sequence[str], least_bytes: int) -> DataFrame:
+    """Ahead of costly work, deal out a table that is too small to give every core a scan task.
+
+    Each task gets at least ``least_bytes`` of it. A table that fills the cores is not shuffled.
+    """
+    spark, size = rows.sparkSession, _estimated_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    scan_tasks = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + 1
+    tasks = min(cores, size // least_bytes)
+    return rows.repartition(tasks, *columns(keys)) if tasks > scan_tasks else rows
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -175,6 +187,10 @@ def _place_on_grid(
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,12 +12,13 @@ from tallyfold.schemas import INVOICE_FILE, TIERS
 from tallyfold.sources import delimited
 from tallyfold.sources.files import (
     archived_file_id,
+    archived_lines,
     list_files,
     publish_archive,
     read_archives,
     restore_deliveries,
 )
-from tallyfold.sources.lines import packing_small_files, read_lines, split_lines
+from tallyfold.sources.lines import packing_small_files, read_lines
 from tallyfold.sources.publish import publish_table, rejects_path, require_apart
 from tallyfold.sources.scratch import materialize, scratch_path
 
@@ -110,7 +111,7 @@ def normalize_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that a load by position would reject, with its place and reason."""
     invoice_faults, tier_faults = (
-        delimited.parse_by_position(split_lines(read_archives(spark, data_dir, name)), schema)
+        delimited.parse_by_position(archived_lines(read_archives(spark, data_dir, name)), schema)
         .where(F.col("reason").isNotNull())
         .select("source", "file_id", "line_no", "reason", "line")
         for name, schema in ARCHIVE_SCHEMAS.items()
@@ -120,7 +121,8 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's own column names and types, to reveal senders whose layout has drifted."""
-    lines = split_lines(read_archives(spark, data_dir, *ARCHIVE_SCHEMAS), delimited.header_layout())
+    archives = read_archives(spark, data_dir, *ARCHIVE_SCHEMAS)
+    lines = archived_lines(archives, delimited.header_layout())
     return delimited.infer_schemas(lines, ["source", "file_id"])
 
 
@@ -135,7 +137,7 @@ def invoice_text_fields(archive: DataFrame) -> DataFrame:
     """The ``rating`` and ``value``, still as text, of every archived line that has six fields."""
     fields, names = F.col("fields"), INVOICE_FILE.names
     return (
-        split_lines(archive)
+        archived_lines(archive)
         .where(F.col("line_no") > 1)
         .withColumn("fields", computed_once(plain_fields(F.col("line"))))
         .where(F.size(fields) >= len(names))
@@ -154,7 +156,8 @@ def convert_text_fields(spark: SparkSession, data_dir: str, strict: bool = False
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of every delivery after its header, with their line numbers."""
-    return split_lines(read_archives(spark, data_dir, *ARCHIVE_SCHEMAS)).where(F.col("line_no") > 1)
+    archives = read_archives(spark, data_dir, *ARCHIVE_SCHEMAS)
+    return archived_lines(archives).where(F.col("line_no") > 1)
 
 
 def field_counts(spark: SparkSession, data_dir: str) -> DataFrame:

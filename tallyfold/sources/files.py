@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import union_by_name
+from tallyfold.operators.skew import over_idle_cores
+from tallyfold.sources.lines import HeaderDescription, split_lines
 from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish, require_apart
 from tallyfold.sources.scratch import materialize, scratch_path
@@ -22,6 +24,10 @@ from tallyfold.sources.tables import read_table
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 
+# How much of a stored archive is worth a task of its own, to parse it or to write it out as files.
+_BYTES_TO_PARSE = 256 * 1024
+_BYTES_TO_WRITE = 2 * 1024 * 1024
+
 
 def read_archives(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Tables that hold one delivered file per row, as ``source``, ``file_id`` and ``content``."""
@@ -32,9 +38,16 @@ def read_archives(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return union_by_name(archives)
 
 
+def archived_lines(
+    archive: DataFrame, describe_header: HeaderDescription | None = None
+) -> DataFrame:
+    """The ``split_lines`` of ``read_archives``, on many cores even if few tasks can scan it."""
+    return split_lines(over_idle_cores(archive, ["file_id"], _BYTES_TO_PARSE), describe_header)
+
+
 def publish_archive(archive: DataFrame, folder: str) -> None:
     """Publish every row of ``read_archives`` as the file ``<folder>/<source>/<file_id>.csv``."""
-    files = archive.select(
+    files = over_idle_cores(archive, ["file_id"], _BYTES_TO_WRITE).select(
         F.format_string("%s/%s.csv", "source", "file_id").alias("name"),
         F.col("content").cast("binary"),
     )
