@@ -3,12 +3,16 @@
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the cluster's
 shared folder and read again, so a lost executor costs at most a part of one stage. Extra columns
 pass through all stages but the last, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--stage-folder FOLDER]
 """
 
-from functools import partial
+import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.llm.corpus import small_batches
 from tallyfold.llm.decontamination import drop_contaminated
 from tallyfold.llm.language import keep_identified, train_language_model
 from tallyfold.llm.mixing import keep_balanced
@@ -16,8 +20,12 @@ from tallyfold.llm.near_duplicates import drop_near_duplicates
 from tallyfold.llm.queries import TRAINING_VOCABULARY
 from tallyfold.llm.shards import write_training_shards
 from tallyfold.llm.vocabularies import tokenizer_file
-from tallyfold.sources.scratch import materialize_result, scratch_path
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.locations import Location, literal_pattern
+from tallyfold.sources.publish import publish_table, require_apart
+from tallyfold.sources.scratch import scratch_path, scratch_scope
+from tallyfold.sources.tables import read_table, table_path
+
+log = logging.getLogger(__name__)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +71,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, stage_folder: str | None = None
+) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the index of the shards.
 
     The shards are published at ``output``. Without one, they last until the application ends.
+    With a ``stage_folder``, each stage's documents are kept there under its name, and a run that
+    was stopped goes on after the last stage that it finished. Take a new folder for new input.
     """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    output = output or scratch_path(spark, "shards")
+    stage_folder = stage_folder or scratch_path(spark, "stages")
+    require_apart(spark, [stage_folder], inputs)
+    require_apart(spark, [output], [*inputs, stage_folder])
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize_result(spark, name, partial(stage, spark, docs, sf_dir))
+        kept = Location(spark, stage_folder) / name
+        if not kept.exists():
+            with scratch_scope(spark), small_batches(spark):
+                publish_table(stage(spark, docs, sf_dir), str(kept))
+        docs = spark.read.parquet(literal_pattern(str(kept)))
+        log.info("%d documents are left after %s", docs.count(), name)
     return write_tokens(spark, docs, sf_dir, output)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to token shards for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to publish the shards")
+    parser.add_argument("--stage-folder", help="keep each stage's result here, and resume from it")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.builder.getOrCreate()
+    index = run(spark, options.data_dir, options.output, options.stage_folder)
+    log.info("%d sequences are in %s", index.count(), options.output)
+
+
+if __name__ == "__main__":
+    main()

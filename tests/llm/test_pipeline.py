@@ -60,6 +60,29 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_written(spark, corpus,
     assert read_layout(str(tmp_path / "shards")).n_sequences == len(index)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, output, folder = corpus_pipeline.STAGES, tmp_path / "shards", tmp_path / "stages [1]"
+    stopping = [(name, stop) for name, _ in stages]
+    expected = corpus_pipeline.run(spark, corpus).collect()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, corpus, str(output), str(folder))
+    assert sorted(entry.name for entry in folder.iterdir()) == ["language_id", "near_dedup"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    corpus_pipeline.main([corpus, str(output), "--stage-folder", str(folder)])
+    assert_rows(spark.read.parquet(str(output / "index")), expected)
+
+
+def test_the_shards_may_not_displace_the_corpus(spark, corpus):
+    with pytest.raises(ValueError, match="overlaps the input"):
+        corpus_pipeline.run(spark, corpus, output=corpus)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
 
