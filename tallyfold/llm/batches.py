@@ -125,3 +125,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would hold on to it while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

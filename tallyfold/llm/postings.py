@@ -20,6 +20,7 @@ from tallyfold.llm.batches import (
     bounded_slices,
     offsets_of,
     ranges,
+    release_memory,
     run_offsets,
     split_words,
 )
@@ -63,6 +64,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, segment_bytes):
             yield _index_segment(batch)
+        release_memory()
 
     spark = docs.sparkSession
     numbered = texts_of(docs).withColumn("serial", F.monotonically_increasing_id())
@@ -162,7 +164,9 @@ def _search(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
     shared = spark.sparkContext.broadcast(tuple(phrases))
 
     def search_segment(rows: pa.Table) -> pa.Table:
-        return _matches_in_segment(rows, _Phrases(*shared.value), slop)
+        found = _matches_in_segment(rows, _Phrases(*shared.value), slop)
+        release_memory()
+        return found
 
     matches = materialize(
         index.join(F.broadcast(wanted), F.col("term").eqNullSafe(F.col("wanted")), "semi")
