@@ -30,25 +30,27 @@ from tallyfold.llm.corpus import texts_of
 # How vocabularies write a space.
 SPACE_MARK = "▁"
 
-# A longer run without a space is cut, between characters, into pre-tokens of about this size.
-PRE_TOKEN_BYTES = 4096
-
 # By how much the score of a single byte lies below that of the rarest piece.
 BYTE_PENALTY = 10.0
 
 _SPACE = ord(" ")
 _TRIE_BYTES = MIB // 2
 
+# A trie is built one level at a time, which pays only while many paths are that long.
+_TRIE_DEPTH = 1024
+
 
 class _Pieces(NamedTuple):
     """The vocabulary as a byte automaton whose states are the prefixes of its pieces.
 
     ``edges`` holds ``state * 256 + byte`` in ascending order, and edge ``i`` leads to state
-    ``i + 1``. A state that is no whole piece has a score of minus infinity.
+    ``i + 1``. A state that is no whole piece has a score of minus infinity. ``joins[a, b]`` says
+    whether byte ``b`` follows byte ``a`` in any piece.
     """
 
     edges: np.ndarray
     scores: np.ndarray
+    joins: np.ndarray
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
@@ -57,17 +59,20 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     ``scores`` gives each piece's log-probability. As in SentencePiece, the text gets a space in
     front, a pre-token is a word with the spaces before it, and a character that no piece covers
     costs one token per byte. Of equally good cuts, the one with the fewest pieces counts. A null or
-    empty text has no tokens.
+    empty text has no tokens, and a word of any length is counted exactly.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(_automaton(scores)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _Pieces(*shared.value)
         for batch in bounded_batches(batches, 12 * MIB):
-            pre_tokens, offsets = _pre_tokens(batch["text"])
-            counts = _terminal_counts(pre_tokens.dictionary, pieces)[pre_tokens.indices.to_numpy()]
+            data, bounds, starts = _pre_tokens(batch["text"])
+            cuts = _with_long_runs_cut(data, starts, pieces)
+            paths = binary_array(data, cuts).dictionary_encode()
+            counts = _terminal_counts(paths.dictionary, pieces)[paths.indices.to_numpy()]
+            n_pre_tokens = np.diff(np.searchsorted(starts, bounds))
             yield pa.record_batch(
-                [batch["doc_id"], np.diff(offsets), run_totals(counts, offsets)],
+                [batch["doc_id"], n_pre_tokens, run_totals(counts, np.searchsorted(cuts, bounds))],
                 ["doc_id", "n_pre_tokens", "n_tokens"],
             )
 
@@ -82,15 +87,20 @@ def _automaton(scores: Mapping[str, float]) -> _Pieces:
         raise ValueError("A piece reaches from one word into the next")
     prefixes = {piece[:end] for piece in spelled for end in range(len(piece) + 1)}
     states = {prefix: i for i, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+    joins = np.zeros((256, 256), bool)
+    for prefix in prefixes:
+        if len(prefix) > 1:
+            joins[prefix[-2], prefix[-1]] = True
     # Multiples of 2 ** -20 add up without rounding, so equally good cuts tie exactly.
     return _Pieces(
         np.array([states[prefix[:-1]] * 256 + prefix[-1] for prefix in states if prefix]),
         np.round(np.array([spelled.get(prefix, -np.inf) for prefix in states]) * 2**20) / 2**20,
+        joins,
     )
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All pre-tokens in turn, and the offsets that divide them among the texts."""
+def _pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the offsets that part the texts, and those that part pre-tokens."""
     data, bounds = utf8_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     has_text = np.diff(bounds) > 0
     data = np.insert(data, bounds[:-1][has_text], _SPACE)
@@ -100,26 +110,49 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    for long_run in np.flatnonzero(np.diff(cuts) > PRE_TOKEN_BYTES):
-        inner = np.arange(cuts[long_run], cuts[long_run + 1], PRE_TOKEN_BYTES)
-        while (within_character := data[inner] >> 6 == 0b10).any():
-            inner -= within_character
-        is_cut[inner] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+    return data, bounds, np.flatnonzero(is_cut)
+
+
+def _with_long_runs_cut(data: np.ndarray, starts: np.ndarray, pieces: _Pieces) -> np.ndarray:
+    """Add cuts within long pre-tokens, but only where no piece could span one. No count changes."""
+    cuts = [starts]
+    for run in np.flatnonzero(np.diff(starts) > _TRIE_DEPTH):
+        spelling = data[starts[run] : starts[run + 1]]
+        gaps = np.flatnonzero(~pieces.joins[spelling[:-1], spelling[1:]])
+        cuts.append(starts[run] + 1 + gaps[::8])
+    return np.sort(np.concatenate(cuts), kind="stable")
 
 
 def _terminal_counts(pre_tokens: pa.BinaryArray, pieces: _Pieces) -> np.ndarray:
     """The number of pieces of each distinct pre-token. Neighbours in sort order share a trie."""
+    counts = np.zeros(len(pre_tokens), np.int64)
+    is_long = pc.binary_length(pre_tokens).to_numpy() > _TRIE_DEPTH
+    if is_long.any():
+        counts[is_long] = list(_walk_chains(pre_tokens.filter(is_long).to_pylist(), pieces))
+
     order = pc.sort_indices(pre_tokens).to_numpy()
+    order = order[~is_long[order]]
     data, bounds = utf8_bytes(pre_tokens.take(order))
-    counts = np.zeros(len(order), np.int64)
     for part in bounded_slices(np.diff(bounds), _TRIE_BYTES):
         counts[order[part]] = _walk_trie(data, bounds[:-1][part], bounds[1:][part], pieces)
     return counts
 
 
+def _walk_chains(paths: list[bytes], pieces: _Pieces) -> Iterator[int]:
+    """The recurrence of ``_walk_trie`` along single paths, in linear time and constant memory."""
+    following = {edge: state for state, edge in enumerate(pieces.edges.tolist(), 1)}
+    scores = pieces.scores.tolist()
+    for path in paths:
+        # Counts are negated, so that the greatest pair has the best score and the fewest pieces.
+        best, opened = (0.0, 0), {}
+        for byte in path:
+            opened[0] = best
+            opened = {following.get(state * 256 + byte): base for state, base in opened.items()}
+            opened.pop(None, None)
+            best = max((score + scores[state], n - 1) for state, (score, n) in opened.items())
+        yield -best[1]
+
+
 def _walk_trie(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: _Pieces
 ) -> np.ndarray:

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from tallyfold.llm import queries
-from tallyfold.llm.token_counts import BYTE_PENALTY, PRE_TOKEN_BYTES, SPACE_MARK, count_tokens
+from tallyfold.llm.token_counts import BYTE_PENALTY, SPACE_MARK, count_tokens
 from tallyfold.llm.vocabularies import read_unigram_scores, tokenizer_file
 from tallyfold.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents
@@ -61,7 +61,19 @@ def test_the_sample_tables_agree_with_another_unigram_tokenizer(spark, small_tab
 
 def test_a_very_long_word_is_counted_to_its_end(spark):
     row = count_tokens(documents(spark, [(1, "字" * 500_000)]), {"字": -1.0}).first()
-    assert (row.n_pre_tokens, row.n_tokens) == (1_500_000 // PRE_TOKEN_BYTES + 1, 500_001)
+    assert (row.n_pre_tokens, row.n_tokens) == (1, 500_001)
+
+
+def test_long_words_are_counted_exactly_whether_or_not_they_can_be_cut(spark):
+    random = Random(0)
+    scores = {"aaa": -1.0, "aa": -3.0, "ab": -2.0, "ba": -2.0, "bbb": -2.0, "é字": -1.0, "a": -4.0}
+    texts = [
+        "".join(random.choices(letters, k=length))
+        for letters in ("a", "ab", "aabé字", "ab" * 2000 + "é")
+        for length in (1022, 1023, 1024, 1025, 4097, 30_000)
+    ]
+    counted = count_tokens(documents(spark, enumerate(texts)), scores)
+    assert_rows(counted, [(n, 1, viterbi_count(text, scores)) for n, text in enumerate(texts)])
 
 
 def test_empty_tables_and_pieces_that_span_words(spark):
