@@ -1,11 +1,12 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
 The index is divided by document, into segments of a few megabytes of text. The postings of a word
-as common as "the" are therefore spread over all segments, building needs no shuffle, and a search
-runs on every segment independently.
+as common as "the" are therefore spread over all segments, building needs no shuffle, and each
+segment is searched by the task that reads it.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyfold.llm.batches import (
     MIB,
@@ -23,6 +26,7 @@ from tallyfold.llm.batches import (
     release_memory,
     run_offsets,
     split_words,
+    whole_groups,
 )
 from tallyfold.llm.corpus import small_batches, texts_of, whole_text
 from tallyfold.operators.columns import union_by_name
@@ -30,14 +34,17 @@ from tallyfold.sources.locations import literal_pattern
 from tallyfold.sources.publish import publish
 from tallyfold.sources.scratch import materialize
 
-# Positions count the words of the whole segment. Its one row without a term is its directory: the
-# ids of its documents, the position at which each starts, and the end of the last.
-_INDEX = "segment long, term string, positions array<int>, doc_ids array<long>"
+# Positions count the words of the whole segment. Of its ``n_rows`` rows, the one without a term is
+# its directory: the ids of its documents, where each starts, and where the last ends.
+_INDEX = "segment long, n_rows long, term string, positions array<int>, doc_ids array<long>"
 _MATCHES = (
     "segment long, slot long, doc_id long, start long, end long, exact boolean,"
     " item_ids array<string>"
 )
 
+# With these, Parquet stores the gaps between positions, in as few bits as they need.
+_GAP_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 SEGMENT_BYTES = 10 * MIB
 BLOCK_BYTES = 4 * MIB
 
@@ -70,7 +77,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     numbered = texts_of(docs).withColumn("serial", F.monotonically_increasing_id())
     writer = numbered.mapInArrow(index_partition, _INDEX).write
     with small_batches(spark):
-        publish(spark, path, writer.option("parquet.enable.dictionary", False).parquet)
+        publish(spark, path, writer.options(**_GAP_ENCODING).parquet)
     return read_index(spark, path)
 
 
@@ -111,7 +118,7 @@ def find_phrases(
     the items that hold the phrase, as text.
 
     Items are broadcast in blocks of about ``block_bytes``, so there may be any number of them.
-    Only the postings of a block's own words are shuffled.
+    Postings are shuffled only for the segments that the reading tasks have cut in two.
     """
     if width < 1 or slop < 0:
         raise ValueError("A phrase needs at least one word, and the slop cannot be negative")
@@ -135,6 +142,7 @@ def _index_segment(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "segment": pa.repeat(batch["serial"][0], len(lengths)),
+            "n_rows": pa.repeat(len(lengths), len(lengths)),
             "term": pa.concat_arrays([terms, pa.nulls(1, pa.string())]),
             "positions": pa.ListArray.from_arrays(
                 offsets_of(lengths), np.append(by_term, starts.astype(np.int32))
@@ -158,26 +166,44 @@ def _phrases_of(items: pa.Table, width: int) -> _Phrases:
 
 
 def _search(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
+    """Search whole segments where they are read. Of a cut one, gather the wanted lists first."""
     spark = index.sparkSession
-    terms_and_directory = pa.concat_arrays([phrases.terms, pa.nulls(1, pa.string())])
-    wanted = spark.createDataFrame(pa.table({"wanted": terms_and_directory}))
     shared = spark.sparkContext.broadcast(tuple(phrases))
+    outcome = StructType.fromDDL(f"found struct<{_MATCHES}>, cut struct<{_INDEX}>")
+    arrow_outcome = to_arrow_schema(outcome)
 
     def search_segment(rows: pa.Table) -> pa.Table:
         found = _matches_in_segment(rows, _Phrases(*shared.value), slop)
         release_memory()
         return found
 
-    matches = materialize(
-        index.join(F.broadcast(wanted), F.col("term").eqNullSafe(F.col("wanted")), "semi")
-        .groupBy("segment")
-        .applyInArrow(search_segment, _MATCHES),
-        "matches",
-    )
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = pa.concat_arrays([_Phrases(*shared.value).terms, pa.nulls(1, pa.string())])
+        for rows in _runs_of_one_segment(batches):
+            is_whole = len(rows) == rows["n_rows"][0].as_py()
+            rows = rows.filter(pc.is_in(rows["term"], wanted))
+            name, result = ("found", search_segment(rows)) if is_whole else ("cut", rows)
+            for batch in result.to_batches():
+                columns = {field.name: pa.nulls(len(batch), field.type) for field in arrow_outcome}
+                columns[name] = batch.to_struct_array().cast(columns[name].type)
+                yield pa.record_batch(columns)
+
+    with small_batches(spark):
+        searched = materialize(index.mapInArrow(search_partition, outcome), "searched")
+        matches, cut = (searched.where(f"{n} IS NOT NULL").select(f"{n}.*") for n in outcome.names)
+        if not cut.isEmpty():
+            rejoined = cut.groupBy("segment").applyInArrow(search_segment, _MATCHES)
+            matches = matches.union(materialize(rejoined, "matches"))
     shared.unpersist()
     return matches
 
 
+def _runs_of_one_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in whole_groups(batches, "segment"):
+        for first, last in pairwise(run_offsets(batch["segment"].to_numpy()).tolist()):
+            yield pa.table(batch[first:last])
+
+
 class _Postings:
     """One segment's lists for the wanted terms, as one sorted array of (term, position)."""
 
