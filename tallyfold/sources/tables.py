@@ -4,11 +4,17 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold import settings
 from tallyfold.sources.locations import literal_pattern
 
+# A line that is not blank and is a whole RFC 4180 record.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_RECORD = rf"\A(?![\x00-\x20]*+\z){_FIELD}(?:,{_FIELD})*+\z"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -34,17 +40,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read RFC 4180 files that each start with a header, such as those of ``publish_csv``.
 
     A schema is applied by position; without one, names come from the header and types from the
-    data. Empty fields are null, and a malformed record fails the read. Values may hold line
-    breaks, so every file is read by one task. For deliveries that may be dirty or very large, use
-    ``tallyfold.sources.delimited``.
+    data. Empty fields are null, and a malformed record fails the read. With a schema, large files
+    are split among tasks, unless a scan finds a line that is no whole record. For deliveries that
+    may be dirty, use ``tallyfold.sources.delimited``.
     """
+    split = bool(schema) and _has_large_file(spark, path) and _has_a_record_per_line(spark, path)
     return spark.read.csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         header=True,
         escape='"',
-        multiLine=True,
+        multiLine=not split,
         mode="FAILFAST",
     )
 
@@ -57,3 +64,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    (longest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    return (longest or 0) > settings.BLOCK_BYTES.of(spark)
+
+
+def _has_a_record_per_line(spark: SparkSession, path: str) -> bool:
+    is_record = F.is_valid_utf8("value") & F.col("value").rlike(_RECORD)
+    return spark.read.text(path).where(~is_record).isEmpty()

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfold import settings
 from tallyfold.functions.text import BYTE_ORDER_MARK
 from tallyfold.schemas import INVOICE_FILE
 from tallyfold.sources import delimited, files
@@ -134,6 +135,26 @@ def test_well_formed_csv_infers_types_or_fails_fast(spark, tmp_path):
         read_csv(spark, folder, "id int, name int, amount double").collect()
 
 
+@pytest.mark.parametrize(
+    "header, records, is_split",
+    [
+        (f"{BYTE_ORDER_MARK}a,b\r\n", 'a,b\r\n" x,""y""",\r\n#é,""\r\n\\, \r\n', True),
+        ("a,b\n", '1,"x\n2,y\nz"\n', False),
+        ("a\n", 'x\n \n""\n', False),
+    ],
+    ids=["a record per line", "line breaks in values", "blank values"],
+)
+def test_a_large_csv_is_split_if_that_changes_no_row(spark, tmp_path, header, records, is_split):
+    folder = write_files(tmp_path, {"a.csv": header + records * 200})
+    expected = read_csv(spark, folder)
+    whole = expected.collect()
+    small_blocks = {settings.BLOCK_BYTES.key: 1000, "spark.sql.files.maxPartitionBytes": 1000}
+    with with_settings(spark, small_blocks):
+        rows = read_csv(spark, folder, expected.schema)
+        assert_rows(rows, whole)
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_normalizing_changes_only_line_endings(spark, tmp_path, monkeypatch):
     # Chunks this small cut through a CRLF.
     monkeypatch.setattr(files, "_CHUNK_BYTES", 2)
