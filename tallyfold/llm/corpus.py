@@ -5,7 +5,8 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import look_up
+from tallyfold.functions.columns import row_struct
+from tallyfold.operators.joins import anti_join, look_up, semi_join
 from tallyfold.settings import unless_set
 from tallyfold.sources.scratch import materialize
 
@@ -47,9 +48,13 @@ def without_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """Broadcast the ids if a count shows them to be few. Only otherwise are the texts shuffled."""
+    """Broadcast the ids if a count shows them to be few.
+
+    Only otherwise are the texts shuffled, with the rows of a hot or null id spread over many tasks.
+    """
     ids = chosen.select("doc_id").alias("chosen")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    if ids.count() > MAX_BROADCAST_IDS:
+        rows = docs.select(doc_id(), row_struct(docs.columns).alias("row"))
+        return (semi_join if how == "semi" else anti_join)(rows, ids, ["doc_id"]).select("row.*")
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("chosen.doc_id"))
-    return docs.alias("docs").join(ids, same_id, how)
+    return docs.alias("docs").join(F.broadcast(ids), same_id, how)
