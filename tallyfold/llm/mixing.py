@@ -42,21 +42,28 @@ class Mixture(NamedTuple):
     gap: float
 
 
-def balanced_sample(docs: DataFrame, keep_share: float = 0.5, seed: int = 0) -> DataFrame:
-    """The ``sample_mixture`` of a corpus under its own ``smoothed_targets``."""
+def balanced_sample(
+    docs: DataFrame, keep_share: float = 0.5, seed: int = 0, targets: Targets | None = None
+) -> DataFrame:
+    """The ``sample_mixture`` of a corpus under ``targets`` for any of its ``DIMENSIONS``.
+
+    The other dimensions get their ``smoothed_targets``, and give way in a contradiction.
+    """
     profiles = profile_documents(docs)
-    mixture = fit_mixture(profiles, smoothed_targets(profiles), keep_share)
+    mixture = fit_mixture(profiles, _completed(targets or {}, profiles), keep_share)
     return sample_mixture(profiles, mixture, seed)
 
 
-def keep_balanced(docs: DataFrame, keep_share: float = 0.5, seed: int = 0) -> DataFrame:
+def keep_balanced(
+    docs: DataFrame, keep_share: float = 0.5, seed: int = 0, targets: Targets | None = None
+) -> DataFrame:
     """The rows, unchanged, that ``balanced_sample`` selects.
 
     A row's fate follows from the row itself and the table of cells. So each text is profiled again
     as it passes, and neither the texts nor their ids are shuffled or broadcast at any size.
     """
     profiles = profile_documents(docs)
-    mixture = fit_mixture(profiles, smoothed_targets(profiles), keep_share)
+    mixture = fit_mixture(profiles, _completed(targets or {}, profiles), keep_share)
     rows = _profiled(docs, TOPIC_BITS, row_struct(docs.columns).alias("row"))
     return _drawn(rows, F.col("row"), mixture, seed).where("selected").select("row.*")
 
@@ -136,6 +143,10 @@ def sample_mixture(profiles: DataFrame, mixture: Mixture, seed: int = 0) -> Data
     return _drawn(profiles, described, mixture, seed).select("row.*", "probability", "selected")
 
 
+def _completed(targets: Targets, profiles: DataFrame) -> Targets:
+    return {**targets, **smoothed_targets(profiles, [d for d in DIMENSIONS if d not in targets])}
+
+
 def _profiled(docs: DataFrame, topic_bits: int, *carried: Column) -> DataFrame:
     @F.arrow_udf("topic long, n_tokens long")
     def describe(texts: pa.Array) -> pa.Array:

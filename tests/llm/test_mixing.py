@@ -104,6 +104,14 @@ def test_the_selected_rows_are_kept_without_moving_texts_or_ids(spark, as_if_lar
     assert_rows(kept, [row for row in docs.collect() if row.doc_id in selected])
 
 
+def test_documents_are_kept_in_the_mix_that_the_caller_names(spark):
+    sources = ["web", "web", "books", "spam"]
+    docs = documents(spark, [(n, prose(n, 20), "en", sources[n % 4]) for n in range(2000)])
+    kept = mixing.keep_balanced(docs, keep_share=0.2, targets={"source": {"web": 1, "books": 3}})
+    counts = dict(kept.groupBy("source").count().collect())
+    assert counts == pytest.approx({"web": 100, "books": 300}, abs=30)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_tokens(spark, rows):
     sample = mixing.balanced_sample(documents(spark, rows))
