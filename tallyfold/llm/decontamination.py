@@ -30,7 +30,13 @@ def drop_contaminated(
 
     Rows that share an id, or have none, go together if one of them is contaminated.
     """
-    return without_ids(docs, contamination(docs, benchmark, width, slop=0).where("contaminated"))
+    spark = docs.sparkSession
+
+    def quoting_ids() -> DataFrame:
+        index = build_index(docs, scratch_path(spark, "index"))
+        return find_phrases(index, benchmark, width).select("doc_id").distinct()
+
+    return without_ids(docs, materialize_result(spark, "contaminated", quoting_ids))
 
 
 def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
