@@ -107,11 +107,15 @@ def bounded_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about ``limit`` bytes in the column ``text``."""
+    """The same rows, in batches with about ``limit`` bytes in the column ``text``.
+
+    After the last one, the memory that working on them has freed is handed back.
+    """
     for batch in batches:
         costs = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
         for rows in bounded_slices(costs, limit):
             yield batch[rows]
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -69,9 +69,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     """
 
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, segment_bytes):
-            yield _index_segment(batch)
-        release_memory()
+        return map(_index_segment, bounded_batches(batches, segment_bytes))
 
     spark = docs.sparkSession
     numbered = texts_of(docs).withColumn("serial", F.monotonically_increasing_id())
