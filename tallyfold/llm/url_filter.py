@@ -1,11 +1,11 @@
 """Judging URLs by site rules, and by association rules mined from labelled URLs.
 
-Only DataFrame operations and Spark's own FP-growth are used. Each distinct URL is judged once.
+Only DataFrame operations are used. Each distinct URL is judged once.
 """
 
 import string
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +18,6 @@ from tallyfold.sources.tables import literal_table
 ALLOW, BLOCK = "allow", "block"
 
 _MINED = "tokens array<string>, verdict string, confidence double, support double, rarest string"
-_VERDICT_ITEM = "verdict:"
 
 
 def url_host(url: Column) -> Column:
@@ -95,38 +94,31 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.8,
     min_urls: int = 20,
-    basket_size: int = 10,
 ) -> DataFrame:
     """Rules from ``tokens`` to a ``verdict``, mined from all distinct rows (url, verdict).
 
     A rule needs ``min_support`` of the rows and ``min_urls`` at least, and ``min_confidence``. It
     is pruned if it is no more confident than with one token less. Rows with a null are ignored.
-
-    A URL with n frequent tokens has 2 ** n combinations. So each contributes the ``basket_size``
-    tokens that say most about the verdict. Matching looks at all tokens.
+    Support and confidence are counted on all tokens of a URL, and a rule may have any length.
     """
     spark = labelled.sparkSession
 
     def build() -> DataFrame:
         examples = materialize(labelled.select("url", "verdict").dropna().distinct(), "examples")
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+        total = examples.count()
         least = max(min_support * total, min_urls - 0.5)
         if total == 0 or least > total:
             return literal_table(spark, [], StructType.fromDDL(_MINED))
 
-        baskets = _baskets(examples, least, blocked / total, basket_size)
-        miner = FPGrowth(minSupport=least / total, minConfidence=min_confidence)
-        model = miner.fit(materialize(baskets, "baskets"))
-        conclusion = F.col("consequent")[0]
-        rules = model.associationRules.where(conclusion.startswith(_VERDICT_ITEM)).select(
-            # FP-growth lists the items of a set from the rarest to the commonest.
-            F.col("antecedent")[0].alias("rarest"),
-            F.sort_array("antecedent").alias("tokens"),
-            F.substring_index(conclusion, ":", -1).alias("verdict"),
-            "confidence",
-            "support",
+        items = materialize(_items(examples, least), "items")
+        levels = _search(materialize(_baskets(examples, items), "baskets"), least)
+        confidence = F.col("confidence")
+        rules = (
+            reduce(DataFrame.unionByName, levels)
+            .where((confidence >= min_confidence) & (confidence > F.col("rival")))
+            .select("items", "verdict", "confidence", (F.col("hits") / total).alias("support"))
         )
-        return _without_redundant(materialize(rules, "rules")).to(StructType.fromDDL(_MINED))
+        return _spelled_out(rules, items, len(levels)).to(StructType.fromDDL(_MINED))
 
     return materialize_result(spark, "url-rules", build)
 
@@ -162,40 +154,110 @@ def _url_part(url: Column, part: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)://([^/?#]*)([^?#]*)(.*)", part)
 
 
-def _baskets(examples: DataFrame, least: float, blocked_share: float, size: int) -> DataFrame:
-    """The ``items`` of each example: its verdict and its most telling frequent tokens."""
-    uses = examples.select(
-        F.unhex(F.md5("url")).alias("example"),
+def _uses(examples: DataFrame) -> DataFrame:
+    return examples.select(
+        F.unhex(F.md5(F.concat(F.md5("url"), "verdict"))).alias("example"),
         "verdict",
-        F.explode_outer(url_tokens(F.col("url"))).alias("token"),
-    )
-    surplus = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * blocked_share
-    frequent = (
-        uses.groupBy("token")
-        .agg(F.count("token").alias("uses"), (surplus * surplus / F.count("*")).alias("evidence"))
-        .where(F.col("uses") >= least)
+        url_tokens(F.col("url")).alias("tokens"),
+    ).select("example", "verdict", F.explode_outer("tokens").alias("token"))
+
+
+def _items(examples: DataFrame, least: float) -> DataFrame:
+    """The frequent ``tokens``. Those that occur in exactly the same examples are one ``item``."""
+    halves = [F.conv(F.substring(F.hex("example"), at, 15), 16, 10).cast("long") for at in (1, 17)]
+    return (
+        _uses(examples)
+        .groupBy("token")
+        .agg(F.count("token").alias("uses"), F.array(*map(F.bit_xor, halves)).alias("digest"))
+        .where(F.col("uses") >= F.greatest(F.lit(least), F.lit(1)))
+        .groupBy("uses", "digest")
+        .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+        .drop("digest")
     )
-    telling = F.when(F.col("evidence").isNotNull(), F.struct("evidence", "token"))
-    tokens = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, size)["token"]
+
+
+def _baskets(examples: DataFrame, items: DataFrame) -> DataFrame:
+    """Each distinct ``basket`` of items, rarest first, with a verdict and a count of ``urls``."""
     return (
-        join(uses, materialize(frequent, "tokens"), ["token"], how="left", hot="left")
+        join(_uses(examples), items.select("item", "uses"), ["token"], ["item"], hot="left")
         .groupBy("example", "verdict")
-        .agg(F.array_append(tokens, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("basket"))
+        .groupBy("basket", "verdict")
+        .agg(F.count("*").alias("urls"))
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    """Drop the rules that can never win, because a more general one is at least as confident."""
-    shortened = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
-    general = rules.select(
-        F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("rival")
+def _search(baskets: DataFrame, least: float) -> list[DataFrame]:
+    """Per length, the sets of ``items`` that may be a rule for a verdict, or a part of one.
+
+    An item raises a rule's confidence only by excluding ``misses``, the URLs with another verdict.
+    If it excludes none from a set, it excludes none from any larger set either. So such sets are
+    not extended, nor are rare ones, and no rule is lost. A set's ``rival`` is the best confidence
+    that it has with one item less.
+    """
+    holders = baskets.withColumns({"items": F.array().cast("array<string>"), "last": F.lit(-1)})
+    levels, extensible = [], None
+    while True:
+        holders = (
+            holders.select("*", F.posexplode("basket").alias("place", "item"))
+            .where("place > last")
+            .withColumns({"items": F.array_append("items", F.col("item")), "last": F.col("place")})
+            .drop("place", "item")
+        )
+        counted = _counted(holders, least)
+        if extensible is None:
+            counted = counted.withColumn("rival", F.lit(0.0))
+        else:
+            counted = _without_idle_items(counted, extensible)
+        levels.append(materialize(counted, "item-sets"))
+        extensible = levels[-1].where("misses > 0")
+        if extensible.isEmpty():
+            return levels
+        holders = join(holders, extensible.select("items").distinct(), ["items"], hot="left")
+
+
+def _counted(holders: DataFrame, least: float) -> DataFrame:
+    """Each set of items with each verdict that it has often enough."""
+    return (
+        holders.groupBy("items", "verdict")
+        .agg(F.sum("urls").alias("hits"))
+        .groupBy("items")
+        .agg(F.sum("hits").alias("seen"), F.collect_list(F.struct("verdict", "hits")).alias("each"))
+        .select("items", "seen", F.inline("each"))
+        .where(F.col("hits") >= least)
+        .withColumns({"misses": F.expr("seen - hits"), "confidence": F.expr("hits / seen")})
+        .drop("seen")
+    )
+
+
+def _without_idle_items(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that, without any one of their items, are a ``shorter`` set with more misses."""
+    shortened = F.transform("items", lambda item: F.array_except("items", F.array(item)))
+    parts = sets.withColumn("fewer", F.explode(shortened))
+    general = shorter.selectExpr(
+        "items AS fewer", "verdict", "misses AS rival_misses", "confidence AS rival"
     )
     return (
-        rules.withColumn("fewer", F.explode(shortened))
-        .join(general, ["fewer", "verdict"], "left")
+        join(parts, general, ["fewer", "verdict"], hot="neither")
+        .where("misses < rival_misses")
+        .groupBy(*sets.columns)
+        .agg(F.max("rival").alias("rival"), F.count("*").alias("needed"))
+        .where(F.col("needed") == F.size("items"))
+        .drop("needed")
+    )
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame, longest: int) -> DataFrame:
+    """One rule for every way to choose a token of each of a rule's items."""
+    placed = rules.select("*", F.posexplode("items").alias("place", "item"))
+    choices = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
+    spelled = (
+        join(placed, items, ["item"], hot="left")
         .groupBy(*rules.columns)
-        .agg(F.coalesce(F.max("rival"), F.lit(0.0)).alias("rival"))
-        .where("confidence > rival")
-        .drop("rival")
+        .agg(choices.alias("choices"))
     )
+    chosen = [f"token{place}" for place in range(longest)]
+    for place, name in enumerate(chosen):
+        spelled = spelled.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*chosen))).cast("array<string>")
+    return spelled.withColumns({"tokens": tokens, "rarest": F.col(chosen[0])})

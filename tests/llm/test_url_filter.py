@@ -142,4 +142,41 @@ def test_a_long_shared_path_does_not_blow_up_the_search(spark):
     shared = "/".join(f"part{number}" for number in range(60))
     examples = [(f"http://spam.example/{shared}/{number}", BLOCK) for number in range(30)]
     mined = mine_url_rules(table(spark, LABELLED, examples))
-    assert [len(rule.tokens) for rule in mined.collect()] == [1] * 10
+    assert_rows(mined.select("tokens"), [([t],) for t in tokens(f"x://spam.example/{shared}")])
+
+
+def test_a_weak_token_among_ten_stronger_ones_keeps_its_rule(spark):
+    site = "https://www.big.example/a/b/c/{}?utm=x&ref=y"
+    examples = [(site.format(f"casino/{n}"), BLOCK) for n in range(30)]
+    examples += [(site.format(n), ALLOW) for n in range(30, 1000)]
+    examples += [(f"http://other.net/{n}", BLOCK if n < 1870 else ALLOW) for n in range(1000, 3000)]
+    mined = mine_url_rules(table(spark, LABELLED, examples))
+    judged = judge_urls(pages(spark, [(1, site.format("casino"))]), site_rules(spark, []), mined)
+    assert_rows(judged.select("verdict", "mined_rule", "confidence"), [(BLOCK, "path:casino", 1)])
+
+
+def test_long_urls_give_the_rules_of_counting_all_combinations(spark, at_any_size):
+    random, examples = Random(0), []
+    seen, hits = Counter(), Counter()
+    for number in range(240):
+        words = [word for word in ["a/twin", "b/c/d", *"efghi"] if random.random() < 0.8]
+        is_bad = {"a/twin", "b/c/d", "e"} <= set(words)
+        verdict = BLOCK if is_bad != (random.random() < 0.05) else ALLOW
+        url = f"http://long.example/{'/'.join(words)}"
+        examples.append((f"{url}/{number}", verdict))
+        for size in range(1, 13):
+            for subset in combinations(sorted(tokens(url)), size):
+                seen[subset] += 1
+                hits[subset, verdict] += 1
+    assert any(len(subset) > 10 and n >= 20 for subset, n in seen.items())
+    rules = {key: n / seen[key[0]] for key, n in hits.items() if n >= 20}
+    expected = [
+        (subset, verdict, confidence, hits[subset, verdict] / 240)
+        for (subset, verdict), confidence in rules.items()
+        if confidence >= 0.8
+        and all(
+            rules.get((fewer, verdict), 0) < confidence
+            for fewer in combinations(subset, len(subset) - 1)
+        )
+    ]
+    assert_rows(mine_url_rules(table(spark, LABELLED, examples)).drop("rarest"), expected)
