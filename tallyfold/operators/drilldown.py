@@ -1,15 +1,16 @@
-"""Finding the few subtotal cells in which an amount is concentrated."""
+"""Finding the subtotal cells in which an amount is concentrated: the few largest, or all."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tallyfold.functions.columns import column, columns
+from tallyfold.functions.columns import column, columns, row_struct
 from tallyfold.functions.money import total
+from tallyfold.operators.joins import join
 from tallyfold.operators.subtotals import (
     copy_into_sets,
     grain_bit,
@@ -96,8 +97,80 @@ def drill_down(
             StructField("cumulative_share", DoubleType()),
         ]
     )
-    cells = with_labels(literal_table(leaves.sparkSession, steps, schema).drop("_size"), dimensions)
-    rest_label = F.when(F.col("grain") == everything, REST_LABEL)
+    return _labelled(literal_table(leaves.sparkSession, steps, schema).drop("_size"), dimensions)
+
+
+def affected_slices(
+    leaves: DataFrame,
+    dimensions: Sequence[str],
+    amount: Column,
+    systematic: Column,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Every slice, a cell of any grain in which most leaves have an amount, however small it is.
+
+    One affected leaf is a scattered fault and makes no slice, unless ``systematic`` holds for it.
+    A leaf goes to the slice in which the affected leaves outnumber the others by most; on a tie,
+    to the finer one. Slices that are still slices with the leaves they get are set aside together,
+    and the search repeats until none remains. The result has the form of ``drill_down``'s.
+    """
+    figures = {
+        "finest_cells": F.lit(1),
+        "affected_cells": (amount > 0).cast("int"),
+        "amount": amount,
+        "_systematic": ((amount > 0) & systematic).cast("int"),
+    }
+    totalled = [*carried, *figures]
+    remaining = leaves.withColumns(figures).select(*columns([*dimensions, *totalled]))
+    sums = [total(column(name)).alias(name) for name in totalled]
+    whole = float(remaining.agg(total("amount")).first()[0])
+    affected = F.col("affected_cells")
+    lead = 2 * affected - F.col("finest_cells")
+    is_slice = (lead > 0) & ((affected > 1) | (F.col("_systematic") > 0))
+    best_first = F.struct((-lead).alias("rank"), row_struct(["grain", *dimensions]).alias("cell"))
+
+    found = []
+    while True:
+        cells = grouping_sets(remaining, dimensions, sums)
+        slices = materialize(cells.where(is_slice).select(best_first.alias("_slice")), "slices")
+        if slices.isEmpty():
+            break
+        own = _claimed(remaining, slices, dimensions).groupBy("_slice").agg(*sums)
+        slices = materialize(own.where(is_slice).select("_slice"), "slices")
+        claimed = materialize(_claimed(remaining, slices, dimensions), "leaves")
+        named = claimed.where("_slice IS NOT NULL").groupBy("_slice").agg(*sums)
+        found.append(named.withColumn("_pass", F.lit(len(found))))
+        remaining = claimed.where("_slice IS NULL").drop("_slice")
+
+    last = {"_pass": F.lit(len(found)), "_slice": F.lit(None).cast(slices.schema[0].dataType)}
+    rest = remaining.agg(*sums).where("amount > 0").withColumns(last)
+    in_order = Window.orderBy("_pass", "_slice")
+    steps = reduce(DataFrame.unionByName, [*found, rest]).select(
+        F.row_number().over(in_order).alias("step"),
+        "_slice.cell.*",
+        *columns(totalled),
+        (F.col("amount") / whole).alias("share"),
+        (F.sum("amount").over(in_order) / whole).alias("cumulative_share"),
+    )
+    steps = steps.fillna({"grain": grain_of([], dimensions)}).drop("_systematic")
+    return _labelled(steps, dimensions).orderBy("step")
+
+
+def _claimed(leaves: DataFrame, slices: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each leaf with the best ``_slice`` that it lies in, null if there is none."""
+    packed = leaves.select(*columns(dimensions), row_struct(leaves.columns).alias("_leaf"))
+    in_sets, cells = copy_into_sets(packed, dimensions), slices.select("_slice.cell.*", "_slice")
+    return (
+        join(in_sets, cells, ["grain", *dimensions], how="left", hot="left")
+        .groupBy("_leaf")
+        .agg(F.min("_slice").alias("_slice"))
+        .select("_leaf.*", "_slice")
+    )
+
+
+def _labelled(steps: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    cells = with_labels(steps, dimensions)
+    rest_label = F.when(F.col("grain") == grain_of([], dimensions), REST_LABEL)
     return cells.withColumns({name: F.coalesce(rest_label, column(name)) for name in dimensions})
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyfold.functions.money import MONEY_TOTAL, as_doubles, nan_to_null, to_money
 from tallyfold.operators import compare
 from tallyfold.operators.columns import rename_columns
-from tallyfold.operators.drilldown import drill_down
+from tallyfold.operators.drilldown import affected_slices, drill_down
 from tallyfold.operators.joins import anti_join
-from tallyfold.operators.subtotals import Measure, over_rows, subtotals, summed
+from tallyfold.operators.subtotals import Measure, over_parts, over_rows, subtotals, summed
 from tallyfold.plans.report import PAIR
 from tallyfold.schemas import LEDGER_TO_INVOICE_NAMES
 from tallyfold.sources.scratch import materialize
@@ -22,6 +22,7 @@ SIDES = ("invoices", "ledger")
 CELL = [*PAIR, "status"]
 
 _ROW_COUNT_NAMES = {"left_rows": "invoice_rows", "right_rows": "ledger_rows"}
+_EXPLAINED = ["invoice_rows", "ledger_rows", "gap"]
 
 
 def both_systems(invoices: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -137,26 +138,9 @@ def explain_differences(rows: DataFrame) -> DataFrame:
     directions do not hide each other. Each row's figures leave out what earlier rows explain, and
     a last row holds the rest.
     """
-    magnitude = F.abs("value")
-    leaves = rows.groupBy(*CELL).agg(
-        *over_rows(side_measures("gap")),
-        F.sum(magnitude).alias("_volume"),
-        F.count(magnitude).alias("_amounts"),
-    )
-    leaves = materialize(leaves, "leaves")
-    volume, amounts = leaves.agg(F.sum("_volume"), F.sum("_amounts")).first()
-    row_worth = max(round(volume / amounts), 1) if amounts else 1
-    surplus = F.abs(F.col("invoice_rows") - F.col("ledger_rows")).cast("decimal(18,0)") * row_worth
-    explained = drill_down(
-        leaves,
-        CELL,
-        amount=F.greatest(F.abs("gap"), surplus.cast(MONEY_TOTAL)),
-        size=F.col("invoice_rows") + F.col("ledger_rows"),
-        carried=["invoice_rows", "ledger_rows", "gap"],
-    )
-    return explained.withColumnRenamed("amount", "disagreement").withColumns(
-        as_doubles("gap", "disagreement")
-    )
+    leaves = materialize(rows.groupBy(*CELL).agg(*over_rows(_leaf_measures())), "leaves")
+    size = F.col("invoice_rows") + F.col("ledger_rows")
+    return _as_explanation(drill_down(leaves, CELL, _disagreement(leaves), size, _EXPLAINED))
 
 
 def explain_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +149,41 @@ def explain_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_migration_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slices of the invoices that a migration has lost, doubled or altered."""
+    """All slices of the invoices that a migration has lost, doubled or altered, however small.
+
+    A slice is named if most of its finest cells disagree, measured as in ``explain_differences``.
+    A single such cell counts if it has several invoices and most of them are wrong. The last row
+    holds the scattered faults.
+    """
     invoices, migrated = read_tables(spark, data_dir, "invoices", "migrated_ledger")
     ledger_names = {name: in_ledger for in_ledger, name in LEDGER_TO_INVOICE_NAMES.items()}
-    return explain_differences(both_systems(invoices, rename_columns(migrated, ledger_names)))
+    rows = both_systems(invoices, rename_columns(migrated, ledger_names))
+    measures, wrong = _leaf_measures(), F.count_if("_is_wrong")
+    leaves = (
+        rows.groupBy(*CELL, "invoice_id")
+        .agg(*over_rows(measures))
+        .withColumn("_is_wrong", is_unbalanced())
+        .groupBy(*CELL)
+        .agg(*over_parts(measures), ((wrong > 1) & (2 * wrong > F.count("*"))).alias("_throughout"))
+    )
+    leaves = materialize(leaves, "leaves")
+    slices = affected_slices(leaves, CELL, _disagreement(leaves), F.col("_throughout"), _EXPLAINED)
+    return _as_explanation(slices)
+
+
+def _leaf_measures() -> dict[str, Measure]:
+    volume, amounts = summed(F.abs("value")), summed(F.col("value").isNotNull().cast("int"))
+    return {**side_measures("gap"), "_volume": volume, "_amounts": amounts}
+
+
+def _disagreement(leaves: DataFrame) -> Column:
+    volume, amounts = leaves.agg(F.sum("_volume"), F.sum("_amounts")).first()
+    row_worth = max(round(volume / amounts), 1) if amounts else 1
+    surplus = F.abs(F.col("invoice_rows") - F.col("ledger_rows")).cast("decimal(18,0)") * row_worth
+    return F.greatest(F.abs("gap"), surplus.cast(MONEY_TOTAL))
+
+
+def _as_explanation(cells: DataFrame) -> DataFrame:
+    return cells.withColumnRenamed("amount", "disagreement").withColumns(
+        as_doubles("gap", "disagreement")
+    )

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pytest
@@ -137,6 +138,30 @@ def test_a_migration_is_explained_by_broad_slices(spark, medium_tables):
     assert any(step.affected_cells > max(20, step.finest_cells / 2) for step in steps)
 
 
+def test_every_faulty_slice_of_a_migration_is_named(spark, tmp_path):
+    cells = product(["L1", "L2", "L3", "L4", None], range(200), ["ARAP", "ACCR", "PAID"])
+    cells = [*cells, *[("L2", 150, "PAID")] * 3]
+    scattered = [("L1", 100, "ARAP"), ("L2", 101, "ACCR"), ("L3", 102, "PAID")]
+    invoices, migrated = [], []
+    for number, cell in enumerate(cells):
+        entity, party, status = cell
+        fields = (number, entity, f"C{party}", 1, status)
+        invoices.append((*fields, Decimal(100)))
+        is_altered = party < 25 or cell in [*scattered, ("L2", 150, "PAID")]
+        copies = 0 if entity is None else 2 if (entity, status) == ("L4", "ACCR") else 1
+        migrated += [(*fields, Decimal("100.01" if is_altered else 100))] * copies
+    write_parquet(tmp_path / "invoices.parquet", INVOICES, invoices)
+    write_parquet(tmp_path / "migrated_ledger.parquet", INVOICES, migrated)
+
+    *steps, rest = reconciliation.explain_migration_faults(spark, str(tmp_path)).collect()
+    planted = [(None, "Total", "Total"), ("L4", "Total", "ACCR"), ("L2", "C150", "PAID")]
+    planted += [("Total", f"C{party}", "Total") for party in range(25)]
+    assert Counter(step[2:5] for step in steps) == Counter(planted)
+    assert rest[:5] == (29, 7, "Rest", "Rest", "Rest")
+    assert (rest.affected_cells, rest.disagreement, rest.cumulative_share) == (3, 0.03, 1)
+    assert sum(step.invoice_rows for step in [*steps, rest]) == len(invoices)
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
 def test_explained_figures_add_up_without_overlap(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
