@@ -1,12 +1,12 @@
 """Mixing a corpus to target weights along several dimensions at once.
 
 Iterative proportional fitting finds one sampling probability per cell (such as one source, language
-and topic) under which the expected tokens meet the targets of every dimension. Only the table of
-cells is collected, and the targets bound its size.
+and topic) under which the expected tokens meet the targets of every dimension. The table of cells
+is collected if a count shows it to be small. Otherwise the same fit runs on Spark.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -18,27 +18,36 @@ from pyspark.sql import functions as F
 from tallyfold.functions.columns import column, columns, computed_once, row_struct
 from tallyfold.llm.batches import MIB, bounded_batches, run_totals, split_words
 from tallyfold.llm.corpus import doc_id, small_batches, whole_text
+from tallyfold.operators.joins import join
 from tallyfold.operators.skew import attach
-from tallyfold.sources.scratch import materialize
+from tallyfold.sources.scratch import materialize, scratch_path, scratch_scope
+from tallyfold.sources.tables import read_parquet
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CELLS = 1_000_000
+MAX_COLLECTED_CELLS = 1_000_000
 TOPIC_BITS = 3
 
-# For each dimension, the relative weight of each value as text. The key None stands for null and
-# all values that are not named, together. Without that key, they weigh 0.
-Targets = Mapping[str, Mapping[str | None, float]]
+_MAX_SWEEPS, _RELATIVE_TOLERANCE, _ABSOLUTE_TOLERANCE = 5000, 1e-10, 1e-12
+
+# The ceiling only keeps the factors finite when targets contradict each other.
+_MAX_FACTOR = 1e6
+
+# The relative weight of each value as text. In a mapping, the key None stands for null and all
+# values that are not named, together. Without that key, they weigh 0. In a table of distinct
+# ``value`` and ``weight``, null is a value like any other, and those not listed weigh 0.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 
 class Mixture(NamedTuple):
-    """``cells`` has a column per dimension and then ``probability``.
+    """``cells`` has a column per dimension and then ``probability``; as Arrow if it is small.
 
     ``gap`` is the largest difference between a target share and the expected one. It is near 0
     unless the corpus cannot meet the targets.
     """
 
     targets: Targets
-    cells: pa.Table
+    cells: pa.Table | DataFrame
     gap: float
 
 
@@ -60,7 +69,8 @@ def keep_balanced(
     """The rows, unchanged, that ``balanced_sample`` selects.
 
     A row's fate follows from the row itself and the table of cells. So each text is profiled again
-    as it passes, and neither the texts nor their ids are shuffled or broadcast at any size.
+    as it passes, and neither the texts nor their ids are shuffled or broadcast. Only with more than
+    ``MAX_COLLECTED_CELLS`` cells may the rows be shuffled, to meet their cell.
     """
     profiles = profile_documents(docs)
     mixture = fit_mixture(profiles, _completed(targets or {}, profiles), keep_share)
@@ -80,27 +90,23 @@ def profile_documents(docs: DataFrame, topic_bits: int = TOPIC_BITS) -> DataFram
 
 
 def smoothed_targets(
-    profiles: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
-    exponent: float = 0.5,
-    least_share: float = 0.001,
+    profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS, exponent: float = 0.5
 ) -> Targets:
-    """Targets in proportion to each value's tokens to the power ``exponent``.
+    """Tables of targets in proportion to each value's tokens to the power ``exponent``.
 
-    An exponent of 1 keeps the corpus as it is and 0 makes the values equal. Values with less than
-    ``least_share`` of the tokens get one target together with null.
+    An exponent of 1 keeps the corpus as it is and 0 makes the values equal. Every value that has
+    tokens gets a target of its own, and so does null.
     """
-    total = profiles.agg(F.sum(_tokens())).first()[0] or 0
-    targets = {}
-    for name in dimensions:
-        sizes = profiles.groupBy(column(name).cast("string").alias("value")).agg(
-            F.sum(_tokens()).alias("tokens")
+
+    def weights(name: str) -> DataFrame:
+        return (
+            profiles.groupBy(column(name).cast("string").alias("value"))
+            .agg(F.sum(_tokens()).alias("tokens"))
+            .where("tokens > 0")
+            .select("value", F.pow("tokens", F.lit(exponent)).alias("weight"))
         )
-        is_large = F.col("tokens") >= max(least_share * total, 1)
-        named = dict(sizes.where(is_large & F.col("value").isNotNull()).collect())
-        named[None] = total - sum(named.values())
-        targets[name] = {value: tokens**exponent for value, tokens in named.items() if tokens}
-    return targets
+
+    return {name: materialize(weights(name), "targets") for name in dimensions}
 
 
 def fit_mixture(profiles: DataFrame, targets: Targets, keep_share: float = 0.5) -> Mixture:
@@ -112,25 +118,13 @@ def fit_mixture(profiles: DataFrame, targets: Targets, keep_share: float = 0.5)
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share to keep must be above 0 and at most 1")
-    if any(weight < 0 for weights in targets.values() for weight in weights.values()):
-        raise ValueError("A target weight is negative")
-    totals = profiles.groupBy(*_cell(targets)).agg(F.sum(_tokens()).alias("tokens"))
-    cells = totals.orderBy(*totals.columns).limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"The targets divide the corpus into more than {MAX_CELLS} cells")
-
-    margins = []
-    for values, weights in zip(cells.columns, targets.values()):
-        encoded = values.combine_chunks().dictionary_encode(null_encoding="encode")
-        wanted = np.array([weights.get(value, 0) for value in encoded.dictionary.to_pylist()])
-        margins.append((encoded.indices.to_numpy(), wanted / (math.fsum(weights.values()) or 1)))
-    tokens = cells["tokens"].to_numpy().astype(float)
-    probability = _rake(tokens, margins, keep_share * tokens.sum())
-
-    kept = tokens * probability / (tokens @ probability or 1)
-    gaps = [abs(np.bincount(value, kept) - shares).max(initial=0) for value, shares in margins]
-    fitted = cells.drop_columns("tokens").append_column("probability", pa.array(probability))
-    return Mixture(targets, fitted, float(max(gaps, default=0)))
+    cells = profiles.groupBy(*_cell(targets)).agg(F.sum(_tokens()).alias("tokens"))
+    keys = cells.columns[:-1]
+    for key, weights in zip(keys, targets.values()):
+        cells = _with_share(cells, key, weights)
+    cells = materialize(cells, "cells")
+    fit = _fit_collected if cells.count() <= MAX_COLLECTED_CELLS else _fit_on_spark
+    return Mixture(targets, *fit(cells, keys, keep_share))
 
 
 def sample_mixture(profiles: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -173,9 +167,13 @@ def _drawn(profiles: DataFrame, row: Column, mixture: Mixture, seed: int) -> Dat
     """Each profile's ``row``, with its ``probability`` and whether it is ``selected``."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2.0**53
     placed = profiles.select(row.alias("row"), draw.alias("draw"), *_cell(mixture.targets))
-    cells = profiles.sparkSession.createDataFrame(mixture.cells)
+    if isinstance(mixture.cells, DataFrame):
+        placed = join(placed, mixture.cells, mixture.cells.columns[:-1], how="left", hot="left")
+    else:
+        cells = profiles.sparkSession.createDataFrame(mixture.cells)
+        placed = attach(placed, cells.columns[:-1], cells)
     probability = F.coalesce("probability", F.lit(0.0))
-    return attach(placed, cells.columns[:-1], cells).select(
+    return placed.select(
         "row", probability.alias("probability"), (F.col("draw") < probability).alias("selected")
     )
 
@@ -187,11 +185,46 @@ def _tokens() -> Column:
 def _cell(targets: Targets) -> list[Column]:
     def named_or_null(name: str) -> Column:
         value = column(name).cast("string")
+        if isinstance(targets[name], DataFrame):
+            return value
         return F.when(value.isin([key for key in targets[name] if key is not None]), value)
 
     return [named_or_null(name).alias(f"cell_{name}") for name in targets]
 
 
+def _with_share(cells: DataFrame, key: str, weights: Weights) -> DataFrame:
+    """Add ``share_KEY``, the target share of each cell's value in one dimension."""
+    if not isinstance(weights, DataFrame):
+        values = pa.array(list(weights), pa.string())
+        numbers = pa.array([float(weight) for weight in weights.values()], pa.float64())
+        weights = cells.sparkSession.createDataFrame(pa.table({"value": values, "weight": numbers}))
+    weight = F.col("weight").cast("double")
+    lowest, total = weights.agg(F.min(weight), F.sum(weight)).first()
+    if (lowest or 0) < 0:
+        raise ValueError("A target weight is negative")
+    share = f"share_{key}"
+    shares = weights.select(F.col("value").cast("string"), weight / (total or 1)).toDF(key, share)
+    joined = join(cells, shares, [key], how="left", hot="left")
+    return joined.withColumn(share, F.coalesce(column(share), F.lit(0.0)))
+
+
+def _fit_collected(stored: DataFrame, keys: list[str], keep_share: float) -> tuple[pa.Table, float]:
+    cells = stored.orderBy(*columns([*keys, "tokens"])).toArrow()
+    margins = []
+    for key in keys:
+        encoded = cells[key].combine_chunks().dictionary_encode(null_encoding="encode")
+        value, shares = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary))
+        shares[value] = cells[f"share_{key}"].to_numpy()
+        margins.append((value, shares))
+    tokens = cells["tokens"].to_numpy().astype(float)
+    probability = _rake(tokens, margins, keep_share * tokens.sum())
+
+    kept = tokens * probability / (tokens @ probability or 1)
+    gaps = [abs(np.bincount(value, kept) - shares).max(initial=0) for value, shares in margins]
+    fitted = cells.select(keys).append_column("probability", pa.array(probability))
+    return fitted, float(max(gaps, default=0))
+
+
 def _rake(
     tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], budget: float
 ) -> np.ndarray:
@@ -206,13 +239,12 @@ def _rake(
         (value, _attainable(shares, np.bincount(value, tokens * factor), budget))
         for value, shares in margins
     ]
-    for _ in range(5000):
+    for _ in range(_MAX_SWEEPS):
         before = factor
         for value, goal in reversed(goals):
             expected = np.bincount(value, tokens * np.minimum(factor, 1))
-            # The ceiling only keeps the factors finite when targets contradict each other.
-            factor = np.minimum(factor * (goal / np.maximum(expected, 1e-12))[value], 1e6)
-        if np.allclose(factor, before, rtol=1e-10, atol=1e-12):
+            factor = np.minimum(factor * (goal / np.maximum(expected, 1e-12))[value], _MAX_FACTOR)
+        if np.allclose(factor, before, rtol=_RELATIVE_TOLERANCE, atol=_ABSOLUTE_TOLERANCE):
             break
     return np.minimum(factor, 1).round(9)
 
@@ -226,3 +258,70 @@ def _attainable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.
         goal[value] = min(available[value], budget * shares[value] / share_left)
         budget -= goal[value]
     return goal
+
+
+def _fit_on_spark(cells: DataFrame, keys: list[str], keep_share: float) -> tuple[DataFrame, float]:
+    """What ``_fit_collected`` gives, with nothing but totals collected."""
+    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    is_wanted = F.least("tokens", *[column(f"share_{key}") for key in keys]) > 0
+    cells = cells.withColumn("factor", is_wanted.cast("double"))
+    for key in keys:
+        cells = materialize(join(cells, _goals(cells, key, budget), [key], hot="left"), "cells")
+    probability = F.round(F.least("factor", F.lit(1.0)), 9)
+    cells = _rake_on_spark(cells, keys).withColumn("probability", probability)
+
+    kept = F.sum(F.col("tokens") * F.col("probability"))
+    all_kept = cells.agg(kept).first()[0] or 1
+
+    def gap(key: str) -> float:
+        each = F.abs(kept / all_kept - F.max(column(f"share_{key}"))).alias("gap")
+        return cells.groupBy(column(key)).agg(each).agg(F.max("gap")).first()[0] or 0.0
+
+    return cells.select(*columns(keys), "probability"), max(map(gap, keys))
+
+
+def _goals(cells: DataFrame, key: str, budget: float) -> DataFrame:
+    """Each value's ``goal_KEY``: what ``_attainable`` gives, without sorting the values.
+
+    The tokens per share rise by what scarce values leave over, until no further value is scarce.
+    """
+    values = cells.groupBy(column(key)).agg(
+        F.sum(F.col("tokens") * F.col("factor")).alias("available"),
+        F.max(column(f"share_{key}")).alias("share"),
+    )
+    values = materialize(values, "values")
+    available, share = F.col("available"), F.col("share")
+    level, scarce_before = 0.0, -1
+    while True:
+        is_scarce = available <= share * level
+        scarce, taken, share_left = values.agg(
+            F.count_if(is_scarce),
+            F.sum(F.when(is_scarce, available)),
+            F.sum(F.when(~is_scarce, share)),
+        ).first()
+        if scarce <= scarce_before or not share_left:
+            goal = F.least(available, share * level)
+            return values.select(column(key), goal.alias(f"goal_{key}"))
+        level, scarce_before = (budget - (taken or 0)) / share_left, scarce
+
+
+def _rake_on_spark(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Scale each cell's ``factor`` to the goals of each dimension in turn, until they settle."""
+    spark, factor, before = cells.sparkSession, F.col("factor"), F.col("before")
+    expected = F.greatest(F.sum(F.col("tokens") * F.least(factor, F.lit(1.0))), F.lit(1e-12))
+    scaled = F.least(factor * F.col("scale"), F.lit(_MAX_FACTOR))
+    has_moved = F.abs(factor - before) > _ABSOLUTE_TOLERANCE + _RELATIVE_TOLERANCE * before
+    # Each step reads one folder and writes the other, so many sweeps take no more room than one.
+    paths = cycle([scratch_path(spark, "factors"), scratch_path(spark, "factors")])
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("before", factor)
+        for key, path in zip(reversed(keys), paths):
+            scale = F.max(column(f"goal_{key}")) / expected
+            with scratch_scope(spark):
+                scales = materialize(cells.groupBy(column(key)).agg(scale.alias("scale")), "scales")
+                step = join(cells, scales, [key], hot="left").withColumn("factor", scaled)
+                step.drop("scale").write.parquet(path, mode="overwrite")
+            cells = read_parquet(spark, cells.schema, path)
+        if cells.where(has_moved).isEmpty():
+            break
+    return cells

@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm import mixing, queries
 from tallyfold.llm.mixing import fit_mixture, sample_mixture
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, table
 
 TARGETS = {
     "source": {"hot": 2, "1": 3, "2": 3, None: 2},
@@ -76,10 +77,35 @@ def test_of_contradicting_dimensions_the_first_prevails(profiles):
     assert mixture.gap == pytest.approx(0.4)
 
 
-def test_smoothing_pools_small_values_with_null(profiles):
-    even = profiles.withColumn("n_tokens", F.lit(3))
-    targets = mixing.smoothed_targets(even, ["source"], exponent=0.5, least_share=0.2)
-    assert targets == {"source": {"hot": 300, None: 300}}
+def test_every_source_of_a_long_tail_gets_its_own_target(spark):
+    sizes = {"hot": 100_000, None: 400, **{f"small{n}": 100 for n in range(2000)}}
+    rows = [(n, *size) for n, size in enumerate(sizes.items())]
+    tail = table(spark, "doc_id long, source string, n_tokens long", rows)
+    mixture = fit_mixture(tail, mixing.smoothed_targets(tail, ["source"]))
+    kept = {r.source: r.n_tokens * r.probability for r in sample_mixture(tail, mixture).collect()}
+    scale = sum(sizes.values()) / 2 / sum(n**0.5 for n in sizes.values())
+    assert kept == pytest.approx({source: scale * n**0.5 for source, n in sizes.items()})
+
+
+def test_cells_too_many_to_collect_get_the_same_probabilities(spark, as_if_large, monkeypatch):
+    sizes = {"hot": 9000, "a": 4000, None: 3000, "empty": 0}
+    cells = [(source, lang, n) for source, n in sizes.items() for lang in ("en", None, "unwanted")]
+    cells += [("a", "en", 500), ("scarce", "en", 2)]
+    rows = [(n, *cell) for n, cell in enumerate(cells)]
+    few = table(spark, "doc_id long, source string, lang string, n_tokens long", rows)
+    languages = {"en": 3, None: 2, "unwanted": 0}
+    targets = {**mixing.smoothed_targets(few, ["source"]), "lang": languages}
+    collected = fit_mixture(few, targets, 0.2)
+    monkeypatch.setattr(mixing, "MAX_COLLECTED_CELLS", 5)
+    on_spark = fit_mixture(few, targets, 0.2)
+
+    def probabilities(mixture):
+        return dict(sample_mixture(few, mixture)["doc_id", "probability"].collect())
+
+    assert isinstance(on_spark.cells, DataFrame)
+    assert {0, 1} < set(probabilities(collected).values())
+    assert probabilities(on_spark) == pytest.approx(probabilities(collected), abs=1e-8)
+    assert on_spark.gap == pytest.approx(collected.gap, abs=1e-8)
 
 
 def test_odd_rows(spark):
