@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tallyfold.functions.text import fully_matches
+from tallyfold.functions.columns import computed_once
+from tallyfold.functions.text import fully_matches, plain_fields
 from tallyfold.operators import columns, rows
 from tallyfold.operators.ordering import number_rows
-from tallyfold.plans.ingest import invoice_text_fields
-from tallyfold.schemas import INVOICES, LEDGER_TO_INVOICE_NAMES, layout
-from tallyfold.sources.files import read_archives
+from tallyfold.schemas import INVOICE_FILE, INVOICES, LEDGER_TO_INVOICE_NAMES, layout
+from tallyfold.sources.files import archived_lines, read_archives
 from tallyfold.sources.tables import read_table
 
 LEDGER_DEFAULTS = {"rating": 1, "status": "UNKNOWN", "amount": 0}
@@ -53,14 +53,24 @@ def add_constant_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered ratings and values that are written as plain numbers, cast from their text.
+    """The rating and value of every delivered line after the header, cast from their text.
 
-    One that is too large for its column fails the job rather than turning into null.
+    A field that is missing or no plain number is null, and its line is not ``convertible``. A
+    number that is too large for its column fails the job rather than turning into null.
     """
-    is_plain = fully_matches(F.col("rating"), "[+-]?[0-9]+") & fully_matches(
-        F.col("value"), "[+-]?[0-9]+([.][0-9]+)?"
+
+    def if_plain(name: str, pattern: str) -> Column:
+        text = F.get("fields", INVOICE_FILE.names.index(name))
+        return F.when(fully_matches(text, pattern), text).alias(name)
+
+    plain = [if_plain("rating", "[+-]?[0-9]+"), if_plain("value", "[+-]?[0-9]+([.][0-9]+)?")]
+    texts = (
+        archived_lines(read_archives(spark, data_dir, "invoice_files"))
+        .where(F.col("line_no") > 1)
+        .withColumn("fields", computed_once(plain_fields(F.col("line"))))
+        .select("file_id", "line_no", *plain)
+        .withColumn("convertible", F.col("rating").isNotNull() & F.col("value").isNotNull())
     )
-    texts = invoice_text_fields(read_archives(spark, data_dir, "invoice_files")).where(is_plain)
     return columns.cast_columns(texts, {"rating": LongType(), "value": DoubleType()})
 
 

@@ -23,11 +23,15 @@ RENAMED_LEDGER = """
 INVOICES_AS_INSERTS = "SELECT *, 'insert' AS change_type FROM invoices"
 
 PLAIN_NUMBERS = f"""
-    SELECT file_id, line_no, try_cast(f[4] AS BIGINT) AS rating, try_cast(f[6] AS DOUBLE) AS value
-    FROM {POSITIONAL_LINES}
-    WHERE source = 'invoice_files'
-        AND regexp_full_match(f[4], '[+-]?[0-9]+')
-        AND regexp_full_match(f[6], '[+-]?[0-9]+([.][0-9]+)?')
+    SELECT file_id, line_no,
+        try_cast(if(plain_rating, f[4], NULL) AS BIGINT) AS rating,
+        try_cast(if(plain_value, f[6], NULL) AS DOUBLE) AS value,
+        coalesce(plain_rating AND plain_value, false) AS convertible
+    FROM (
+        SELECT *, regexp_full_match(f[4], '[+-]?[0-9]+') AS plain_rating,
+            regexp_full_match(f[6], '[+-]?[0-9]+([.][0-9]+)?') AS plain_value
+        FROM {POSITIONAL_LINES} WHERE source = 'invoice_files'
+    )
 """
 
 AUDIT_TABLE = """

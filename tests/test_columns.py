@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from tallyfold.operators import columns
-from tests.support import assert_rows, table, with_settings
+from tallyfold.plans import reshaping
+from tests.support import assert_rows, table, with_settings, write_parquet
 
 ODD_NAME = "sum(v.x where `s`=A)"
 
@@ -109,3 +110,14 @@ def test_text_converts_field_by_field(spark):
     assert_rows(columns.convert_text(texts.limit(1), types, strict=True), [(7, -5.0, [])])
     with pytest.raises(Exception, match="Cannot convert n: 4.0"):
         columns.convert_text(texts.limit(2), types, strict=True).collect()
+
+
+def test_casting_a_delivery_marks_the_lines_that_do_not_convert(spark, tmp_path):
+    # The delivery and its broken lines are made up for the test.
+    content = "header\n1,L,C,3,ARAP,2.5\n2,L,C,high,ARAP,4\n3,L,C,5,ARAP,n/a\n4,L"
+    schema = StructType.fromDDL("file_id long, delivered_at timestamp, content string")
+    write_parquet(tmp_path / "invoice_files.parquet", schema, [(1, None, content)])
+    assert_rows(
+        reshaping.cast_columns(spark, str(tmp_path)).drop("file_id"),
+        [(2, 3, 2.5, True), (3, None, 4, False), (4, 5, None, False), (5, None, None, False)],
+    )
