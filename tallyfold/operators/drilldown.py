@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tallyfold.functions.columns import column, columns, row_struct
+from tallyfold.functions.columns import column, columns
 from tallyfold.functions.money import total
-from tallyfold.operators.joins import join
+from tallyfold.operators.joins import MAX_LOOKUP_BYTES, join
 from tallyfold.operators.subtotals import (
     copy_into_sets,
     grain_bit,
@@ -24,6 +24,9 @@ from tallyfold.sources.tables import literal_table
 
 REST_LABEL = "Rest"
 
+# What a slice takes in a hash table, apart from the text of its values.
+_BYTES_PER_SLICE = 128
+
 
 def drill_down(
     leaves: DataFrame,
@@ -126,23 +129,32 @@ def affected_slices(
     whole = float(remaining.agg(total("amount")).first()[0])
     affected = F.col("affected_cells")
     lead = 2 * affected - F.col("finest_cells")
-    is_slice = (lead > 0) & ((affected > 1) | (F.col("_systematic") > 0))
-    best_first = F.struct((-lead).alias("rank"), row_struct(["grain", *dimensions]).alias("cell"))
+    is_suspect = (affected > 1) | (F.col("_systematic") > 0)
+    is_slice = (lead > 0) & is_suspect
+    cell, counts = ["grain", *columns(dimensions)], [name for name in figures if name != "amount"]
+    count_sums = [total(name).alias(name) for name in counts]
 
     found = []
+    cells = grouping_sets(remaining, dimensions, count_sums)
     while True:
-        cells = grouping_sets(remaining, dimensions, sums)
-        slices = materialize(cells.where(is_slice).select(best_first.alias("_slice")), "slices")
+        # Counts only fall as leaves are set aside, so a cell that is no suspect never becomes one.
+        suspects = materialize(cells.where(is_suspect), "suspects")
+        slices = suspects.where(is_slice).select((-lead).alias("_rank"), *cell)
         if slices.isEmpty():
             break
-        own = _claimed(remaining, slices, dimensions).groupBy("_slice").agg(*sums)
-        slices = materialize(own.where(is_slice).select("_slice"), "slices")
+        offered = _claimed(remaining, _unbeaten(slices, dimensions), dimensions)
+        own = offered.groupBy("_slice").agg(*count_sums).where(is_slice)
+        slices = materialize(own.select("_slice._rank", "_slice.cell.*"), "slices")
         claimed = materialize(_claimed(remaining, slices, dimensions), "leaves")
-        named = claimed.where("_slice IS NOT NULL").groupBy("_slice").agg(*sums)
-        found.append(named.withColumn("_pass", F.lit(len(found))))
+        named = claimed.where("_slice IS NOT NULL")
+        found.append(named.groupBy("_slice").agg(*sums).withColumn("_pass", F.lit(len(found))))
         remaining = claimed.where("_slice IS NULL").drop("_slice")
+        taken = named.select(*columns(dimensions), *[(-F.col(name)).alias(name) for name in counts])
+        signed = suspects.unionByName(copy_into_sets(taken, dimensions))
+        cells = signed.groupBy(*cell).agg(*count_sums)
 
-    last = {"_pass": F.lit(len(found)), "_slice": F.lit(None).cast(slices.schema[0].dataType)}
+    slice_type = slices.select(_slice(F.col("_rank"), F.col("grain"), dimensions)).schema[0]
+    last = {"_pass": F.lit(len(found)), "_slice": F.lit(None).cast(slice_type.dataType)}
     rest = remaining.agg(*sums).where("amount > 0").withColumns(last)
     in_order = Window.orderBy("_pass", "_slice")
     steps = reduce(DataFrame.unionByName, [*found, rest]).select(
@@ -156,16 +168,60 @@ def affected_slices(
     return _labelled(steps, dimensions).orderBy("step")
 
 
+def _unbeaten(slices: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The slices that do not lie inside a better one. No other can get a leaf.
+
+    A broad fault makes a slice of nearly every cell below it, so the broadest rivals go first.
+    """
+    for rolled_up in range(len(dimensions) - 1, 0, -1):
+        rivals = slices.where(F.bit_count("grain") == rolled_up)
+        contested = _with_best(slices, F.col("grain"), rivals, dimensions)
+        stays = F.col("_best").isNull() | (F.col("_rank") <= F.col("_best.rank"))
+        slices = materialize(contested.where(stays).drop("_best"), "slices")
+    return slices
+
+
 def _claimed(leaves: DataFrame, slices: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each leaf with the best ``_slice`` that it lies in, null if there is none."""
-    packed = leaves.select(*columns(dimensions), row_struct(leaves.columns).alias("_leaf"))
-    in_sets, cells = copy_into_sets(packed, dimensions), slices.select("_slice.cell.*", "_slice")
-    return (
-        join(in_sets, cells, ["grain", *dimensions], how="left", hot="left")
-        .groupBy("_leaf")
-        .agg(F.min("_slice").alias("_slice"))
-        .select("_leaf.*", "_slice")
-    )
+    best = F.col("_best")
+    its_slice = F.when(best.isNotNull(), _slice(best["rank"], best["grain"], dimensions))
+    ranked = _with_best(leaves, F.lit(0), slices, dimensions)
+    return ranked.withColumn("_slice", its_slice).drop("_best")
+
+
+def _with_best(
+    cells: DataFrame, own_grain: Column, slices: DataFrame, dimensions: Sequence[str]
+) -> DataFrame:
+    """Add ``_best``: the rank and grain of the best slice around each cell, null if there is none.
+
+    A cell lies in at most one slice of a grain, so it is never copied. It is shuffled only for a
+    grain whose slices measure too much to broadcast.
+    """
+    text = F.concat_ws("", *[value.cast("string") for value in columns(dimensions)])
+    size = F.sum(F.octet_length(text) + _BYTES_PER_SLICE)
+    sizes = sorted(slices.dropna(subset="grain").groupBy("grain").agg(size).collect())
+    names, no_slice, offers = cells.columns, F.lit(None).cast("struct<rank:long,grain:int>"), []
+    for grain, size in sizes:
+        kept, rank = kept_in(grain, dimensions), f"_rank{grain}"
+        ranks = slices.where(F.col("grain") == grain)
+        ranks = ranks.select(*columns(kept), F.col("_rank").alias(rank))
+        if size * len(sizes) <= MAX_LOOKUP_BYTES:
+            cells = join(cells, F.broadcast(ranks), kept, how="left", hot="neither")
+        else:
+            cells = join(cells, ranks, kept, how="left", hot="left")
+        lies_inside = F.col(rank).isNotNull() & (own_grain.bitwiseOR(grain) == grain)
+        offer = F.struct(F.col(rank).alias("rank"), F.lit(grain).alias("grain"))
+        offers.append(F.when(lies_inside, offer))
+    return cells.select(*columns(names), reduce(F.least, offers, no_slice).alias("_best"))
+
+
+def _slice(rank: Column, grain: Column, dimensions: Sequence[str]) -> Column:
+    """The slice of this grain around a row, as one value that sorts the best slice first."""
+    values = [
+        F.when(grain.bitwiseAND(grain_bit(name, dimensions)) == 0, column(name)).alias(name)
+        for name in dimensions
+    ]
+    return F.struct(rank.alias("_rank"), F.struct(grain.alias("grain"), *values).alias("cell"))
 
 
 def _labelled(steps: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -87,6 +87,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if found is None else found.drop("_rows")
 
 
+def gather(rows: DataFrame, keys: Sequence[str], split_by: Sequence[str], name: str) -> DataFrame:
+    """Shuffle the rows of each key to one task, and those of a hot key to many, by ``split_by``.
+
+    The new column ``name`` numbers a key's parts. Grouping by it and the keys needs no shuffle.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.withColumn(name, F.lit(0)).repartition(*columns(keys))
+    marked = attach(rows, keys, hot.withColumn("_is_hot", F.lit(True)))
+    spread = F.pmod(F.hash(*columns(split_by)), F.lit(_shuffle_partitions(rows)))
+    parts = marked.withColumn(name, F.when(F.col("_is_hot"), spread).otherwise(0))
+    return parts.drop("_is_hot").repartition(*columns([*keys, name]))
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,

@@ -10,6 +10,7 @@ from tallyfold.operators import compare
 from tallyfold.operators.columns import rename_columns
 from tallyfold.operators.drilldown import affected_slices, drill_down
 from tallyfold.operators.joins import anti_join
+from tallyfold.operators.skew import gather
 from tallyfold.operators.subtotals import Measure, over_parts, over_rows, subtotals, summed
 from tallyfold.plans.report import PAIR
 from tallyfold.schemas import LEDGER_TO_INVOICE_NAMES
@@ -159,8 +160,10 @@ def explain_migration_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger_names = {name: in_ledger for in_ledger, name in LEDGER_TO_INVOICE_NAMES.items()}
     rows = both_systems(invoices, rename_columns(migrated, ledger_names))
     measures, wrong = _leaf_measures(), F.count_if("_is_wrong")
+    # An invoice has about one row a side, so adding up before the shuffle would only widen them.
     leaves = (
-        rows.groupBy(*CELL, "invoice_id")
+        gather(rows, CELL, ["invoice_id"], "_part")
+        .groupBy(*CELL, "_part", "invoice_id")
         .agg(*over_rows(measures))
         .withColumn("_is_wrong", is_unbalanced())
         .groupBy(*CELL)

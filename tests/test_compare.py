@@ -7,14 +7,15 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyfold.operators import compare
+from tallyfold.operators import compare, drilldown
 from tallyfold.operators.subtotals import kept_in
 from tallyfold.plans import reconciliation
 from tallyfold.plans.reconciliation_sql import UNBALANCED_CELLS
 from tallyfold.schemas import INVOICES, LEDGER_ENTRIES
 from tallyfold.sources.tables import read_tables
-from tests.support import assert_rows, duckdb_over, table, write_parquet
+from tests.support import assert_rows, duckdb_over, plans_of_writes, table, write_parquet
 
 
 def numbers(spark, values, schema="n int"):
@@ -162,6 +163,40 @@ def test_every_faulty_slice_of_a_migration_is_named(spark, tmp_path):
     assert sum(step.invoice_rows for step in [*steps, rest]) == len(invoices)
 
 
+def test_a_migration_with_a_hot_cell_is_spread_over_the_grains_once(spark, as_if_large, tmp_path):
+    cells = [*product(["L1", "L2", None], range(9), ["ARAP", "ACCR"]), *[("L1", 0, "PAID")] * 300]
+    invoices, migrated = [], []
+    for number, (entity, party, status) in enumerate(cells):
+        fields = (number, entity, f"C{party}", 1, status)
+        is_altered = entity is None or (status == "PAID" and number % 3 > 0)
+        invoices.append((*fields, Decimal(100)))
+        migrated.append((*fields, Decimal(100 + is_altered)))
+    write_parquet(tmp_path / "invoices.parquet", INVOICES, invoices)
+    write_parquet(tmp_path / "migrated_ledger.parquet", INVOICES, migrated)
+
+    with plans_of_writes() as plans:
+        steps = reconciliation.explain_migration_faults(spark, str(tmp_path))
+    assert_rows(
+        steps.select(*reconciliation.CELL, "invoice_rows", "gap"),
+        [(None, "Total", "Total", 18, 18), ("L1", "C0", "PAID", 300, 200)],
+    )
+    assert sum("Expand" in plan for plan in plans) == 1
+    assert not any("SortMergeJoin" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_a_slice_that_another_hid_is_found_in_a_later_pass(spark, monkeypatch, limit):
+    monkeypatch.setattr(drilldown, "MAX_LOOKUP_BYTES", limit)
+    grid = {None: "01111", "b": "10000", "c": "10000", "d": "00001"}
+    marks = [(key, n, int(mark)) for key, line in grid.items() for n, mark in enumerate(line)]
+    leaves = table(spark, "x string, y int, faults int", marks)
+    steps = drilldown.affected_slices(leaves, ["x", "y"], F.col("faults"), F.lit(False))
+    assert_rows(
+        steps.select("step", "x", "y", "finest_cells", "affected_cells"),
+        [(1, None, "Total", 5, 4), (2, "Total", "0", 3, 2), (3, "Rest", "Rest", 12, 1)],
+    )
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
 def test_explained_figures_add_up_without_overlap(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
