@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyfold.functions.columns import column, columns
 from tallyfold.operators.columns import require_columns
@@ -103,10 +104,17 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi join on all columns of ``keys``, for a table that is too large to shuffle lightly.
 
     If a count shows the keys to be few enough, their hashes are broadcast and the table is thinned
-    out as it is scanned. Otherwise this is an ordinary semi join.
+    out as it is scanned. Whole numbers take no more room than their hashes, so they are broadcast
+    themselves and nothing is shuffled. With more keys, this is an ordinary semi join.
     """
-    would_shuffle_much = not is_broadcastable(keys) and not is_broadcastable(table)
-    if would_shuffle_much and keys.count() <= MAX_BROADCAST_KEYS:
+    if is_broadcastable(keys) or is_broadcastable(table):
+        return semi_join(table, keys, keys.columns)
+    first, *others = keys.schema
+    count, filled = keys.agg(F.count("*"), F.count(column(first.name))).first()
+    if count <= MAX_BROADCAST_KEYS:
+        if not others and isinstance(first.dataType, IntegralType) and filled == count:
+            numbers = F.broadcast(keys.toDF("_wanted"))
+            return table.join(numbers, column(first.name) == F.col("_wanted"), "semi")
         key_hash = F.xxhash64(*columns(keys.columns))
         typed = keys.to(table.select(*columns(keys.columns)).schema.toNullable())
         hashes = typed.select(key_hash.alias("_key_hash")).distinct()

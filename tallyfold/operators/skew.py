@@ -58,6 +58,18 @@ def over_idle_cores(rows: DataFrame, keys: Sequence[str], least_bytes: int) -> D
     return rows.repartition(tasks, *columns(keys)) if tasks > scan_tasks else rows
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks suit the tables behind ``rows``, up to the number of shuffle partitions.
+
+    Rather than leave cores idle, a task takes as little as a sixteenth of ``bytes_per_task``.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = size // (bytes_per_task * cores) + 1
+    return min(waves * cores, 16 * size // bytes_per_task + 1, _shuffle_partitions(rows))
+
+
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows, and between copies of a row in different partitions.
 

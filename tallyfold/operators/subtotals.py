@@ -76,17 +76,26 @@ def subtotals(
     sets: DimensionSets | None = None,
     label: str = TOTAL_LABEL,
     pre_aggregate: bool = True,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The measures for each group of each set of dimensions; by default of every combination.
 
     The input is aggregated once, by all dimensions together, and only those groups are copied into
     the sets. Turn ``pre_aggregate`` off to save that shuffle if the rows already are such groups.
+
+    The columns ``within`` are in every set, and come last. Rows that are partitioned by them are
+    not shuffled. With such columns, a measure must not read a dimension.
     """
     require_columns(rows, dimensions)
-    aggregates = over_rows(measures)
+    keys, aggregates = columns([*dimensions, *within]), over_rows(measures)
     if pre_aggregate:
-        rows, aggregates = rows.groupBy(*columns(dimensions)).agg(*aggregates), over_parts(measures)
-    return with_labels(grouping_sets(rows, dimensions, aggregates, sets), dimensions, label)
+        rows, aggregates = rows.groupBy(*keys).agg(*aggregates), over_parts(measures)
+    if not within:
+        return with_labels(grouping_sets(rows, dimensions, aggregates, sets), dimensions, label)
+    # Spark's own grouping sets forget how the rows are partitioned.
+    cells = copy_into_sets(rows, dimensions, sets).groupBy("grain", *keys).agg(*aggregates)
+    in_order = cells.select("grain", *columns([*dimensions, *measures, *within]))
+    return with_labels(in_order, dimensions, label)
 
 
 def grouping_sets(

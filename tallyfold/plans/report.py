@@ -66,17 +66,21 @@ def least_tiers(tiers: DataFrame) -> DataFrame:
 
 
 def finest_rows(
-    pair_totals: DataFrame, tier_counts: DataFrame, keep_unmatched: bool = False
+    pair_totals: DataFrame,
+    tier_counts: DataFrame,
+    keep_unmatched: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The report's rows by all three dimensions, from ``invoice_totals`` and ``count_tiers``.
 
     A repeated tier row repeats its counterparty's invoices. The sums are multiplied to that effect,
-    and no row is copied.
+    and no row is copied. Columns ``within``, by which both sides are partitioned, are kept.
     """
+    on = ["counter_party", *within]
     if keep_unmatched:
-        joined = pair_totals.join(tier_counts, "counter_party", "full").fillna({"copies": 1})
+        joined = pair_totals.join(tier_counts, on, "full").fillna({"copies": 1})
     else:
-        joined = pair_totals.join(tier_counts, "counter_party").where(
+        joined = pair_totals.join(tier_counts, on).where(
             F.col("has_open") & F.col("legal_entity").isNotNull() & F.col("tier").isNotNull()
         )
     multiplied = joined.withColumns({name: F.col(name) * F.col("copies") for name in SUMS})
@@ -84,10 +88,12 @@ def finest_rows(
     return multiplied.select(*DIMENSIONS, *measures)
 
 
-def add_subtotals(finest: DataFrame, sets: Sequence[Sequence[str]] | None = None) -> DataFrame:
+def add_subtotals(
+    finest: DataFrame, sets: Sequence[Sequence[str]] | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """The whole report from its finest rows, or only the given sets of dimensions."""
     measures = {"max_rating": highest("max_rating"), **{name: summed(name) for name in SUMS}}
-    return subtotals(finest, DIMENSIONS, measures, sets, pre_aggregate=False)
+    return subtotals(finest, DIMENSIONS, measures, sets, pre_aggregate=False, within=within)
 
 
 def build_report(invoices: DataFrame, tiers: DataFrame, keep_unmatched: bool = False) -> DataFrame:

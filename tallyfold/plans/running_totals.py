@@ -12,7 +12,8 @@ from tallyfold.operators.subtotals import TOTAL_LABEL, every_combination
 from tallyfold.plans import report
 from tallyfold.schemas import layout
 from tallyfold.sources.locations import Location
-from tallyfold.sources.sorted_files import SortedFiles
+from tallyfold.sources.scratch import materialize, scratch_scope
+from tallyfold.sources.sorted_files import RANGE, SortedFiles
 from tallyfold.sources.stored import KeyedTable, StoredTable
 
 MEASURE_TYPES = {"max_rating": IntegerType(), **dict.fromkeys(report.SUMS, MONEY_TOTAL)}
@@ -51,26 +52,35 @@ class RunningTotals(StoredTable):
         self._keys = list(keys)
 
     def create(self, rows: DataFrame) -> None:
-        super().create(self._merge(_signed(rows, 1)))
+        super().create(self.in_ranges(self._merge(_signed(rows, 1))))
 
     def add(self, version: int, added: DataFrame, taken_back: DataFrame | None = None) -> None:
         """Store a batch of rows in the form of ``contributions``."""
         rows = _signed(added, 1)
         if taken_back is not None:
             rows = union_by_name([rows, _signed(taken_back, -1)])
-        self._append(version, self._merge(rows))
+        self._append(version, self.in_ranges(self._merge(rows)))
 
-    def totals(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """One row for each key that has rows left, with their ``row_count`` and measures."""
+    def range_count(self, version: int) -> int:
+        """How many ranges suit the ``totals`` of a version."""
+        return self._files.range_count(self._stored(version))
+
+    def totals(
+        self, version: int | None = None, keys: DataFrame | None = None, ranges: int | None = None
+    ) -> DataFrame:
+        """One row for each key that has rows left, with their ``row_count`` and measures.
+
+        With a number of ``ranges``, the rows come as from ``SortedFiles.in_ranges``.
+        """
         # Every batch is already added up, so one shuffle by key can serve both aggregates.
-        return (
-            self._merge(self._stored(version, keys).repartition(*self._keys))
-            .groupBy(*self._keys)
-            .agg(
-                F.max("max_rating").alias("max_rating"),
-                F.bool_or("has_open").alias("has_open"),
-                *[F.sum(name).alias(name) for name in _ADDITIVE],
-            )
+        rows, within = self._stored(version, keys), [RANGE] if ranges else []
+        rows = self._files.in_ranges(rows, ranges) if ranges else rows.repartition(*self._keys)
+        if sum(map(len, self._folders(version))) > 1:
+            rows = self._merge(rows, within)
+        return rows.groupBy(*self._keys, *within).agg(
+            F.max("max_rating").alias("max_rating"),
+            F.bool_or("has_open").alias("has_open"),
+            *[F.sum(name).alias(name) for name in _ADDITIVE],
         )
 
     def _stored(self, version: int | None, keys: DataFrame | None = None) -> DataFrame:
@@ -80,10 +90,10 @@ class RunningTotals(StoredTable):
     def _as_base(self, version: int) -> DataFrame:
         return self._merge(self._stored(version))
 
-    def _merge(self, batches: DataFrame) -> DataFrame:
+    def _merge(self, batches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Add up the rows of each key and rating, and drop those that cancel out."""
         return (
-            batches.groupBy(*self._keys, "max_rating", "has_open")
+            batches.groupBy(*self._keys, *within, "max_rating", "has_open")
             .agg(*[total(name).alias(name) for name in _ADDITIVE])
             .where(F.greatest(*[F.col(name) != 0 for name in _ADDITIVE]))
         )
@@ -100,6 +110,7 @@ class StoredReport:
         rows = layout(
             grain=IntegerType(), **dict.fromkeys(report.DIMENSIONS, StringType()), **MEASURE_TYPES
         )
+        self._spark = spark
         self._tiers = SortedFiles(spark, _TIER_COUNTS, ["counter_party"])
         self._tier_folder = Location(spark, path) / "tiers"
         self._pairs = RunningTotals(spark, f"{path}/pairs", report.PAIR)
@@ -116,7 +127,7 @@ class StoredReport:
 
     def create(self, tiers: DataFrame, invoices: DataFrame | None = None) -> None:
         """Store the report of ``invoices``, or an empty one. Does nothing once it exists."""
-        self._tiers.write_once(report.count_tiers(tiers), self._tier_folder)
+        self._tiers.write_once(self._tiers.in_ranges(report.count_tiers(tiers)), self._tier_folder)
         if invoices is not None:
             self._pairs.create(contributions(invoices))
             self._by_counterparty.create(self._rows_of(0))
@@ -127,13 +138,15 @@ class StoredReport:
         self._pairs.add(version, *[contributions(r) for r in (added, removed) if r is not None])
 
         touched = self._pairs.batch(version).select("counter_party").dropna()
-        self._by_counterparty.rewrite(version, touched, self._rows_of(version, touched))
-
-        self._across.add(
-            version,
-            _finest(self._by_counterparty.batch(version)),
-            _finest(self._by_counterparty.read(version - 1, touched)),
-        )
+        with scratch_scope(self._spark):
+            touched = materialize(touched.distinct(), "counterparties")
+            self._by_counterparty.rewrite(version, touched, self._rows_of(version, touched))
+
+            self._across.add(
+                version,
+                _finest(self._by_counterparty.batch(version)),
+                _finest(self._by_counterparty.read(version - 1, touched)),
+            )
 
     def read(self) -> DataFrame:
         """The report as ``build_report`` gives it, as of the last batch applied in full."""
@@ -145,14 +158,19 @@ class StoredReport:
 
     def _rows_of(self, version: int, counterparties: DataFrame | None = None) -> DataFrame:
         """The report's rows that name one of the counterparties, by default any."""
-        tiers = self._tiers.read([self._tier_folder], counterparties)
-        finest = report.finest_rows(self._pairs.totals(version, counterparties), tiers)
+        # One shuffle of each side serves the totals, the join, the subtotals and the stored order.
+        ranges = self._pairs.range_count(version)
+        tiers = self._tiers.in_ranges(self._tiers.read([self._tier_folder], counterparties), ranges)
+        totals = self._pairs.totals(version, counterparties, ranges)
+        finest = report.finest_rows(totals, tiers, within=[RANGE])
         sets = [kept for kept in every_combination(report.DIMENSIONS) if "counter_party" in kept]
-        return report.add_subtotals(finest, sets)
+        return report.add_subtotals(finest, sets, within=[RANGE])
 
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumns({"row_count": F.lit(sign), **{s: F.col(s) * sign for s in report.SUMS}})
+    # Unlike a product, a negation does not widen the decimal beyond what fits a long.
+    sums = {name: F.col(name) if sign > 0 else -F.col(name) for name in report.SUMS}
+    return rows.withColumns({"row_count": F.lit(sign), **sums})
 
 
 def _finest(report_rows: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class MergedTable:
         rivals = stored.withColumn("_is_stored", F.lit(True))
         precedence = ["_changed_at", "last_change_id", "_is_stored"]
         deciding = latest_per_key(incoming.unionByName(rivals), self._keys, precedence)
-        self._table.replace(version, deciding.where(~F.col("_is_stored")))
+        self._table.replace(version, self._table.in_ranges(deciding.where(~F.col("_is_stored"))))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The live rows, each with its ``last_change_id``, null if it has had no change."""

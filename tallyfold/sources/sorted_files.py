@@ -16,7 +16,7 @@ from tallyfold import settings
 from tallyfold.functions.columns import column
 from tallyfold.operators.columns import conform
 from tallyfold.operators.joins import rows_with_keys
-from tallyfold.operators.skew import is_broadcastable, scatter
+from tallyfold.operators.skew import hot_keys, is_broadcastable, scatter, tasks_for
 from tallyfold.sources.lines import readable_path
 from tallyfold.sources.locations import Location
 from tallyfold.sources.publish import publish
@@ -24,6 +24,9 @@ from tallyfold.sources.tables import read_parquet
 
 SLOTS = 2**20
 
+# The column by which ``SortedFiles.in_ranges`` partitions rows.
+RANGE = "_slot_range"
+
 # Up to so many slots are also handed to the Parquet reader, which then skips pages within a file.
 _MAX_PUSHED_SLOTS = 1000
 
@@ -38,21 +41,38 @@ class SortedFiles:
         self._schema = schema
         self._keys = list(keys)
 
+    def range_count(self, rows: DataFrame) -> int:
+        """How many ranges suit rows that come from tables of this size."""
+        return tasks_for(rows, settings.BYTES_PER_RANGE.of(self._spark))
+
+    def in_ranges(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        """Shuffle rows without hot keys into equal ranges of slots, numbered in column ``RANGE``.
+
+        Slots are hashes, so no sample is needed to find even bounds. Groupings and joins that have
+        ``RANGE`` among their keys need no further shuffle, and nor does ``write_once``.
+        """
+        count = count or self.range_count(rows)
+        number = (self._slot().cast("long") * count / SLOTS).cast("int")
+        return rows.withColumn(RANGE, number).repartitionById(count, RANGE)
+
     def write_once(self, rows: DataFrame, folder: Location, likely_small: bool = False) -> None:
         """Publish the rows, unless the folder exists.
 
-        Rows that are ``likely_small`` are first written as they come, and sorted only if they turn
-        out to be many.
+        Rows that are ``in_ranges`` are sorted where they lie. Others that are ``likely_small`` are
+        first written as they come, and sorted only if they turn out to be many.
         """
 
         def write(draft: str) -> str:
             slotted = conform(rows, self._schema).withColumn("_slot", self._slot())
+            if RANGE in rows.columns:
+                self._write_sorted(slotted.sortWithinPartitions("_slot"), f"{draft}/sorted")
+                return "sorted"
             if likely_small:
                 slotted.write.parquet(f"{draft}/unsorted")
                 slotted = self._read([f"{draft}/unsorted"])
                 if is_broadcastable(slotted):
                     return "unsorted"
-            self._write_sorted(slotted, f"{draft}/sorted")
+            self._write_sorted(self._in_order(slotted), f"{draft}/sorted")
             return "sorted"
 
         if not folder.exists():
@@ -72,11 +92,15 @@ class SortedFiles:
         rows = rows.drop("_slot")
         return rows if keys is None or not folders else rows_with_keys(rows, keys)
 
-    def _write_sorted(self, slotted: DataFrame, path: str) -> None:
+    def _in_order(self, slotted: DataFrame) -> DataFrame:
+        if hot_keys(slotted, self._keys) is None:
+            return self.in_ranges(slotted).drop(RANGE).sortWithinPartitions("_slot")
         # The tie-break spreads a hot key over several tasks.
-        in_order = slotted.withColumn("_tie", scatter(slotted)).orderBy("_slot", "_tie")
+        return slotted.withColumn("_tie", scatter(slotted)).orderBy("_slot", "_tie").drop("_tie")
+
+    def _write_sorted(self, in_order: DataFrame, path: str) -> None:
         rows_per_file = settings.ROWS_PER_FILE.of(self._spark)
-        in_order.drop("_tie").write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        in_order.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         written = self._read([path])
         if not is_broadcastable(written):
             files = written.groupBy(F.col("_metadata.file_name").alias("file"))

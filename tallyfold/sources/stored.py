@@ -26,7 +26,7 @@ from tallyfold.functions.columns import columns
 from tallyfold.operators.columns import union_by_name
 from tallyfold.operators.joins import join
 from tallyfold.sources.locations import Location
-from tallyfold.sources.sorted_files import SortedFiles
+from tallyfold.sources.sorted_files import RANGE, SortedFiles
 
 
 class StoredTable(ABC):
@@ -55,6 +55,10 @@ class StoredTable(ABC):
         """The rows that one batch stored."""
         return self._files.read([self._batches / f"{version}-{version}"])
 
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Rows without hot keys, partitioned so that they are stored in a single pass."""
+        return self._files.in_ranges(rows)
+
     @abstractmethod
     def _merge(self, batches: DataFrame) -> DataFrame:
         """The fewest rows that have the same effect as those of several consecutive batches."""
@@ -126,6 +130,8 @@ class KeyedTable(StoredTable):
     def rewrite(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
         """Store a batch that clears all of ``keys``, also those for which ``rows`` has nothing."""
         cleared = keys.distinct().withColumn("_removed", F.lit(True))
+        if RANGE in rows.columns:
+            cleared = self.in_ranges(cleared)
         self.replace(version, union_by_name([rows, cleared]), removed=F.col("_removed"))
 
     def read(
@@ -137,9 +143,15 @@ class KeyedTable(StoredTable):
         """
         base, runs = self._folders(version)
         folders = [folder for folder in base if opening or folder.name != "base"] + runs
-        rows = self._files.read(folders, keys)
-        if len(folders) > 1:
-            rows = self._newest(rows, self._files.read(runs, keys))
+        if len(folders) > 1 and keys is None:
+            # Nothing replaces the rows of the latest run, so they stay out of the join.
+            earlier = self._files.read([folder for folder in folders if folder is not runs[0]])
+            standing = self._newest(earlier, self._files.read(runs))
+            rows = standing.unionByName(self._files.read(runs[:1]))
+        else:
+            rows = self._files.read(folders, keys)
+            if len(folders) > 1:
+                rows = self._newest(rows, rows.where(F.col("_version").isNotNull()))
         return rows.where(~F.col("_removed").eqNullSafe(True)).drop("_version", "_removed")
 
     def _merge(self, batches: DataFrame) -> DataFrame:

@@ -99,6 +99,13 @@ def test_keys_are_broadcast_only_below_the_limit(spark, as_if_large, monkeypatch
     assert_rows(found, [(None,), (0,), (10,), (20,), (30,)])
 
 
+def test_whole_number_keys_are_found_without_a_shuffle(spark, as_if_large):
+    keys = table(spark, "id int", [(1,), (1,), (3,), (9,)])
+    found = rows_with_keys(table(spark, "id long", [(None,), (1,), (2,), (3,), (3,)]), keys)
+    assert "hashpartitioning" not in physical_plan(found)
+    assert_rows(found, [(1,), (3,), (3,)])
+
+
 @pytest.mark.parametrize("text", ["short", "long" * 300], ids=len)
 def test_a_lookup_table_is_broadcast_only_if_measured_small(spark, as_if_large, monkeypatch, text):
     monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 1000)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -13,7 +14,7 @@ from tallyfold.plans.changes import InvoiceBook, invoice_table, tier_table
 from tallyfold.plans.report import build_report
 from tallyfold.schemas import INVOICE_CHANGES, INVOICES, TIER_CHANGES, TIERS
 from tallyfold.sources.stored import KeyedTable
-from tests.support import assert_rows, stop_after_writes, table, with_settings
+from tests.support import assert_rows, plans_of_writes, stop_after_writes, table, with_settings
 from tests.worked_example import INVOICE_ROWS, REPORT_ROWS, TIER_ROWS
 
 
@@ -64,6 +65,29 @@ def test_a_small_batch_reads_only_its_files_and_leaves_the_base(spark, as_if_lar
     assert files_read(replaced) == 1 and files_read(invoices.read()) >= 40
 
 
+def test_a_large_batch_is_stored_in_one_pass_and_in_order(spark, as_if_large, tmp_path):
+    invoices = [(n, f"L{n % 3}", f"C{n % 100}", n % 7, "ARAP", Decimal(n)) for n in range(400)]
+    tiers = table(spark, TIERS, [(f"C{n % 90}", str(n % 4)) for n in range(200)])
+    changes = [update(n, 1, n, party=f"C{n}") if n % 2 else delete(n, 1, n) for n in range(80)]
+    book = InvoiceBook(spark, str(tmp_path))
+    with with_settings(spark, {"spark.tallyfold.bytesPerRange": 100}):
+        book.create(table(spark, INVOICES, invoices), tiers)
+        with plans_of_writes() as plans:
+            book.apply(table(spark, INVOICE_CHANGES, changes))
+
+    # Four tables, each with its list of files, and the counterparties that the batch touches.
+    assert len(plans) == 9
+    assert not any("rangepartitioning" in plan for plan in plans)
+    (report_plan,) = [plan for plan in plans if "copies" in plan]
+    assert "Exchange" not in report_plan.partition("SortMergeJoin")[0]
+    assert_rows(book.read_report(), build_report(book.invoices.read(), tiers))
+
+    stored = spark.read.parquet(f"{tmp_path}/report/rows/batches/1-1").where("grain IS NOT NULL")
+    files = stored.groupBy("_metadata.file_name").agg(F.min("_slot"), F.max("_slot")).collect()
+    spans = sorted(file[1:] for file in files)
+    assert len(spans) > 4 and all(before[1] <= after[0] for before, after in pairwise(spans))
+
+
 def test_a_version_is_written_once_and_in_order(spark, tmp_path):
     schema = StructType.fromDDL("k int, v int")
     stored = KeyedTable(spark, str(tmp_path), schema, ["k"])
